@@ -1,12 +1,17 @@
 """Small building blocks for column expressions."""
 
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# For functions that return the same long list of expressions to every query. Each column operation
+# is a dozen calls into the JVM, which adds up to about a second for the session models.
+built_once = cache
+
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import first_match
+from footfall.functions.columns import built_once, first_match
 from footfall.functions.dates import days_between, epoch_minute
 from footfall.functions.events import is_event
 from footfall.layouts import FCT_FUNNEL
@@ -26,10 +26,7 @@ def with_steps(sessions: DataFrame) -> DataFrame:
     Flags are as observed, so a later step does not imply an earlier one, and steps that came out
     of order give a negative duration.
     """
-    at = {flag: F.col(time) for flag, time in STEP_TIMES.items()}
-    flags = {flag: at[flag].isNotNull() for flag in STEP_FLAGS}
-    durations = {name: at[end] - at[start] for name, (start, end) in MOVES.items()}
-    return sessions.withColumns({**flags, **durations}).drop(*STEP_TIMES.values())
+    return sessions.withColumns(_step_columns()).drop(*STEP_TIMES.values())
 
 
 def furthest_step() -> Column:
@@ -68,17 +65,7 @@ def session_sequence(sessions: DataFrame) -> DataFrame:
 
 def with_labels(facts: DataFrame) -> DataFrame:
     """Add the price band and the furthest step, by number and by name."""
-    price = F.col("avg_viewed_price")
-    bands = {band: price < limit for band, limit in PRICE_BANDS.items()}
-    names = ["0 Session only", *(f"{number} {step.label}" for number, step in enumerate(STEPS, 1))]
-    return facts.withColumns(
-        {
-            "price_band": first_match(bands, NO_PRICE_BAND),
-            "session_started": F.lit(True),
-            "furthest_step": furthest_step(),
-            "furthest_step_name": F.get(F.lit(names), furthest_step().cast("int")),
-        }
-    )
+    return facts.withColumns(_label_columns())
 
 
 def fct_funnel(facts: DataFrame) -> DataFrame:
@@ -103,3 +90,25 @@ def cumulative_funnel(sessions: DataFrame) -> DataFrame:
     """Only the ids and the cumulative step columns of each session."""
     steps = ("furthest_step", *STEP_FLAGS, "implied_steps")
     return with_cumulative_steps(sessions).select("session_id", "user_id", *steps)
+
+
+@built_once
+def _step_columns() -> dict[str, Column]:
+    at = {flag: F.col(time) for flag, time in STEP_TIMES.items()}
+    return {
+        **{flag: at[flag].isNotNull() for flag in STEP_FLAGS},
+        **{name: at[end] - at[start] for name, (start, end) in MOVES.items()},
+    }
+
+
+@built_once
+def _label_columns() -> dict[str, Column]:
+    price, furthest = F.col("avg_viewed_price"), furthest_step()
+    bands = {band: price < limit for band, limit in PRICE_BANDS.items()}
+    names = ["0 Session only", *(f"{number} {step.label}" for number, step in enumerate(STEPS, 1))]
+    return {
+        "price_band": first_match(bands, NO_PRICE_BAND),
+        "session_started": F.lit(True),
+        "furthest_step": furthest,
+        "furthest_step_name": F.get(F.lit(names), furthest.cast("int")),
+    }

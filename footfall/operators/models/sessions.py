@@ -19,12 +19,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import earliest, named
+from footfall.functions.columns import built_once, earliest, named
 from footfall.functions.dates import day_part, is_weekend, utc_hour, weekday_name
-from footfall.functions.events import is_event, session_key, visit_id
+from footfall.functions.events import event_key, is_event, session_key, visit_id
 from footfall.functions.exact import amount_sum, rounded_mean, to_cents
 from footfall.operators.models.funnel import STEP_TIMES, first_step_times, with_steps
-from footfall.operators.models.staging import event_keys
 from footfall.vocabulary import MOVES, STEP_FLAGS
 
 # The parts of the ids, which are narrower than the ids. A number leads because it sorts fastest.
@@ -59,6 +58,17 @@ def in_sessions(staged: DataFrame) -> DataFrame:
     return with_user.withColumn("ga_session_id", visit_id(F.col("ga_session_id")))
 
 
+def session_id() -> Column:
+    """The id that belongs to a ``SESSION_KEY``."""
+    return session_key(F.col("user_id"), F.col("ga_session_id")).alias("session_id")
+
+
+def event_id() -> Column:
+    """The id that belongs to an ``EVENT_KEY``."""
+    user, name, visit = F.col("user_id"), F.col("event_name"), F.col("ga_session_id")
+    return event_key(user, F.unix_micros("event_timestamp"), name, visit).alias("event_id")
+
+
 def dedupe_events(staged: DataFrame) -> DataFrame:
     """One row per event, whatever its items and however often it was delivered.
 
@@ -72,14 +82,14 @@ def dedupe_events(staged: DataFrame) -> DataFrame:
         "transaction_id": F.min("transaction_id"),
     }
     events = in_sessions(staged).groupBy(EVENT_KEY).agg(*named(**merged))
-    return events.select(*named(**event_keys()), "user_id", "event_name", "event_timestamp", *merged)
+    return events.select(event_id(), session_id(), "user_id", "event_name", "event_timestamp", *merged)
 
 
 def session_progress(staged: DataFrame) -> DataFrame:
     """When each session ran and first reached each step, from a batch or a stream."""
     progress = _progress()
     sessions = in_sessions(staged).groupBy(SESSION_KEY).agg(*named(**progress))
-    return sessions.select(_session_id().alias("session_id"), "user_id", *progress)
+    return sessions.select(session_id(), "user_id", *progress)
 
 
 def merge_progress(parts: DataFrame) -> DataFrame:
@@ -92,23 +102,10 @@ def merge_progress(parts: DataFrame) -> DataFrame:
 def session_facts(staged: DataFrame) -> DataFrame:
     """All that a session's own events say: the columns of ``fct_sessions``, and its funnel steps."""
     rows = in_sessions(staged)
-    facts = _outline(rows)
+    facts = rows.groupBy(SESSION_KEY).agg(*_outline())
     for part in (_activity(rows), _revenue(rows), _merchandise(rows)):
         facts = facts.join(part.hint("merge"), SESSION_KEY, "left")
-    hour = utc_hour("session_start")
-    zero_if_absent = ("session_revenue", "products_viewed", "products_added", "categories_seen")
-    return with_steps(facts).withColumns(
-        {
-            **{name: F.zeroifnull(name) for name in zero_if_absent},
-            "session_id": _session_id(),
-            "session_duration_sec": F.unix_seconds("session_end") - F.unix_seconds("session_start"),
-            "is_first_session": F.col("session_number") == 1,
-            "day_of_week": weekday_name("session_date"),
-            "is_weekend": is_weekend("session_date"),
-            "session_hour": hour,
-            "day_part": day_part(hour),
-        }
-    )
+    return with_steps(facts).withColumns(_derived())
 
 
 def session_rollup(staged: DataFrame) -> DataFrame:
@@ -133,10 +130,6 @@ def _only(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
     return session_facts(staged).select("session_id", *columns)
 
 
-def _session_id() -> Column:
-    return session_key(F.col("user_id"), F.col("ga_session_id"))
-
-
 def _progress() -> dict[str, Column]:
     return {
         "session_date": F.min("event_date"),
@@ -146,12 +139,27 @@ def _progress() -> dict[str, Column]:
     }
 
 
-def _outline(rows: DataFrame) -> DataFrame:
+@built_once
+def _outline() -> list[Column]:
     entry = {name: earliest(name, "event_timestamp", "event_id") for name in ENTRY_ATTRIBUTES}
     viewed_price = F.when(is_event("view_item") & F.isnotnull("product_id"), F.col("price"))
-    return rows.groupBy(SESSION_KEY).agg(
-        *named(**_progress(), **entry, avg_viewed_price=rounded_mean(viewed_price, 2))
-    )
+    return named(**_progress(), **entry, avg_viewed_price=rounded_mean(viewed_price, 2))
+
+
+@built_once
+def _derived() -> dict[str, Column]:
+    hour = utc_hour("session_start")
+    zero_if_absent = ("session_revenue", "products_viewed", "products_added", "categories_seen")
+    return {
+        **{name: F.zeroifnull(name) for name in zero_if_absent},
+        "session_id": session_id(),
+        "session_duration_sec": F.unix_seconds("session_end") - F.unix_seconds("session_start"),
+        "is_first_session": F.col("session_number") == 1,
+        "day_of_week": weekday_name("session_date"),
+        "is_weekend": is_weekend("session_date"),
+        "session_hour": hour,
+        "day_part": day_part(hour),
+    }
 
 
 def _activity(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import named
+from footfall.functions.columns import built_once, named
 from footfall.functions.dates import parse_day, utc_hour, weekday_name
 from footfall.functions.events import (
     channel_group,
@@ -17,6 +17,20 @@ from footfall.functions.exact import amount
 from footfall.layouts import STG_EVENTS
 from footfall.vocabulary import DIRECT_SOURCE, NO_CAMPAIGN, NO_MEDIUM
 
+# Staged columns that copy a field of the export, or of one of its items.
+CONTEXT_FIELDS = {
+    "event_name": "event_name",
+    "user_id": "user_pseudo_id",
+    "device_category": "device.category",
+    "operating_system": "device.operating_system",
+    "browser": "device.web_info.browser",
+    "country": "geo.country",
+    "region": "geo.region",
+    "city": "geo.city",
+    "transaction_id": "ecommerce.transaction_id",
+    "purchase_revenue": "ecommerce.purchase_revenue",
+    "total_item_quantity": "ecommerce.total_item_quantity",
+}
 ITEM_FIELDS = {
     "product_id": "item_id",
     "product_name": "item_name",
@@ -32,13 +46,17 @@ def stg_events(events: DataFrame) -> DataFrame:
     Nothing is dropped, deduplicated or cleaned. Work on the event as a whole comes before the
     items multiply its rows.
     """
-    flat = events.select(
-        *named(**event_time(), **event_params(), **event_context(), **traffic()),
-        F.col("user_pseudo_id").alias("user_id"),
-        "event_name",
-        "items",
-    )
-    return STG_EVENTS.select(explode_items(flat.withColumns(event_keys())))
+    return STG_EVENTS.select(explode_items(flatten_context(events)))
+
+
+def flatten_context(events: DataFrame) -> DataFrame:
+    """One flat row per export row, with its ``items`` still a list."""
+    return events.select(*_event_columns(), "items")
+
+
+def explode_items(events: DataFrame) -> DataFrame:
+    """A row per entry of ``items``. An event without any keeps one row, with null item columns."""
+    return events.withColumn("items", F.explode_outer("items")).withColumns(_item_columns())
 
 
 def event_time() -> dict[str, Column]:
@@ -53,6 +71,7 @@ def event_time() -> dict[str, Column]:
 
 
 def event_params() -> dict[str, Column]:
+    """The five parameters that the models read."""
     return {
         "ga_session_id": event_param("ga_session_id", "int_value"),
         "session_number": event_param("ga_session_number", "int_value"),
@@ -62,17 +81,12 @@ def event_params() -> dict[str, Column]:
     }
 
 
-def event_context() -> dict[str, str]:
+def event_keys() -> dict[str, Column]:
+    """The ``event_id`` and ``session_id`` of an export row."""
+    user, visit = F.col("user_pseudo_id"), visit_id(event_param("ga_session_id", "int_value"))
     return {
-        "device_category": "device.category",
-        "operating_system": "device.operating_system",
-        "browser": "device.web_info.browser",
-        "country": "geo.country",
-        "region": "geo.region",
-        "city": "geo.city",
-        "transaction_id": "ecommerce.transaction_id",
-        "purchase_revenue": "ecommerce.purchase_revenue",
-        "total_item_quantity": "ecommerce.total_item_quantity",
+        "event_id": event_key(user, F.col("event_timestamp"), F.col("event_name"), visit),
+        "session_id": session_key(user, visit),
     }
 
 
@@ -89,19 +103,15 @@ def traffic() -> dict[str, Column]:
     }
 
 
-def event_keys() -> dict[str, Column]:
-    """``event_id`` and ``session_id`` of a flattened event."""
-    user, visit = F.col("user_id"), visit_id(F.col("ga_session_id"))
-    return {
-        "event_id": event_key(user, F.unix_micros("event_timestamp"), F.col("event_name"), visit),
-        "session_id": session_key(user, visit),
-    }
+@built_once
+def _event_columns() -> list[Column]:
+    return named(**event_keys(), **event_time(), **event_params(), **traffic(), **CONTEXT_FIELDS)
 
 
-def explode_items(events: DataFrame) -> DataFrame:
-    """One row per entry of ``items``. An event without any keeps one row with null item columns."""
-    items = events.withColumn("item", F.explode_outer("items")).withColumns(
-        {name: F.col(f"item.{field}") for name, field in ITEM_FIELDS.items()}
-    )
-    line_value = amount("price") * F.zeroifnull("quantity")
-    return items.withColumn("item_revenue", line_value.cast("double")).drop("items", "item")
+@built_once
+def _item_columns() -> dict[str, Column]:
+    line_value = amount("items.price") * F.zeroifnull("items.quantity")
+    return {
+        **{name: F.col(f"items.{field}") for name, field in ITEM_FIELDS.items()},
+        "item_revenue": line_value.cast("double"),
+    }

@@ -53,10 +53,13 @@ def funnel_by(
 ) -> DataFrame:
     """Step counts, rates and revenue for each segment of each dimension; null is a segment too."""
     dimensions = checked(dimensions, DIMENSIONS, "dimension")
+    # Most users come once. They are distinct as they are, and need not be shuffled per dimension.
+    comes_once = F.col("user_total_sessions") == 1
+    users = F.count_if(comes_once) + F.count_distinct(F.when(~comes_once, F.col("user_id")))
     counts = (
         by_segment(funnel, dimensions)
         .groupBy("dimension", "segment")
-        .agg(*step_counts(), F.count_distinct("user_id").alias("users"), _revenue())
+        .agg(*step_counts(), users.alias("users"), _revenue())
         .where(F.col("sessions") >= min_sessions)
     )
     rates = {**funnel_rates(), "revenue_per_session": ratio("revenue", "sessions")}

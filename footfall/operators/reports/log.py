@@ -75,14 +75,14 @@ def event_coverage(staged: DataFrame) -> DataFrame:
 
 def event_mix(staged: DataFrame) -> DataFrame:
     """How often each event occurs, and what share of all sessions it reaches."""
-    events = _keyed(staged).select(EVENT_KEY).distinct()
-    # The second grouping set has a null event name and counts every session once.
-    per_session = events.groupingSets(
-        [["event_name", *SESSION_KEY], SESSION_KEY], "event_name", *SESSION_KEY
-    ).count()
-    per_name = per_session.groupBy("event_name").agg(
-        F.sum(F.when(F.isnotnull("user_id"), F.col("count")).otherwise(0)).alias("events"),
-        F.count("user_id").alias("sessions"),
+    # One shuffle finds the distinct events, the distinct names of each session, and the sessions.
+    # The last two have a null timestamp, and the last has a null name as well.
+    levels = [EVENT_KEY, [*SESSION_KEY, "event_name"], SESSION_KEY]
+    distinct = _keyed(staged).groupingSets(levels, *EVENT_KEY).count()
+    has_user, is_single_event = F.isnotnull("user_id"), F.isnotnull("event_timestamp")
+    per_name = distinct.groupBy("event_name").agg(
+        F.count_if(has_user & is_single_event).alias("events"),
+        F.count_if(has_user & ~is_single_event).alias("sessions"),
     )
     all_sessions = F.when(F.isnull("event_name"), F.col("sessions"))
     return (

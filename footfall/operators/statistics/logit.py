@@ -81,7 +81,7 @@ def fit_logit(
     def indicators(chosen: Mapping[str, list[str]]) -> list[tuple[str, str]]:
         return [(f, level) for f, base in factors.items() for level in chosen[f] if level != base]
 
-    model = _Model(patterns.where(kept), list(numeric), list(factors), indicators(mixed))
+    model = _Model(patterns.where(kept), numeric, list(factors), indicators(mixed))
     estimates, iterations = _maximise(model) if used else ({}, 0)
     if estimates:
         logger.info("the fit of %s converged in %d iterations on %d rows", outcome, iterations, used)
@@ -121,43 +121,50 @@ def _has_both_outcomes(combinations: list[Row], factor: str, level: str) -> bool
     return 0 < sum(row.successes for row in rows) < sum(row.trials for row in rows)
 
 
-@dataclass(frozen=True)
 class _Model:
-    patterns: DataFrame
-    numeric: list[str]
-    factors: list[str]
-    indicators: list[tuple[str, str]]
+    """The likelihood of counted patterns, as a function of the coefficients."""
+
+    def __init__(
+        self,
+        patterns: DataFrame,
+        numeric: Sequence[str],
+        factors: Sequence[str],
+        indicators: Sequence[tuple[str, str]],
+    ):
+        self.terms = _terms(numeric, indicators)
+        self.factors, self.indicators = factors, indicators
+        slopes = [F.lit(1.0), *map(F.col, numeric)]
+        dummies = [(F.col(factor) == level).cast("int") for factor, level in indicators]
+        self.width = len(slopes)
+        self.design = patterns.withColumn("_x", F.array(*slopes, *dummies))
+        self.sums = _likelihood_sums(slopes)
 
     def likelihood(self, coefficients: np.ndarray) -> _Likelihood:
         """One pass over the data: the log-likelihood with its gradient and negated Hessian."""
-        width, size = 1 + len(self.numeric), len(coefficients)
+        log_odds = F.expr(" + ".join(f"_x[{i}] * {b:.17e}" for i, b in enumerate(coefficients)))
+        cells = self.design.withColumn("_eta", log_odds).groupBy(*self.factors).agg(*self.sums)
+        size, width = len(self.terms), self.width
         value, score, information = 0.0, np.zeros(size), np.zeros((size, size))
-        for cell in self._cell_sums(coefficients).collect():
+        for cell in cells.collect():
             # Maps the intercept and the numeric predictors to all terms, as they are in this cell.
-            design = np.eye(size, width)
-            design[width:, 0] = [cell[factor] == level for factor, level in self.indicators]
+            spread = np.eye(size, width)
+            spread[width:, 0] = [cell[factor] == level for factor, level in self.indicators]
             value += cell["_value"]
-            score += design @ cell["_score"]
-            information += design @ np.reshape(cell["_information"], (width, width)) @ design.T
+            score += spread @ cell["_score"]
+            information += spread @ np.reshape(cell["_information"], (width, width)) @ spread.T
         return _Likelihood(value, score, information)
 
-    def _cell_sums(self, coefficients: np.ndarray) -> DataFrame:
-        x = [F.lit(1.0), *map(F.col, self.numeric)]
-        indicators = [(F.col(factor) == level).cast("int") for factor, level in self.indicators]
-        log_odds = sum(term * float(b) for term, b in zip(x + indicators, coefficients, strict=True))
-        eta, successes = F.col("_eta"), F.col("_successes")
-        failures = F.col("_trials") - successes
-        p, q = 1 / (1 + F.exp(-eta)), 1 / (1 + F.exp(eta))
-        weighted = self.patterns.withColumn("_eta", log_odds).withColumns(
-            {"_residual": successes * q - failures * p, "_weight": F.col("_trials") * p * q}
-        )
-        return weighted.groupBy(self.factors).agg(
-            *named(
-                _value=-F.sum(successes * _softplus(-eta) + failures * _softplus(eta)),
-                _score=F.array(*(F.sum(F.col("_residual") * a) for a in x)),
-                _information=F.array(*(F.sum(F.col("_weight") * a * b) for a in x for b in x)),
-            )
-        )
+
+def _likelihood_sums(x: Sequence[Column]) -> list[Column]:
+    eta, successes = F.col("_eta"), F.col("_successes")
+    failures = F.col("_trials") - successes
+    p, q = 1 / (1 + F.exp(-eta)), 1 / (1 + F.exp(eta))
+    residual, weight = successes * q - failures * p, F.col("_trials") * p * q
+    return named(
+        _value=-F.sum(successes * _softplus(-eta) + failures * _softplus(eta)),
+        _score=F.array(*(F.sum(residual * a) for a in x)),
+        _information=F.array(*(F.sum(weight * (a * b)) for a in x for b in x)),
+    )
 
 
 def _softplus(value: Column) -> Column:
@@ -171,7 +178,7 @@ def _maximise(model: _Model) -> tuple[dict[str, tuple[float, float]], int]:
     The likelihood is flat from the start if terms are collinear. It flattens on the way if the
     outcomes can be separated, since the coefficients then run off to infinity.
     """
-    terms = _terms(model.numeric, model.indicators)
+    terms = model.terms
     coefficients, step = np.zeros(len(terms)), np.zeros(len(terms))
     best, scale = -math.inf, None
     for iteration in range(1, MAX_ITERATIONS + 1):

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.plans.marts import Marts
 from footfall.plans.warehouse import Warehouse
 from footfall.session import small_table
-from footfall.sources.export import read_landed_events, write_event_shards
-from footfall.vocabulary import checked
+from footfall.sources.export import read_event_range, read_landed_events, write_event_shards
+from footfall.vocabulary import Period, checked
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +26,7 @@ class Folders:
     marts: str
     reports: str
     restated: str
+    streams: str
 
     @classmethod
     def under(cls, root: str) -> "Folders":
@@ -37,12 +38,13 @@ def refresh(
     folders: Folders,
     stages: str | Iterable[str] = STAGES,
     export: DataFrame | None = None,
+    days: Period | None = None,
 ) -> DataFrame:
     """Run the chosen stages in their order, and return the number of rows in each output.
 
     A stage reads only what the one before has stored, and replaces its own output. So stages can
     run in separate processes, and a stopped run is finished by starting from the stage it was in.
-    Only landing needs ``export``.
+    Only landing needs ``export``, and ``days`` limits the build to those days' shards.
     """
     chosen = checked(stages, STAGES, "stage")
     if "land" in chosen and export is None:
@@ -50,20 +52,23 @@ def refresh(
     outputs = []
     for stage in sorted(chosen, key=STAGES.index):
         logger.info("%s: started", stage)
-        for name, rows in _run(spark, stage, folders, export):
+        for name, rows in _run(spark, stage, folders, export, days):
             logger.info("%s: %s holds %d rows", stage, name, rows)
             outputs.append((stage, name, rows))
     return small_table(spark, outputs, "stage string, output_name string, row_count bigint")
 
 
 def _run(
-    spark: SparkSession, stage: str, folders: Folders, export: DataFrame | None
+    spark: SparkSession, stage: str, folders: Folders, export: DataFrame | None, days: Period | None
 ) -> list[tuple[str, int]]:
     if stage == "land":
         return [("raw_events", write_event_shards(export, folders.shards).count())]
     warehouse = Warehouse(spark, folders.warehouse)
     if stage == "build":
-        warehouse.build(read_landed_events(spark, folders.shards))
+        if days:
+            warehouse.build(read_event_range(spark, folders.shards, days))
+        else:
+            warehouse.build(read_landed_events(spark, folders.shards))
         return warehouse.table_row_counts().select("table_name", "row_count").collect()
     marts = Marts(spark, folders.marts).export(warehouse)
     return marts.control_totals().select("mart_name", "row_count").collect()

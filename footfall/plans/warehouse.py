@@ -102,12 +102,12 @@ class Warehouse:
 
     def table_row_counts(self) -> DataFrame:
         """The rows and columns of each table, as read back from storage."""
-        tables = {name: self.table(name) for name in TABLES}
-        counts = concurrently(self.spark, [table.count for table in tables.values()])
-        sizes = [
-            (name, index + 1, counts[index], len(table.columns))
-            for index, (name, table) in enumerate(tables.items())
-        ]
+
+        def measure(build_order: int, name: str) -> tuple:
+            as_stored = self.spark.read.parquet(self.storage(name).folder())
+            return name, build_order, as_stored.count(), len(as_stored.columns)
+
+        sizes = concurrently(self.spark, [partial(measure, *entry) for entry in enumerate(TABLES, 1)])
         columns = "table_name string, build_order bigint, row_count bigint, column_count bigint"
         return small_table(self.spark, sizes, columns)
 

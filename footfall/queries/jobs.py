@@ -20,7 +20,9 @@ from footfall.plans.warehouse import Warehouse
 from footfall.sources import export
 from footfall.sources.inputs import late_events, raw_events, side_table
 from footfall.sources.scratch import materialize, new_folder
+from footfall.vocabulary import Period
 
+BACKFILL_DAYS = Period(date(2024, 10, 1), date(2024, 10, 31))
 TRACKER_TABLES = ("tracker_hits", "tracker_hit_lines", "visitor_profiles", "product_catalog")
 
 # Who visits from one country since one day. Sessions are summed per user before the join, so that
@@ -60,16 +62,12 @@ def write_event_shards(
 
 
 def read_event_range(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    first_day: str = "20241001",
-    last_day: str = "20241031",
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: Period = BACKFILL_DAYS
 ) -> DataFrame:
     """Land the export, and list the events of a range of days from those days' shards alone."""
     shards = _folders(spark, output_dir).shards
     export.write_event_shards(raw_events(spark, data_dir), shards)
-    return log.event_listing(export.read_event_range(spark, shards, first_day, last_day))
+    return log.event_listing(export.read_event_range(spark, shards, days))
 
 
 def nest_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -140,8 +138,7 @@ def restate_daily_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the daily KPIs and restate them for the late deliveries; how each day moved."""
-    kpis = RestatedKpis(spark, _folders(spark, output_dir).restated)
-    kpis.load(raw_events(spark, data_dir))
+    kpis = RestatedKpis(_folders(spark, output_dir).restated, raw_events(spark, data_dir))
     return kpis.restate(late_events(spark, data_dir))
 
 

@@ -1,6 +1,6 @@
 """The nested event export: reading it as delivered, and landing it as daily shards."""
 
-import re
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.layouts import EXPORT_SCHEMA
 from footfall.sources.files import glob
 from footfall.sources.tables import MissingTableError, SnapshotTable
+from footfall.vocabulary import Period
 
 
 def read_export(spark: SparkSession, *paths: str) -> DataFrame:
@@ -30,16 +31,19 @@ def read_event_shards(spark: SparkSession, folder: str) -> DataFrame:
     A shard is a Parquet file or a folder of them. Names with another extension, such as a
     checksum or an unfinished upload, are left alone.
     """
-    shards = [
-        path
-        for path in glob(spark, f"{folder}/events_*")
-        if path.endswith(".parquet") or "." not in path.rpartition("/")[2]
-    ]
+    shards = _named_shards(spark, folder)
     if not shards:
         raise MissingTableError(f"there are no events_* shards in {folder}")
     return read_export(spark, *shards)
 
 
+def open_export(spark: SparkSession, path: str) -> DataFrame:
+    """The ``events_*`` shards under ``path`` if it has any, and otherwise all its Parquet files."""
+    if not glob(spark, path):
+        raise MissingTableError(f"there is no export at {path}")
+    return read_export(spark, *(_named_shards(spark, path) or [path]))
+
+
 def write_event_shards(events: DataFrame, path: str, regroup: bool = False) -> DataFrame:
     """Land events as one zstd Parquet folder per ``event_date``, in place of all earlier shards.
 
@@ -57,9 +61,12 @@ def read_landed_events(spark: SparkSession, path: str) -> DataFrame:
     return events.select("event_date", *events.drop("event_date").columns)
 
 
-def read_event_range(spark: SparkSession, path: str, first_day: str, last_day: str) -> DataFrame:
-    """The landed events of an inclusive ``yyyyMMdd`` range. Other shards are not opened."""
-    for day in (first_day, last_day):
-        if not re.fullmatch(r"\d{8}", day):
-            raise ValueError(f"a day is written yyyyMMdd, not {day!r}")
-    return read_landed_events(spark, path).where(F.col("event_date").between(first_day, last_day))
+def read_event_range(spark: SparkSession, path: str, days: Period) -> DataFrame:
+    """The landed events of some days. The shards of other days are not opened."""
+    in_range = F.col("event_date").between(*(f"{day:%Y%m%d}" for day in days))
+    return read_landed_events(spark, path).where(in_range)
+
+
+def _named_shards(spark: SparkSession, folder: str) -> list[str]:
+    paths = glob(spark, f"{folder}/events_*")
+    return [path for path in paths if PurePosixPath(path).suffix in ("", ".parquet")]

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from footfall.functions.columns import named
 from footfall.functions.events import is_event
 from footfall.layouts import STG_EVENTS
-from footfall.operators.models.sessions import EVENT_KEY, in_sessions
-from footfall.operators.models.staging import event_keys, stg_events
+from footfall.operators.models.sessions import EVENT_KEY, event_id, in_sessions, session_id
+from footfall.operators.models.staging import stg_events
 from footfall.sources.tables import AppendTable
 from footfall.streaming.runner import LiveTable, on_changes
 
@@ -59,5 +59,5 @@ def sightings(arrivals: DataFrame) -> DataFrame:
                 revenue=F.max(F.when(is_event("purchase"), F.col("purchase_revenue"))),
             )
         )
-        .withColumns(event_keys())
+        .select(event_id(), session_id(), "*")
     )

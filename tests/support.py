@@ -6,10 +6,13 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from footfall.queries import sql
 
+Result = DataFrame | duckdb.DuckDBPyRelation | pa.Table
+
 INPUT_TABLES = (
     "raw_events",
     "late_events",
@@ -43,45 +46,59 @@ class Expected:
         return self.connection.table(name)
 
     def rows(self, name: str) -> list[dict]:
-        return self[name].to_arrow_table().to_pylist()
+        return rows_of(self[name])
 
 
-def rows_of(frame: DataFrame) -> list[dict]:
+def rows_of(result: Result) -> list[dict]:
     """The rows as plain dicts, with timestamps in UTC whatever the machine's zone."""
-    return frame.toArrow().to_pylist()
+    return _arrow(result).to_pylist()
 
 
-def keyed(frame: DataFrame, *key: str) -> dict:
+def keyed(result: Result, *key: str) -> dict:
     """The rows by their key, which must be unique."""
-    rows = rows_of(frame)
+    rows = rows_of(result)
     by_key = {(row[key[0]] if len(key) == 1 else tuple(row[k] for k in key)): row for row in rows}
     assert len(by_key) == len(rows), f"{key} is not unique"
     return by_key
 
 
 def assert_same_rows(
-    actual: DataFrame,
-    expected: DataFrame | duckdb.DuckDBPyRelation | Sequence[dict],
-    tolerance: float = 1e-9,
+    actual: Result, expected: Result | Sequence[dict], tolerance: float = 1e-9
 ) -> None:
-    """Equal columns, and equal rows as multisets. Doubles may differ by a relative ``tolerance``."""
-    if not isinstance(expected, Sequence):
-        assert actual.columns == expected.columns, (actual.columns, expected.columns)
-        is_spark = isinstance(expected, DataFrame)
-        expected = rows_of(expected) if is_spark else expected.to_arrow_table().to_pylist()
-    assert all(list(row) == actual.columns for row in expected[:1]), (actual.columns, expected[0])
+    """Equal columns, and equal rows as multisets. Doubles may differ by a relative tolerance."""
+    actual = _arrow(actual)
+    if isinstance(expected, Sequence):
+        assert all(list(row) == actual.column_names for row in expected), actual.column_names
+    else:
+        expected = _arrow(expected)
+        assert _types(actual) == _types(expected), (_types(actual), _types(expected))
+        expected = expected.to_pylist()
     got, wanted = (sorted(map(_plain, rows), key=_order) for rows in (rows_of(actual), expected))
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
     for row, other in zip(got, wanted, strict=True):
         if row != other:
             differences = {
                 name: (value, wish)
-                for name, value, wish in zip(actual.columns, row, other, strict=True)
+                for name, value, wish in zip(actual.column_names, row, other, strict=True)
                 if not _close(value, wish, tolerance)
             }
             assert not differences, f"(actual, expected) {differences} in {row}"
 
 
+def assert_has(row: dict, **values: object) -> None:
+    assert {name: row[name] for name in values} == values
+
+
+def _arrow(result: Result) -> pa.Table:
+    if isinstance(result, DataFrame):
+        return result.toArrow()
+    return result if isinstance(result, pa.Table) else result.to_arrow_table()
+
+
+def _types(table: pa.Table) -> list[tuple[str, int]]:
+    return [(field.name, field.type.id) for field in table.schema]
+
+
 def _plain(row: dict) -> tuple:
     return tuple(v.replace(tzinfo=None) if isinstance(v, datetime) else v for v in row.values())
 
