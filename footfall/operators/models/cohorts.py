@@ -17,7 +17,7 @@ def fct_cohort_retention(sessions: DataFrame, orders: DataFrame) -> DataFrame:
 
     An order counts only in a week in which its user had a session.
     """
-    # Each window below holds a row per week, or per pair of weeks and channel, whatever the traffic.
+    # Whatever the traffic, each window holds a row per week, or per two weeks and a channel.
     per_user, per_cohort = Window.partitionBy("user_id"), Window.partitionBy(*COHORT)
     members = _user_weeks(sessions, orders).withColumns(
         {

@@ -85,7 +85,8 @@ def fct_daily_kpis(totals: DataFrame) -> DataFrame:
         earlier = F.lag(amount(name), WEEK).over(series)
         return rounded_ratio(amount(name) - earlier, earlier, 4)
 
-    kpis = totals.withColumnsRenamed({name: flag for flag, name in DAILY_STEPS.items()}).withColumns(
+    counts = totals.withColumnsRenamed({name: flag for flag, name in DAILY_STEPS.items()})
+    kpis = counts.withColumns(
         {
             "day_of_week": weekday_name("event_date"),
             **shop_ratios(),

@@ -10,7 +10,12 @@ from footfall.layouts import FCT_FUNNEL
 from footfall.operators.windows import is_first, position, previous, split_window, total
 from footfall.vocabulary import MOVES, NO_PRICE_BAND, PRICE_BANDS, STEP_FLAGS, STEPS
 
-SEQUENCE_COLUMNS = ("session_seq", "user_total_sessions", "days_since_previous_session", "user_type")
+SEQUENCE_COLUMNS = (
+    "session_seq",
+    "user_total_sessions",
+    "days_since_previous_session",
+    "user_type",
+)
 STEP_TIMES = {flag: f"{flag}_at" for flag in STEP_FLAGS}
 
 
@@ -60,7 +65,8 @@ def with_sequence(sessions: DataFrame) -> DataFrame:
 
 def session_sequence(sessions: DataFrame) -> DataFrame:
     """Only the ids, the date and the sequence columns of each session."""
-    return with_sequence(sessions).select("session_id", "user_id", "session_date", *SEQUENCE_COLUMNS)
+    numbered = with_sequence(sessions)
+    return numbered.select("session_id", "user_id", "session_date", *SEQUENCE_COLUMNS)
 
 
 def with_labels(facts: DataFrame) -> DataFrame:

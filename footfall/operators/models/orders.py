@@ -33,10 +33,10 @@ def order_rollup(staged: DataFrame) -> DataFrame:
     The order's value is the largest amount reported, while its item figures are sums. A purchase
     that is delivered twice therefore shows as a gap between the two, which reconciliation reports.
     """
-    # A stream cannot count distinct values, so it keeps the order's product ids as its state.
-    distinct_products = (
-        F.size(F.collect_set("product_id")) if staged.isStreaming else F.count_distinct("product_id")
-    )
+    distinct_products = F.count_distinct("product_id")
+    if staged.isStreaming:
+        # A stream cannot count distinct values. Its state holds at most the shop's product ids.
+        distinct_products = F.size(F.collect_set("product_id"))
     categories = F.collect_set("product_category")
     figures = named(
         **{name: F.min(name) for name in ORDER_ATTRIBUTES},

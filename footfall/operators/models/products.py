@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import earliest, named
+from footfall.functions.columns import ColumnOrName, earliest, named
 from footfall.functions.events import is_event
 from footfall.functions.exact import amount, rounded_ratio, to_cents
 from footfall.layouts import FCT_PRODUCT_PERFORMANCE, PRODUCT_FUNNEL
@@ -22,7 +22,7 @@ REACH = {
 }
 
 
-def by_revenue() -> list:
+def by_revenue() -> list[ColumnOrName]:
     """The order of every product list: revenue descending, then id."""
     return [F.desc("revenue"), "product_id"]
 
@@ -110,11 +110,11 @@ def _sales(items: DataFrame) -> DataFrame:
 
 def _reach(items: DataFrame) -> DataFrame:
     unit = F.when(is_event("purchase"), F.col("transaction_id")).otherwise(F.col("session_id"))
-    counts = {name: F.count_if(is_event(event) & F.isnotnull("unit")) for name, event in REACH.items()}
+    is_known = F.isnotnull("unit")
     return (
         items.where(F.col("event_name").isin(*REACH.values()))
         .select("product_id", "event_name", unit.alias("unit"))
         .distinct()
         .groupBy("product_id")
-        .agg(*named(**counts))
+        .agg(*(F.count_if(is_known & is_event(event)).alias(name) for name, event in REACH.items()))
     )

@@ -63,10 +63,11 @@ def session_id() -> Column:
     return session_key(F.col("user_id"), F.col("ga_session_id")).alias("session_id")
 
 
-def event_id() -> Column:
-    """The id that belongs to an ``EVENT_KEY``."""
-    user, name, visit = F.col("user_id"), F.col("event_name"), F.col("ga_session_id")
-    return event_key(user, F.unix_micros("event_timestamp"), name, visit).alias("event_id")
+def event_identity() -> list[Column]:
+    """The columns that say which event an ``EVENT_KEY`` is: its ids, user, name and time."""
+    time, visit, user, name = map(F.col, EVENT_KEY)
+    event_id = event_key(user, F.unix_micros(time), name, visit).alias("event_id")
+    return [event_id, session_id(), user, name, time]
 
 
 def dedupe_events(staged: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def dedupe_events(staged: DataFrame) -> DataFrame:
         "transaction_id": F.min("transaction_id"),
     }
     events = in_sessions(staged).groupBy(EVENT_KEY).agg(*named(**merged))
-    return events.select(event_id(), session_id(), "user_id", "event_name", "event_timestamp", *merged)
+    return events.select(*event_identity(), *merged)
 
 
 def session_progress(staged: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def merge_progress(parts: DataFrame) -> DataFrame:
 
 
 def session_facts(staged: DataFrame) -> DataFrame:
-    """All that a session's own events say: the columns of ``fct_sessions``, and its funnel steps."""
+    """All that a session's own events say: the columns of ``fct_sessions``, and its steps."""
     rows = in_sessions(staged)
     facts = rows.groupBy(SESSION_KEY).agg(*_outline())
     for part in (_activity(rows), _revenue(rows), _merchandise(rows)):

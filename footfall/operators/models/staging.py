@@ -55,8 +55,14 @@ def flatten_context(events: DataFrame) -> DataFrame:
 
 
 def explode_items(events: DataFrame) -> DataFrame:
-    """A row per entry of ``items``. An event without any keeps one row, with null item columns."""
-    return events.withColumn("items", F.explode_outer("items")).withColumns(_item_columns())
+    """A row per entry of ``items``. An event without any keeps one row, with null item columns.
+
+    Exploding the structs would make the reader fetch all their fields. So the positions of one
+    narrow field are exploded, and the other fields are looked up only if a query uses them.
+    """
+    lists = events.withColumns({name: F.col(f"items.{of}") for name, of in ITEM_FIELDS.items()})
+    lines = lists.select("*", F.posexplode_outer("quantity").alias("_line", "_entry"))
+    return lines.withColumns(_item_columns()).drop("items", "_line", "_entry")
 
 
 def event_time() -> dict[str, Column]:
@@ -110,8 +116,6 @@ def _event_columns() -> list[Column]:
 
 @built_once
 def _item_columns() -> dict[str, Column]:
-    line_value = amount("items.price") * F.zeroifnull("items.quantity")
-    return {
-        **{name: F.col(f"items.{field}") for name, field in ITEM_FIELDS.items()},
-        "item_revenue": line_value.cast("double"),
-    }
+    fields = {name: F.get(name, "_line") for name in ITEM_FIELDS}
+    line_value = amount(fields["price"]) * F.zeroifnull(fields["quantity"])
+    return {**fields, "item_revenue": line_value.cast("double")}

@@ -93,7 +93,8 @@ def dimension_values(funnel: DataFrame, dimensions: str | Iterable[str] = DIMENS
 
 def funnel_daily_segments(funnel: DataFrame) -> DataFrame:
     """An additive mart: step counts and revenue by day, device, channel, country and user type."""
-    return FUNNEL_DAILY_SEGMENTS.select(funnel.groupBy(*SEGMENT_DAY).agg(*step_counts(), _revenue()))
+    segment_days = funnel.groupBy(*SEGMENT_DAY).agg(*step_counts(), _revenue())
+    return FUNNEL_DAILY_SEGMENTS.select(segment_days)
 
 
 def browse_depth_conversion(funnel: DataFrame, more_sessions_than: int = 500) -> DataFrame:

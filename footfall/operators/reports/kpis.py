@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
-from footfall.functions.exact import amount_sum, rounded_mean, rounded_ratio, rounded_share, to_cents
+from footfall.functions.exact import (
+    amount_sum,
+    rounded_mean,
+    rounded_ratio,
+    rounded_share,
+    to_cents,
+)
 from footfall.functions.steps import step_counts, summed
 from footfall.operators.models.daily import DAILY_STEPS, shop_ratios
 from footfall.operators.models.orders import if_repeat

@@ -60,7 +60,7 @@ def channel_grouping(events: DataFrame) -> DataFrame:
 
 
 def event_coverage(staged: DataFrame) -> DataFrame:
-    """The first and last day of the log, and its exact numbers of days, events, users and sessions."""
+    """The span of the log, and its exact numbers of days, events, users and sessions."""
     return _keyed(staged).agg(
         *named(
             first_day=F.min("event_date"),

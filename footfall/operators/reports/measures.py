@@ -23,7 +23,7 @@ from footfall.sources.scratch import materialize
 MART_STEPS = tuple(count for count in STEP_LABELS if count != "viewed_cart")
 
 # Orders have no user type, so that list of a filter does not apply to them.
-ORDER_CHOICES = {column: listed for column, listed in SESSION_CHOICES.items() if column != "user_type"}
+ORDER_CHOICES = {name: listed for name, listed in SESSION_CHOICES.items() if name != "user_type"}
 
 
 def funnel_measures(
@@ -170,8 +170,9 @@ def product_measures(products: DataFrame, filters: DataFrame) -> DataFrame:
         .groupBy("filter_id", "product_name")
         .agg(amount_sum("revenue").alias("revenue"), *summed(["sessions_viewed", "sessions_added"]))
     )
+    ties = named(tied=F.count("*"), earned=F.sum("revenue"))
     levels = split_window(
-        names.groupBy("filter_id", "revenue").agg(*named(tied=F.count("*"), earned=F.sum("revenue"))),
+        names.groupBy("filter_id", "revenue").agg(*ties),
         by=["filter_id"],
         order=[F.desc("revenue")],
         block=magnitude(-F.col("revenue")),

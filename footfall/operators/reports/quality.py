@@ -41,7 +41,9 @@ def quality_checks(staged: DataFrame, funnel: DataFrame, orders: DataFrame) -> D
         "duplicate transaction ids": _repeated(),
         "orders with zero or null value": F.sum("worthless"),
     }
-    return _tally("failing_rows", (staged, on_events), (funnel, on_sessions), (order_ids, on_orders))
+    return _tally(
+        "failing_rows", (staged, on_events), (funnel, on_sessions), (order_ids, on_orders)
+    )
 
 
 def revenue_reconciliation(orders: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -69,8 +71,10 @@ def model_invariants(
     plausible: Mapping[str, tuple[float, float]] = PLAUSIBLE_RANGES,
 ) -> DataFrame:
     """The violations of each of twelve rules that a sound warehouse keeps."""
-    conditions = [(F.col(name) > low) & (F.col(name) < high) for name, (low, high) in plausible.items()]
-    conditions.append(F.col("sessions") >= F.col("users"))
+    conditions = [
+        *((F.col(name) > low) & (F.col(name) < high) for name, (low, high) in plausible.items()),
+        F.col("sessions") >= F.col("users"),
+    ]
     by_device = funnel_by(funnel, "device_category", min_sessions=0)
     headline = headline_kpis(funnel, orders).withColumns(
         {

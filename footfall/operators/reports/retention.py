@@ -73,7 +73,9 @@ def cohort_long(cohorts: DataFrame, weeks: int = 9) -> DataFrame:
     )
 
 
-def retention_curve(cohorts: DataFrame, min_weeks_observed: int = 4, last_week: int = 6) -> DataFrame:
+def retention_curve(
+    cohorts: DataFrame, min_weeks_observed: int = 4, last_week: int = 6
+) -> DataFrame:
     """Each channel's retention over its first weeks, from cohorts old enough to judge."""
     mature = F.col("weeks_observed") >= min_weeks_observed
     return (

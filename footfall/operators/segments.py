@@ -19,7 +19,9 @@ SESSION_CHOICES = {
 }
 
 
-def by_segment(rows: DataFrame, dimensions: Sequence[str] | Mapping[str, ColumnOrName]) -> DataFrame:
+def by_segment(
+    rows: DataFrame, dimensions: Sequence[str] | Mapping[str, ColumnOrName]
+) -> DataFrame:
     """Each row once per ``dimension``, with its value there as the text ``segment``.
 
     Grouping the result breaks a table down by all the dimensions in a single pass.
@@ -71,10 +73,11 @@ def under_filters(
     def restricts(listed: str) -> Column:
         return F.zeroifnull(F.array_size(listed)) > 0
 
-    filter_keys = F.when(restricts(lead_list), F.transform(F.array_distinct(lead_list), key))
+    listed_keys = F.transform(F.array_distinct(lead_list), key)
+    filter_keys = F.when(restricts(lead_list), listed_keys).otherwise(F.array(wildcard))
     pairs = (
         facts.withColumn("_key", F.explode(F.array(key(F.col(lead)), wildcard)))
-        .join(filters.withColumn("_key", F.explode(filter_keys.otherwise(F.array(wildcard)))), "_key")
+        .join(filters.withColumn("_key", F.explode(filter_keys)), "_key")
         .drop("_key")
     )
     conditions = [~restricts(listed) | F.array_contains(listed, F.col(c)) for c, listed in others]

@@ -110,7 +110,8 @@ def _resampled_sums(shards: Column) -> Column:
             seed = int(row.seed) % 2**64
             draws = draws_of_shard(row.shard_sizes, row.shard, row.resamples, seed)
             generator = np.random.default_rng([seed, row.shard, row.shard + 1])
-            sums.append((generator.multinomial(draws, row.copies / row.copies.sum()) * row.values).sum(1))
+            times_drawn = generator.multinomial(draws, row.copies / row.copies.sum())
+            sums.append((times_drawn * row.values).sum(axis=1))
         return pd.Series(sums)
 
     return resample(shards)

@@ -15,7 +15,7 @@ YATES_CORRECTION = 0.5
 
 
 def dropoff_distribution(funnel: DataFrame, dimension: str = "device_category") -> DataFrame:
-    """Sessions by segment and furthest step, with zeros for steps that only other segments stop at."""
+    """Sessions by segment and furthest step, with zeros where only other segments stop."""
     checked(dimension, DIMENSIONS, "dimension")
     stops = F.array(*(F.count_if(F.col("furthest_step") == step) for step in range(len(STEPS) + 1)))
     return (

@@ -29,11 +29,13 @@ logger = logging.getLogger(__name__)
 
 INTERCEPT = "Intercept"
 MAX_COMBINATIONS = 10_000
-MAX_ITERATIONS = 60
-TOLERANCE = 1e-7
+MAX_ITERATIONS = 50
 
-# The likelihood counts as flat in a direction once its curvature there falls below this share.
-FLAT = 1e-11
+# The fit has converged when a step moves no row's log-odds by more than this.
+TOLERANCE = 1e-5
+
+# Terms count as collinear below this eigenvalue of the information matrix, scaled to correlations.
+COLLINEAR = 1e-11
 
 
 @dataclass(frozen=True)
@@ -69,56 +71,64 @@ def fit_logit(
         .groupBy(predictors)
         .agg(*named(_trials=F.count("*"), _successes=F.sum(F.col(outcome).cast("long"))))
     )
-    combinations = _combinations(patterns, factors)
-    levels = {factor: sorted({row[factor] for row in combinations}) for factor in factors}
-    mixed = {
-        factor: [level for level in levels[factor] if _has_both_outcomes(combinations, factor, level)]
-        for factor in factors
-    }
-    used = sum(row.trials for row in combinations if all(row[f] in mixed[f] for f in factors))
-    kept = reduce(and_, (F.col(factor).isin(mixed[factor]) for factor in factors), F.lit(True))
-
-    def indicators(chosen: Mapping[str, list[str]]) -> list[tuple[str, str]]:
-        return [(f, level) for f, base in factors.items() for level in chosen[f] if level != base]
-
-    model = _Model(patterns.where(kept), numeric, list(factors), indicators(mixed))
-    estimates, iterations = _maximise(model) if used else ({}, 0)
+    combinations = _combinations(patterns, list(factors), numeric)
+    levels = sorted({(factor, row[factor]) for row in combinations for factor in factors})
+    left_out = [level for level in levels if _has_one_outcome(combinations, *level)]
+    used = sum(row.trials for row in combinations if all(row[f] != v for f, v in left_out))
+    kept = reduce(and_, (F.col(factor) != value for factor, value in left_out), F.lit(True))
+
+    indicators = [(factor, value) for factor, value in levels if value != factors[factor]]
+    fitted = [level for level in indicators if level not in left_out]
+    model = _Model(patterns.where(kept), numeric, list(factors), fitted)
+    estimates, iterations = {}, 0
+    if used:
+        estimates, iterations = _maximise(model, _extents(combinations, len(fitted)))
     if estimates:
-        logger.info("the fit of %s converged in %d iterations on %d rows", outcome, iterations, used)
+        logger.info("the fit of %s on %d rows converged in %d passes", outcome, used, iterations)
     else:
         logger.warning("the fit of %s on %d rows has no unique finite maximum", outcome, used)
 
-    terms = small_table(
-        rows.sparkSession,
-        [(term, *estimates.get(term, (None, None))) for term in _terms(numeric, indicators(levels))],
-        "term string, coefficient double, error double",
-    )
-    coefficient, margin = F.col("coefficient"), critical_value(alpha) * F.col("error")
-    report = named(
-        odds_ratio=F.exp(coefficient),
-        ci_low=F.exp(coefficient - margin),
-        ci_high=F.exp(coefficient + margin),
-        p_value=two_sided_p_value(coefficient / F.col("error")),
-        sessions=F.lit(used).cast("long"),
-    )
-    return LogitFit(terms.select("term", *report), bool(estimates), iterations)
+    terms = [(term, *estimates.get(term, (None, None))) for term in _terms(numeric, indicators)]
+    table = small_table(rows.sparkSession, terms, "term string, coefficient double, error double")
+    report = named(**_wald_statistics(alpha), sessions=F.lit(used).cast("long"))
+    return LogitFit(table.select("term", *report), bool(estimates), iterations)
+
+
+def _wald_statistics(alpha: float) -> dict[str, Column]:
+    coefficient, error = F.col("coefficient"), F.col("error")
+    margin = critical_value(alpha) * error
+    return {
+        "odds_ratio": F.exp(coefficient),
+        "ci_low": F.exp(coefficient - margin),
+        "ci_high": F.exp(coefficient + margin),
+        "p_value": two_sided_p_value(coefficient / error),
+    }
 
 
 def _terms(numeric: Sequence[str], indicators: Sequence[tuple[str, str]]) -> list[str]:
     return [INTERCEPT, *numeric, *(f"{factor}: {level}" for factor, level in indicators)]
 
 
-def _combinations(patterns: DataFrame, factors: Mapping[str, str]) -> list[Row]:
-    totals = named(trials=F.zeroifnull(F.sum("_trials")), successes=F.sum("_successes"))
+def _combinations(patterns: DataFrame, factors: Sequence[str], numeric: Sequence[str]) -> list[Row]:
+    totals = named(
+        trials=F.zeroifnull(F.sum("_trials")),
+        successes=F.sum("_successes"),
+        extents=F.array(F.lit(1.0), *(F.max(F.abs(name)) for name in numeric)),
+    )
     combinations = patterns.groupBy(*factors).agg(*totals).take(MAX_COMBINATIONS + 1)
     if len(combinations) > MAX_COMBINATIONS:
-        raise ValueError(f"{', '.join(factors)} combine in over {MAX_COMBINATIONS} ways; group them")
+        raise ValueError(f"the factors combine in over {MAX_COMBINATIONS} ways; merge some levels")
     return combinations
 
 
-def _has_both_outcomes(combinations: list[Row], factor: str, level: str) -> bool:
+def _extents(combinations: list[Row], indicators: int) -> np.ndarray:
+    """The largest absolute value that each term takes."""
+    return np.append(np.max([row.extents for row in combinations], axis=0), np.ones(indicators))
+
+
+def _has_one_outcome(combinations: list[Row], factor: str, level: str) -> bool:
     rows = [row for row in combinations if row[factor] == level]
-    return 0 < sum(row.successes for row in rows) < sum(row.trials for row in rows)
+    return sum(row.successes for row in rows) in (0, sum(row.trials for row in rows))
 
 
 class _Model:
@@ -172,28 +182,26 @@ def _softplus(value: Column) -> Column:
     return F.greatest(value, F.lit(0)) + F.log1p(F.exp(-F.abs(value)))
 
 
-def _maximise(model: _Model) -> tuple[dict[str, tuple[float, float]], int]:
+def _maximise(model: _Model, extents: np.ndarray) -> tuple[dict[str, tuple[float, float]], int]:
     """Each term's coefficient and standard error, if they exist, and the number of passes made.
 
-    The likelihood is flat from the start if terms are collinear. It flattens on the way if the
-    outcomes can be separated, since the coefficients then run off to infinity.
+    The maximum is not unique if terms are collinear. It is not finite if the outcomes can be
+    separated, and the steps then never shrink.
     """
-    terms = model.terms
-    coefficients, step = np.zeros(len(terms)), np.zeros(len(terms))
-    best, scale = -math.inf, None
+    coefficients, step = np.zeros(len(model.terms)), np.zeros(len(model.terms))
+    best = -math.inf
     for iteration in range(1, MAX_ITERATIONS + 1):
         trial = model.likelihood(coefficients + step)
         if trial.value < best and not math.isclose(trial.value, best):
             step /= 2
             continue
         coefficients, best = coefficients + step, trial.value
-        if scale is None:
-            scale = np.sqrt(np.outer(np.diag(trial.information), np.diag(trial.information)))
-        if not scale.all() or np.linalg.eigvalsh(trial.information / scale)[0] < FLAT:
+        scale = np.sqrt(np.outer(np.diag(trial.information), np.diag(trial.information)))
+        if not scale.all() or np.linalg.eigvalsh(trial.information / scale)[0] < COLLINEAR:
             break
         covariance = np.linalg.inv(trial.information / scale) / scale
+        if iteration > 1 and np.abs(step) @ extents < TOLERANCE:
+            estimates = zip(coefficients, np.sqrt(np.diag(covariance)), strict=True)
+            return dict(zip(model.terms, estimates, strict=True)), iteration
         step = covariance @ trial.score
-        if np.abs(step).max() < TOLERANCE:
-            estimates = zip((coefficients + step).tolist(), np.sqrt(np.diag(covariance)).tolist())
-            return dict(zip(terms, estimates, strict=True)), iteration
     return {}, iteration

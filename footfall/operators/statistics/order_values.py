@@ -17,7 +17,9 @@ CONTINUITY_CORRECTION = 0.5
 WIDE_COUNT = "decimal(38,0)"
 
 
-def order_values_by(funnel: DataFrame, orders: DataFrame, dimension: str = "device_category"):
+def order_values_by(
+    funnel: DataFrame, orders: DataFrame, dimension: str = "device_category"
+) -> DataFrame:
     """Each order's value beside its session's segment. Orders without either are left out."""
     buying_sessions = funnel.where("purchased").select("session_id", dimension).dropna()
     values = orders.select("session_id", "order_value")
@@ -42,8 +44,9 @@ def bootstrap_mean_ci(
         )
     )
     intervals = mean_intervals(histogram, group, value, resamples, alpha, seed)
-    same_group = F.col(group).eqNullSafe(F.col("_group"))
-    return summary.join(intervals.withColumnRenamed(group, "_group"), same_group, "left").drop("_group")
+    return summary.join(
+        intervals.withColumnRenamed(group, "_group"), F.equal_null(group, "_group"), "left"
+    ).drop("_group")
 
 
 def mann_whitney(

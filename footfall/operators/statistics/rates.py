@@ -27,7 +27,7 @@ def rate_counts(
     dimensions: str | Iterable[str] = MAIN_DIMENSIONS,
     metrics: str | Iterable[str] = tuple(RATES),
 ) -> DataFrame:
-    """The ``successes`` and ``trials`` of each ``metric`` in each ``segment`` of each ``dimension``."""
+    """The ``successes`` and ``trials`` per ``dimension``, ``segment`` and ``metric``."""
     dimensions = checked(dimensions, DIMENSIONS, "dimension")
     metrics = checked(metrics, RATES, "metric")
     counts = by_segment(funnel, dimensions).groupBy("dimension", "segment").agg(*step_counts())

@@ -75,7 +75,7 @@ def split_window(
 
 
 def with_totals(rows: DataFrame, by: Sequence[str], key: str, **values: ColumnOrName) -> DataFrame:
-    """Put the group's sum of each of ``values`` on every row. ``key`` tells a group's rows apart."""
+    """Put the group's sum of each of ``values`` on every row. ``key`` is unique in a group."""
     block = F.pmod(F.xxhash64(key), F.lit(HASH_BLOCKS))
     return split_window(rows, by, [key], block, **{name: total(v) for name, v in values.items()})
 

@@ -36,6 +36,10 @@ class Inputs:
     cohorts: DataFrame
     backlog: DataFrame | None
 
+    @property
+    def rate_counts(self) -> DataFrame:
+        return rates.rate_counts(self.funnel)
+
     @property
     def order_values(self) -> DataFrame:
         return order_values.order_values_by(self.funnel, self.orders)
@@ -83,8 +87,8 @@ REPORTS: dict[str, dict[str, Callable[[Inputs], DataFrame]]] = {
         "payment_odds_ratios": lambda t: odds.payment_model(t.funnel).terms,
         "bootstrap_mean_ci": lambda t: order_values.bootstrap_mean_ci(t.order_values),
         "mann_whitney": lambda t: order_values.mann_whitney(t.order_values),
-        "segment_rate_intervals": lambda t: rates.segment_rate_intervals(rates.rate_counts(t.funnel)),
-        "compare_segments": lambda t: rates.compare_segments(rates.rate_counts(t.funnel)),
+        "segment_rate_intervals": lambda t: rates.segment_rate_intervals(t.rate_counts),
+        "compare_segments": lambda t: rates.compare_segments(t.rate_counts),
         "funnel_stage_comparison": lambda t: rates.funnel_stage_comparison(t.funnel),
         "dropoff_distribution": lambda t: contingency.dropoff_distribution(t.funnel),
         "chi_square": lambda t: contingency.dropoff_chi_square(t.funnel),

@@ -78,10 +78,10 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """A whole stored table. ``MissingTableError`` says that the warehouse is not built."""
-        try:
-            return self.storage(name).read().select(TABLES[name].names)
-        except MissingTableError:
-            raise MissingTableError(f"{self.path} has no {name}: build the warehouse first") from None
+        storage = self.storage(name)
+        if not storage.exists():
+            raise MissingTableError(f"{self.path} has no {name}: build the warehouse first")
+        return storage.read()
 
     def storage(self, name: str) -> SnapshotTable:
         checked(name, TABLES, "table")
@@ -107,9 +107,9 @@ class Warehouse:
             as_stored = self.spark.read.parquet(self.storage(name).folder())
             return name, build_order, as_stored.count(), len(as_stored.columns)
 
-        sizes = concurrently(self.spark, [partial(measure, *entry) for entry in enumerate(TABLES, 1)])
+        measurements = [partial(measure, *entry) for entry in enumerate(TABLES, 1)]
         columns = "table_name string, build_order bigint, row_count bigint, column_count bigint"
-        return small_table(self.spark, sizes, columns)
+        return small_table(self.spark, concurrently(self.spark, measurements), columns)
 
     def audit(self, period: Period = REPORTING_PERIOD, more_days_than: int = 80) -> Audit:
         """Check the stored tables against their structural and plausibility rules."""

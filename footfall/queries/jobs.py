@@ -81,7 +81,9 @@ def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _warehouse(spark, data_dir, _folders(spark, output_dir)).table_row_counts()
 
 
-def model_invariants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_invariants(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build the warehouse and audit it; the violations of each rule."""
     return _warehouse(spark, data_dir, _folders(spark, output_dir)).audit().checks
 
@@ -99,7 +101,7 @@ def query_models(
 
 
 def export_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the warehouse and export its twelve CSV marts; control totals from reading them back."""
+    """Build the warehouse and export its twelve CSV marts; the control totals of each."""
     return _marts(spark, data_dir, _folders(spark, output_dir)).control_totals()
 
 
@@ -114,13 +116,14 @@ def dim_products(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Write the product dimension as CSV; every product with its views and revenue."""
     catalog = side_table(spark, data_dir, "product_catalog")
     dimension = materialize(products.dim_products(Models.of(spark, data_dir).stg_events, catalog))
-    Marts(spark, _folders(spark, output_dir).marts).export_products(dimension)
+    Marts(spark, _folders(spark, output_dir).marts).products.replace(dimension)
     return dimension
 
 
 def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the warehouse and store the four standing analyses; the rows of each result."""
-    folders, backlog = _folders(spark, output_dir), side_table(spark, data_dir, "experiment_backlog")
+    folders = _folders(spark, output_dir)
+    backlog = side_table(spark, data_dir, "experiment_backlog")
     warehouse = _warehouse(spark, data_dir, folders)
     return publishing.publish_reports(warehouse, folders.reports, backlog=backlog)
 

@@ -25,7 +25,8 @@ def text(name: str) -> str:
 def prerequisites(query: str) -> list[str]:
     """The files that ``query`` builds on, directly or not, each after its own prerequisites."""
     direct = [name for line in _USES.findall(query) for name in line.split(", ")]
-    return list(dict.fromkeys(used for name in direct for used in (*prerequisites(text(name)), name)))
+    in_order = (used for name in direct for used in (*prerequisites(text(name)), name))
+    return list(dict.fromkeys(in_order))
 
 
 def complete(query: str) -> str:

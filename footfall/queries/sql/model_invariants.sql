@@ -4,7 +4,8 @@ SELECT check_name, n::BIGINT AS violations, n = 0 AS passed
 FROM (VALUES
     ('funnel_shrinks', (SELECT count(*) FILTER (dropped < 0) FROM funnel_overall)),
     ('purchase_has_cart', (SELECT count(*) FILTER (purchased > added_to_cart) FROM fct_funnel)),
-    ('checkout_has_cart', (SELECT count(*) FILTER (began_checkout > added_to_cart) FROM fct_funnel)),
+    ('checkout_has_cart',
+     (SELECT count(*) FILTER (began_checkout > added_to_cart) FROM fct_funnel)),
     ('orders_unique',
      (SELECT count(*) FROM (SELECT 1 FROM fct_orders GROUP BY transaction_id HAVING count(*) > 1))),
     ('sessions_unique',

@@ -5,7 +5,8 @@ WITH products AS (
            round(avg(price::DECIMAL(38, 6))::DECIMAL(38, 10), 2)::DOUBLE AS avg_price,
            count(DISTINCT if(event_name = 'view_item', session_id, NULL)) AS sessions_viewed,
            count(DISTINCT if(event_name = 'add_to_cart', session_id, NULL)) AS sessions_added,
-           count(DISTINCT if(event_name = 'remove_from_cart', session_id, NULL)) AS sessions_removed,
+           count(DISTINCT if(event_name = 'remove_from_cart', session_id, NULL))
+               AS sessions_removed,
            count(DISTINCT if(event_name = 'begin_checkout', session_id, NULL)) AS sessions_checkout,
            count(DISTINCT if(event_name = 'purchase', transaction_id, NULL)) AS orders,
            sum(if(event_name = 'purchase', ifnull(quantity, 0), 0))::BIGINT AS units_sold,

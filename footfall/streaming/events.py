@@ -7,13 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from footfall.functions.columns import named
 from footfall.functions.events import is_event
 from footfall.layouts import STG_EVENTS
-from footfall.operators.models.sessions import EVENT_KEY, event_id, in_sessions, session_id
+from footfall.operators.models.sessions import EVENT_KEY, event_identity, in_sessions
 from footfall.operators.models.staging import stg_events
 from footfall.sources.tables import AppendTable
 from footfall.streaming.runner import LiveTable, on_changes
 
-EVENT_COLUMNS = ("event_id", "session_id", "user_id", "event_name", "event_timestamp")
-
 
 class StagedEvents(LiveTable):
     """``stg_events``, split by day. The file sink's own log makes each input file count once."""
@@ -38,7 +36,7 @@ class DistinctEvents(LiveTable):
         return self.table.read()
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        new_events = sightings(arrivals).where("is_new").select(*EVENT_COLUMNS)
+        new_events = sightings(arrivals).where("is_new").drop("is_new", "revenue")
         return on_changes(new_events, self.table.append)
 
 
@@ -59,5 +57,5 @@ def sightings(arrivals: DataFrame) -> DataFrame:
                 revenue=F.max(F.when(is_event("purchase"), F.col("purchase_revenue"))),
             )
         )
-        .select(event_id(), session_id(), "*")
+        .select(*event_identity(), "is_new", "revenue")
     )

@@ -24,7 +24,9 @@ STATE_STORE = {
 }
 
 
-def read_arrivals(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream in the declared export layout."""
     reader = spark.readStream.schema(EXPORT_SCHEMA)
     if files_per_batch:

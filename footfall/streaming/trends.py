@@ -17,7 +17,11 @@ from footfall.streaming.runner import LiveTable, on_changes
 
 PERIOD_DAYS = (1, 7)
 PERIOD = ("period_days", "period_start")
-COUNTED_EVENTS = {"product_views": "view_item", "cart_additions": "add_to_cart", "purchases": "purchase"}
+COUNTED_EVENTS = {
+    "product_views": "view_item",
+    "cart_additions": "add_to_cart",
+    "purchases": "purchase",
+}
 COUNTS = ("events", *COUNTED_EVENTS)
 
 

@@ -1,9 +1,14 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
+from footfall.plans.warehouse import Warehouse
 from footfall.session import spark_session
+from footfall.sources.inputs import raw_events
 from tests import made_up
+from tests.support import QUERIES, Expected
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +43,48 @@ def empty_shop(tmp_path_factory) -> str:
     no_events = {"raw_events": [], "late_events": [], "tracker_hits": []}
     tables = {**made_up.messy_tables(seed=7), **no_events}
     return made_up.write_folder(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture(scope="module", params=["shop", "messy_shop", "empty_shop"])
+def data_dir(request) -> str:
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def expected(data_dir) -> Expected:
+    return Expected(data_dir)
+
+
+@pytest.fixture(scope="session")
+def warehouse(spark, messy_shop, tmp_path_factory) -> Warehouse:
+    """The stored warehouse of the messy shop. Tests only read it."""
+    folder = str(tmp_path_factory.mktemp("warehouse"))
+    return Warehouse(spark, folder).build(raw_events(spark, messy_shop))
+
+
+@pytest.fixture(scope="session")
+def answer(spark):
+    """The future rows of a query on a data folder. Each is computed once for all tests."""
+    pool = ThreadPoolExecutor(6)
+
+    @cache
+    def submit(query: str, folder: str):
+        return pool.submit(lambda: QUERIES[query](spark, folder).toArrow())
+
+    yield submit
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def started(request, answer, data_dir):
+    """Start the queries of all the module's selected tests, as each alone keeps one core busy."""
+    own_tests = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["query"] for test in own_tests]
+    return {name: answer(name, data_dir) for name in names}
+
+
+@pytest.fixture
+def result(started, query):
+    """The rows of the test's ``query`` parameter on ``data_dir``."""
+    return started[query].result()

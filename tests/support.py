@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB relations and with plain Python rows."""
 
+import inspect
 import math
 from collections.abc import Sequence
 from datetime import datetime
@@ -9,7 +10,24 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from footfall.queries import sql
+from footfall.queries import (
+    customers,
+    funnel,
+    jobs,
+    measures,
+    products,
+    quality,
+    sql,
+    statistics,
+    tables,
+)
+
+QUERIES = {
+    name: function
+    for module in (jobs, tables, quality, funnel, customers, products, measures, statistics)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
 
 Result = DataFrame | duckdb.DuckDBPyRelation | pa.Table
 
@@ -30,7 +48,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in INPUT_TABLES:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -85,6 +104,10 @@ def assert_same_rows(
             assert not differences, f"(actual, expected) {differences} in {row}"
 
 
+def local_path(uri: str) -> Path:
+    return Path(uri.removeprefix("file:"))
+
+
 def assert_has(row: dict, **values: object) -> None:
     assert {name: row[name] for name in values} == values
 
