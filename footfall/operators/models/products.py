@@ -40,20 +40,22 @@ def product_funnel(staged: DataFrame) -> DataFrame:
 
 def fct_product_performance(products: DataFrame) -> DataFrame:
     """``product_funnel`` with revenue ranks and shares. Ties share a rank but add up one by one."""
-    in_category = split_window(
-        products,
-        by=["product_category"],
-        order=by_revenue(),
-        revenue_rank_in_category=dense_rank_descending("revenue"),
-    )
-    ranked = split_window(
-        in_category,
+    overall = split_window(
+        with_ranges(products, by_revenue(), "revenue_range"),
         by=[],
         order=by_revenue(),
+        block=F.col("revenue_range"),
         revenue_rank=dense_rank_descending("revenue"),
         revenue_so_far=running_sum(amount("revenue")),
         all_revenue=total(amount("revenue")),
     )
+    ranked = split_window(
+        overall,
+        by=["product_category"],
+        order=by_revenue(),
+        block=F.col("revenue_range"),
+        revenue_rank_in_category=dense_rank_descending("revenue"),
+    )
     shares = {
         "revenue_share": rounded_ratio("revenue", "all_revenue", 4),
         "cumulative_revenue_share": rounded_ratio("revenue_so_far", "all_revenue", 4),

@@ -200,8 +200,8 @@ def _maximise(model: _Model, extents: np.ndarray) -> tuple[dict[str, tuple[float
         if not scale.all() or np.linalg.eigvalsh(trial.information / scale)[0] < COLLINEAR:
             break
         covariance = np.linalg.inv(trial.information / scale) / scale
-        if iteration > 1 and np.abs(step) @ extents < TOLERANCE:
-            estimates = zip(coefficients, np.sqrt(np.diag(covariance)), strict=True)
+        last_move, step = np.abs(step) @ extents, covariance @ trial.score
+        if iteration > 1 and last_move < TOLERANCE:
+            estimates = zip(coefficients + step, np.sqrt(np.diag(covariance)), strict=True)
             return dict(zip(model.terms, estimates, strict=True)), iteration
-        step = covariance @ trial.score
     return {}, iteration

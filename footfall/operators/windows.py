@@ -51,10 +51,10 @@ def split_window(
     """Add a column for each of ``measures``, over the groups ``by`` sorted by ``order``.
 
     ``order`` must be unique within a group, and ``block`` must never fall along it: the minute of
-    a timestamp, say. Without ``block``, Spark samples the rows and cuts them into even ranges.
+    a timestamp, say. Without ``block``, the rows are cut ``with_ranges``.
     """
     if block is None:
-        rows, block = rows.repartitionByRange(*by, *order), F.spark_partition_id()
+        rows, block = with_ranges(rows, [*by, *order], _BLOCK), F.col(_BLOCK)
     in_block = Window.partitionBy(*by, _BLOCK).orderBy(*order)
     # The first rows of a group's blocks share the null lane; all other rows stay with their block.
     among_heads = Window.partitionBy(*by, _LANE).orderBy(_BLOCK)
@@ -74,6 +74,11 @@ def split_window(
     return rows.drop(_BLOCK, *within, *summaries, *across)
 
 
+def with_ranges(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Add a block number for any order. Spark samples for the bounds, so the blocks are even."""
+    return rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
+
+
 def with_totals(rows: DataFrame, by: Sequence[str], key: str, **values: ColumnOrName) -> DataFrame:
     """Put the group's sum of each of ``values`` on every row. ``key`` is unique in a group."""
     block = F.pmod(F.xxhash64(key), F.lit(HASH_BLOCKS))

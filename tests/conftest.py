@@ -8,7 +8,7 @@ from footfall.plans.warehouse import Warehouse
 from footfall.session import spark_session
 from footfall.sources.inputs import raw_events
 from tests import made_up
-from tests.support import QUERIES, Expected
+from tests.support import QUERIES, Expected, exhaustive
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +17,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.driver.memory": "6g",
     }
     session = spark_session("local[*]", settings)
@@ -45,7 +45,7 @@ def empty_shop(tmp_path_factory) -> str:
     return made_up.write_folder(tmp_path_factory.mktemp("empty"), tables)
 
 
-@pytest.fixture(scope="module", params=["shop", "messy_shop", "empty_shop"])
+@pytest.fixture(scope="module", params=["shop", "messy_shop", exhaustive("empty_shop")])
 def data_dir(request) -> str:
     """Each of the three data folders in turn."""
     return request.getfixturevalue(request.param)
@@ -66,7 +66,7 @@ def warehouse(spark, messy_shop, tmp_path_factory) -> Warehouse:
 @pytest.fixture(scope="session")
 def answer(spark):
     """The future rows of a query on a data folder. Each is computed once for all tests."""
-    pool = ThreadPoolExecutor(6)
+    pool = ThreadPoolExecutor(4)
 
     @cache
     def submit(query: str, folder: str):

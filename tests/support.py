@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from footfall.queries import (
@@ -43,6 +44,11 @@ INPUT_TABLES = (
 )
 
 
+def exhaustive(value: object):
+    """A test parameter that the default run leaves out to save time."""
+    return pytest.param(value, marks=pytest.mark.exhaustive)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each input table of a data folder."""
     connection = duckdb.connect()
