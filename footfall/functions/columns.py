@@ -30,12 +30,17 @@ def first_match(cases: Mapping[object, Column], otherwise: object = None) -> Col
     return chain.otherwise(otherwise)
 
 
+def sortable(value: str, *order: ColumnOrName) -> Column:
+    """``value`` in a struct that sorts by ``order`` and then by the value; null if the value is."""
+    return F.when(F.isnotnull(value), F.struct(*order, value))
+
+
 def earliest(value: str, *order: ColumnOrName) -> Column:
     """Aggregate: the first non-null ``value`` by ``order``; the smallest one wins a tie.
 
     As a plain minimum it is combined before the shuffle and ignores repeats and row order.
     """
-    return F.min(F.when(F.isnotnull(value), F.struct(*order, value))).getField(value)
+    return F.min(sortable(value, *order)).getField(value)
 
 
 def stacked(records: Iterable[Mapping[str, ColumnOrName]]) -> Column:

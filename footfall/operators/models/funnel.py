@@ -19,14 +19,14 @@ SEQUENCE_COLUMNS = (
 STEP_TIMES = {flag: f"{flag}_at" for flag in STEP_FLAGS}
 
 
-def first_step_times() -> dict[str, Column]:
-    """Aggregates over a session's events: the second in which each step first occurred."""
+def step_times() -> dict[str, Column]:
+    """For each step, the second of a staged row if it is that step's event, and otherwise null."""
     second = F.unix_seconds("event_timestamp")
-    return {STEP_TIMES[step.flag]: F.min(F.when(is_event(step.event), second)) for step in STEPS}
+    return {STEP_TIMES[step.flag]: F.when(is_event(step.event), second) for step in STEPS}
 
 
 def with_steps(sessions: DataFrame) -> DataFrame:
-    """Turn ``first_step_times`` into flags and durations.
+    """Turn each session's earliest ``step_times`` into flags and durations.
 
     Flags are as observed, so a later step does not imply an earlier one, and steps that came out
     of order give a negative duration.

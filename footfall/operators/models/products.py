@@ -7,7 +7,13 @@ from footfall.functions.columns import ColumnOrName, earliest, named
 from footfall.functions.events import is_event
 from footfall.functions.exact import amount, rounded_ratio, to_cents
 from footfall.layouts import FCT_PRODUCT_PERFORMANCE, PRODUCT_FUNNEL
-from footfall.operators.windows import dense_rank_descending, running_sum, split_window, total
+from footfall.operators.windows import (
+    dense_rank_descending,
+    running_sum,
+    split_window,
+    total,
+    with_ranges,
+)
 
 # What describes a product, and the catalog's name for it.
 DESCRIPTION = {"product_name": "item_name", "product_category": "item_category", "price": "price"}

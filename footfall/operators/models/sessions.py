@@ -1,34 +1,29 @@
 """From staged events to one row per session.
 
-A session is a user and the export's session id, never a gap in time. Its columns come from four
-aggregates, split by how much each has to remember before it can reduce:
-
-* the outline (times, entry attributes, funnel steps) is made of minima and sums, and shrinks to
-  one row per session before the shuffle;
-* activity counts every event once, so it shuffles event keys, but little else;
-* revenue does the same for the few purchase events;
-* merchandise keeps one row per product and category of a session.
-
-All of them combine on the map side and collect nothing, so a session with a third of the log costs
-no task more than its share. They end up partitioned alike and are left-joined, which lets Spark
-drop an aggregate, scan and all, when a query uses none of its columns.
+A session is a user and the export's session id, never a gap in time. The events are first reduced
+to three ``SessionParts``, split by how much each has to remember. All three combine on the map
+side and collect nothing, so a session with a third of the log costs no task more than its share.
+They end up partitioned alike and are left-joined, which lets Spark drop a part, scan and all,
+when a query uses none of its columns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import built_once, earliest, named
+from footfall.functions.columns import ColumnOrName, built_once, named, sortable
 from footfall.functions.dates import day_part, is_weekend, utc_hour, weekday_name
 from footfall.functions.events import event_key, is_event, session_key, visit_id
-from footfall.functions.exact import amount_sum, rounded_mean, to_cents
-from footfall.operators.models.funnel import STEP_TIMES, first_step_times, with_steps
+from footfall.functions.exact import amount, amount_sum, rounded_ratio, to_cents
+from footfall.operators.models.funnel import step_times, with_steps
 from footfall.vocabulary import MOVES, STEP_FLAGS
 
 # The parts of the ids, which are narrower than the ids. A number leads because it sorts fastest.
 SESSION_KEY = ["ga_session_id", "user_id"]
 EVENT_KEY = ["event_timestamp", *SESSION_KEY, "event_name"]
+MERCHANDISE_KEY = [*SESSION_KEY, "product", "category"]
 
 ENTRY_ATTRIBUTES = (
     "device_category",
@@ -52,22 +47,86 @@ EVENT_COUNTS = {
 }
 
 
-def in_sessions(staged: DataFrame) -> DataFrame:
-    """The rows that belong to a session, with a ``SESSION_KEY`` that is never null."""
-    with_user = staged.where(F.isnotnull("user_id"))
-    return with_user.withColumn("ga_session_id", visit_id(F.col("ga_session_id")))
+class Fold(NamedTuple):
+    """An aggregate that also combines its own results, as a minimum, maximum or sum does."""
 
+    combine: Callable[[ColumnOrName], Column]
+    value: ColumnOrName
 
-def session_id() -> Column:
-    """The id that belongs to a ``SESSION_KEY``."""
-    return session_key(F.col("user_id"), F.col("ga_session_id")).alias("session_id")
 
+class SessionParts(NamedTuple):
+    """What has to be remembered of a log to know its sessions."""
 
-def event_identity() -> list[Column]:
-    """The columns that say which event an ``EVENT_KEY`` is: its ids, user, name and time."""
-    time, visit, user, name = map(F.col, EVENT_KEY)
-    event_id = event_key(user, F.unix_micros(time), name, visit).alias("event_id")
-    return [event_id, session_id(), user, name, time]
+    outline: DataFrame
+    """A row per session: times, entry attributes and viewed prices. All wide columns are here."""
+    events: DataFrame
+    """A narrow row per event, so that each counts once however often it was delivered."""
+    merchandise: DataFrame
+    """A row per product of a session, with a null category, and a row per category likewise."""
+
+    def merged(self) -> "SessionParts":
+        """The parts of a whole log, given unions of the parts of its pieces."""
+        return SessionParts(
+            _merge(self.outline, SESSION_KEY, _outline()),
+            _merge(self.events, EVENT_KEY, _per_event()),
+            _merge(self.merchandise, MERCHANDISE_KEY, _per_merchandise()),
+        )
+
+    def facts(self) -> DataFrame:
+        """One row per session: the columns of ``fct_sessions``, and its funnel steps."""
+        facts = self.outline
+        for rollup in (_activity(self.events), _revenue(self.events), _products(self.merchandise)):
+            facts = facts.join(rollup.hint("merge"), SESSION_KEY, "left")
+        return with_steps(facts).withColumns(_derived()).drop("viewed_price_sum", "viewed_prices")
+
+
+def session_parts(staged: DataFrame) -> SessionParts:
+    rows = in_sessions(staged)
+    items = rows.where(F.isnotnull("product_id") | is_event("view_item")).withColumns(
+        {"product": F.col("product_id"), "category": F.col("product_category")}
+    )
+    either = [[*SESSION_KEY, "product"], [*SESSION_KEY, "category"]]
+    return SessionParts(
+        rows.groupBy(SESSION_KEY).agg(*_folded(_outline)),
+        rows.groupBy(EVENT_KEY).agg(*_folded(_per_event)),
+        items.groupingSets(either, *MERCHANDISE_KEY).agg(*_folded(_per_merchandise)),
+    )
+
+
+def session_facts(staged: DataFrame) -> DataFrame:
+    """All that a session's own events say: the columns of ``fct_sessions``, and its steps."""
+    return session_parts(staged).facts()
+
+
+def session_rollup(staged: DataFrame) -> DataFrame:
+    """Each session's timing, entry attributes, event counts and revenue."""
+    timing = ("session_date", "session_start", "session_end", "session_duration_sec")
+    activity = ("events", *EVENT_COUNTS, "session_revenue", "engagement_time_sec")
+    return session_facts(staged).select(
+        "session_id", "user_id", *timing, "session_number", *ENTRY_ATTRIBUTES, *activity
+    )
+
+
+def session_products(staged: DataFrame) -> DataFrame:
+    """Each session's products, mean viewed price and most viewed category."""
+    products = ("products_viewed", "products_added", "avg_viewed_price", "categories_seen")
+    return session_facts(staged).select("session_id", *products, "primary_category")
+
+
+def funnel_steps(staged: DataFrame) -> DataFrame:
+    """The steps that each session reached, and the seconds between their first occurrences."""
+    return session_facts(staged).select("session_id", "user_id", *STEP_FLAGS, *MOVES)
+
+
+def session_progress(staged: DataFrame) -> DataFrame:
+    """Only when each session ran and first reached each step, from a batch or a stream."""
+    sessions = in_sessions(staged).groupBy(SESSION_KEY).agg(*_folded(_progress))
+    return sessions.select(session_id(), "user_id", *_progress())
+
+
+def merge_progress(pieces: DataFrame) -> DataFrame:
+    """The ``session_progress`` of a whole log, given the union of that of its pieces."""
+    return _merge(pieces, ["session_id", "user_id"], _progress())
 
 
 def dedupe_events(staged: DataFrame) -> DataFrame:
@@ -86,87 +145,70 @@ def dedupe_events(staged: DataFrame) -> DataFrame:
     return events.select(*event_identity(), *merged)
 
 
-def session_progress(staged: DataFrame) -> DataFrame:
-    """When each session ran and first reached each step, from a batch or a stream."""
-    progress = _progress()
-    sessions = in_sessions(staged).groupBy(SESSION_KEY).agg(*named(**progress))
-    return sessions.select(session_id(), "user_id", *progress)
-
-
-def merge_progress(parts: DataFrame) -> DataFrame:
-    """Combine ``session_progress`` rows from different parts of a log into those of the whole."""
-    firsts = {name: F.min(name) for name in ("session_date", "session_start", *STEP_TIMES.values())}
-    merged = named(**firsts, session_end=F.max("session_end"))
-    return parts.groupBy("session_id", "user_id").agg(*merged).select(parts.columns)
+def in_sessions(staged: DataFrame) -> DataFrame:
+    """The rows that belong to a session, with a ``SESSION_KEY`` that is never null."""
+    with_user = staged.where(F.isnotnull("user_id"))
+    return with_user.withColumn("ga_session_id", visit_id(F.col("ga_session_id")))
 
 
-def session_facts(staged: DataFrame) -> DataFrame:
-    """All that a session's own events say: the columns of ``fct_sessions``, and its steps."""
-    rows = in_sessions(staged)
-    facts = rows.groupBy(SESSION_KEY).agg(*_outline())
-    for part in (_activity(rows), _revenue(rows), _merchandise(rows)):
-        facts = facts.join(part.hint("merge"), SESSION_KEY, "left")
-    return with_steps(facts).withColumns(_derived())
+def session_id() -> Column:
+    """The id that belongs to a ``SESSION_KEY``."""
+    return session_key(F.col("user_id"), F.col("ga_session_id")).alias("session_id")
 
 
-def session_rollup(staged: DataFrame) -> DataFrame:
-    """Each session's timing, entry attributes, event counts and revenue."""
-    timing = ("session_date", "session_start", "session_end", "session_duration_sec")
-    activity = ("events", *EVENT_COUNTS, "session_revenue", "engagement_time_sec")
-    return _only(staged, ["user_id", *timing, "session_number", *ENTRY_ATTRIBUTES, *activity])
+def event_identity() -> list[Column]:
+    """The columns that say which event an ``EVENT_KEY`` is: its ids, user, name and time."""
+    time, visit, user, name = map(F.col, EVENT_KEY)
+    event_id = event_key(user, F.unix_micros(time), name, visit).alias("event_id")
+    return [event_id, session_id(), user, name, time]
 
 
-def session_products(staged: DataFrame) -> DataFrame:
-    """Each session's products, mean viewed price and most viewed category."""
-    products = ("products_viewed", "products_added", "avg_viewed_price")
-    return _only(staged, [*products, "categories_seen", "primary_category"])
+def _progress() -> dict[str, Fold]:
+    return {
+        "session_date": Fold(F.min, "event_date"),
+        "session_start": Fold(F.min, "event_timestamp"),
+        "session_end": Fold(F.max, "event_timestamp"),
+        **{name: Fold(F.min, second) for name, second in step_times().items()},
+    }
 
 
-def funnel_steps(staged: DataFrame) -> DataFrame:
-    """The steps that each session reached, and the seconds between their first occurrences."""
-    return _only(staged, ["user_id", *STEP_FLAGS, *MOVES])
+def _outline() -> dict[str, Fold]:
+    in_time = ("event_timestamp", "event_id")
+    viewed_price = F.when(is_event("view_item") & F.isnotnull("product_id"), F.col("price"))
+    return {
+        **_progress(),
+        **{name: Fold(F.min, sortable(name, *in_time)) for name in ENTRY_ATTRIBUTES},
+        "viewed_price_sum": Fold(F.sum, amount(viewed_price)),
+        "viewed_prices": Fold(F.sum, viewed_price.isNotNull().cast("int")),
+    }
 
 
-def _only(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return session_facts(staged).select("session_id", *columns)
+def _per_event() -> dict[str, Fold]:
+    return {
+        "number": Fold(F.min, "session_number"),
+        "engagement": Fold(F.max, "engagement_time_msec"),
+        "revenue": Fold(F.max, "purchase_revenue"),
+    }
 
 
-def _progress() -> dict[str, Column]:
+def _per_merchandise() -> dict[str, Fold]:
     return {
-        "session_date": F.min("event_date"),
-        "session_start": F.min("event_timestamp"),
-        "session_end": F.max("event_timestamp"),
-        **first_step_times(),
+        "views": Fold(F.sum, is_event("view_item").cast("int")),
+        "added": Fold(F.max, is_event("add_to_cart")),
+        "identified": Fold(F.max, F.isnotnull("product_id")),
     }
 
 
 @built_once
-def _outline() -> list[Column]:
-    entry = {name: earliest(name, "event_timestamp", "event_id") for name in ENTRY_ATTRIBUTES}
-    viewed_price = F.when(is_event("view_item") & F.isnotnull("product_id"), F.col("price"))
-    return named(**_progress(), **entry, avg_viewed_price=rounded_mean(viewed_price, 2))
+def _folded(folds: Callable[[], Mapping[str, Fold]]) -> list[Column]:
+    return [fold.combine(fold.value).alias(name) for name, fold in folds().items()]
 
 
-@built_once
-def _derived() -> dict[str, Column]:
-    hour = utc_hour("session_start")
-    zero_if_absent = ("session_revenue", "products_viewed", "products_added", "categories_seen")
-    return {
-        **{name: F.zeroifnull(name) for name in zero_if_absent},
-        "session_id": session_id(),
-        "session_duration_sec": F.unix_seconds("session_end") - F.unix_seconds("session_start"),
-        "is_first_session": F.col("session_number") == 1,
-        "day_of_week": weekday_name("session_date"),
-        "is_weekend": is_weekend("session_date"),
-        "session_hour": hour,
-        "day_part": day_part(hour),
-    }
+def _merge(rows: DataFrame, key: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    return rows.groupBy(*key).agg(*(fold.combine(name).alias(name) for name, fold in folds.items()))
 
 
-def _activity(rows: DataFrame) -> DataFrame:
-    events = rows.groupBy(EVENT_KEY).agg(
-        *named(number=F.min("session_number"), engagement=F.max("engagement_time_msec"))
-    )
+def _activity(events: DataFrame) -> DataFrame:
     return events.groupBy(SESSION_KEY).agg(
         *named(
             session_number=F.max("number"),
@@ -177,38 +219,15 @@ def _activity(rows: DataFrame) -> DataFrame:
     )
 
 
-def _revenue(rows: DataFrame) -> DataFrame:
-    return (
-        rows.where(is_event("purchase"))
-        .groupBy(EVENT_KEY)
-        .agg(F.max("purchase_revenue").alias("revenue"))
-        .groupBy(SESSION_KEY)
-        .agg(to_cents(amount_sum("revenue")).alias("session_revenue"))
-    )
+def _revenue(events: DataFrame) -> DataFrame:
+    purchases = events.where(is_event("purchase")).groupBy(SESSION_KEY)
+    return purchases.agg(to_cents(amount_sum("revenue")).alias("session_revenue"))
 
 
-def _merchandise(rows: DataFrame) -> DataFrame:
-    items = rows.where(F.isnotnull("product_id") | is_event("view_item")).select(
-        *SESSION_KEY,
-        *named(
-            product="product_id",
-            category="product_category",
-            viewed=is_event("view_item"),
-            added=is_event("add_to_cart"),
-            identified=F.isnotnull("product_id"),
-        ),
-    )
-    # Each row of ``seen`` is a product with a null category, or a category with a null product.
-    seen = items.groupingSets(
-        [[*SESSION_KEY, "product"], [*SESSION_KEY, "category"]], *SESSION_KEY, "product", "category"
-    ).agg(
-        *named(
-            views=F.count_if("viewed"), added=F.bool_or("added"), identified=F.bool_or("identified")
-        )
-    )
+def _products(merchandise: DataFrame) -> DataFrame:
     is_viewed_category = F.isnotnull("category") & (F.col("views") > 0)
     most_viewed = F.min(F.when(is_viewed_category, F.struct(-F.col("views"), "category")))
-    return seen.groupBy(SESSION_KEY).agg(
+    return merchandise.groupBy(SESSION_KEY).agg(
         *named(
             products_viewed=F.count("product"),
             products_added=F.count_if(F.isnotnull("product") & F.col("added")),
@@ -216,3 +235,21 @@ def _merchandise(rows: DataFrame) -> DataFrame:
             primary_category=most_viewed.getField("category"),
         )
     )
+
+
+@built_once
+def _derived() -> dict[str, Column]:
+    hour = utc_hour("session_start")
+    counts = (*EVENT_COUNTS, "products_viewed", "products_added", "categories_seen")
+    return {
+        **{name: F.col(name).getField(name) for name in ENTRY_ATTRIBUTES},
+        **{name: F.zeroifnull(name) for name in (*counts, "session_revenue")},
+        "session_id": session_id(),
+        "session_duration_sec": F.unix_seconds("session_end") - F.unix_seconds("session_start"),
+        "is_first_session": F.col("session_number") == 1,
+        "avg_viewed_price": rounded_ratio("viewed_price_sum", "viewed_prices", 2),
+        "day_of_week": weekday_name("session_date"),
+        "is_weekend": is_weekend("session_date"),
+        "session_hour": hour,
+        "day_part": day_part(hour),
+    }
