@@ -17,6 +17,7 @@ from footfall.functions.columns import ColumnOrName, built_once, named, sortable
 from footfall.functions.dates import day_part, is_weekend, utc_hour, weekday_name
 from footfall.functions.events import event_key, is_event, session_key, visit_id
 from footfall.functions.exact import amount, amount_sum, rounded_ratio, to_cents
+from footfall.operators.joins import matching
 from footfall.operators.models.funnel import step_times, with_steps
 from footfall.vocabulary import MOVES, STEP_FLAGS
 
@@ -64,6 +65,14 @@ class SessionParts(NamedTuple):
     merchandise: DataFrame
     """A row per product of a session, with a null category, and a row per category likewise."""
 
+    def of_sessions(self, sessions: DataFrame) -> "SessionParts":
+        """Only the rows whose ``SESSION_KEY`` occurs in ``sessions``."""
+        return SessionParts(
+            self.outline.join(sessions, SESSION_KEY, "left_semi"),
+            matching(self.events, sessions, SESSION_KEY, EVENT_KEY),
+            matching(self.merchandise, sessions, SESSION_KEY, MERCHANDISE_KEY),
+        )
+
     def merged(self) -> "SessionParts":
         """The parts of a whole log, given unions of the parts of its pieces."""
         return SessionParts(

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import matching
 from footfall.operators.models.funnel import with_sequence
 from footfall.queries import customers, funnel, measures, products, quality, statistics, tables
 from footfall.session import overridden
@@ -104,3 +105,19 @@ def test_one_user_with_all_sessions_is_spread_over_the_tasks(spark):
         tasks = per_task.agg(F.count("*"), misplaced).collect()
     assert max(size for _, size, _ in tasks) < 50_000 / 6
     assert sum(wrong for _, _, wrong in tasks) == 0
+
+
+def test_a_busy_key_is_split_when_the_other_side_cannot_be_broadcast(spark, capsys):
+    user = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("user")
+    rows, users = spark.range(100_000, numPartitions=8).select("id", user), spark.range(500)
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with overridden(spark, small_limits):
+        events = matching(rows, users.toDF("user"), ["user"], ["user", "id"]).distinct()
+        counts = events.groupBy("user").count()
+        assert dict(counts.collect())[0] == 50_000
+        counts.explain()
+    assert "skew=true" in capsys.readouterr().out
