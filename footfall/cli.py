@@ -9,12 +9,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.operators.models.products import dim_products
+from footfall.operators.nesting import nest_events
+from footfall.operators.reports.log import shard_inventory
 from footfall.plans.late import LateFunnel, RestatedKpis
+from footfall.plans.marts import Marts
 from footfall.plans.publishing import REPORTS, publish_reports
 from footfall.plans.refresh import STAGES, Folders, refresh
 from footfall.plans.warehouse import Warehouse
 from footfall.session import spark_session
 from footfall.sources import export
+from footfall.sources.inputs import TRACKER_TABLES, tracker_feed
 from footfall.sources.tables import MissingTableError, SnapshotTable
 from footfall.streaming.events import DistinctEvents, StagedEvents
 from footfall.streaming.runner import read_arrivals
@@ -63,6 +68,22 @@ def run_refresh(spark: SparkSession, folders: Folders, args: Namespace) -> int:
     return 0
 
 
+def run_nest(spark: SparkSession, folders: Folders, args: Namespace) -> int:
+    """Land a flat tracker feed as daily shards, in place of the land stage of a refresh."""
+    events = nest_events(*tracker_feed(spark, args.feed))
+    landed = export.write_event_shards(events, folders.shards, regroup=True)
+    _show(shard_inventory(landed).orderBy("event_date"))
+    return 0
+
+
+def run_products(spark: SparkSession, folders: Folders, args: Namespace) -> int:
+    """Write the product dimension beside the marts, from the catalog and the stored warehouse."""
+    staged = Warehouse(spark, folders.warehouse).table("stg_events")
+    products = dim_products(staged, spark.read.parquet(args.catalog))
+    Marts(spark, folders.marts).products.replace(products)
+    return 0
+
+
 def run_audit(spark: SparkSession, folders: Folders, args: Namespace) -> int:
     """Check the stored warehouse, and fail unless every rule holds."""
     audit = Warehouse(spark, folders.warehouse).audit(Period(*args.days), args.more_days_than)
@@ -134,6 +155,12 @@ def _parser() -> ArgumentParser:
             f"--{stage}", action="append_const", dest="stages", const=stage, help="run this stage"
         )
 
+    options = command("nest", run_nest, "shards")
+    options.add_argument("--feed", required=True, help=f"a folder with {', '.join(TRACKER_TABLES)}")
+
+    options = command("products", run_products, "warehouse", "marts")
+    options.add_argument("--catalog", required=True, help="the Parquet table of listed products")
+
     options = command("audit", run_audit, "warehouse")
     options.add_argument("--days", **day_range, default=REPORTING_PERIOD, help="the expected span")
     options.add_argument("--more-days-than", type=int, default=80, metavar="N")

@@ -1,6 +1,5 @@
 """The stored warehouse: building its eight tables, opening them, and auditing them."""
 
-import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
@@ -22,8 +21,6 @@ from footfall.sources.scratch import materialize, temporary_tables
 from footfall.sources.tables import MissingTableError, SnapshotTable
 from footfall.vocabulary import REPORTING_PERIOD, Period, checked
 
-logger = logging.getLogger(__name__)
-
 # In build order: each table comes after those it is made from.
 TABLES = {
     "stg_events": layouts.STG_EVENTS,
@@ -133,6 +130,4 @@ class Warehouse:
         )
 
     def _store(self, name: str, rows: DataFrame) -> DataFrame:
-        stored = self.storage(name).replace(TABLES[name].select(rows))
-        logger.info("stored %s", name)
-        return stored
+        return self.storage(name).replace(TABLES[name].select(rows))

@@ -18,12 +18,11 @@ from footfall.plans.models import Models
 from footfall.plans.refresh import Folders, refresh
 from footfall.plans.warehouse import Warehouse
 from footfall.sources import export
-from footfall.sources.inputs import late_events, raw_events, side_table
+from footfall.sources.inputs import late_events, raw_events, side_table, tracker_feed
 from footfall.sources.scratch import materialize, new_folder
 from footfall.vocabulary import Period
 
 BACKFILL_DAYS = Period(date(2024, 10, 1), date(2024, 10, 31))
-TRACKER_TABLES = ("tracker_hits", "tracker_hit_lines", "visitor_profiles", "product_catalog")
 
 # Who visits from one country since one day. Sessions are summed per user before the join, so that
 # a user with very many of them joins as one row.
@@ -72,7 +71,7 @@ def read_event_range(
 
 def nest_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the flat tracker feed as daily shards in the export layout; the rows as stored."""
-    events = nesting.nest_events(*(side_table(spark, data_dir, name) for name in TRACKER_TABLES))
+    events = nesting.nest_events(*tracker_feed(spark, data_dir))
     return export.write_event_shards(events, _folders(spark, output_dir).shards, regroup=True)
 
 

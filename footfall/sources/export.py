@@ -25,15 +25,19 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{EXPORT_SCHEMA}, delivery_no int").parquet(path)
 
 
-def read_event_shards(spark: SparkSession, folder: str) -> DataFrame:
+def read_event_shards(spark: SparkSession, folder: str, days: Period | None = None) -> DataFrame:
     """All shards named ``events_*`` in a folder, and no other file.
 
     A shard is a Parquet file or a folder of them. Names with another extension, such as a
-    checksum or an unfinished upload, are left alone.
+    checksum or an unfinished upload, are left alone. With ``days``, only the shards whose names
+    end in one of those days, as ``yyyyMMdd``, are read.
     """
     shards = _named_shards(spark, folder)
     if not shards:
         raise MissingTableError(f"there are no events_* shards in {folder}")
+    if days:
+        first, last = _as_text(days)
+        shards = [path for path in shards if first <= PurePosixPath(path).stem[-8:] <= last]
     return read_export(spark, *shards)
 
 
@@ -63,8 +67,11 @@ def read_landed_events(spark: SparkSession, path: str) -> DataFrame:
 
 def read_event_range(spark: SparkSession, path: str, days: Period) -> DataFrame:
     """The landed events of some days. The shards of other days are not opened."""
-    in_range = F.col("event_date").between(*(f"{day:%Y%m%d}" for day in days))
-    return read_landed_events(spark, path).where(in_range)
+    return read_landed_events(spark, path).where(F.col("event_date").between(*_as_text(days)))
+
+
+def _as_text(days: Period) -> list[str]:
+    return [f"{day:%Y%m%d}" for day in days]
 
 
 def _named_shards(spark: SparkSession, folder: str) -> list[str]:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources.export import read_deliveries, read_export
 
+TRACKER_TABLES = ("tracker_hits", "tracker_hit_lines", "visitor_profiles", "product_catalog")
+
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, f"{data_dir}/raw_events.parquet")
@@ -14,5 +16,10 @@ def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def side_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A flat input, such as the product catalog, the saved filters or the tracker feed."""
+    """A flat input, such as the product catalog, the saved filters or the experiment backlog."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def tracker_feed(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The hits, product lines, visitor profiles and catalog that ``nest_events`` takes."""
+    return [side_table(spark, data_dir, name) for name in TRACKER_TABLES]

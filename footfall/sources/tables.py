@@ -6,9 +6,10 @@ a write, on object stores too. Nothing is deleted either: ``superseded`` names t
 retention job may remove. A table has one writer at a time.
 """
 
+import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
@@ -17,18 +18,21 @@ from pyspark.sql.types import StructType
 
 from footfall.sources.files import glob
 
+logger = logging.getLogger(__name__)
+
 SNAPSHOT = "snapshot"
 DELETED = "_deleted"
 _COMMIT_NUMBER = "_commit"
-_MARKER = re.compile(r"(?P<folder>.*/(?P<number>\d{8})-(?P<label>\w+)-[0-9a-f]{8})/_SUCCESS")
+_LABEL = r"[\w-]+"
+_WRITE = re.compile(rf".*/(?P<number>\d{{8}})-(?P<label>{_LABEL})-[0-9a-f]{{8}}")
 
 
 class MissingTableError(FileNotFoundError):
     """A job needs a table that has not been stored yet."""
 
 
-class Commit(NamedTuple):
-    """One finished write."""
+class Write(NamedTuple):
+    """One write to a table, and the folder that it went to."""
 
     number: int
     label: str
@@ -43,10 +47,10 @@ class StoredTable:
         self.path = path
         self.schema = schema
 
-    def commits(self) -> list[Commit]:
+    def commits(self) -> list[Write]:
         """The finished writes, oldest first."""
-        markers = map(_MARKER.fullmatch, glob(self.spark, f"{self.path}/*/_SUCCESS"))
-        return [Commit(int(m["number"]), m["label"], m["folder"]) for m in markers if m]
+        markers = glob(self.spark, f"{self.path}/*/_SUCCESS")
+        return _writes(marker.removesuffix("/_SUCCESS") for marker in markers)
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -56,11 +60,13 @@ class StoredTable:
         return any(commit.label == label for commit in self.commits())
 
     def superseded(self) -> list[str]:
-        """The folders that later writes have made unnecessary."""
-        commits, current = self.commits(), self._current()
-        return [commit.folder for commit in commits if commit not in current]
+        """The folders that later writes have made unnecessary, those of failed writes included."""
+        current = self._current()
+        latest = max(commit.number for commit in current)
+        writes = _writes(glob(self.spark, f"{self.path}/*"))
+        return [write.folder for write in writes if write.number <= latest and write not in current]
 
-    def _current(self) -> list[Commit]:
+    def _current(self) -> list[Write]:
         """The latest snapshot, if there is one, and all that was written after it."""
         commits = self.commits()
         if not commits:
@@ -72,10 +78,11 @@ class StoredTable:
         return max((commit.number for commit in self.commits()), default=0) + 1
 
     def _commit(self, writer: DataFrameWriter, label: str) -> str:
-        if not re.fullmatch(r"\w+", label):
-            raise ValueError(f"a label may hold letters, digits and underscores, not {label!r}")
+        if not re.fullmatch(_LABEL, label):
+            raise ValueError(f"a label holds letters, digits, '_' and '-', not {label!r}")
         folder = f"{self.path}/{self._next_number():08d}-{label}-{uuid.uuid4().hex[:8]}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
+        logger.info("stored %s", folder)
         return folder
 
     def _load(self, *folders: str) -> DataFrame:
@@ -108,7 +115,7 @@ class AppendTable(StoredTable):
     def read(self) -> DataFrame:
         return self._load(*(commit.folder for commit in self._current()))
 
-    def _current(self) -> list[Commit]:
+    def _current(self) -> list[Write]:
         return list({commit.label: commit for commit in super()._current()}.values())
 
 
@@ -164,5 +171,10 @@ class KeyedTable(StoredTable):
         return self._load(commits[0].folder)
 
 
+def _writes(folders: Iterable[str]) -> list[Write]:
+    matches = filter(None, map(_WRITE.fullmatch, folders))
+    return [Write(int(match["number"]), match["label"], match[0]) for match in matches]
+
+
 def _parquet(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").option("compression", "zstd")

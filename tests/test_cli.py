@@ -81,6 +81,18 @@ def test_sql_with_a_value(root, capsys):
     assert "2.2.1" in capsys.readouterr().out
 
 
+def test_a_tracker_feed_is_landed(messy_shop, tmp_path, capsys):
+    assert main(["nest", "--root", str(tmp_path), "--feed", messy_shop]) == 0
+    assert capsys.readouterr().out.count("|202409") == 3
+
+
+def test_the_product_dimension_has_listed_and_seen_products(spark, root, messy_shop):
+    catalog = f"{messy_shop}/product_catalog.parquet"
+    assert main(["products", "--root", root, "--catalog", catalog]) == 0
+    products = Marts(spark, f"{root}/marts").products.read()
+    assert products.count() == pq.read_metadata(catalog).num_rows + 1
+
+
 def test_one_report(root, capsys):
     assert main(["reports", "--root", root, "--only", "quality"]) == 0
     assert capsys.readouterr().out.count("|quality|") == 8

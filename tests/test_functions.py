@@ -133,6 +133,8 @@ def test_an_impossible_lift_is_an_error_as_numbers_and_null_as_columns(evaluate,
     assert evaluate(power.sample_size_per_arm(F.lit(rate), F.lit(lift))) == [None]
 
 
-def test_days_that_come_out_even_are_not_rounded_up(evaluate):
-    assert math.ceil(2 * 29 / (100 * 0.29)) == 3
-    assert evaluate(power.days_to_fill(F.lit(29), F.lit(100) * 0.29)) == [2]
+@pytest.mark.parametrize("days", [2, 2**24])
+def test_days_that_come_out_even_are_not_rounded_up(evaluate, days):
+    per_arm = 29 * days // 2
+    assert math.ceil(2 * per_arm / (100 * 0.29)) == days + 1
+    assert evaluate(power.days_to_fill(F.lit(per_arm), F.lit(100) * 0.29)) == [days]

@@ -11,7 +11,7 @@ import pytest
 
 from footfall.vocabulary import MAIN_DIMENSIONS, MOVES, STEP_FLAGS
 from tests import brute_force as brute
-from tests.support import assert_same_rows, keyed, rows_of
+from tests.support import assert_has, assert_same_rows, keyed, rows_of
 
 BASES = {"device_category": "desktop", "channel_group": "Direct", "user_type": "New"}
 
@@ -135,6 +135,9 @@ def test_bootstrap_mean_ci(result, values_by_device):
     for device, row in intervals.items():
         values = [value for value in values_by_device[device] if value is not None]
         assert row["orders"] == len(values_by_device[device])
+        if not values:
+            assert_has(row, mean_aov=None, median_aov=None, ci_low=None, ci_high=None)
+            continue
         assert row["mean_aov"] == pytest.approx(fmean(values))
         assert row["median_aov"] == median(values)
         assert min(values) <= row["ci_low"] <= row["ci_high"] <= max(values)

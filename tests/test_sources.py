@@ -69,6 +69,18 @@ def test_shards_of_different_layouts_are_matched_by_name(spark, tmp_path):
         export.read_event_shards(spark, str(tmp_path / "elsewhere"))
 
 
+def test_named_shards_can_be_chosen_by_the_day_in_their_name(spark, tmp_path):
+    for row in (event(), event(at=DAY), event(at=2 * DAY)):
+        path = tmp_path / f"events_{row['event_date']}.parquet"
+        pq.write_table(made_up.table("raw_events", [row]), path)
+
+    def files(first, last):
+        days = date(2024, 9, first), date(2024, 9, last)
+        return len(export.read_event_shards(spark, str(tmp_path), days).inputFiles())
+
+    assert [files(1, 30), files(3, 4), files(20, 30)] == [3, 2, 0]
+
+
 def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     with pytest.raises(MissingTableError):
@@ -80,7 +92,9 @@ def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
         table.replace(spark.range(99).where(fails_at_the_end))
     assert (table.read().count(), table.superseded()) == (3, [])
     table.replace(spark.range(5))
-    assert (table.read().count(), table.superseded()) == (5, [first])
+    assert table.read().count() == 5 and first in table.superseded()
+    remaining = set(tmp_path.iterdir()) - set(map(local_path, table.superseded()))
+    assert remaining == {local_path(table.folder())}
 
 
 def test_a_batch_that_comes_again_is_in_the_table_once(spark, tmp_path):
