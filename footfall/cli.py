@@ -175,7 +175,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--save", metavar="DIR", help="write the whole answer to a new folder")
 
     options = command("late", run_late, "shards", "restated")
-    options.add_argument("--deliveries", required=True, help="all rows delivered since the landing")
+    options.add_argument("--deliveries", required=True, help="late rows, with their delivery_no")
 
     options = command("stream", run_stream, "streams")
     options.add_argument("table", choices=STREAMS)

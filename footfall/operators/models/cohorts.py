@@ -7,6 +7,7 @@ from footfall.functions.columns import named
 from footfall.functions.dates import week_start, weeks_between
 from footfall.functions.exact import amount_sum, rounded_ratio, to_cents
 from footfall.layouts import FCT_COHORT_RETENTION
+from footfall.operators.windows import bounded_window
 
 COHORT = ("acquisition_week", "acquisition_channel")
 CELL_FIGURES = ("active_users", "purchasing_users", "orders", "revenue")
@@ -33,14 +34,13 @@ def fct_cohort_retention(sessions: DataFrame, orders: DataFrame) -> DataFrame:
             revenue=to_cents(F.zeroifnull(F.sum("revenue"))),
         )
     )
+    last_week = F.max("week").over(bounded_window())
     sized = cells.withColumns(
         {
             "week_index": weeks_between("acquisition_week", "week"),
             # All members are active in their first week, so that cell is the largest.
             "cohort_users": F.max("active_users").over(per_cohort),
-            "weeks_observed": weeks_between(
-                "acquisition_week", F.max("week").over(Window.partitionBy())
-            ),
+            "weeks_observed": weeks_between("acquisition_week", last_week),
         }
     )
     return _with_rates(sized)

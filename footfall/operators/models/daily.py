@@ -9,6 +9,7 @@ from footfall.functions.exact import amount, amount_sum, rounded_ratio, to_cents
 from footfall.functions.steps import funnel_rates, step_counts, summed
 from footfall.layouts import FCT_DAILY_KPIS
 from footfall.operators.models.orders import if_repeat
+from footfall.operators.windows import bounded_window
 
 # The steps that are counted per day, and the name of each count.
 DAILY_STEPS = {
@@ -74,8 +75,7 @@ def shop_ratios() -> dict[str, Column]:
 
 def fct_daily_kpis(totals: DataFrame) -> DataFrame:
     """``daily_totals`` with ratios, trailing means and growth. A week is seven rows, not days."""
-    # One row per day, however large the log, so one task can hold the series.
-    series = Window.orderBy("event_date")
+    series = bounded_window("event_date")
     trailing = series.rowsBetween(1 - WEEK, Window.currentRow)
 
     def trailing_mean(name: str, places: int) -> Column:

@@ -1,6 +1,6 @@
 """The lower funnel: who abandons a cart, how long checkout takes, and what a gap costs."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
@@ -14,6 +14,7 @@ from footfall.functions.exact import (
 )
 from footfall.functions.steps import step_counts
 from footfall.operators.medians import median, value_counts
+from footfall.operators.windows import with_totals
 from footfall.vocabulary import MOVES
 
 CHECKOUT_MEDIANS = {
@@ -100,9 +101,8 @@ def gap_opportunity(funnel: DataFrame, orders: DataFrame, benchmark: str = "desk
     payments = F.col("added_shipping") * F.col("rate_gap")
     extra_orders = payments * ratio("purchased", "added_payment")
     return (
-        devices.withColumn(
-            "rate_gap", F.max(F.when(is_benchmark, own_rate)).over(Window.partitionBy()) - own_rate
-        )
+        with_totals(devices, [], "device_category", benchmark_rate=F.when(is_benchmark, own_rate))
+        .withColumn("rate_gap", F.col("benchmark_rate") - own_rate)
         .where(~is_benchmark)
         .select(
             "device_category",

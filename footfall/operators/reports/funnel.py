@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
@@ -10,7 +10,7 @@ from footfall.functions.exact import amount_total, ratio, rounded_share
 from footfall.functions.steps import funnel_rates, step_counts, step_rows, summed
 from footfall.layouts import FUNNEL_BY, FUNNEL_DAILY_SEGMENTS
 from footfall.operators.segments import SESSION_CHOICES, by_segment, under_filters
-from footfall.operators.windows import position, split_window
+from footfall.operators.windows import bounded_window, position, split_window
 from footfall.vocabulary import DIMENSIONS, NO_PRICE_BAND, STEPS, checked
 
 STEP_LABELS = {"sessions": "Session", **{step.flag: step.label for step in STEPS}}
@@ -27,10 +27,10 @@ def funnel_overall(funnel: DataFrame, where: Column | str = "true") -> DataFrame
 
 def funnel_loss_ranking(steps: DataFrame) -> DataFrame:
     """Add to the eight rows of ``funnel_overall`` each step's share of the loss, and its rank."""
-    by_loss = Window.orderBy(F.desc_nulls_last("dropped"), "step_order")
+    by_loss = bounded_window(F.desc_nulls_last("dropped"), "step_order")
     return steps.withColumns(
         {
-            "share_of_total_loss": ratio("dropped", F.sum("dropped").over(Window.partitionBy())),
+            "share_of_total_loss": ratio("dropped", F.sum("dropped").over(bounded_window())),
             "loss_rank": F.when(F.isnotnull("dropped"), F.row_number().over(by_loss)).cast("long"),
         }
     ).orderBy("step_order")

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import ColumnOrName, named
 from footfall.functions.exact import amount_sum, amount_total, rounded_mean, rounded_ratio
 from footfall.functions.steps import summed
 from footfall.operators.models.products import by_revenue
-from footfall.operators.windows import position, split_window, total
+from footfall.operators.windows import bounded_window, position, split_window, total
 
 SHORTLIST_COLUMNS = (
     "list_position",
@@ -79,5 +79,5 @@ def revenue_pareto(products: DataFrame, share: float = 0.8) -> DataFrame:
 
 def _first(products: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """Each task keeps its own best ``count`` rows, and only those are merged and numbered."""
-    number = F.row_number().over(Window.orderBy(*order)).cast("long")
+    number = F.row_number().over(bounded_window(*order)).cast("long")
     return products.orderBy(*order).limit(count).withColumn("list_position", number)

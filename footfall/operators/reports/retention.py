@@ -14,7 +14,7 @@ from footfall.functions.exact import amount_sum, amount_total, ratio, rounded_me
 from footfall.functions.steps import summed
 from footfall.operators.medians import median, value_counts
 from footfall.operators.models.orders import if_repeat
-from footfall.operators.windows import so_far, whole
+from footfall.operators.windows import bounded_window, so_far, whole
 from footfall.vocabulary import ALL_CHANNELS, checked
 
 # Each cohort metric divides one column by the cohort's size.
@@ -58,7 +58,7 @@ def cohort_long(cohorts: DataFrame, weeks: int = 9) -> DataFrame:
         *summed(["active_users", "cohort_users"])
     )
     acquired = F.max("cohort_users").over(Window.partitionBy("acquisition_week"))
-    column = F.dense_rank().over(Window.orderBy("week_index"))
+    column = F.dense_rank().over(bounded_window("week_index"))
     return (
         cells.withColumns({"acquired": acquired, "column": column})
         .where(F.col("column") <= weeks)
@@ -92,7 +92,7 @@ def lifecycle_mix(users: DataFrame) -> DataFrame:
     return users.groupBy("lifecycle_segment").agg(
         *named(
             users=size,
-            share=rounded_ratio(size, F.sum(size).over(Window.partitionBy()), 4),
+            share=rounded_ratio(size, F.sum(size).over(bounded_window()), 4),
             sessions_per_user=rounded_mean("total_sessions", 2),
             revenue=amount_total("total_revenue"),
         )
@@ -148,6 +148,6 @@ def repeat_order_summary(orders: DataFrame) -> DataFrame:
 def time_to_first_purchase(users: DataFrame) -> DataFrame:
     """Customers by the calendar days from their first visit to their first order."""
     waits = users.where("is_customer").groupBy("days_to_first_purchase")
-    customers, by_wait = F.count("*"), Window.orderBy("days_to_first_purchase")
+    customers, by_wait = F.count("*"), bounded_window("days_to_first_purchase")
     share = ratio(F.sum(customers).over(so_far(by_wait)), F.sum(customers).over(whole(by_wait)))
     return waits.agg(*named(customers=customers, cumulative_share=share))

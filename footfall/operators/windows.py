@@ -166,6 +166,14 @@ def dense_rank_descending(value: str) -> Measure:
     )
 
 
+def bounded_window(*order: ColumnOrName) -> WindowSpec:
+    """A window over a whole table that the calendar or the vocabulary keeps small.
+
+    Spark warns that it runs in one task. For anything that grows with traffic use ``split_window``.
+    """
+    return Window.partitionBy().orderBy(*order)
+
+
 def whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 

@@ -1,8 +1,8 @@
 """Stored tables that survive a failed or repeated write.
 
 Every write goes to a new numbered folder under the table's path and counts only once Spark has
-put its ``_SUCCESS`` marker there. Nothing is renamed or overwritten, so a reader never sees half
-a write, on object stores too. Nothing is deleted either: ``superseded`` names the folders that a
+put its ``_SUCCESS`` marker there. Earlier writes are not touched, so a reader never sees half a
+table, on object stores too. Nor are they deleted: ``superseded`` names the folders that a
 retention job may remove. A table has one writer at a time.
 """
 
@@ -164,11 +164,18 @@ class KeyedTable(StoredTable):
         return changed.unionByName(untouched).select(snapshot.columns)
 
     def first_snapshot(self) -> DataFrame:
-        """The table as it was first loaded."""
-        commits = self.commits()
-        if not commits or commits[0][:2] != (1, SNAPSHOT):
-            raise MissingTableError(f"{self.path} does not hold its first load")
-        return self._load(commits[0].folder)
+        """The table as it was first loaded, to compare it with."""
+        if not self._first_load():
+            raise MissingTableError(f"{self.path} does not hold a first load")
+        return self._load(self._first_load())
+
+    def superseded(self) -> list[str]:
+        first_load = self._first_load()
+        return [folder for folder in super().superseded() if folder != first_load]
+
+    def _first_load(self) -> str | None:
+        loads = (c.folder for c in self.commits() if c.number == 1 and c.label == SNAPSHOT)
+        return next(loads, None)
 
 
 def _writes(folders: Iterable[str]) -> list[Write]:

@@ -17,8 +17,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
-        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
     }
     session = spark_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -115,7 +115,8 @@ def test_upserts_insert_update_and_delete_with_or_without_folding(spark, tmp_pat
     table.upsert(small_table(spark, [(4, "changed")], PAIRS))
     assert dict(table.read().collect()) == {1: "kept", 2: None, 4: "changed"}
     assert_same_rows(table.first_snapshot(), before)
-    assert len(table.superseded()) == (3 if max_pending == 2 else 0)
+    folded_upserts = [commit.folder for commit in table.commits()[1:3]]
+    assert table.superseded() == (folded_upserts if max_pending == 2 else [])
 
 
 def test_csv_keeps_awkward_text_nulls_and_lists(spark, tmp_path):
