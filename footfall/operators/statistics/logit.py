@@ -23,7 +23,7 @@ from footfall.functions.columns import named
 from footfall.functions.distributions import two_sided_p_value
 from footfall.functions.proportions import DEFAULT_ALPHA, critical_value
 from footfall.session import small_table
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import temporary_tables
 
 logger = logging.getLogger(__name__)
 
@@ -66,11 +66,23 @@ def fit_logit(
     outcome, since its odds ratio would be zero or infinite; that level gets null estimates.
     """
     predictors = [*factors, *numeric]
-    patterns = materialize(
+    patterns = (
         rows.dropna(subset=[outcome, *predictors])
         .groupBy(predictors)
         .agg(*named(_trials=F.count("*"), _successes=F.sum(F.col(outcome).cast("long"))))
     )
+    with temporary_tables(rows.sparkSession) as keep:
+        fit = _fit_patterns(keep(patterns), numeric, factors, alpha)
+    if fit.converged:
+        logger.info("the fit of %s converged in %d passes", outcome, fit.iterations)
+    else:
+        logger.warning("the fit of %s did not converge to a unique finite maximum", outcome)
+    return fit
+
+
+def _fit_patterns(
+    patterns: DataFrame, numeric: Sequence[str], factors: Mapping[str, str], alpha: float
+) -> LogitFit:
     combinations = _combinations(patterns, list(factors), numeric)
     levels = sorted({(factor, row[factor]) for row in combinations for factor in factors})
     left_out = [level for level in levels if _has_one_outcome(combinations, *level)]
@@ -83,13 +95,10 @@ def fit_logit(
     estimates, iterations = {}, 0
     if used:
         estimates, iterations = _maximise(model, _extents(combinations, len(fitted)))
-    if estimates:
-        logger.info("the fit of %s on %d rows converged in %d passes", outcome, used, iterations)
-    else:
-        logger.warning("the fit of %s on %d rows has no unique finite maximum", outcome, used)
 
     terms = [(term, *estimates.get(term, (None, None))) for term in _terms(numeric, indicators)]
-    table = small_table(rows.sparkSession, terms, "term string, coefficient double, error double")
+    columns = "term string, coefficient double, error double"
+    table = small_table(patterns.sparkSession, terms, columns)
     report = named(**_wald_statistics(alpha), sessions=F.lit(used).cast("long"))
     return LogitFit(table.select("term", *report), bool(estimates), iterations)
 

@@ -121,7 +121,8 @@ def test_upserts_insert_update_and_delete_with_or_without_folding(spark, tmp_pat
 
 def test_csv_keeps_awkward_text_nulls_and_lists(spark, tmp_path):
     layout = Layout("text string, tags array<string>, day date, amount double, last string")
-    records = [(text, [text, "a,b"], date(2024, 9, 1), 1e-7, text) for text in AWKWARD_TEXTS]
+    texts = (*AWKWARD_TEXTS, '"', '""', "\t", "\r", "nul\x00", "\ufeffmark", "\u2028", "long" * 9000)
+    records = [(text, [text, "a,b"], date(2024, 9, 1), 1e-7, text) for text in texts]
     records += [(None, [], None, 12345678.9, None), (None, None, None, None, None)]
     rows = small_table(spark, records, layout.ddl)
     table = CsvTable(spark, str(tmp_path), layout)
