@@ -15,3 +15,9 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, sorted."""
     file_system, location = locate(spark, pattern)
     return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files under a folder."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.sources.files import glob
+from footfall.sources.files import glob, size_of
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +26,9 @@ _COMMIT_NUMBER = "_commit"
 _LABEL = r"[\w-]+"
 _WRITE = re.compile(rf".*/(?P<number>\d{{8}})-(?P<label>{_LABEL})-[0-9a-f]{{8}}")
 
+# Upserts are folded into a snapshot once they make up this share of a table's bytes.
+FOLDED_SHARE = 0.2
+
 
 class MissingTableError(FileNotFoundError):
     """A job needs a table that has not been stored yet."""
@@ -122,14 +125,15 @@ class AppendTable(StoredTable):
 class KeyedTable(StoredTable):
     """A table with one row per non-null ``key``, changed by labelled batches.
 
-    An upsert writes only the changed rows, and ``read`` lays them over the last snapshot. Once
-    ``max_pending`` batches have piled up they are folded into a new snapshot.
+    An upsert writes only the changed rows, and ``read`` lays them over the last snapshot. After
+    every ``fold_every`` batches they are folded into a new snapshot, if they have grown large
+    enough beside it. The cost of folding thus follows the changes, not the size of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_pending: int = 32):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], fold_every: int = 32):
         super().__init__(spark, path)
         self.key = list(key)
-        self.max_pending = max_pending
+        self.fold_every = fold_every
 
     def replace(self, rows: DataFrame) -> None:
         self._commit(_parquet(rows), SNAPSHOT)
@@ -142,7 +146,7 @@ class KeyedTable(StoredTable):
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         self._commit(_parquet(rows.withColumn(_COMMIT_NUMBER, F.lit(self._next_number()))), label)
-        if sum(commit.label != SNAPSHOT for commit in self._current()) >= self.max_pending:
+        if self._worth_folding():
             self.replace(self.read())
 
     def read(self) -> DataFrame:
@@ -173,6 +177,14 @@ class KeyedTable(StoredTable):
         first_load = self._first_load()
         return [folder for folder in super().superseded() if folder != first_load]
 
+    def _worth_folding(self) -> bool:
+        current = self._current()
+        if sum(commit.label != SNAPSHOT for commit in current) % self.fold_every:
+            return False
+        sizes = {commit: size_of(self.spark, commit.folder) for commit in current}
+        pending = sum(size for commit, size in sizes.items() if commit.label != SNAPSHOT)
+        return pending >= FOLDED_SHARE * sum(sizes.values())
+
     def _first_load(self) -> str | None:
         loads = (c.folder for c in self.commits() if c.number == 1 and c.label == SNAPSHOT)
         return next(loads, None)

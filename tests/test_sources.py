@@ -104,9 +104,9 @@ def test_a_batch_that_comes_again_is_in_the_table_once(spark, tmp_path):
     assert (table.read().count(), len(table.superseded())) == (5, 1)
 
 
-@pytest.mark.parametrize("max_pending", [2, 32])
-def test_upserts_insert_update_and_delete_with_or_without_folding(spark, tmp_path, max_pending):
-    table = KeyedTable(spark, str(tmp_path), ["id"], max_pending)
+@pytest.mark.parametrize("fold_every", [2, 32])
+def test_upserts_insert_update_and_delete_with_or_without_folding(spark, tmp_path, fold_every):
+    table = KeyedTable(spark, str(tmp_path), ["id"], fold_every)
     table.replace(small_table(spark, [(1, "kept"), (2, "old"), (3, "doomed")], PAIRS))
     before = table.read()
     table.upsert(small_table(spark, [(2, "newer"), (4, "added")], PAIRS))
@@ -116,12 +116,20 @@ def test_upserts_insert_update_and_delete_with_or_without_folding(spark, tmp_pat
     assert dict(table.read().collect()) == {1: "kept", 2: None, 4: "changed"}
     assert_same_rows(table.first_snapshot(), before)
     folded_upserts = [commit.folder for commit in table.commits()[1:3]]
-    assert table.superseded() == (folded_upserts if max_pending == 2 else [])
+    assert table.superseded() == (folded_upserts if fold_every == 2 else [])
+
+
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], fold_every=1)
+    table.replace(spark.range(20_000).withColumn("value", F.md5(F.col("id").cast("string"))))
+    table.upsert(small_table(spark, [(2, "changed")], PAIRS))
+    assert len(table.commits()) == 2
+    assert table.read().where("id = 2").collect() == [(2, "changed")]
 
 
 def test_csv_keeps_awkward_text_nulls_and_lists(spark, tmp_path):
     layout = Layout("text string, tags array<string>, day date, amount double, last string")
-    texts = (*AWKWARD_TEXTS, '"', '""', "\t", "\r", "nul\x00", "\ufeffmark", "\u2028", "long" * 9000)
+    texts = (*AWKWARD_TEXTS, '"', '""', "\t", "\r", "nul\x00", "\ufeffa", "\u2028", "long" * 9000)
     records = [(text, [text, "a,b"], date(2024, 9, 1), 1e-7, text) for text in texts]
     records += [(None, [], None, 12345678.9, None), (None, None, None, None, None)]
     rows = small_table(spark, records, layout.ddl)
