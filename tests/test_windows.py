@@ -80,3 +80,22 @@ def test_one_group_of_equal_values_is_spread_over_the_tasks(spark):
     tasks = ranked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("rank")).collect()
     assert max(size for _, size, _ in tasks) < 20_000
     assert {rank for _, _, rank in tasks} == {1}
+
+
+def test_ranges_give_the_same_positions_after_half_the_shuffle_output_is_lost(spark):
+    environment = spark._jsc.sc().env()
+    tracker, host = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    first_shuffle = spark._jsc.sc().newShuffleId()
+    scattered = spark.range(20_000, numPartitions=8).select((F.col("id") * 7 % 20_000).alias("n"))
+    numbered = windows.split_window(scattered, [], ["n"], position=windows.position())
+    wanted = {n: n + 1 for n in range(20_000)}
+    assert dict(numbered.collect()) == wanted
+
+    # This is what the scheduler does when an executor goes away.
+    shuffles = [*filter(tracker.containsShuffle, range(first_shuffle, first_shuffle + 20))]
+    for shuffle in shuffles:
+        for map_task in range(0, 8, 2):
+            tracker.unregisterMapOutput(shuffle, map_task, host)
+    assert [*map(tracker.getNumAvailableOutputs, shuffles)] == [4] * 4
+    assert dict(numbered.collect()) == wanted
+    assert [*map(tracker.getNumAvailableOutputs, shuffles)] == [8] * 4
