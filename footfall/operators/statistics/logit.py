@@ -105,7 +105,8 @@ def _fit_patterns(
 
 def _wald_statistics(alpha: float) -> dict[str, Column]:
     coefficient, error = F.col("coefficient"), F.col("error")
-    margin = critical_value(alpha) * error
+    # The cut-off as tables print it: 1.959964 for a 95% interval.
+    margin = round(critical_value(alpha), 6) * error
     return {
         "odds_ratio": F.exp(coefficient),
         "ci_low": F.exp(coefficient - margin),

@@ -69,7 +69,7 @@ REPORTS: dict[str, dict[str, Callable[[Inputs], DataFrame]]] = {
     },
     "acquisition": {
         "acquisition_quality": lambda t: acquisition.acquisition_quality(t.users, t.funnel),
-        "channel_quadrants": lambda t: acquisition.channel_quadrants(t.users, t.funnel),
+        "channel_quadrants": lambda t: acquisition.channel_quadrants(t.users),
         "campaign_quality": lambda t: acquisition.campaign_quality(t.users),
         "cohort_matrix": lambda t: retention.cohort_matrix(t.cohorts),
         "retention_curve": lambda t: retention.retention_curve(t.cohorts),

@@ -14,8 +14,7 @@ def acquisition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source by volume and value, and where its revenue share lags its user share."""
-    models = Models.of(spark, data_dir)
-    return acquisition.channel_quadrants(models.dim_users, models.fct_funnel)
+    return acquisition.channel_quadrants(Models.of(spark, data_dir).dim_users)
 
 
 def campaign_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,7 +151,8 @@ def logit(rows: list[dict], outcome: str, numeric: list[str], bases: dict[str, s
             beta += step
         if np.abs(step).max() < 1e-8:
             for term, b, s in zip(columns, beta, np.sqrt(np.diag(covariance)), strict=True):
-                estimates[term] = *map(math.exp, (b, b - Z * s, b + Z * s)), two_sided(b / s)
+                log_odds = b, b - 1.959964 * s, b + 1.959964 * s
+                estimates[term] = *map(math.exp, log_odds), two_sided(b / s)
     names = ("term", "odds_ratio", "ci_low", "ci_high", "p_value", "sessions")
     return [
         dict(zip(names, (term, *estimates.get(term, [None] * 4), len(rows)), strict=True))
