@@ -1,0 +1,42 @@
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from footfall.llm import joins
+from footfall.llm.components import connected_components
+from footfall.llm.steps import working_tables
+from footfall.session import overridden, small_table
+from tests.llm.corpora import as_tuples
+
+NO_HELP = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
+
+@pytest.fixture
+def skewed(spark):
+    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 1001)
+    return spark.range(200_000).withColumn("key", key)
+
+
+def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(spark, skewed):
+    with overridden(spark, NO_HELP):
+        joined = joins.salted_join(skewed, joins.key_sizes(skewed, ["key"]), "key")
+        per_task = [n for _, n in as_tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 200_000
+    assert max(per_task) < 40_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(skewed, how, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    rows = skewed.where("id < 6000")
+    table = joins.key_sizes(rows, ["key"]).where("key < 500")
+    assert as_tuples(joins.lookup(rows, table, "key", how=how)) == as_tuples(rows.join(table, "key", how))
+
+
+def test_components_of_a_shuffled_chain_a_star_and_odd_links(spark):
+    chain = random.Random(1).sample(range(100, 130), 30)
+    links = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(10, 60)), (7, 7), (None, 3)]
+    with working_tables(spark) as keep:
+        roots = dict(as_tuples(connected_components(small_table(spark, links * 2, "x long, y long"), keep)))
+    assert roots == {node: 100 for node in range(101, 130)} | {node: 10 for node in range(11, 60)}
