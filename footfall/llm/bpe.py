@@ -6,8 +6,10 @@ block is far cheaper than sending its occurrences through a join.
 """
 
 import base64
+import sys
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import cache
 from itertools import count
 from pathlib import Path
 
@@ -26,6 +28,8 @@ from footfall.llm.words import bounds_of, ranges
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 16 << 20
 
+_UNASSIGNED = "\uffff"
+
 
 class Tokenizer:
     """A vocabulary of byte strings whose ranks are both their ids and their merge order."""
@@ -34,7 +38,7 @@ class Tokenizer:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self.ranks, self.pattern = dict(ranks), regex.compile(pattern)
-        self.merges = MergeTable(ranks)
+        self.merges, self.too_new = MergeTable(ranks), _too_new()
         by_id = {rank: token for token, rank in ranks.items()}
         self.token_bytes = pa.array(map(by_id.get, range(self.merges.gap)), pa.binary())
 
@@ -47,10 +51,7 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
         """The ids of a block of texts, handed out in small slices of rows."""
         numbers = defaultdict(count().__next__)
-        pieces = [
-            np.fromiter(map(numbers.__getitem__, self.pattern.findall(text.as_py())), np.int32)
-            for text in texts
-        ]
+        pieces = [np.fromiter(map(numbers.__getitem__, own), np.int32) for own in self._split(texts)]
         distinct = [piece.encode() for piece in numbers]
         numbers.clear()
         tokens, starts, lengths = self._encode_pieces(distinct)
@@ -67,6 +68,15 @@ class Tokenizer:
         bounds = bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())
         return pc.if_else(ids.is_valid(), pc.binary_join(lists(parts, bounds), b""), None)
 
+    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
+        affected = pc.match_substring_regex(texts, self.too_new).to_pylist()
+        for text, has_new in zip((text.as_py() for text in texts), affected, strict=True):
+            if has_new:
+                as_unassigned = regex.sub(self.too_new, _UNASSIGNED, text)
+                yield [text[slice(*piece.span())] for piece in self.pattern.finditer(as_unassigned)]
+            else:
+                yield self.pattern.findall(text)
+
     def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Tokens, and each piece's start and length in them. A piece that is a token stays whole."""
         whole = np.array([self.ranks.get(piece, -1) for piece in pieces], np.int32)
@@ -108,3 +118,17 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         "doc_id long, decoded binary",
         by="token_ids",
     )
+
+
+@cache
+def _too_new() -> str:
+    """A class of the letters and digits that ``regex`` knows and Arrow does not know yet.
+
+    ``regex`` follows Unicode releases sooner than Arrow and the tiktoken library, which agree.
+    Splitting these characters as unassigned ones keeps the ids equal to tiktoken's.
+    """
+    characters = "".join(map(chr, range(sys.maxunicode + 1)))
+    letters = pa.array(regex.findall(r"[\p{L}\p{N}]", characters))
+    points = np.array([*map(ord, letters.filter(pc.invert(pc.utf8_is_alnum(letters))).to_pylist())])
+    runs = filter(len, np.split(points, np.flatnonzero(np.diff(points) > 1) + 1))
+    return f"[{_UNASSIGNED}{''.join(f'{chr(run[0])}-{chr(run[-1])}' for run in runs)}]"
