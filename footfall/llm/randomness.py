@@ -21,7 +21,7 @@ _CODES = bytes(ALPHABET.find(chr(byte)) + 1 for byte in range(256))
 # How many observations the next shorter context is worth when a context's counts are smoothed.
 _PRIOR_STRENGTH = 100
 # The share of every distribution that is uniform, so that no single character decides a verdict.
-_UNIFORM_SHARE = 0.03
+_UNIFORM_SHARE = 0.01
 
 
 @dataclass(frozen=True)

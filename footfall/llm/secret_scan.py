@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.batches import text_function
 from footfall.llm.columns import boxed, unboxed, whole_text
-from footfall.llm.randomness import RandomnessModel
+from footfall.llm.randomness import ALPHABET, RandomnessModel
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")
@@ -104,9 +104,9 @@ def redact_secrets(docs: DataFrame, scanner: Scanner, placeholder: str = PLACEHO
 def labelled_samples(docs: DataFrame, max_documents: int = 200, code_names: int = 10_000) -> DataFrame:
     """Training samples for a corpus that has no labelled secrets: ``sample`` and ``is_random``.
 
-    Ordinary samples are identifiers in common styles, made of ``CODE_WORDS`` and of the words of
-    up to ``max_documents`` distinct texts, chosen by hash. Random samples are digests of these
-    in the alphabets that keys are written in.
+    Ordinary samples are numbers, rulers and identifiers in common styles, made of ``CODE_WORDS``
+    and of the words of up to ``max_documents`` distinct texts, chosen by hash. Random samples are
+    digests of these in the alphabets that keys are written in.
     """
     hashed = docs.select(whole_text().alias("text")).withColumn("hash", F.xxhash64("text"))
     chosen = hashed.select("hash").distinct().orderBy("hash").limit(max_documents)
@@ -146,6 +146,7 @@ def _identifier(phrase: Column) -> Column:
         F.concat_ws("/", joined(phrase, "-"), F.right(number, F.lit(4)), joined(phrase, "_")),
         F.regexp_replace(number, r"(\d{3})\B", "$1-"),
         F.concat(F.reverse(number), number),
+        F.repeat(F.substr(F.lit(ALPHABET), F.crc32(phrase) % len(ALPHABET) + 1, F.lit(1)), 16),
     )
 
 
