@@ -3,20 +3,25 @@
 MLlib's solvers return numbers even when the likelihood has no finite maximum, and an odds ratio
 from such a fit misleads. This fit notices, and reports null estimates instead.
 
-Indicators are constant within a combination of factor levels, so each iteration is one grouped
-sum over the numeric predictors alone. Only those sums, a few per combination, leave the cluster.
+Indicators are constant within a cell, a combination of factor levels, so each iteration is one
+grouped sum over the numeric predictors alone. Only those sums, a few per cell, leave the cluster.
+The levels of one factor never share a row, so the factor with the most levels is solved for by
+division, and the work grows only in proportion to its levels.
 """
 
+import json
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
+from enum import Enum
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
@@ -28,8 +33,6 @@ from footfall.sources.scratch import temporary_tables
 logger = logging.getLogger(__name__)
 
 INTERCEPT = "Intercept"
-MAX_COMBINATIONS = 10_000
-MAX_ITERATIONS = 50
 
 # The fit has converged when a step moves no row's log-odds by more than this.
 TOLERANCE = 1e-5
@@ -37,20 +40,36 @@ TOLERANCE = 1e-5
 # Terms count as collinear below this eigenvalue of the information matrix, scaled to correlations.
 COLLINEAR = 1e-11
 
+# The outcomes count as separable after this many steps in a row that gain next to no likelihood
+# and yet move some log-odds far and do not shrink.
+RUNAWAY_STEPS = 3
+NEGLIGIBLE_GAIN = 1e-8
+LONG_MOVE = 0.1
+
+Level = tuple[str, str]
+
+
+class Ending(Enum):
+    """How a fit ended. Only a converged one has estimates."""
+
+    CONVERGED = "converged"
+    NO_ROWS = "has no rows to use"
+    COLLINEAR = "has no unique maximum, as its terms are collinear"
+    SEPARATED = "has no finite maximum, as the outcomes can be separated"
+    OUT_OF_ITERATIONS = "ran out of iterations; more of them may find a maximum"
+
 
 @dataclass(frozen=True)
 class LogitFit:
     """``terms`` has a row per term: its odds ratio, Wald interval, p-value and the rows used."""
 
     terms: DataFrame
-    converged: bool
+    ending: Ending
     iterations: int
 
-
-class _Likelihood(NamedTuple):
-    value: float
-    score: np.ndarray
-    information: np.ndarray
+    @property
+    def converged(self) -> bool:
+        return self.ending is Ending.CONVERGED
 
 
 def fit_logit(
@@ -59,6 +78,7 @@ def fit_logit(
     numeric: Sequence[str],
     factors: Mapping[str, str],
     alpha: float = DEFAULT_ALPHA,
+    max_iterations: int = 200,
 ) -> LogitFit:
     """Regress ``outcome`` on ``numeric`` and on ``factors``, given with their base levels.
 
@@ -72,38 +92,27 @@ def fit_logit(
         .agg(*named(_trials=F.count("*"), _successes=F.sum(F.col(outcome).cast("long"))))
     )
     with temporary_tables(rows.sparkSession) as keep:
-        fit = _fit_patterns(keep(patterns), numeric, factors, alpha)
-    if fit.converged:
-        logger.info("the fit of %s converged in %d passes", outcome, fit.iterations)
-    else:
-        logger.warning("the fit of %s did not converge to a unique finite maximum", outcome)
-    return fit
-
-
-def _fit_patterns(
-    patterns: DataFrame, numeric: Sequence[str], factors: Mapping[str, str], alpha: float
-) -> LogitFit:
-    combinations = _combinations(patterns, list(factors), numeric)
-    levels = sorted({(factor, row[factor]) for row in combinations for factor in factors})
-    left_out = [level for level in levels if _has_one_outcome(combinations, *level)]
-    used = sum(row.trials for row in combinations if all(row[f] != v for f, v in left_out))
-    kept = reduce(and_, (F.col(factor) != value for factor, value in left_out), F.lit(True))
-
-    indicators = [(factor, value) for factor, value in levels if value != factors[factor]]
-    fitted = [level for level in indicators if level not in left_out]
-    model = _Model(patterns.where(kept), numeric, list(factors), fitted)
-    estimates, iterations = {}, 0
-    if used:
-        estimates, iterations = _maximise(model, _extents(combinations, len(fitted)))
+        patterns = keep(patterns)
+        cells = _cells(patterns, list(factors), numeric)
+        levels = {factor: _mixed_outcomes(cells, factor) for factor in factors}
+        for factor, own in levels.items():
+            cells = cells.filter(pa.array(map(own.get, cells[factor].to_pylist()), pa.bool_()))
+        indicators = sorted((f, v) for f in factors for v in levels[f] if v != factors[f])
+        ending, iterations, estimates = Ending.NO_ROWS, 0, {}
+        if len(cells):
+            fitted = [(factor, level) for factor, level in indicators if levels[factor][level]]
+            model = _Model(patterns, cells, numeric, list(factors), fitted, keep)
+            ending, iterations, estimates = _maximise(model, max_iterations)
+    severity = logging.INFO if ending is Ending.CONVERGED else logging.WARNING
+    logger.log(severity, "the fit of %s %s (%d iterations)", outcome, ending.value, iterations)
 
     terms = [(term, *estimates.get(term, (None, None))) for term in _terms(numeric, indicators)]
-    columns = "term string, coefficient double, error double"
-    table = small_table(patterns.sparkSession, terms, columns)
-    report = named(**_wald_statistics(alpha), sessions=F.lit(used).cast("long"))
-    return LogitFit(table.select("term", *report), bool(estimates), iterations)
+    table = small_table(rows.sparkSession, terms, "term string, coefficient double, error double")
+    used = F.lit(sum(cells["_trials"].to_pylist())).cast("long")
+    return LogitFit(table.select("term", *named(**_wald(alpha), sessions=used)), ending, iterations)
 
 
-def _wald_statistics(alpha: float) -> dict[str, Column]:
+def _wald(alpha: float) -> dict[str, Column]:
     coefficient, error = F.col("coefficient"), F.col("error")
     # The cut-off as tables print it: 1.959964 for a 95% interval.
     margin = round(critical_value(alpha), 6) * error
@@ -115,30 +124,53 @@ def _wald_statistics(alpha: float) -> dict[str, Column]:
     }
 
 
-def _terms(numeric: Sequence[str], indicators: Sequence[tuple[str, str]]) -> list[str]:
+def _terms(numeric: Sequence[str], indicators: Sequence[Level]) -> list[str]:
     return [INTERCEPT, *numeric, *(f"{factor}: {level}" for factor, level in indicators)]
 
 
-def _combinations(patterns: DataFrame, factors: Sequence[str], numeric: Sequence[str]) -> list[Row]:
+def _cells(patterns: DataFrame, factors: Sequence[str], numeric: Sequence[str]) -> pa.Table:
     totals = named(
-        trials=F.zeroifnull(F.sum("_trials")),
-        successes=F.sum("_successes"),
-        extents=F.array(F.lit(1.0), *(F.max(F.abs(name)) for name in numeric)),
+        _trials=F.sum("_trials"),
+        _successes=F.sum("_successes"),
+        _extents=F.array(F.lit(1.0), *(F.max(F.abs(name)) for name in numeric)),
     )
-    combinations = patterns.groupBy(*factors).agg(*totals).take(MAX_COMBINATIONS + 1)
-    if len(combinations) > MAX_COMBINATIONS:
-        raise ValueError(f"the factors combine in over {MAX_COMBINATIONS} ways; merge some levels")
-    return combinations
+    return patterns.groupBy(*factors).agg(*totals).where(F.col("_trials") > 0).toArrow()
+
+
+def _mixed_outcomes(cells: pa.Table, factor: str) -> dict[str, bool]:
+    """For each level, whether it has both outcomes."""
+    levels = cells.group_by(factor).aggregate([("_successes", "sum"), ("_trials", "sum")])
+    return {r[factor]: 0 < r["_successes_sum"] < r["_trials_sum"] for r in levels.to_pylist()}
+
 
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
-def _extents(combinations: list[Row], indicators: int) -> np.ndarray:
-    """The largest absolute value that each term takes."""
-    return np.append(np.max([row.extents for row in combinations], axis=0), np.ones(indicators))
 
+class _Likelihood(NamedTuple):
+    """The information matrix comes in blocks: the wide factor's own is ``diagonal``."""
 
-def _has_one_outcome(combinations: list[Row], factor: str, level: str) -> bool:
-    rows = [row for row in combinations if row[factor] == level]
-    return sum(row.successes for row in rows) in (0, sum(row.trials for row in rows))
+    value: float
+    score: np.ndarray
+    dense: np.ndarray
+    cross: np.ndarray
+    diagonal: np.ndarray
+
+    def newton_step(self) -> tuple[np.ndarray, np.ndarray] | None:
+        """The step and each term's variance, by the Schur complement; None if collinear."""
+        scale = np.sqrt(np.outer(np.diag(self.dense), np.diag(self.dense)))
+        if not (scale.all() and self.diagonal.all()):
+            return None
+        leaning = self.cross / self.diagonal[:, None]
+        reduced = (self.dense - self.cross.T @ leaning) / scale
+        if np.linalg.eigvalsh(reduced)[0] < COLLINEAR:
+            return None
+        covariance = np.linalg.inv(reduced) / scale
+        dense_score, wide_score = np.split(self.score, [len(covariance)])
+        dense_step = covariance @ (dense_score - leaning.T @ wide_score)
+        wide_step = wide_score / self.diagonal - leaning @ dense_step
+        wide_variance = 1 / self.diagonal + (leaning @ covariance * leaning).sum(axis=1)
+        return np.append(dense_step, wide_step), np.append(np.diag(covariance), wide_variance)
 
 
 class _Model:
@@ -147,32 +179,56 @@ class _Model:
     def __init__(
         self,
         patterns: DataFrame,
+        cells: pa.Table,
         numeric: Sequence[str],
         factors: Sequence[str],
-        indicators: Sequence[tuple[str, str]],
+        indicators: Sequence[Level],
+        keep: Callable[[DataFrame], DataFrame],
     ):
+        sizes = Counter(factor for factor, _ in indicators)
+        wide = max(sizes, key=sizes.get, default=None)
+        indicators = sorted(indicators, key=lambda level: level[0] == wide)
         self.terms = _terms(numeric, indicators)
-        self.factors, self.indicators = factors, indicators
-        slopes = [F.lit(1.0), *map(F.col, numeric)]
-        dummies = [(F.col(factor) == level).cast("int") for factor, level in indicators]
-        self.width = len(slopes)
-        self.design = patterns.withColumn("_x", F.array(*slopes, *dummies))
-        self.sums = _likelihood_sums(slopes)
+        self.slopes = [F.lit(1.0), *map(F.col, numeric)]
+        self.n_dense = len(self.terms) - sizes[wide]
+        self.extents = np.append(_matrix(cells["_extents"]).max(axis=0), np.ones(len(indicators)))
+        # For each factor, the term of each cell's level. Base levels share a spare last slot.
+        number = {level: term for term, level in enumerate(indicators, len(self.slopes))}
+        self.cell_terms = [
+            np.array([number.get((factor, level), -1) for level in cells[factor].to_pylist()])
+            for factor in factors
+        ]
+        self.sums = _likelihood_sums(self.slopes)
+        self.design = patterns.withColumn("_cell", F.lit(0))
+        if factors:
+            numbered = cells.select(factors).append_column("_cell", [np.arange(len(cells))])
+            numbers = patterns.sparkSession.createDataFrame(numbered)
+            self.design = keep(patterns.join(numbers, factors))
 
     def likelihood(self, coefficients: np.ndarray) -> _Likelihood:
         """One pass over the data: the log-likelihood with its gradient and negated Hessian."""
-        log_odds = F.expr(" + ".join(f"_x[{i}] * {b:.17e}" for i, b in enumerate(coefficients)))
-        cells = self.design.withColumn("_eta", log_odds).groupBy(*self.factors).agg(*self.sums)
-        size, width = len(self.terms), self.width
-        value, score, information = 0.0, np.zeros(size), np.zeros((size, size))
-        for cell in cells.collect():
-            # Maps the intercept and the numeric predictors to all terms, as they are in this cell.
-            spread = np.eye(size, width)
-            spread[width:, 0] = [cell[factor] == level for factor, level in self.indicators]
-            value += cell["_value"]
-            score += spread @ cell["_score"]
-            information += spread @ np.reshape(cell["_information"], (width, width)) @ spread.T
-        return _Likelihood(value, score, information)
+        width, padded = len(self.slopes), np.append(coefficients, 0)
+        offsets = sum((padded[terms] for terms in self.cell_terms), np.zeros(1))
+        offset = F.get(F.from_json(F.lit(json.dumps(offsets.tolist())), "array<double>"), "_cell")
+        log_odds = sum((x * float(b) for x, b in zip(self.slopes, coefficients)), offset)
+        cells = self.design.withColumn("_eta", log_odds).groupBy("_cell").agg(*self.sums)
+        sums = cells.toArrow().sort_by("_cell")
+        residuals, weights = _matrix(sums["_score"]), _matrix(sums["_information"])
+
+        score, diagonal = np.zeros_like(padded), np.zeros_like(padded)
+        with_dense = np.zeros((len(padded), self.n_dense + 1))
+        score[:width] = residuals.sum(axis=0)
+        with_dense[:width, :width] = weights.sum(axis=0).reshape(width, width)
+        for terms in self.cell_terms:
+            np.add.at(score, terms, residuals[:, 0])
+            np.add.at(diagonal, terms, weights[:, 0])
+            np.add.at(with_dense[:, :width], terms, weights[:, :width])
+            for others in self.cell_terms:
+                np.add.at(with_dense, (terms, np.minimum(others, self.n_dense)), weights[:, 0])
+        dense, cross = np.split(with_dense[:-1, :-1], [self.n_dense])
+        dense[:width, width:] = dense[width:, :width].T
+        value = pc.sum(sums["_value"]).as_py()
+        return _Likelihood(value, score[:-1], dense, cross, diagonal[self.n_dense : -1])
 
 
 def _likelihood_sums(x: Sequence[Column]) -> list[Column]:
@@ -192,26 +248,27 @@ def _softplus(value: Column) -> Column:
     return F.greatest(value, F.lit(0)) + F.log1p(F.exp(-F.abs(value)))
 
 
-def _maximise(model: _Model, extents: np.ndarray) -> tuple[dict[str, tuple[float, float]], int]:
-    """Each term's coefficient and standard error, if they exist, and the number of passes made.
-
-    The maximum is not unique if terms are collinear. It is not finite if the outcomes can be
-    separated, and the steps then never shrink.
-    """
-    coefficients, step = np.zeros(len(model.terms)), np.zeros(len(model.terms))
-    best = -math.inf
-    for iteration in range(1, MAX_ITERATIONS + 1):
-        trial = model.likelihood(coefficients + step)
-        if trial.value < best and not math.isclose(trial.value, best):
+def _maximise(model: _Model, max_iterations: int) -> tuple[Ending, int, dict[str, tuple]]:
+    """The ending, the Newton steps taken, and each term's coefficient and standard error."""
+    coefficients = np.zeros(len(model.terms))
+    here, last_move, runaway = model.likelihood(coefficients), math.inf, 0
+    for iteration in range(1, max_iterations + 1):
+        newton = here.newton_step()
+        if newton is None:
+            # Terms that were independent at first become collinear only as rows' weights vanish.
+            return Ending.COLLINEAR if iteration == 1 else Ending.SEPARATED, iteration, {}
+        step, variances = newton
+        if last_move < TOLERANCE:
+            estimates = zip(coefficients + step, np.sqrt(variances), strict=True)
+            return Ending.CONVERGED, iteration, dict(zip(model.terms, estimates, strict=True))
+        move = np.abs(step) @ model.extents
+        runs_away = step @ here.score < NEGLIGIBLE_GAIN and move > max(LONG_MOVE, last_move / 2)
+        runaway = runaway + 1 if runs_away else 0
+        if runaway == RUNAWAY_STEPS:
+            return Ending.SEPARATED, iteration, {}
+        there = model.likelihood(coefficients + step)
+        while there.value < here.value and not math.isclose(there.value, here.value):
             step /= 2
-            continue
-        coefficients, best = coefficients + step, trial.value
-        scale = np.sqrt(np.outer(np.diag(trial.information), np.diag(trial.information)))
-        if not scale.all() or np.linalg.eigvalsh(trial.information / scale)[0] < COLLINEAR:
-            break
-        covariance = np.linalg.inv(trial.information / scale) / scale
-        last_move, step = np.abs(step) @ extents, covariance @ trial.score
-        if iteration > 1 and last_move < TOLERANCE:
-            estimates = zip(coefficients + step, np.sqrt(np.diag(covariance)), strict=True)
-            return dict(zip(model.terms, estimates, strict=True)), iteration
-    return {}, iteration
+            there = model.likelihood(coefficients + step)
+        coefficients, here, last_move = coefficients + step, there, move
+    return Ending.OUT_OF_ITERATIONS, max_iterations, {}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.statistics.bootstrap import mean_intervals
 from footfall.operators.statistics.contingency import chi_square
-from footfall.operators.statistics.logit import fit_logit
+from footfall.operators.statistics.logit import Ending, fit_logit
 from footfall.operators.statistics.order_values import bootstrap_mean_ci, mann_whitney
 from footfall.operators.statistics.rates import compare_segments, holm_adjust
 from footfall.session import small_table
@@ -20,9 +20,9 @@ COUNTS = "dimension string, segment string, metric string, successes bigint, tri
 VALUES = "device_category string, order_value double"
 
 
-def fit(spark, rows, numeric=("x",)):
+def fit(spark, rows, numeric=("x",), **options):
     observations = small_table(spark, rows, "device string, x double, y boolean")
-    return fit_logit(observations, "y", numeric, {"device": "desktop"})
+    return fit_logit(observations, "y", numeric, {"device": "desktop"}, **options)
 
 
 def outcomes(device, x, successes, failures):
@@ -132,20 +132,35 @@ def test_a_level_with_one_outcome_is_left_out_and_the_rest_is_fitted(spark):
     assert terms["x"]["odds_ratio"] == pytest.approx(5)
 
 
+@pytest.mark.parametrize("levels", [1_500, 12_000])
+def test_a_factor_may_have_very_many_levels(spark, levels):
+    # The odds are 1 on desktop and 1, 2 or 3 elsewhere, and x doubles them.
+    odds = {"desktop": 1} | {f"model {n}": n % 3 + 1 for n in range(levels)}
+    rows = [r for d, o in odds.items() for x in (0, 1) for r in outcomes(d, 1.0 * x, o * 2**x, 1)]
+    terms = {name: row["odds_ratio"] for name, row in keyed(fit(spark, rows).terms, "term").items()}
+    wanted = {f"device: {device}": own for device, own in odds.items() if device != "desktop"}
+    assert terms == pytest.approx(wanted | {"Intercept": 1, "x": 2})
+
+
+def test_running_out_of_iterations_is_not_taken_for_separation(spark):
+    rows = outcomes("desktop", 1.0, 3, 5) + outcomes("desktop", 2.0, 6, 2)
+    assert fit(spark, rows, max_iterations=2).ending is Ending.OUT_OF_ITERATIONS
+
+
 @pytest.mark.parametrize(
-    "rows",
+    ("rows", "ending"),
     [
-        outcomes("desktop", 1.0, 0, 5) + outcomes("desktop", 2.0, 5, 0),
-        outcomes("desktop", 1.0, 4, 5) + outcomes("desktop", 2.0, 5, 0),
-        outcomes("desktop", 3.0, 4, 5),
-        outcomes("desktop", 0.0, 4, 5),
-        outcomes("mobile", 1.0, 4, 5) + outcomes("mobile", 2.0, 3, 1),
+        (outcomes("desktop", 1.0, 0, 5) + outcomes("desktop", 2.0, 5, 0), Ending.SEPARATED),
+        (outcomes("desktop", 1.0, 4, 5) + outcomes("desktop", 2.0, 5, 0), Ending.SEPARATED),
+        (outcomes("desktop", 3.0, 4, 5), Ending.COLLINEAR),
+        (outcomes("desktop", 0.0, 4, 5), Ending.COLLINEAR),
+        (outcomes("mobile", 1.0, 4, 5) + outcomes("mobile", 2.0, 3, 1), Ending.COLLINEAR),
     ],
     ids=["separated", "nearly separated", "constant predictor", "zero predictor", "no base level"],
 )
-def test_without_a_unique_finite_maximum_there_are_no_estimates(spark, rows):
+def test_without_a_unique_finite_maximum_there_are_no_estimates(spark, rows, ending):
     result = fit(spark, rows)
-    assert not result.converged
+    assert result.ending is ending and not result.converged
     assert {(row["odds_ratio"], row["sessions"]) for row in rows_of(result.terms)} == {
         (None, len(rows))
     }
