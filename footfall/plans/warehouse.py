@@ -12,7 +12,7 @@ from footfall.operators.models.daily import daily_totals, fct_daily_kpis
 from footfall.operators.models.funnel import fct_funnel
 from footfall.operators.models.orders import fct_orders
 from footfall.operators.models.products import fct_product_performance, product_funnel
-from footfall.operators.models.sessions import session_facts
+from footfall.operators.models.sessions import whole_session_facts
 from footfall.operators.models.staging import stg_events
 from footfall.operators.models.users import dim_users
 from footfall.operators.reports.quality import model_invariants
@@ -33,6 +33,13 @@ TABLES = {
     "fct_cohort_retention": layouts.FCT_COHORT_RETENTION,
 }
 
+# The tables that grow with traffic lie in a folder per day, so a date filter opens only its own.
+PARTITIONS = {
+    "stg_events": ["event_date"],
+    "fct_sessions": ["session_date"],
+    "fct_funnel": ["session_date"],
+}
+
 
 @dataclass(frozen=True)
 class Audit:
@@ -64,7 +71,7 @@ class Warehouse:
                 facts, orders = concurrently(
                     self.spark,
                     [
-                        lambda: keep(session_facts(staged)),
+                        lambda: keep(whole_session_facts(staged)),
                         lambda: self._store("fct_orders", fct_orders(staged)),
                     ],
                 )
@@ -78,11 +85,11 @@ class Warehouse:
         storage = self.storage(name)
         if not storage.exists():
             raise MissingTableError(f"{self.path} has no {name}: build the warehouse first")
-        return storage.read()
+        return storage.read().select(TABLES[name].names)
 
     def storage(self, name: str) -> SnapshotTable:
         checked(name, TABLES, "table")
-        return SnapshotTable(self.spark, f"{self.path}/{name}", TABLES[name].ddl)
+        return SnapshotTable(self.spark, self.path, name, TABLES[name].ddl)
 
     def register_views(self, names: Iterable[str] = TABLES) -> None:
         """Make the stored tables available to this session's SQL under their names."""
@@ -101,8 +108,8 @@ class Warehouse:
         """The rows and columns of each table, as read back from storage."""
 
         def measure(build_order: int, name: str) -> tuple:
-            as_stored = self.spark.read.parquet(self.storage(name).folder())
-            return name, build_order, as_stored.count(), len(as_stored.columns)
+            stored = self.table(name)
+            return name, build_order, stored.count(), len(stored.columns)
 
         measurements = [partial(measure, *entry) for entry in enumerate(TABLES, 1)]
         columns = "table_name string, build_order bigint, row_count bigint, column_count bigint"
@@ -130,4 +137,8 @@ class Warehouse:
         )
 
     def _store(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.storage(name).replace(TABLES[name].select(rows))
+        rows, days = TABLES[name].select(rows), PARTITIONS.get(name, [])
+        # Events arrive day by day. Sessions come out of a shuffle with their days scattered.
+        if "session_date" in days:
+            rows = rows.hint("rebalance", *days)
+        return self.storage(name).replace(rows, days)

@@ -1,15 +1,28 @@
 """The nested event export: reading it as delivered, and landing it as daily shards."""
 
+import logging
+import re
+import uuid
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.layouts import EXPORT_SCHEMA
-from footfall.sources.files import glob
-from footfall.sources.tables import MissingTableError, SnapshotTable
+from footfall.sources.files import glob, locate, move
+from footfall.sources.tables import VERSIONS, MissingTableError, SnapshotTable
 from footfall.vocabulary import Period
 
+logger = logging.getLogger(__name__)
+
+DELIVERY_SCHEMA = f"{EXPORT_SCHEMA}, delivery_no int"
+
+# The endings of checksums and unfinished uploads, which lie beside shards under the same name.
+SIDECARS = (".crc", ".md5", ".sha256", ".partial", ".tmp", "._copying_")
+
+_DAY_IN_NAME = re.compile(r"events_\D*(\d{4})\D?(\d\d)\D?(\d\d)(?!\d)")
+_LATE_FILE = "late-"
+
 
 def read_export(spark: SparkSession, *paths: str) -> DataFrame:
     """Parquet files as one relation in the declared export layout.
@@ -20,25 +33,27 @@ def read_export(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.schema(EXPORT_SCHEMA).parquet(*paths)
 
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+def read_deliveries(spark: SparkSession, *paths: str) -> DataFrame:
     """Late rows in the export layout, each with the ``delivery_no`` that brought it."""
-    return spark.read.schema(f"{EXPORT_SCHEMA}, delivery_no int").parquet(path)
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(*paths)
 
 
 def read_event_shards(spark: SparkSession, folder: str, days: Period | None = None) -> DataFrame:
     """All shards named ``events_*`` in a folder, and no other file.
 
-    A shard is a Parquet file or a folder of them. Names with another extension, such as a
-    checksum or an unfinished upload, are left alone. With ``days``, only the shards whose names
-    end in one of those days, as ``yyyyMMdd``, are read.
+    A shard is a Parquet file or a folder of them, whatever its extension; only ``SIDECARS`` are
+    passed over, and logged. With ``days``, a shard that has another day in its name is not opened,
+    and one without a day in its name gives the rows of those days.
     """
     shards = _named_shards(spark, folder)
     if not shards:
         raise MissingTableError(f"there are no events_* shards in {folder}")
-    if days:
-        first, last = _as_text(days)
-        shards = [path for path in shards if first <= PurePosixPath(path).stem[-8:] <= last]
-    return read_export(spark, *shards)
+    if not days:
+        return read_export(spark, *shards)
+    first, last = _as_text(days)
+    dated = [path for path in shards if first <= _day_in_name(path) <= last]
+    undated = read_export(spark, *(path for path in shards if not _day_in_name(path)))
+    return read_export(spark, *dated).union(undated.where(F.col("event_date").between(first, last)))
 
 
 def open_export(spark: SparkSession, path: str) -> DataFrame:
@@ -48,6 +63,11 @@ def open_export(spark: SparkSession, path: str) -> DataFrame:
     return read_export(spark, *(_named_shards(spark, path) or [path]))
 
 
+def landing(spark: SparkSession, path: str) -> SnapshotTable:
+    """The table of daily shards under ``path``."""
+    return SnapshotTable(spark, path, "raw_events", EXPORT_SCHEMA)
+
+
 def write_event_shards(events: DataFrame, path: str, regroup: bool = False) -> DataFrame:
     """Land events as one zstd Parquet folder per ``event_date``, in place of all earlier shards.
 
@@ -56,13 +76,44 @@ def write_event_shards(events: DataFrame, path: str, regroup: bool = False) -> D
     over several tasks. Returns the stored events.
     """
     rows = events.hint("rebalance", "event_date") if regroup else events
-    return SnapshotTable(events.sparkSession, path).replace(rows, partition_by=["event_date"])
+    return landing(events.sparkSession, path).replace(rows, partition_by=["event_date"])
+
+
+def add_late_rows(late: DataFrame, path: str) -> None:
+    """Add to the landed shards, as extra files, the rows of ``late`` that they do not have yet.
+
+    Rows are compared with those of the same ``delivery_no``, repeats counted. So a delivery that
+    comes again adds nothing, and one that has grown, or was added only in part, is completed.
+    """
+    spark = late.sparkSession
+    shards, landed = landing(spark, path).folder(), read_late_rows(spark, path)
+    missing = late.select(landed.columns).exceptAll(landed).hint("rebalance", "event_date")
+    staging = f"{path}/{VERSIONS}/arriving-{uuid.uuid4().hex}"
+    try:
+        missing.write.parquet(staging, partitionBy="event_date", compression="zstd")
+        for file in glob(spark, f"{staging}/event_date=*/*.parquet"):
+            day, name = PurePosixPath(file).parts[-2:]
+            move(spark, file, f"{shards}/{day}/{_LATE_FILE}{name}")
+    finally:
+        file_system, location = locate(spark, staging)
+        file_system.delete(location, True)
+
+
+def read_late_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Only the rows that ``add_late_rows`` has added, with their ``delivery_no``."""
+    reader = spark.read.schema(DELIVERY_SCHEMA).option("pathGlobFilter", f"{_LATE_FILE}*")
+    return _day_first(reader.parquet(landing(spark, path).folder()))
+
+
+def read_first_load(spark: SparkSession, path: str) -> DataFrame:
+    """The landed events without those that ``add_late_rows`` has added."""
+    reader = spark.read.schema(EXPORT_SCHEMA).option("pathGlobFilter", "part-*")
+    return _day_first(reader.parquet(landing(spark, path).folder()))
 
 
 def read_landed_events(spark: SparkSession, path: str) -> DataFrame:
-    """The events that ``write_event_shards`` last stored at ``path``."""
-    events = SnapshotTable(spark, path, EXPORT_SCHEMA).read()
-    return events.select("event_date", *events.drop("event_date").columns)
+    """The events that ``write_event_shards`` last stored at ``path``, and those added since."""
+    return _day_first(landing(spark, path).read())
 
 
 def read_event_range(spark: SparkSession, path: str, days: Period) -> DataFrame:
@@ -70,10 +121,24 @@ def read_event_range(spark: SparkSession, path: str, days: Period) -> DataFrame:
     return read_landed_events(spark, path).where(F.col("event_date").between(*_as_text(days)))
 
 
+def _day_first(events: DataFrame) -> DataFrame:
+    return events.select("event_date", *events.drop("event_date").columns)
+
+
 def _as_text(days: Period) -> list[str]:
     return [f"{day:%Y%m%d}" for day in days]
 
 
+def _day_in_name(path: str) -> str:
+    day = _DAY_IN_NAME.match(PurePosixPath(path).name)
+    return "".join(day.groups()) if day else ""
+
+
 def _named_shards(spark: SparkSession, folder: str) -> list[str]:
-    paths = glob(spark, f"{folder}/events_*")
-    return [path for path in paths if PurePosixPath(path).suffix in ("", ".parquet")]
+    shards = []
+    for path in glob(spark, f"{folder}/events_*"):
+        if path.lower().endswith(SIDECARS):
+            logger.warning("passing over %s: it is a checksum or an unfinished upload", path)
+        else:
+            shards.append(path)
+    return shards

@@ -21,3 +21,24 @@ def size_of(spark: SparkSession, folder: str) -> int:
     """The bytes in all files under a folder."""
     file_system, location = locate(spark, folder)
     return file_system.getContentSummary(location).getLength()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it is there."""
+    file_system, location = locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that must be free."""
+    file_system, destination = locate(spark, target)
+    if file_system.exists(destination):
+        raise FileExistsError(f"cannot move {source} to {target}, which exists")
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(locate(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")

@@ -1,9 +1,10 @@
 """Stored tables that survive a failed or repeated write.
 
-Every write goes to a new numbered folder under the table's path and counts only once Spark has
-put its ``_SUCCESS`` marker there. Earlier writes are not touched, so a reader never sees half a
-table, on object stores too. Nor are they deleted: ``superseded`` names the folders that a
-retention job may remove. A table has one writer at a time.
+Every write goes to a new numbered folder and counts only once Spark has put its ``_SUCCESS``
+marker there, so a reader never sees half a table. A table has one writer at a time.
+
+A table object deletes only folders that it has written itself. What earlier runs wrote is kept
+out of the readers' way, and ``superseded`` names it for a retention job.
 """
 
 import logging
@@ -16,12 +17,16 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.sources.files import glob, size_of
+from footfall.sources.files import exists, glob, locate, mark, move, size_of
 
 logger = logging.getLogger(__name__)
 
 SNAPSHOT = "snapshot"
 DELETED = "_deleted"
+# Spark, Arrow and Hive pass over names that begin with an underscore.
+VERSIONS = "_versions"
+_VERSION_MARK = "_version-"
+_FOLD = "fold_from_"
 _COMMIT_NUMBER = "_commit"
 _LABEL = r"[\w-]+"
 _WRITE = re.compile(rf".*/(?P<number>\d{{8}})-(?P<label>{_LABEL})-[0-9a-f]{{8}}")
@@ -41,6 +46,11 @@ class Write(NamedTuple):
     label: str
     folder: str
 
+    @property
+    def first(self) -> int:
+        """The earliest write whose rows it holds. A fold holds those up to its own number."""
+        return int(self.label.removeprefix(_FOLD)) if self.label.startswith(_FOLD) else self.number
+
 
 class StoredTable:
     """The finished writes under one path. Without a ``schema``, readers take it from the files."""
@@ -49,6 +59,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._written: set[str] = set()
 
     def commits(self) -> list[Write]:
         """The finished writes, oldest first."""
@@ -59,7 +70,7 @@ class StoredTable:
         return bool(self.commits())
 
     def holds(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
+        """Whether a finished write with this label is on disk."""
         return any(commit.label == label for commit in self.commits())
 
     def superseded(self) -> list[str]:
@@ -69,65 +80,168 @@ class StoredTable:
         writes = _writes(glob(self.spark, f"{self.path}/*"))
         return [write.folder for write in writes if write.number <= latest and write not in current]
 
+    def tidy(self) -> None:
+        """Delete the superseded folders that this object wrote, as a long-running job must."""
+        if self._written:
+            for folder in self._written.intersection(self.superseded()):
+                self._discard(folder)
+
     def _current(self) -> list[Write]:
-        """The latest snapshot, if there is one, and all that was written after it."""
+        """The latest snapshot, if there is one, and the later writes that no fold has taken in."""
         commits = self.commits()
         if not commits:
             raise MissingTableError(f"nothing has been stored at {self.path}")
-        start = max((commit.number for commit in commits if commit.label == SNAPSHOT), default=0)
-        return [commit for commit in commits if commit.number >= start]
+        current: list[Write] = []
+        for commit in sorted(commits, key=lambda write: (-write.number, write.first)):
+            if not current or commit.number < current[0].first:
+                current.insert(0, commit)
+            if commit.label == SNAPSHOT:
+                break
+        return current
 
     def _next_number(self) -> int:
         return max((commit.number for commit in self.commits()), default=0) + 1
 
-    def _commit(self, writer: DataFrameWriter, label: str) -> str:
+    def _commit(self, writer: DataFrameWriter, label: str, number: int | None = None) -> str:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label holds letters, digits, '_' and '-', not {label!r}")
-        folder = f"{self.path}/{self._next_number():08d}-{label}-{uuid.uuid4().hex[:8]}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
+        name = f"{number or self._next_number():08d}-{label}-{uuid.uuid4().hex[:8]}"
+        folder = locate(self.spark, f"{self.path}/{name}")[1].toString()
+        self._written.add(folder)
+        try:
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
+        except Exception:
+            self._discard(folder)
+            raise
         logger.info("stored %s", folder)
         return folder
 
+    def _discard(self, folder: str) -> None:
+        self._written.remove(folder)
+        file_system, location = locate(self.spark, folder)
+        file_system.delete(location, True)
+
+    def _fold_batches(self, width: int) -> None:
+        """Unite ``width`` batches, then ``width`` such folds, and so on.
+
+        The folders stay few, and a row is rewritten only once per level. The newest batch is left
+        alone, because it is the one that may come again.
+        """
+
+        def level(write: Write) -> int:
+            batches = write.number - write.first + 1
+            return next(n for n in range(batches) if width ** (n + 1) > batches)
+
+        while True:
+            run = [write for write in self._current()[:-1] if write.label != SNAPSHOT][-width:]
+            if len(run) < width or level(run[0]) > level(run[-1]):
+                return
+            rows = self._load(*(write.folder for write in run))
+            self._commit(_parquet(rows), f"{_FOLD}{self._after(run[0])}", run[-1].number)
+
+    def _after(self, write: Write) -> int:
+        """The number after the current write before ``write``, so that repeats are taken in too."""
+        return max((w.number for w in self._current() if w.number < write.first), default=0) + 1
+
     def _load(self, *folders: str) -> DataFrame:
         return self.spark.read.load(list(folders), format="parquet", schema=self.schema)
 
 
-class SnapshotTable(StoredTable):
-    """A table that is replaced whole."""
+class ReplacedTable(StoredTable):
+    """A table that is replaced whole and that any tool finds at ``<parent>/<name>``.
+
+    A new version is written under ``<parent>/_versions/<name>`` and, once it is complete, changes
+    places with the old one. If a run stops between the two moves, ``folder`` still finds it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, parent: str, name: str, schema: StructType | str | None = None
+    ):
+        super().__init__(spark, f"{parent}/{VERSIONS}/{name}", schema)
+        self.location = f"{parent}/{name}"
+
+    def commits(self) -> list[Write]:
+        return sorted(super().commits() + self._in_place())
+
+    def version(self) -> str:
+        """A name that changes with every replacement."""
+        return _name(self._current()[0].folder)
+
+    def folder(self) -> str:
+        """Where the current files lie."""
+        [current] = self._current()
+        return self.location if current in self._in_place() else current.folder
+
+    def _in_place(self) -> list[Write]:
+        """The write that lies at ``location``, under the folder name that it will go back to."""
+        marks = glob(self.spark, f"{self.location}/{_VERSION_MARK}*")
+        return _writes(f"{self.path}/{_name(path).removeprefix(_VERSION_MARK)}" for path in marks)
+
+    def _replace(self, writer: DataFrameWriter) -> None:
+        if exists(self.spark, self.location) and not self._in_place():
+            raise FileExistsError(f"{self.location} was not written by this job; it is left alone")
+        self._put_in_place(self._commit(writer, SNAPSHOT))
+
+    def _put_in_place(self, folder: str) -> None:
+        mark(self.spark, f"{folder}/{_VERSION_MARK}{_name(folder)}")
+        for previous in self._in_place():
+            move(self.spark, self.location, previous.folder)
+        move(self.spark, folder, self.location)
+
+
+class SnapshotTable(ReplacedTable):
+    """A Parquet table that is replaced whole."""
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` in place of all earlier content, and return them as stored."""
-        folder = self._commit(_parquet(rows).partitionBy(*partition_by), SNAPSHOT)
-        return self.spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+        self._replace(_parquet(rows).partitionBy(*partition_by))
+        return self.spark.read.schema(rows.schema).parquet(self.location).select(rows.columns)
 
     def read(self) -> DataFrame:
         return self._load(self.folder())
 
-    def folder(self) -> str:
-        """Where the current files lie, for tools that read them directly."""
-        return self._current()[0].folder
-
 
 class AppendTable(StoredTable):
-    """A table that grows by labelled batches. A batch that comes again replaces itself."""
+    """A table that grows by labelled batches. A batch that comes again replaces itself.
+
+    With ``fold_every``, older batches are united, and only the newest may come again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        fold_every: int | None = None,
+    ):
+        super().__init__(spark, path, schema)
+        self.fold_every = fold_every
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add the batch, and return it as stored."""
-        return self.spark.read.schema(rows.schema).parquet(self._commit(_parquet(rows), label))
+        folder = self._commit(_parquet(rows), label)
+        if self.fold_every:
+            self._fold_batches(max(self.fold_every, 2))
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def read(self) -> DataFrame:
         return self._load(*(commit.folder for commit in self._current()))
 
+    def batches(self) -> dict[str, DataFrame]:
+        """The rows under each label, oldest first."""
+        return {commit.label: self._load(commit.folder) for commit in self._current()}
+
     def _current(self) -> list[Write]:
-        return list({commit.label: commit for commit in super()._current()}.values())
+        return sorted({commit.label: commit for commit in super()._current()}.values())
 
 
 class KeyedTable(StoredTable):
     """A table with one row per non-null ``key``, changed by labelled batches.
 
     An upsert writes only the changed rows, and ``read`` lays them over the last snapshot. After
-    every ``fold_every`` batches they are folded into a new snapshot, if they have grown large
-    enough beside it. The cost of folding thus follows the changes, not the size of the table.
+    every ``fold_every`` batches they are folded into a new snapshot if they have grown large
+    enough beside it, and otherwise only united. The cost of folding thus follows the changes, not
+    the size of the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], fold_every: int = 32):
@@ -146,8 +260,10 @@ class KeyedTable(StoredTable):
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         self._commit(_parquet(rows.withColumn(_COMMIT_NUMBER, F.lit(self._next_number()))), label)
-        if self._worth_folding():
+        if self._worth_a_snapshot():
             self.replace(self.read())
+        else:
+            self._fold_batches(max(self.fold_every, 2))
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
@@ -177,19 +293,23 @@ class KeyedTable(StoredTable):
         first_load = self._first_load()
         return [folder for folder in super().superseded() if folder != first_load]
 
-    def _worth_folding(self) -> bool:
+    def _worth_a_snapshot(self) -> bool:
         current = self._current()
-        if sum(commit.label != SNAPSHOT for commit in current) % self.fold_every:
+        upserts = [commit for commit in current if commit.label != SNAPSHOT]
+        if (upserts[-1].number - upserts[0].first + 1) % self.fold_every:
             return False
         sizes = {commit: size_of(self.spark, commit.folder) for commit in current}
-        pending = sum(size for commit, size in sizes.items() if commit.label != SNAPSHOT)
-        return pending >= FOLDED_SHARE * sum(sizes.values())
+        return sum(map(sizes.get, upserts)) >= FOLDED_SHARE * sum(sizes.values())
 
     def _first_load(self) -> str | None:
         loads = (c.folder for c in self.commits() if c.number == 1 and c.label == SNAPSHOT)
         return next(loads, None)
 
 
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
 def _writes(folders: Iterable[str]) -> list[Write]:
     matches = filter(None, map(_WRITE.fullmatch, folders))
     return [Write(int(match["number"]), match["label"], match[0]) for match in matches]

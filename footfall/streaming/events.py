@@ -1,17 +1,19 @@
 """Streams at event grain: staging every arriving row, and emitting every event once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.functions.columns import named
-from footfall.functions.events import is_event
 from footfall.layouts import STG_EVENTS
 from footfall.operators.models.sessions import EVENT_KEY, event_identity, in_sessions
 from footfall.operators.models.staging import stg_events
 from footfall.sources.tables import AppendTable
 from footfall.streaming.runner import LiveTable, on_changes
 
+COPY_LANES = 256
+
 
 class StagedEvents(LiveTable):
     """``stg_events``, split by day. The file sink's own log makes each input file count once."""
@@ -28,34 +30,23 @@ class StagedEvents(LiveTable):
 class DistinctEvents(LiveTable):
     """Each event once, however often and however late it is delivered."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.table = AppendTable(spark, f"{path}/events")
+    @cached_property
+    def table(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.path}/events", fold_every=self.fold_every)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        new_events = sightings(arrivals).where("is_new").drop("is_new", "revenue")
-        return on_changes(new_events, self.table.append)
+        events = first_sightings(in_sessions(stg_events(arrivals)).select(EVENT_KEY))
+        return on_changes(events.select(*event_identity()), self.table.append, self.table)
 
 
-def sightings(arrivals: DataFrame) -> DataFrame:
-    """In update mode, each event of a batch once, with ``is_new`` and its largest ``revenue`` yet.
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first arrives.
 
-    ``dropDuplicates`` would send every copy of an event to one task; an aggregate combines them
-    first. The current timestamp of a stream is that of its batch, and a replay keeps it, so an
-    event is new as long as all its sightings share one.
+    Dropping copies in one step would send all those of a row to one task. So they are first
+    dropped among the rows of each input lane, which leaves at most ``COPY_LANES`` of them.
     """
-    return (
-        in_sessions(stg_events(arrivals))
-        .withColumn("batch", F.current_timestamp())
-        .groupBy(EVENT_KEY)
-        .agg(
-            *named(
-                is_new=F.min("batch") == F.max("batch"),
-                revenue=F.max(F.when(is_event("purchase"), F.col("purchase_revenue"))),
-            )
-        )
-        .select(*event_identity(), "is_new", "revenue")
-    )
+    in_lanes = rows.withColumn("_lane", F.spark_partition_id() % COPY_LANES)
+    return in_lanes.dropDuplicates().drop("_lane").dropDuplicates()

@@ -2,8 +2,8 @@
 
 Shoppers' devices deliver events days late, and the tables must still equal a batch build. So no
 job sets a watermark, and state is kept for every key. It lives in RocksDB, on disk and spread by
-key, and a batch costs in proportion to its own rows, not to the state. All state is aggregate
-state, which is combined before the shuffle, so a hot key arrives as one row per input task.
+key, and a batch costs in proportion to its own rows, not to the state. Aggregates are combined
+before the shuffle and copies are dropped in two steps, so no task gets all the rows of a hot key.
 """
 
 from abc import ABC, abstractmethod
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.layouts import EXPORT_SCHEMA
 from footfall.session import overridden
+from footfall.sources.tables import StoredTable
 
 # Applied unless the session has its own values.
 STATE_STORE = {
@@ -38,12 +39,13 @@ class LiveTable(ABC):
     """A table that a stream keeps current.
 
     The table and the stream's checkpoint only make sense together, so both lie under ``path``,
-    which all executors must share.
+    which all executors must share. Its batches are united ``fold_every`` at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, fold_every: int = 32):
         self.spark = spark
         self.path = path
+        self.fold_every = fold_every
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job on a stream of export rows, or resume it where it stopped.
@@ -66,10 +68,18 @@ class LiveTable(ABC):
         """The job's transformation and sink."""
 
 
-def on_changes(aggregate: DataFrame, store: Callable[[DataFrame, str], object]) -> DataStreamWriter:
-    """Hand each batch's changed rows to ``store``, under a label that a replay repeats."""
+def on_changes(
+    rows: DataFrame, store: Callable[[DataFrame, str], object], *tables: StoredTable
+) -> DataStreamWriter:
+    """Hand each batch's changed rows to ``store``, under a label that a replay repeats.
+
+    What a batch supersedes in ``tables`` is deleted at the start of the next, so that a reader has
+    one interval to finish.
+    """
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
+        for table in tables:
+            table.tidy()
         store(changed, f"batch_{batch_id}")
 
-    return aggregate.writeStream.outputMode("update").foreachBatch(on_batch)
+    return rows.writeStream.outputMode("update").foreachBatch(on_batch)

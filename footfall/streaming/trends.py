@@ -1,8 +1,9 @@
 """Daily and sliding seven-day activity by event time, restated as late events arrive."""
 
 from datetime import timedelta
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,37 +12,41 @@ from footfall.functions.dates import utc_date
 from footfall.functions.events import is_event
 from footfall.functions.exact import amount_sum, amount_total
 from footfall.functions.steps import summed
+from footfall.operators.models.sessions import EVENT_KEY, event_identity, in_sessions
+from footfall.operators.models.staging import stg_events
 from footfall.sources.tables import AppendTable, KeyedTable
-from footfall.streaming.events import sightings
+from footfall.streaming.events import first_sightings
 from footfall.streaming.runner import LiveTable, on_changes
 
 PERIOD_DAYS = (1, 7)
 PERIOD = ("period_days", "period_start")
-COUNTED_EVENTS = {
-    "product_views": "view_item",
-    "cart_additions": "add_to_cart",
-    "purchases": "purchase",
-}
-COUNTS = ("events", *COUNTED_EVENTS)
+COUNTED_EVENTS = {"product_views": "view_item", "cart_additions": "add_to_cart"}
+COUNTS = ("events", *COUNTED_EVENTS, "purchases")
 
 
 class DailyTrends(LiveTable):
     """The figures of each period, and the ledger that they are summed from.
 
-    Each batch adds to the ledger a row per day with its new events, and a row per purchase with
-    its amount so far. A corrected amount thus supersedes the earlier one instead of adding to it.
+    Each batch adds to the ledger a row per day with its new events, and a row per purchase that
+    has a new amount. A purchase counts once, with its largest amount, however many rows it has.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.ledger = AppendTable(spark, f"{path}/ledger")
-        self.table = KeyedTable(spark, f"{path}/periods", PERIOD)
+    @cached_property
+    def ledger(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.path}/ledger", fold_every=self.fold_every)
+
+    @cached_property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/periods", PERIOD, self.fold_every)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return on_changes(sightings(arrivals), self._apply)
+        revenue = F.when(is_event("purchase"), F.col("purchase_revenue")).alias("revenue")
+        seen = first_sightings(in_sessions(stg_events(arrivals)).select(*EVENT_KEY, revenue))
+        identified = seen.select(*event_identity(), "revenue")
+        return on_changes(identified, self._apply, self.ledger, self.table)
 
     def _apply(self, seen: DataFrame, label: str) -> None:
         entries = self.ledger.append(_ledger_entries(seen), label)
@@ -54,23 +59,28 @@ class DailyTrends(LiveTable):
 
 
 def _ledger_entries(seen: DataFrame) -> DataFrame:
-    is_new = F.col("is_new")
     entry = named(
         day=utc_date("event_timestamp"), purchase=F.when(is_event("purchase"), F.col("event_id"))
     )
-    counts = {name: F.count_if(is_new & is_event(event)) for name, event in COUNTED_EVENTS.items()}
+    counts = {name: F.count_if(is_event(event)) for name, event in COUNTED_EVENTS.items()}
     return (
         seen.groupBy(*entry)
-        .agg(*named(events=F.count_if(is_new), **counts, revenue=F.max("revenue")))
+        .agg(*named(events=F.count("*"), **counts, revenue=F.max("revenue")))
         # Sorted files let later batches skip the days that they do not touch.
         .sortWithinPartitions("day")
     )
 
 
 def _days(ledger: DataFrame) -> DataFrame:
+    is_purchase = F.isnotnull("purchase")
+    figures = named(
+        events=F.when(is_purchase, 1).otherwise(F.sum("events")),
+        purchases=is_purchase.cast("long"),
+        revenue=F.max("revenue"),
+    )
     return (
         ledger.groupBy("day", "purchase")
-        .agg(*summed(COUNTS), F.max("revenue").alias("revenue"))
+        .agg(*summed(COUNTED_EVENTS), *figures)
         .groupBy("day")
         .agg(*summed(COUNTS), amount_sum("revenue").alias("revenue"))
     )

@@ -1,6 +1,8 @@
 """Streams that keep one row per session or order, with the aggregates of the batch models."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.operators.models.funnel import furthest_step, with_steps
@@ -14,27 +16,28 @@ from footfall.streaming.runner import LiveTable, on_changes
 class SessionFunnel(LiveTable):
     """Each session's progress through the funnel. Silence never closes or splits a session."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.table = KeyedTable(spark, f"{path}/sessions", ["session_id"])
+    @cached_property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/sessions", ["session_id"], self.fold_every)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         sessions = with_steps(session_progress(stg_events(arrivals)))
-        return on_changes(sessions.withColumn("furthest_step", furthest_step()), self.table.upsert)
+        sessions = sessions.withColumn("furthest_step", furthest_step())
+        return on_changes(sessions, self.table.upsert, self.table)
 
 
 class Orders(LiveTable):
     """``order_rollup``, updated as retries and corrected amounts arrive."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.table = KeyedTable(spark, f"{path}/orders", ["transaction_id"])
+    @cached_property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/orders", ["transaction_id"], self.fold_every)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return on_changes(order_rollup(stg_events(arrivals)), self.table.upsert)
+        return on_changes(order_rollup(stg_events(arrivals)), self.table.upsert, self.table)

@@ -3,13 +3,15 @@
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.layouts import Layout
 from footfall.session import overridden, small_table
-from footfall.sources import export, scratch
+from footfall.sources import export, scratch, tables
 from footfall.sources.csv_tables import CsvTable
 from footfall.sources.inputs import raw_events
 from footfall.sources.tables import (
@@ -39,6 +41,19 @@ def test_landing_again_leaves_no_earlier_day(spark, tmp_path):
     export.write_event_shards(made_up.export(spark, event(at=DAY)), str(tmp_path))
     landed = export.read_landed_events(spark, str(tmp_path))
     assert landed.select("event_date").collect() == [("20240903",)]
+    for folder in (tmp_path, tmp_path / "raw_events"):
+        assert pq.read_table(folder)["event_date"].to_pylist() == [20240903]
+
+
+def test_late_rows_join_their_days_once_however_a_delivery_grows(spark, tmp_path):
+    path, late = str(tmp_path), [event(at=1), event(at=1), event(at=DAY)]
+    export.write_event_shards(made_up.export(spark, event(at=1)), path)
+    for number, rows in ((1, late[:1]), (1, late), (1, late), (2, late[:1])):
+        delivery = made_up.export(spark, *rows).withColumn("delivery_no", F.lit(number))
+        export.add_late_rows(delivery, path)
+    whole_log = made_up.export(spark, event(at=1), *late, late[0])
+    assert_same_rows(export.read_landed_events(spark, path), whole_log)
+    assert export.read_first_load(spark, path).count() == 1
 
 
 def test_a_range_opens_only_its_own_shards(spark, tmp_path):
@@ -69,6 +84,18 @@ def test_shards_of_different_layouts_are_matched_by_name(spark, tmp_path):
         export.read_event_shards(spark, str(tmp_path / "elsewhere"))
 
 
+def test_a_shard_is_read_whatever_its_extension_and_sidecars_are_logged(spark, tmp_path, caplog):
+    for name in ("events_a.parquet", "events_b.parq", "events_c.PARQUET", "events_2024.09.03"):
+        pq.write_table(made_up.table("raw_events", [event(at=DAY)]), tmp_path / name)
+    (tmp_path / "events_a.parquet.md5").write_text("not a shard")
+    assert export.read_event_shards(spark, str(tmp_path)).count() == 4
+    assert "events_a.parquet.md5" in caplog.text
+    by_day = [
+        export.read_event_shards(spark, str(tmp_path), [date(2024, 9, n)] * 2) for n in (3, 4)
+    ]
+    assert [shards.count() for shards in by_day] == [4, 0]
+
+
 def test_named_shards_can_be_chosen_by_the_day_in_their_name(spark, tmp_path):
     for row in (event(), event(at=DAY), event(at=2 * DAY)):
         path = tmp_path / f"events_{row['event_date']}.parquet"
@@ -81,20 +108,62 @@ def test_named_shards_can_be_chosen_by_the_day_in_their_name(spark, tmp_path):
     assert [files(1, 30), files(3, 4), files(20, 30)] == [3, 2, 0]
 
 
-def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path))
+def test_a_failed_write_leaves_the_previous_version_and_a_good_one_replaces_it(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), "numbers")
     with pytest.raises(MissingTableError):
         table.read()
     table.replace(spark.range(3))
-    first = table.folder()
     fails_at_the_end = (F.col("id") < 98) | F.raise_error("disk full").isNull()
     with pytest.raises(Exception, match="disk full"):
         table.replace(spark.range(99).where(fails_at_the_end))
-    assert (table.read().count(), table.superseded()) == (3, [])
+    assert (table.read().count(), len(pq.read_table(tmp_path)), table.superseded()) == (3, 3, [])
+    table.replace(spark.range(5))
+    assert table.read().count() == len(pq.read_table(tmp_path / "numbers")) == 5
+    assert [len(pq.read_table(local_path(old))) for old in table.superseded()] == [3]
+
+
+def test_a_stop_between_the_two_moves_loses_nothing(spark, tmp_path, monkeypatch):
+    table, move = SnapshotTable(spark, str(tmp_path), "numbers"), tables.move
+
+    def only_away(spark, source, target):
+        if target == table.location:
+            raise RuntimeError("stopped")
+        move(spark, source, target)
+
+    table.replace(spark.range(3))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(tables, "move", only_away)
+        table.replace(spark.range(4))
+    assert table.read().count() == 4
     table.replace(spark.range(5))
-    assert table.read().count() == 5 and first in table.superseded()
-    remaining = set(tmp_path.iterdir()) - set(map(local_path, table.superseded()))
-    assert remaining == {local_path(table.folder())}
+    assert len(pq.read_table(tmp_path)) == 5
+
+
+def test_a_folder_that_someone_else_wrote_is_left_alone(spark, tmp_path):
+    (tmp_path / "numbers").mkdir()
+    (tmp_path / "numbers" / "notes.txt").write_text("theirs")
+    with pytest.raises(FileExistsError):
+        SnapshotTable(spark, str(tmp_path), "numbers").replace(spark.range(3))
+    assert [path.name for path in tmp_path.rglob("*")] == ["numbers", "notes.txt"]
+
+
+def test_a_plain_csv_reader_finds_exactly_the_current_rows(spark, tmp_path):
+    for size in (5, 3):
+        CsvTable(spark, str(tmp_path), "mart.csv", Layout("id bigint")).replace(spark.range(size))
+    for folder in (tmp_path, tmp_path / "mart.csv"):
+        found = ds.dataset(folder, pa.schema({"id": pa.int64()}), format="csv").to_table()
+        assert sorted(found["id"].to_pylist()) == [0, 1, 2]
+
+
+def test_many_batches_leave_few_folders_and_only_own_ones_are_deleted(spark, tmp_path):
+    AppendTable(spark, str(tmp_path)).append(spark.range(-1, 0), "earlier_run")
+    table = AppendTable(spark, str(tmp_path), "id bigint", fold_every=3)
+    for batch in [*range(5), 4, *range(5, 30)]:
+        table.append(spark.range(batch, batch + 1, numPartitions=1), f"batch_{batch}")
+        table.tidy()
+        assert len(list(tmp_path.iterdir())) <= 9
+    assert sorted(row.id for row in table.read().collect()) == list(range(-1, 30))
+    assert ["earlier_run" in folder for folder in table.superseded()] == [True]
 
 
 def test_a_batch_that_comes_again_is_in_the_table_once(spark, tmp_path):
@@ -124,7 +193,12 @@ def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
     table.replace(spark.range(20_000).withColumn("value", F.md5(F.col("id").cast("string"))))
     table.upsert(small_table(spark, [(2, "changed")], PAIRS))
     assert len(table.commits()) == 2
-    assert table.read().where("id = 2").collect() == [(2, "changed")]
+    for version in range(6):
+        table.upsert(small_table(spark, [(3, f"version {version}")], PAIRS))
+        table.tidy()
+    assert [commit.label for commit in table.commits()].count("snapshot") == 1
+    assert len(table.commits()) <= 4
+    assert dict(table.read().where("id IN (2, 3)").collect()) == {2: "changed", 3: "version 5"}
 
 
 def test_csv_keeps_awkward_text_nulls_and_lists(spark, tmp_path):
@@ -133,14 +207,14 @@ def test_csv_keeps_awkward_text_nulls_and_lists(spark, tmp_path):
     records = [(text, [text, "a,b"], date(2024, 9, 1), 1e-7, text) for text in texts]
     records += [(None, [], None, 12345678.9, None), (None, None, None, None, None)]
     rows = small_table(spark, records, layout.ddl)
-    table = CsvTable(spark, str(tmp_path), layout)
+    table = CsvTable(spark, str(tmp_path), "mart.csv", layout)
     table.replace(rows.repartition(2))
     assert_same_rows(table.read(), rows, tolerance=0)
 
 
 @pytest.mark.parametrize("content", ["id,n\n1,many\n", "id,n\n1\n", "id,n\n1,2,3\n", "n,id\n1,2\n"])
 def test_csv_that_does_not_fit_fails_even_if_the_column_is_not_used(spark, tmp_path, content):
-    table = CsvTable(spark, str(tmp_path), Layout("id bigint, n bigint"))
+    table = CsvTable(spark, str(tmp_path), "mart.csv", Layout("id bigint, n bigint"))
     table.replace(small_table(spark, [(1, 2)], table.layout.ddl))
     # The content is corrupted on purpose.
     (local_path(table.folder()) / "part-extra.csv").write_text(content)

@@ -30,7 +30,7 @@ def deliver(spark, tmp_path):
     def run(job, *files):
         for rows in files:
             pq.write_table(rows, inbox / f"events_{len(list(inbox.iterdir()))}.parquet")
-        live = job(spark, str(tmp_path / "table"))
+        live = job(spark, str(tmp_path / "table"), fold_every=2)
         with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
             query = live.start(read_arrivals(spark, str(inbox), files_per_batch=1))
         assert query.awaitTermination(300)
