@@ -19,10 +19,6 @@ def format_day(day: ColumnOrName) -> Column:
     return F.date_format(day, "yyyyMMdd")
 
 
-def epoch_minute(timestamp: ColumnOrName) -> Column:
-    return F.floor(F.unix_seconds(timestamp) / 60)
-
-
 def utc_hour(timestamp: ColumnOrName) -> Column:
     return F.pmod(F.floor(F.unix_seconds(timestamp) / 3600), F.lit(24))
 

@@ -4,10 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import built_once, first_match
-from footfall.functions.dates import days_between, epoch_minute
+from footfall.functions.dates import days_between
 from footfall.functions.events import is_event
 from footfall.layouts import FCT_FUNNEL
-from footfall.operators.windows import is_first, position, previous, split_window, total
+from footfall.operators.windows import (
+    hashed,
+    is_alone,
+    is_first,
+    position,
+    previous,
+    split_window,
+    total,
+)
 from footfall.vocabulary import MOVES, NO_PRICE_BAND, PRICE_BANDS, STEP_FLAGS, STEPS
 
 SEQUENCE_COLUMNS = (
@@ -16,6 +24,7 @@ SEQUENCE_COLUMNS = (
     "days_since_previous_session",
     "user_type",
 )
+VISIT_ORDER = ("session_start", "session_id")
 STEP_TIMES = {flag: f"{flag}_at" for flag in STEP_FLAGS}
 
 
@@ -48,8 +57,7 @@ def with_sequence(sessions: DataFrame) -> DataFrame:
     ordered = split_window(
         sessions,
         by=["user_id"],
-        order=["session_start", "session_id"],
-        block=epoch_minute("session_start"),
+        order=VISIT_ORDER,
         session_seq=position(),
         user_total_sessions=total(F.lit(1)),
         previous_date=previous("session_date"),
@@ -58,11 +66,24 @@ def with_sequence(sessions: DataFrame) -> DataFrame:
     return ordered.withColumns(
         {
             "days_since_previous_session": days_between("previous_date", "session_date"),
-            "user_type": F.when(F.col("is_first_visit"), "New").otherwise("Returning"),
+            "user_type": _user_type(),
         }
     ).drop("previous_date", "is_first_visit")
 
 
+def with_user_type(sessions: DataFrame) -> DataFrame:
+    """Only ``user_type`` and ``is_only_visit``, which cost half as much as a full numbering."""
+    measures = {"is_first_visit": is_first(), "is_only_visit": is_alone()}
+    marked = split_window(sessions, ["user_id"], VISIT_ORDER, hashed("session_id"), **measures)
+    return marked.withColumn("user_type", _user_type()).drop("is_first_visit")
+
+
+def is_only_visit(sessions: DataFrame) -> Column:
+    """Whether a session's user has no other, after ``with_sequence`` or ``with_user_type``."""
+    is_numbered = "user_total_sessions" in sessions.columns
+    return F.col("user_total_sessions") == 1 if is_numbered else F.col("is_only_visit")
+
+
 def session_sequence(sessions: DataFrame) -> DataFrame:
     """Only the ids, the date and the sequence columns of each session."""
     numbered = with_sequence(sessions)
@@ -74,9 +95,16 @@ def with_labels(facts: DataFrame) -> DataFrame:
     return facts.withColumns(_label_columns())
 
 
-def fct_funnel(facts: DataFrame) -> DataFrame:
-    """The funnel table from ``session_facts``: steps, visit sequence and all slicing dimensions."""
-    return FCT_FUNNEL.select(with_labels(with_sequence(facts)))
+def fct_funnel(facts: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+    """The funnel table from ``session_facts``: steps, visit sequence and all slicing dimensions.
+
+    Sessions are numbered as narrow rows and joined back, so the wide ones move at most once.
+    ``starts`` can give the same sessions' ids and times from a cheaper plan.
+    """
+    key = ["ga_session_id", "user_id"]
+    narrow = (facts if starts is None else starts).select(*key, *VISIT_ORDER, "session_date")
+    numbers = with_sequence(narrow).select(*key, *SEQUENCE_COLUMNS)
+    return FCT_FUNNEL.select(with_labels(facts.join(numbers.hint("merge"), key)))
 
 
 def with_cumulative_steps(sessions: DataFrame) -> DataFrame:
@@ -98,6 +126,10 @@ def cumulative_funnel(sessions: DataFrame) -> DataFrame:
     return with_cumulative_steps(sessions).select("session_id", "user_id", *steps)
 
 
+def _user_type() -> Column:
+    return F.when(F.col("is_first_visit"), "New").otherwise("Returning")
+
+
 @built_once
 def _step_columns() -> dict[str, Column]:
     at = {flag: F.col(time) for flag, time in STEP_TIMES.items()}

@@ -4,11 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
-from footfall.functions.dates import days_between, epoch_minute, utc_hour, weekday_name
+from footfall.functions.dates import days_between, utc_hour, weekday_name
 from footfall.functions.events import is_event
 from footfall.functions.exact import amount_sum, rounded_ratio, to_cents
 from footfall.layouts import FCT_ORDERS, ORDER_ROLLUP
-from footfall.operators.windows import is_first, magnitude, position, previous, split_window
+from footfall.operators.windows import (
+    dense_rank_descending,
+    hashed,
+    is_first,
+    position,
+    previous,
+    split_window,
+)
+
+IN_TIME = ("order_timestamp", "transaction_id")
 
 ORDER_ATTRIBUTES = (
     "session_id",
@@ -52,48 +61,42 @@ def order_rollup(staged: DataFrame) -> DataFrame:
     return ORDER_ROLLUP.select(order_lines(staged).groupBy("transaction_id").agg(*figures))
 
 
-def fct_orders(staged: DataFrame) -> DataFrame:
-    """The order table, with each customer's order sequence and a shop-wide rank by value.
+def with_first_orders(orders: DataFrame) -> DataFrame:
+    """Mark each customer's first order, which is all that most reports need of the sequence."""
+    block = hashed("transaction_id")
+    return split_window(orders, ["user_id"], IN_TIME, block, is_first_order=is_first())
 
-    Orders without a user together form one sequence.
-    """
-    orders = order_rollup(staged)
+
+def with_order_sequence(orders: DataFrame) -> DataFrame:
+    """Number each customer's orders in time. Orders without a user together form one sequence."""
     ordered = split_window(
         orders,
         by=["user_id"],
-        order=["order_timestamp", "transaction_id"],
-        block=epoch_minute("order_timestamp"),
+        order=IN_TIME,
         order_seq=position(),
         is_first_order=is_first(),
         previous_date=previous("order_date"),
     )
-    described = ordered.withColumns(
-        {
-            "days_since_previous_order": days_between("previous_date", "order_date"),
-            "avg_item_value": rounded_ratio("order_value", "item_count", 2),
-            "order_hour": utc_hour("order_timestamp"),
-            "order_day_of_week": weekday_name("order_date"),
-            "ranked_value": _ranked_value(),
-        }
+    gap = days_between("previous_date", "order_date")
+    return ordered.withColumn("days_since_previous_order", gap).drop("previous_date")
+
+
+def fct_orders(staged: DataFrame) -> DataFrame:
+    """The order table, with each customer's order sequence and a shop-wide rank by value."""
+    ranked = split_window(
+        with_order_sequence(order_rollup(staged)),
+        by=[],
+        order=[F.desc("order_value"), "transaction_id"],
+        order_value_rank=dense_rank_descending("order_value"),
     )
-    return FCT_ORDERS.select(described.join(_value_ranks(orders), "ranked_value", "left"))
+    described = {
+        "avg_item_value": rounded_ratio("order_value", "item_count", 2),
+        "order_hour": utc_hour("order_timestamp"),
+        "order_day_of_week": weekday_name("order_date"),
+    }
+    return FCT_ORDERS.select(ranked.withColumns(described))
 
 
 def if_repeat(column: str) -> Column:
     """A column of ``fct_orders``, null on each customer's first order."""
     return F.when(~F.col("is_first_order"), F.col(column))
-
-
-def _ranked_value() -> Column:
-    return F.coalesce("order_value", F.lit(float("-inf")))
-
-
-def _value_ranks(orders: DataFrame) -> DataFrame:
-    """Rank the distinct values, which are far fewer and narrower than the orders."""
-    return split_window(
-        orders.select(_ranked_value().alias("ranked_value")).distinct(),
-        by=[],
-        order=[F.desc("ranked_value")],
-        block=magnitude(-F.col("ranked_value")),
-        order_value_rank=position(),
-    )

@@ -4,7 +4,8 @@ A session is a user and the export's session id, never a gap in time. The events
 to three ``SessionParts``, split by how much each has to remember. All three combine on the map
 side and collect nothing, so a session with a third of the log costs no task more than its share.
 They end up partitioned alike and are left-joined, which lets Spark drop a part, scan and all,
-when a query uses none of its columns.
+when a query uses none of its columns. ``whole_session_facts`` gives that up for a cheaper plan
+where every column is needed.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,7 +16,14 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import ColumnOrName, built_once, named, sortable
 from footfall.functions.dates import day_part, is_weekend, utc_hour, weekday_name
-from footfall.functions.events import event_key, is_event, session_key, visit_id
+from footfall.functions.events import (
+    channel_group,
+    event_key,
+    is_event,
+    session_key,
+    source_medium,
+    visit_id,
+)
 from footfall.functions.exact import amount, amount_sum, rounded_ratio, to_cents
 from footfall.operators.joins import matching
 from footfall.operators.models.funnel import step_times, with_steps
@@ -65,13 +73,9 @@ class SessionParts(NamedTuple):
     merchandise: DataFrame
     """A row per product of a session, with a null category, and a row per category likewise."""
 
-    def of_sessions(self, sessions: DataFrame) -> "SessionParts":
-        """Only the rows whose ``SESSION_KEY`` occurs in ``sessions``."""
-        return SessionParts(
-            self.outline.join(sessions, SESSION_KEY, "left_semi"),
-            matching(self.events, sessions, SESSION_KEY, EVENT_KEY),
-            matching(self.merchandise, sessions, SESSION_KEY, MERCHANDISE_KEY),
-        )
+    def of_sessions(self, keys: DataFrame) -> "SessionParts":
+        """Only the rows of the sessions in ``keys``, a stored table of distinct ``SESSION_KEY``."""
+        return SessionParts(*(matching(part, keys) for part in self))
 
     def merged(self) -> "SessionParts":
         """The parts of a whole log, given unions of the parts of its pieces."""
@@ -83,20 +87,28 @@ class SessionParts(NamedTuple):
 
     def facts(self) -> DataFrame:
         """One row per session: the columns of ``fct_sessions``, and its funnel steps."""
-        facts = self.outline
-        for rollup in (_activity(self.events), _revenue(self.events), _products(self.merchandise)):
-            facts = facts.join(rollup.hint("merge"), SESSION_KEY, "left")
-        return with_steps(facts).withColumns(_derived()).drop("viewed_price_sum", "viewed_prices")
+        return _joined(self.outline, _activity(self.events), _products(self.merchandise))
+
+    def prunable_facts(self) -> DataFrame:
+        """The same, with revenue taken from the purchases alone, for plans that count no events."""
+        purchases = _activity(self.events.where(is_event("purchase")))
+        return _joined(
+            self.outline,
+            _activity(self.events).drop("session_revenue"),
+            purchases.select(*SESSION_KEY, "session_revenue"),
+            _products(self.merchandise),
+        )
 
 
-def session_parts(staged: DataFrame) -> SessionParts:
+def session_parts(staged: DataFrame, all_attributes: bool = False) -> SessionParts:
+    """Set ``all_attributes`` if most ``ENTRY_ATTRIBUTES`` are used; none is then pruned."""
     rows = in_sessions(staged)
     items = rows.where(F.isnotnull("product_id") | is_event("view_item")).withColumns(
         {"product": F.col("product_id"), "category": F.col("product_category")}
     )
     either = [[*SESSION_KEY, "product"], [*SESSION_KEY, "category"]]
     return SessionParts(
-        rows.groupBy(SESSION_KEY).agg(*_folded(_outline)),
+        _by_variant(rows) if all_attributes else rows.groupBy(SESSION_KEY).agg(*_folded(_outline)),
         rows.groupBy(EVENT_KEY).agg(*_folded(_per_event)),
         items.groupingSets(either, *MERCHANDISE_KEY).agg(*_folded(_per_merchandise)),
     )
@@ -104,7 +116,12 @@ def session_parts(staged: DataFrame) -> SessionParts:
 
 def session_facts(staged: DataFrame) -> DataFrame:
     """All that a session's own events say: the columns of ``fct_sessions``, and its steps."""
-    return session_parts(staged).facts()
+    return session_parts(staged).prunable_facts()
+
+
+def whole_session_facts(staged: DataFrame) -> DataFrame:
+    """``session_facts`` by the plan that is cheapest when every column is needed."""
+    return session_parts(staged, all_attributes=True).facts()
 
 
 def session_rollup(staged: DataFrame) -> DataFrame:
@@ -133,6 +150,12 @@ def session_progress(staged: DataFrame) -> DataFrame:
     return sessions.select(session_id(), "user_id", *_progress())
 
 
+def session_starts(staged: DataFrame) -> DataFrame:
+    """Only each session's key, id, date and start."""
+    first = named(session_date=F.min("event_date"), session_start=F.min("event_timestamp"))
+    return in_sessions(staged).groupBy(SESSION_KEY).agg(session_id(), *first)
+
+
 def merge_progress(pieces: DataFrame) -> DataFrame:
     """The ``session_progress`` of a whole log, given the union of that of its pieces."""
     return _merge(pieces, ["session_id", "user_id"], _progress())
@@ -181,17 +204,40 @@ def _progress() -> dict[str, Fold]:
     }
 
 
-def _outline() -> dict[str, Fold]:
-    in_time = ("event_timestamp", "event_id")
+def _figures() -> dict[str, Fold]:
     viewed_price = F.when(is_event("view_item") & F.isnotnull("product_id"), F.col("price"))
     return {
         **_progress(),
-        **{name: Fold(F.min, sortable(name, *in_time)) for name in ENTRY_ATTRIBUTES},
         "viewed_price_sum": Fold(F.sum, amount(viewed_price)),
         "viewed_prices": Fold(F.sum, viewed_price.isNotNull().cast("int")),
     }
 
 
+def _outline() -> dict[str, Fold]:
+    in_time = ("event_timestamp", "event_id")
+    return _figures() | {name: Fold(F.min, sortable(name, *in_time)) for name in ENTRY_ATTRIBUTES}
+
+
+def _by_variant(rows: DataFrame) -> DataFrame:
+    """The outline, reduced by hash to a session's few variants of attributes before any sort.
+
+    A hash aggregate can only keep values of fixed width. So the order of events is one number:
+    their time, followed by as much of their id as a decimal has room for.
+    """
+    id_digits = 15
+    leading_id = F.conv(F.substring("event_id", 1, id_digits), 16, 10).cast("long")
+    arrival = F.unix_micros("event_timestamp").cast("decimal(19,0)") * 16**id_digits + leading_id
+    traffic = F.col("source"), F.col("medium")
+    implied = {"channel_group": channel_group(*traffic), "source_medium": source_medium(*traffic)}
+    variants = (
+        rows.groupBy(*SESSION_KEY, *(name for name in ENTRY_ATTRIBUTES if name not in implied))
+        .agg(*_folded(_figures), F.min(arrival).alias("arrival"))
+        .withColumns(implied)
+        .withColumns({name: sortable(name, "arrival") for name in ENTRY_ATTRIBUTES})
+    )
+    return _merge(variants, SESSION_KEY, _outline())
+
+
 def _per_event() -> dict[str, Fold]:
     return {
         "number": Fold(F.min, "session_number"),
@@ -217,6 +263,12 @@ def _merge(rows: DataFrame, key: Sequence[str], folds: Mapping[str, Fold]) -> Da
     return rows.groupBy(*key).agg(*(fold.combine(name).alias(name) for name, fold in folds.items()))
 
 
+def _joined(outline: DataFrame, *rollups: DataFrame) -> DataFrame:
+    for rollup in rollups:
+        outline = outline.join(rollup.hint("merge"), SESSION_KEY, "left")
+    return with_steps(outline).withColumns(_derived()).drop("viewed_price_sum", "viewed_prices")
+
+
 def _activity(events: DataFrame) -> DataFrame:
     return events.groupBy(SESSION_KEY).agg(
         *named(
@@ -224,15 +276,11 @@ def _activity(events: DataFrame) -> DataFrame:
             events=F.count("*"),
             **{name: F.count_if(is_event(event)) for name, event in EVENT_COUNTS.items()},
             engagement_time_sec=F.zeroifnull(F.sum("engagement")) / 1000,
+            session_revenue=to_cents(amount_sum(F.when(is_event("purchase"), F.col("revenue")))),
         )
     )
 
 
-def _revenue(events: DataFrame) -> DataFrame:
-    purchases = events.where(is_event("purchase")).groupBy(SESSION_KEY)
-    return purchases.agg(to_cents(amount_sum("revenue")).alias("session_revenue"))
-
-
 def _products(merchandise: DataFrame) -> DataFrame:
     is_viewed_category = F.isnotnull("category") & (F.col("views") > 0)
     most_viewed = F.min(F.when(is_viewed_category, F.struct(-F.col("views"), "category")))

@@ -9,6 +9,7 @@ from footfall.functions.columns import named
 from footfall.functions.exact import amount_total, ratio, rounded_share
 from footfall.functions.steps import funnel_rates, step_counts, step_rows, summed
 from footfall.layouts import FUNNEL_BY, FUNNEL_DAILY_SEGMENTS
+from footfall.operators.models.funnel import is_only_visit
 from footfall.operators.segments import SESSION_CHOICES, by_segment, under_filters
 from footfall.operators.windows import bounded_window, position, split_window
 from footfall.vocabulary import DIMENSIONS, NO_PRICE_BAND, STEPS, checked
@@ -54,7 +55,7 @@ def funnel_by(
     """Step counts, rates and revenue for each segment of each dimension; null is a segment too."""
     dimensions = checked(dimensions, DIMENSIONS, "dimension")
     # Most users come once. They are distinct as they are, and need not be shuffled per dimension.
-    comes_once = F.col("user_total_sessions") == 1
+    comes_once = is_only_visit(funnel)
     users = F.count_if(comes_once) + F.count_distinct(F.when(~comes_once, F.col("user_id")))
     counts = (
         by_segment(funnel, dimensions)

@@ -61,14 +61,25 @@ def channel_grouping(events: DataFrame) -> DataFrame:
 
 def event_coverage(staged: DataFrame) -> DataFrame:
     """The span of the log, and its exact numbers of days, events, users and sessions."""
-    return _keyed(staged).agg(
+    # Reducing level by level shuffles each event once; distinct counts side by side would copy it.
+    has_user = F.isnotnull("user_id")
+    users = (
+        _keyed(staged.where(has_user))
+        .select(EVENT_KEY)
+        .distinct()
+        .groupBy(SESSION_KEY)
+        .count()
+        .groupBy("user_id")
+        .agg(*named(events=F.sum("count"), sessions=F.count("*")))
+    )
+    return users.unionByName(staged.select("event_date").distinct(), allowMissingColumns=True).agg(
         *named(
             first_day=F.min("event_date"),
             last_day=F.max("event_date"),
-            days=F.count_distinct("event_date"),
-            events=F.count_distinct(*EVENT_KEY),
-            users=F.count_distinct("user_id"),
-            sessions=F.count_distinct(*SESSION_KEY),
+            days=F.count("event_date"),
+            events=F.zeroifnull(F.sum("events")),
+            users=F.count("user_id"),
+            sessions=F.zeroifnull(F.sum("sessions")),
         )
     )
 

@@ -50,14 +50,15 @@ def split_window(
 ) -> DataFrame:
     """Add a column for each of ``measures``, over the groups ``by`` sorted by ``order``.
 
-    ``order`` must be unique within a group, and ``block`` must never fall along it: the minute of
-    a timestamp, say. Without ``block``, the rows are cut ``with_ranges``.
+    ``order`` must be unique within a group, and ``block`` must never fall along it. Without
+    ``block``, the rows are cut ``with_ranges``, which is even whatever the data. ``total``,
+    ``is_first`` and ``is_alone`` need no order among the blocks, so ``hashed`` ones will do.
     """
     if block is None:
         rows, block = with_ranges(rows, [*by, *order], _BLOCK), F.col(_BLOCK)
     in_block = Window.partitionBy(*by, _BLOCK).orderBy(*order)
     # The first rows of a group's blocks share the null lane; all other rows stay with their block.
-    among_heads = Window.partitionBy(*by, _LANE).orderBy(_BLOCK)
+    among_heads = Window.partitionBy(*by, _LANE).orderBy(*order)
 
     within = {_HEAD: F.row_number().over(in_block) == 1}
     summaries = {_LANE: F.when(~F.col(_HEAD), F.col(_BLOCK))}
@@ -81,8 +82,13 @@ def with_ranges(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
 
 def with_totals(rows: DataFrame, by: Sequence[str], key: str, **values: ColumnOrName) -> DataFrame:
     """Put the group's sum of each of ``values`` on every row. ``key`` is unique in a group."""
-    block = F.pmod(F.xxhash64(key), F.lit(HASH_BLOCKS))
-    return split_window(rows, by, [key], block, **{name: total(v) for name, v in values.items()})
+    totals = {name: total(value) for name, value in values.items()}
+    return split_window(rows, by, [key], hashed(key), **totals)
+
+
+def hashed(key: str) -> Column:
+    """Even blocks that ignore the order. Unlike ranges they need no sample and no extra shuffle."""
+    return F.pmod(F.xxhash64(key), F.lit(HASH_BLOCKS))
 
 
 def magnitude(value: ColumnOrName) -> Column:
@@ -112,6 +118,17 @@ def is_first() -> Measure:
     )
 
 
+def is_alone() -> Measure:
+    """Whether the row is the only one of its group."""
+    return Measure(
+        within=lambda _: F.lit(None),
+        summary=lambda _, block: F.count("*").over(block),
+        across=lambda rows, blocks: F.sum(rows).over(whole(blocks)) == 1,
+        finish=lambda _, alone: F.col(_HEAD) & alone,
+        spreads=False,
+    )
+
+
 def previous(value: ColumnOrName) -> Measure:
     """``value`` on the row before, null on the group's first row."""
     return Measure(
@@ -133,6 +150,16 @@ def running_sum(value: ColumnOrName) -> Measure:
     )
 
 
+def running_min(value: ColumnOrName) -> Measure:
+    """The smallest ``value`` up to and including the row, null without values."""
+    return Measure(
+        within=lambda block: F.min(value).over(so_far(block)),
+        summary=lambda _, block: F.min(value).over(block),
+        across=lambda part, blocks: F.min(part).over(_before(blocks)),
+        finish=F.least,
+    )
+
+
 def total(value: ColumnOrName) -> Measure:
     """The sum of ``value`` over the whole group, null without values."""
     return Measure(
@@ -182,5 +209,9 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _sum_of_earlier(part: Column, blocks: WindowSpec) -> Column:
-    return F.coalesce(F.sum(part).over(blocks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return F.coalesce(F.sum(part).over(_before(blocks)), F.lit(0))

@@ -41,13 +41,34 @@ class Models:
     def session_facts(self) -> DataFrame:
         return sessions.session_facts(self.stg_events)
 
+    @cached_property
+    def funnel(self) -> DataFrame:
+        """What the reports read of ``fct_funnel``: all but the numbering of each user's visits."""
+        return funnel.with_labels(funnel.with_user_type(self.session_facts))
+
+    @cached_property
+    def funnel_with_all_dimensions(self) -> DataFrame:
+        """``funnel`` by the plan that suits reports which slice by nearly everything."""
+        facts = sessions.session_parts(self.stg_events, all_attributes=True).prunable_facts()
+        return funnel.with_labels(funnel.with_user_type(facts))
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        """What most reports read of ``fct_orders``: the rollup, and whether an order is a first."""
+        return orders.with_first_orders(orders.order_rollup(self.stg_events))
+
+    @cached_property
+    def numbered_orders(self) -> DataFrame:
+        return orders.with_order_sequence(orders.order_rollup(self.stg_events))
+
     @cached_property
     def fct_sessions(self) -> DataFrame:
-        return FCT_SESSIONS.select(self.session_facts)
+        return FCT_SESSIONS.select(sessions.whole_session_facts(self.stg_events))
 
     @cached_property
     def fct_funnel(self) -> DataFrame:
-        return funnel.fct_funnel(self.session_facts)
+        facts = sessions.whole_session_facts(self.stg_events)
+        return funnel.fct_funnel(facts, sessions.session_starts(self.stg_events))
 
     @cached_property
     def fct_orders(self) -> DataFrame:
@@ -63,11 +84,11 @@ class Models:
 
     @cached_property
     def dim_users(self) -> DataFrame:
-        return users.dim_users(self.session_facts, self.fct_orders)
+        return users.dim_users(self.session_facts, self.numbered_orders)
 
     @cached_property
     def daily_totals(self) -> DataFrame:
-        return daily.daily_totals(self.fct_funnel, self.fct_orders)
+        return daily.daily_totals(self.funnel, self.orders)
 
     @cached_property
     def fct_daily_kpis(self) -> DataFrame:
@@ -75,4 +96,4 @@ class Models:
 
     @cached_property
     def fct_cohort_retention(self) -> DataFrame:
-        return cohorts.fct_cohort_retention(self.session_facts, self.fct_orders)
+        return cohorts.fct_cohort_retention(self.session_facts, self.orders)

@@ -10,71 +10,71 @@ from footfall.sources.inputs import side_table
 
 def funnel_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions at each step, with conversion, drop-off and where most are lost."""
-    return funnel.funnel_loss_ranking(funnel.funnel_overall(Models.of(spark, data_dir).fct_funnel))
+    return funnel.funnel_loss_ranking(funnel.funnel_overall(Models.of(spark, data_dir).funnel))
 
 
 def cumulative_funnel_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions at or past each step, which never rise even though shoppers skip steps."""
-    return funnel.funnel_overall(with_cumulative_steps(Models.of(spark, data_dir).fct_funnel))
+    return funnel.funnel_overall(with_cumulative_steps(Models.of(spark, data_dir).funnel))
 
 
 def funnel_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """Step counts, rates and revenue per segment of all sixteen dimensions."""
-    return funnel.funnel_by(Models.of(spark, data_dir).fct_funnel)
+    return funnel.funnel_by(Models.of(spark, data_dir).funnel_with_all_dimensions)
 
 
 def filtered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight-step funnel under each saved filter."""
     filters = side_table(spark, data_dir, "report_filters")
-    return funnel.filtered_funnel(Models.of(spark, data_dir).fct_funnel, filters)
+    return funnel.filtered_funnel(Models.of(spark, data_dir).funnel, filters)
 
 
 def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of each dimension, to fill report filters with."""
-    return funnel.dimension_values(Models.of(spark, data_dir).fct_funnel)
+    return funnel.dimension_values(Models.of(spark, data_dir).funnel_with_all_dimensions)
 
 
 def top_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest countries, and the real categories and price bands, with their key rates."""
-    return funnel.top_segments(Models.of(spark, data_dir).fct_funnel)
+    return funnel.top_segments(Models.of(spark, data_dir).funnel)
 
 
 def funnel_daily_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The additive mart by day, device, channel, country and user type."""
-    return funnel.funnel_daily_segments(Models.of(spark, data_dir).fct_funnel)
+    return funnel.funnel_daily_segments(Models.of(spark, data_dir).funnel)
 
 
 def browse_depth_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart and purchase rates by the number of products that a session saw."""
-    return funnel.browse_depth_conversion(Models.of(spark, data_dir).fct_funnel)
+    return funnel.browse_depth_conversion(Models.of(spark, data_dir).funnel)
 
 
 def conversion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion for each channel and device."""
-    return funnel.conversion_matrix(Models.of(spark, data_dir).fct_funnel)
+    return funnel.conversion_matrix(Models.of(spark, data_dir).funnel)
 
 
 def cart_abandonment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that abandon their cart against those that go on to checkout."""
-    return checkout.cart_abandonment_profile(Models.of(spark, data_dir).fct_funnel)
+    return checkout.cart_abandonment_profile(Models.of(spark, data_dir).funnel)
 
 
 def abandonment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart abandonment by channel, for new and for returning sessions."""
-    return checkout.abandonment_matrix(Models.of(spark, data_dir).fct_funnel)
+    return checkout.abandonment_matrix(Models.of(spark, data_dir).funnel)
 
 
 def checkout_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median seconds of each checkout move, by device."""
-    return checkout.checkout_timing(Models.of(spark, data_dir).fct_funnel)
+    return checkout.checkout_timing(Models.of(spark, data_dir).funnel)
 
 
 def approx_checkout_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail seconds of each funnel move, by device."""
-    return checkout.approx_checkout_timing(Models.of(spark, data_dir).fct_funnel)
+    return checkout.approx_checkout_timing(Models.of(spark, data_dir).funnel)
 
 
 def gap_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extra orders and revenue if each device matched desktop from shipping to payment."""
     models = Models.of(spark, data_dir)
-    return checkout.gap_opportunity(models.fct_funnel, models.fct_orders)
+    return checkout.gap_opportunity(models.funnel, models.orders)

@@ -25,7 +25,7 @@ def funnel_step_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order, customer and repeat-purchase measures, by month."""
     models, filters = Models.of(spark, data_dir), side_table(spark, data_dir, "report_filters")
-    return measures.order_measures(models.fct_funnel, models.fct_orders, filters)
+    return measures.order_measures(models.funnel, models.orders, filters)
 
 
 def cohort_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,11 +43,11 @@ def product_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day averages and week-on-week revenue growth, overall and per channel."""
     models = Models.of(spark, data_dir)
-    return trends.calendar_trends(models.session_facts, models.fct_orders)
+    return trends.calendar_trends(models.session_facts, models.orders)
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users by week, answered from stored daily sketches alone."""
-    table = SnapshotTable(spark, new_folder(spark, "user_sketches"))
-    sketches = table.replace(reach.user_sketches(Models.of(spark, data_dir).fct_funnel))
+    table = SnapshotTable(spark, new_folder(spark, "reach"), "user_sketches")
+    sketches = table.replace(reach.user_sketches(Models.of(spark, data_dir).funnel))
     return reach.approx_active_users(sketches, side_table(spark, data_dir, "report_filters"))

@@ -25,18 +25,18 @@ def event_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that fail each of six checks; zero means clean."""
     models = Models.of(spark, data_dir)
-    return quality.quality_checks(models.stg_events, models.fct_funnel, models.fct_orders)
+    return quality.quality_checks(models.stg_events, models.funnel, models.orders)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that orders report against the sum of their item lines."""
-    return quality.revenue_reconciliation(Models.of(spark, data_dir).fct_orders)
+    return quality.revenue_reconciliation(Models.of(spark, data_dir).orders)
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty headline figures of the shop."""
     models = Models.of(spark, data_dir)
-    return kpis.headline_kpis(models.fct_funnel, models.fct_orders)
+    return kpis.headline_kpis(models.funnel, models.orders)
 
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +51,9 @@ def promo_period_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and conversion by the hour in which sessions start."""
-    return kpis.hourly_conversion(Models.of(spark, data_dir).fct_funnel)
+    return kpis.hourly_conversion(Models.of(spark, data_dir).funnel)
 
 
 def weekday_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic, conversion and revenue per session by weekday."""
-    return kpis.weekday_conversion(Models.of(spark, data_dir).fct_funnel)
+    return kpis.weekday_conversion(Models.of(spark, data_dir).funnel)

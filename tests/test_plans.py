@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import matching
-from footfall.operators.models.funnel import with_sequence
+from footfall.operators import joins
+from footfall.operators.models.funnel import with_sequence, with_user_type
+from footfall.operators.models.orders import with_order_sequence
 from footfall.queries import customers, funnel, measures, products, quality, statistics, tables
 from footfall.session import overridden
 
@@ -30,8 +31,8 @@ def plan(spark, shop, capsys):
         (tables.stg_events, 1, 0),
         (tables.dedupe_events, 1, 1),
         (tables.funnel_steps, 1, 1),
-        (tables.session_sequence, 1, 4),
-        (tables.fct_sessions, 4, 7),
+        (tables.session_sequence, 1, 5),
+        (tables.fct_sessions, 3, 6),
         (funnel.funnel_overall, 1, 2),
         (funnel.conversion_matrix, 1, 2),
         (funnel.abandonment_matrix, 1, 4),
@@ -91,33 +92,42 @@ def test_nothing_pairs_all_rows_or_leaves_the_jvm(plan, query):
     assert not re.search("Cartesian|NestedLoop|Python", plan(query))
 
 
-def test_one_user_with_all_sessions_is_spread_over_the_tasks(spark):
-    start = F.timestamp_seconds(F.col("id") * 7)
-    sessions = spark.range(50_000).select(
-        F.when(F.col("id") >= 0, "kiosk").alias("user_id"),
-        F.col("id").cast("string").alias("session_id"),
-        start.alias("session_start"),
-        start.cast("date").alias("session_date"),
-    )
-    misplaced = F.count_if(F.col("session_seq") != F.col("session_id").cast("long") + 1)
-    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        per_task = with_sequence(sessions).groupBy(F.spark_partition_id())
-        tasks = per_task.agg(F.count("*"), misplaced).collect()
-    assert max(size for _, size, _ in tasks) < 50_000 / 6
-    assert sum(wrong for _, _, wrong in tasks) == 0
+ROWS = 200_000
+NO_HELP = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "16",
+}
 
 
-def test_a_busy_key_is_split_when_the_other_side_cannot_be_broadcast(spark, capsys):
-    user = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("user")
-    rows, users = spark.range(100_000, numPartitions=8).select("id", user), spark.range(500)
-    small_limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+@pytest.mark.parametrize(
+    ("number", "is_right"),
+    [
+        (with_sequence, "session_seq = id + 1"),
+        (with_user_type, "(user_type = 'New') = (id = 0) AND NOT is_only_visit"),
+        (with_order_sequence, "order_seq = id + 1"),
+    ],
+)
+def test_one_users_rows_within_one_minute_are_spread_over_the_tasks(spark, number, is_right):
+    time, key = F.timestamp_seconds(F.floor(F.col("id") / 100_000)), F.lpad("id", 6, "0")
+    columns = {
+        "user_id": F.when(F.col("id") >= 0, "kiosk"),
+        **dict.fromkeys(["session_id", "transaction_id"], key),
+        **dict.fromkeys(["session_start", "order_timestamp"], time),
+        **dict.fromkeys(["session_date", "order_date"], time.cast("date")),
     }
-    with overridden(spark, small_limits):
-        events = matching(rows, users.toDF("user"), ["user"], ["user", "id"]).distinct()
-        counts = events.groupBy("user").count()
-        assert dict(counts.collect())[0] == 50_000
-        counts.explain()
-    assert "skew=true" in capsys.readouterr().out
+    with overridden(spark, NO_HELP):
+        per_task = number(spark.range(ROWS).withColumns(columns)).groupBy(F.spark_partition_id())
+        tasks = per_task.agg(F.count("*"), F.count_if(F.expr(is_right))).collect()
+    assert max(size for _, size, _ in tasks) < ROWS / 4
+    assert sum(right for _, _, right in tasks) == ROWS
+
+
+def test_a_busy_key_is_split_when_the_other_side_cannot_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    user = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("user")
+    with overridden(spark, NO_HELP):
+        rows = joins.matching(spark.range(ROWS).select("id", user), spark.range(500).toDF("user"))
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == ROWS / 2 + 250
+    assert max(sizes) < sum(sizes) / 6
