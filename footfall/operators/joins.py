@@ -1,17 +1,71 @@
-"""A semi join that stays spread out when one key has a large share of the rows."""
+"""Joins that stay even when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+ROWS_PER_LANE = 1_000
+MAX_LANES = 65_536
+HOT_KEYS = 20_000
+BROADCAST_BYTES = 64 << 20
 
-def matching(
-    rows: DataFrame, keys: DataFrame, on: Sequence[str], row_key: Sequence[str]
-) -> DataFrame:
-    """The ``rows`` whose columns ``on`` occur in ``keys``, partitioned by the finer ``row_key``.
 
-    If ``keys`` is too large to broadcast, the join partitions the rows by ``on``. A following
-    aggregate or window on a finer key would reuse that, which keeps Spark from splitting the busy
-    key's partition. Repartitioning frees it to, and takes the place of that operator's shuffle.
+class SaltedJoin:
+    """Joins rows to a table with one row per key, dealing the rows of busy keys over lanes.
+
+    ``sizes`` has the ``keys`` and their ``n_rows``. Only the ``HOT_KEYS`` busiest are fetched and
+    broadcast; any other key has under one in ``HOT_KEYS`` of the rows and needs no salt. Sizes
+    affect the balance only, never the result. Null keys match nothing.
     """
-    return rows.join(keys, list(on), "left_semi").repartition(*row_key)
+
+    def __init__(self, sizes: DataFrame, *keys: str):
+        lanes = F.least(F.ceil(F.col("n_rows") / ROWS_PER_LANE), F.lit(MAX_LANES))
+        busy = sizes.where(F.col("n_rows") > ROWS_PER_LANE).select(*keys, lanes.alias("_lanes"))
+        busiest = busy.orderBy(F.desc("_lanes")).limit(HOT_KEYS).toArrow()
+        self._keys = list(keys)
+        self._lanes = None
+        if busiest.num_rows:
+            self._lanes = F.broadcast(sizes.sparkSession.createDataFrame(busiest, busy.schema))
+
+    def __call__(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        if self._lanes is None:
+            return rows.join(table, self._keys, how)
+        lanes = F.coalesce(F.col("_lanes"), F.lit(1))
+        # A salt made of the row's content sends a retried task's rows where they went before.
+        salt = F.xxhash64(*(name for name, kind in rows.dtypes if "<" not in kind))
+        dealt = rows.join(self._lanes, self._keys, "left").withColumn("_lane", F.pmod(salt, lanes))
+        copied = table.join(self._lanes, self._keys, "left").withColumn(
+            "_lane", F.explode(F.sequence(F.lit(0), lanes - 1))
+        )
+        joined = dealt.drop("_lanes").join(copied.drop("_lanes"), [*self._keys, "_lane"], how)
+        return joined.drop("_lane")
+
+
+def salted_join(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """A ``SaltedJoin`` to a stored table that holds each key's ``n_rows`` itself."""
+    return SaltedJoin(table, *keys)(rows, table, how)
+
+
+def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """As ``salted_join``, but the rows stay where they are if the table measures small enough."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, *keys, how=how)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table, measured as JSON text, is within ``BROADCAST_BYTES``."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that have one of ``keys``, a stored table of distinct key columns."""
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return SaltedJoin(key_sizes(rows, keys.columns), *keys.columns)(rows, keys, "left_semi")
