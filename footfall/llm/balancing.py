@@ -1,4 +1,4 @@
-"""Entropy balancing (Hainmueller, 2012) and the rounding of rates into copies. Spark functions only.
+"""Entropy balancing (Hainmueller, 2012), and rounding its rates to copies. Spark functions only.
 
 Both work on cells: one row per ``group`` and ``size`` with the number of documents, ``n_rows``.
 A group of W words has fewer than sqrt(2W) distinct sizes, however many documents it holds.
@@ -9,8 +9,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.joins import fits_broadcast
 from footfall.llm.steps import Keep
+from footfall.operators.joins import fits_broadcast
 from footfall.operators.windows import so_far
 
 TOLERANCE = 1e-7
@@ -69,7 +69,8 @@ def _newton_step() -> dict[str, Column]:
     solved = F.col("solved") | (F.abs(taken - target) <= TOLERANCE * target)
     low = F.when(taken < target, multiplier).otherwise(F.col("low"))
     high = F.when(taken > target, multiplier).otherwise(F.col("high"))
-    newton = multiplier - F.try_divide(F.log(F.try_divide(taken, target)) * taken, F.col("curvature"))
+    excess = F.log(F.try_divide(taken, target))
+    newton = multiplier - F.try_divide(excess * taken, F.col("curvature"))
     step = F.when(newton.between(low, high), newton).otherwise((low + high) / 2)
     return {
         "multiplier": F.when(solved, multiplier).otherwise(step),

@@ -51,7 +51,8 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
         """The ids of a block of texts, handed out in small slices of rows."""
         numbers = defaultdict(count().__next__)
-        pieces = [np.fromiter(map(numbers.__getitem__, own), np.int32) for own in self._split(texts)]
+        number_of = numbers.__getitem__
+        pieces = [np.fromiter(map(number_of, own), np.int32) for own in self._split(texts)]
         distinct = [piece.encode() for piece in numbers]
         numbers.clear()
         tokens, starts, lengths = self._encode_pieces(distinct)
@@ -78,7 +79,7 @@ class Tokenizer:
                 yield self.pattern.findall(text)
 
     def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Tokens, and each piece's start and length in them. A piece that is a token stays whole."""
+        """Tokens, and each piece's start and length in them. A known piece stays whole."""
         whole = np.array([self.ranks.get(piece, -1) for piece in pieces], np.int32)
         composed = np.flatnonzero(whole < 0)
         merged, bounds = replay_merges([pieces[i] for i in composed], self.merges)

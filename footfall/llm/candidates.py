@@ -11,8 +11,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.joins import key_sizes, salted_join
 from footfall.llm.steps import Keep
+from footfall.operators.joins import key_sizes, salted_join
 
 SMALL_BUCKET = 16
 

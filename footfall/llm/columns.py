@@ -37,7 +37,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def boxed(rows: DataFrame, **working: Column) -> DataFrame:
-    """The ``working`` columns, with the caller's put away in a struct ``row`` where none clashes."""
+    """The ``working`` columns, with the caller's put away in a struct ``row``, so none clashes."""
     return rows.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in working.items()))
 
 

@@ -7,8 +7,8 @@ steps grows with the logarithm of a component's size, and no neighbourhood is ga
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.joins import salted_join
 from footfall.llm.steps import Keep
+from footfall.operators.joins import salted_join
 
 
 def connected_components(links: DataFrame, keep: Keep) -> DataFrame:

@@ -39,7 +39,8 @@ class Graph:
     def from_flat(cls, vectors: np.ndarray, neighbours: np.ndarray, sizes: list[int]) -> "Graph":
         links = len(neighbours) // (sizes[0] + sum(sizes))
         parts = np.split(neighbours, links * (sizes[0] + np.cumsum(sizes[:-1], dtype=np.int64)))
-        return cls(vectors, [part.reshape(size, -1) for part, size in zip(parts, sizes, strict=True)])
+        layers = [part.reshape(size, -1) for part, size in zip(parts, sizes, strict=True)]
+        return cls(vectors, layers)
 
     def flat(self) -> tuple[np.ndarray, list[int]]:
         """All layers in one array, and the number of nodes in each."""
@@ -83,7 +84,8 @@ class Graph:
         queries, entries = self.vectors[wave], np.zeros(len(wave), np.int32)
         for layer in reversed(self.layers):
             joining = wave[wave < len(layer)]
-            found, nearness = self._search_layer(layer, queries, entries, beam if len(joining) else 1)
+            width = beam if len(joining) else 1
+            found, nearness = self._search_layer(layer, queries, entries, width)
             entries = found[:, 0]
             if count := len(joining):
                 # Earlier nodes of the same wave are not in the graph yet, so they are offered too.
@@ -120,13 +122,16 @@ class Graph:
             extra[np.arange(added.max()) < added[:, None]] = arriving[ranges(bounds[group], added)]
             nodes = np.hstack([layer[own], extra])
             cosines = (self.vectors[nodes] @ self.vectors[own, :, None])[:, :, 0]
-            nearness, nodes = _nearest_first(None, np.where(nodes == _NONE, -np.inf, cosines), nodes)
+            cosines[nodes == _NONE] = -np.inf
+            nearness, nodes = _nearest_first(None, cosines, nodes)
             full = nodes[:, width] != _NONE
             nodes[full, :width] = self._diverse(nodes[full], nearness[full], width)
             layer[own] = nodes[:, :width]
 
 
-def _nearest_first(count: int | None, nearness: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
+def _nearest_first(
+    count: int | None, nearness: np.ndarray, *others: np.ndarray
+) -> list[np.ndarray]:
     order = np.argsort(-nearness, stable=True)[:, :count]
     order += np.arange(len(order))[:, None] * nearness.shape[1]
     return [values.take(order) for values in (nearness, *others)]

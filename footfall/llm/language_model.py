@@ -22,6 +22,7 @@ MAGNITUDES = 64
 MAX_ORDER = 3
 TOLERANCE = 1e-6
 
+_CELLS = "cell long, bucket long, n long, sums array<double>"
 _SCORES = (
     "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, "
     "unigram_score double, score double"
@@ -71,7 +72,7 @@ def fit_weights(corpus: CountedCorpus, keep: Keep) -> np.ndarray:
     of two. The range of the counts bounds the number of cells, so the iterations need no cluster.
     """
     tally = partial(_tally_deleted, corpus.vocabulary)
-    parts = corpus.map_blocks("retained", tally, "cell long, bucket long, n long, sums array<double>")
+    parts = corpus.map_blocks("retained", tally, _CELLS)
     means = F.array(*(F.sum(F.col("sums")[i]) / F.sum("n") for i in range(corpus.order + 1)))
     summed = parts.groupBy("cell", "bucket").agg(F.sum("n").alias("n"), means.alias("estimates"))
     cells = keep(summed).toArrow().sort_by("cell")
@@ -92,7 +93,8 @@ def maximise_likelihood(buckets: np.ndarray, estimates: np.ndarray, n: np.ndarra
     while np.abs(weights - previous).max() > TOLERANCE:
         joint = weights[buckets] * estimates
         joint *= (n / joint.sum(axis=1))[:, None]
-        expected = imagined + np.column_stack([np.bincount(buckets, j, len(longest)) for j in joint.T])
+        shares = [np.bincount(buckets, column, len(longest)) for column in joint.T]
+        expected = imagined + np.column_stack(shares)
         weights, previous = expected / expected.sum(axis=1, keepdims=True), weights
     return weights
 
@@ -120,7 +122,8 @@ def _tally_deleted(vocabulary: int, block: Block, counts: np.ndarray, contexts:
         cell = cell * MAGNITUDES + np.where(estimate > 0, 2 - np.frexp(estimate)[1], 0)
     cells, first, which = np.unique(cell, return_index=True, return_inverse=True)
     sums = np.column_stack([np.bincount(which, estimate) for estimate in estimates]).astype(float)
-    return {"cell": cells, "bucket": buckets[first], "n": np.bincount(which), "sums": rows_as_lists(sums)}
+    n = np.bincount(which)
+    return {"cell": cells, "bucket": buckets[first], "n": n, "sums": rows_as_lists(sums)}
 
 
 def _score(

@@ -118,7 +118,8 @@ class LicenseIndex:
                 if len(latest) == common:
                     stretches.append((next(iter(latest.values())), position))
             first, last = min(stretches, key=lambda stretch: stretch[1] - stretch[0])
-            yield _Hit(2 * common - len(wanted), common / len(wanted), self.licenses[template], first, last)
+            surplus = 2 * common - len(wanted)
+            yield _Hit(surplus, common / len(wanted), self.licenses[template], first, last)
 
     def _located(self, words: Words, text: int, hits: set[_Hit]) -> list[Match]:
         """The best of overlapping hits, with offsets in code points."""
@@ -152,7 +153,11 @@ class _BandTable:
     """The band keys of the templates of one length class."""
 
     def __init__(
-        self, sets: Mapping[int, np.ndarray], stride: int, containment: float, miss_probability: float
+        self,
+        sets: Mapping[int, np.ndarray],
+        stride: int,
+        containment: float,
+        miss_probability: float,
     ):
         self.stride, self.width = stride, WINDOW_STRIDES * stride
         sizes = [len(own) for own in sets.values()]
@@ -178,9 +183,11 @@ class _BandTable:
             low = self.keys.searchsorted(keys)
             found = np.flatnonzero(self.keys.take(low, mode="clip") == keys)
             counts = self.keys.searchsorted(keys[found], "right") - low[found]
-            pairs = np.repeat(found // self.bands, counts), self.templates[ranges(low[found], counts)]
-            window, template = np.divmod(np.unique(pairs[0] << 32 | pairs[1]), 1 << 32)
-            yield from np.column_stack([text[window], starts[window], ends[window], template]).tolist()
+            window = np.repeat(found // self.bands, counts)
+            template = self.templates[ranges(low[found], counts)]
+            window, template = np.divmod(np.unique(window << 32 | template), 1 << 32)
+            collisions = np.column_stack([text[window], starts[window], ends[window], template])
+            yield from collisions.tolist()
 
     def _keys(self, shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         minima = signatures(shingles, bounds_of(sizes), self.bands * ROWS_PER_BAND)

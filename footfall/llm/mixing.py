@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from footfall.llm.balancing import rounded_copies, tilted_rates
 from footfall.llm.columns import WORD, boxed, doc_key, unboxed, whole_text
-from footfall.llm.joins import key_sizes, lookup
 from footfall.llm.steps import Keep, stored, working_tables
+from footfall.operators.joins import key_sizes, lookup
 from footfall.operators.windows import position, running_sum, split_window
 
 Weights = Mapping[str | None, float] | Sequence[float]

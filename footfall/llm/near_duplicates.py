@@ -20,14 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import named
 from footfall.llm import candidates
 from footfall.llm.batches import lists, map_slices
 from footfall.llm.columns import boxed, doc_key, identified, unboxed
 from footfall.llm.components import connected_components
-from footfall.llm.joins import SaltedJoin, key_sizes, lookup, salted_join
 from footfall.llm.minhash import SequentialTest, bands_needed, signatures
 from footfall.llm.steps import Keep, stored, working_tables
 from footfall.llm.words import Words, bounds_of, changes
+from footfall.operators.joins import SaltedJoin, key_sizes, lookup, salted_join
 
 # Signatures keep the low 16 bits of each minimum. A chance agreement only adds a candidate.
 _MINIMUM = np.dtype("<u2")
@@ -82,7 +83,7 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
         component_id = F.coalesce(F.col("winner.doc_id"), F.col("doc_id"))
         kept = component_id.eqNullSafe(F.col("doc_id"))
         return stored(
-            rows.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
+            rows.select("doc_id", "n_shingles", *named(component_id=component_id, kept=kept))
         )
 
 
@@ -210,7 +211,8 @@ class _LinkSearch:
             for side in ("left", "right"):
                 values = table.select("node", F.col(column).alias(f"{side}_value"))
                 salt = F.xxhash64("left", "right")
-                pairs = join(pairs.withColumns({"node": F.col(f"{side}.node"), "salt": salt}), values)
+                keyed = pairs.withColumns({"node": F.col(f"{side}.node"), "salt": salt})
+                pairs = join(keyed, values)
             pairs = map_slices(pairs, partial(check, self.likeness), _PAIR, by="left_value")
         links = self.keep(pairs.select("left.component", "right.component").toDF("a", "b"))
         if links.isEmpty():
@@ -252,7 +254,7 @@ def _list_shingles(likeness: Likeness, nodes: pa.RecordBatch) -> dict:
     sets = _shingle_sets(nodes["text"], likeness.shingle_words)
     sizes = np.array([len(shingles) for shingles in sets])
     shingles = lists(np.concatenate(sets).view(np.int64), bounds_of(sizes))
-    return {"node": nodes["node"], "component": nodes["component"], "size": sizes, "shingles": shingles}
+    return {"size": sizes, "shingles": shingles} | {c: nodes[c] for c in ("node", "component")}
 
 
 def _plausible(likeness: Likeness, pairs: pa.RecordBatch) -> dict:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from footfall.llm.batches import arrow_schema, lists, lists_as_rows
 from footfall.llm.hnsw import WAVE, Graph
-from footfall.llm.joins import key_sizes, lookup
 from footfall.llm.steps import stored
 from footfall.llm.words import bounds_of, changes, owners, ranges
+from footfall.operators.joins import key_sizes, lookup
 
 _INDEX = (
     "dimensions int, shard long, vectors array<double>, neighbours array<int>, "
@@ -93,7 +93,8 @@ def _dealt(rows: DataFrame, part_rows: int, name: str) -> tuple[DataFrame, DataF
     sizes = key_sizes(rows, ["dimensions"])
     parts = stored(sizes.withColumn("parts", F.ceil(F.col("n_rows") / part_rows)))
     part = F.pmod(F.xxhash64("vec_id", "embedding"), F.col("parts"))
-    return lookup(rows.distinct(), parts, "dimensions").select(*rows.columns, part.alias(name)), parts
+    dealt = lookup(rows.distinct(), parts, "dimensions").select(*rows.columns, part.alias(name))
+    return dealt, parts
 
 
 def _each_below(count: str):
@@ -121,7 +122,9 @@ def _build_shard(links: int, beam: int, schema: pa.Schema, rows: pa.Table) -> pa
     return pa.table([rows["dimensions"][:1], [shard], *cells], schema)
 
 
-def _search_shard(k: int, beam: int, schema: pa.Schema, shard: pa.Table, block: pa.Table) -> pa.Table:
+def _search_shard(
+    k: int, beam: int, schema: pa.Schema, shard: pa.Table, block: pa.Table
+) -> pa.Table:
     if not len(shard) or not len(block):
         return schema.empty_table()
     vectors, neighbours, layer_sizes, vec_ids, id_bounds = (

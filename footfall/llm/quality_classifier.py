@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from footfall.llm.batches import lists_as_rows, rows_as_lists, text_function
 from footfall.llm.columns import whole_text
-from footfall.llm.joins import SaltedJoin, key_sizes
 from footfall.llm.steps import working_tables
 from footfall.llm.text_statistics import STATISTICS, text_statistics
+from footfall.operators.joins import SaltedJoin, key_sizes
 
 KEEP_FROM = 0.3
 FOLDS = 3
@@ -68,7 +68,7 @@ def train_quality_model(
     ridge: float = 0.01,
     seed: int = 0,
 ) -> QualityModel:
-    """Learn ``labels.quality`` (1 good, 0 bad) from all the ``docs`` that share a ``doc_id`` with it.
+    """Learn ``labels.quality`` (1 good, 0 bad) from all ``docs`` that have a label by ``doc_id``.
 
     ``bandwidth`` is the kernel's, in standard deviations of the statistics. Null ids and labels
     are ignored, several labels for one id are averaged, and a repeated document counts each time.
@@ -88,7 +88,8 @@ def train_quality_model(
         by_fold = _summed(examples, partial(_normal_equations, features), shape)
         total = by_fold.sum(axis=0)
         without_fold = np.array([_solve(total - own, ridge) for own in by_fold])
-        bins = _summed(examples, partial(_score_bins, features, without_fold), (3, CALIBRATION_BINS))
+        score_bins = partial(_score_bins, features, without_fold)
+        bins = _summed(examples, score_bins, (3, CALIBRATION_BINS))
     return QualityModel(features, _solve(total, ridge), *isotonic_fit(*bins))
 
 
@@ -100,7 +101,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.withColumn("score", text_function(model.scores, "double")(whole_text()))
 
 
-def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float = KEEP_FROM) -> DataFrame:
+def keep_good_documents(
+    docs: DataFrame, model: QualityModel, threshold: float = KEEP_FROM
+) -> DataFrame:
     """The rows of ``docs``, unchanged, that score ``threshold`` or more."""
     return docs.where(text_function(model.scores, "double")(whole_text()) >= threshold)
 

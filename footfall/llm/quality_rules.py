@@ -14,9 +14,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import named
 from footfall.llm.columns import WORD, boxed, let, unboxed, whole_text, words_of
-from footfall.llm.joins import lookup
 from footfall.llm.steps import stored
+from footfall.operators.joins import lookup
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -115,7 +116,7 @@ def thresholds(
         )
         limits = F.struct(*(_limits(rule, fence).alias(rule.name) for rule in rules))
         enough = merged.where(F.col("n_sketched") >= (max(min_documents, 1) if keys else 1))
-        return enough.select(F.lit(len(keys)).alias("depth"), "group", "n_rows", limits.alias("limits"))
+        return enough.select("group", "n_rows", *named(depth=F.lit(len(keys)), limits=limits))
 
     return reduce(DataFrame.union, map(of_level, _LEVELS))
 

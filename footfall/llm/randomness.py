@@ -52,7 +52,8 @@ def train_randomness_model(samples: DataFrame, order: int = 2) -> RandomnessMode
     padded = F.concat(F.lit(_BOUNDARY * order), cleaned)
     grams = F.regexp_extract_all(padded, F.lit(f"(?=(.{{{order + 1}}}))"), 1)
     counted = (
-        samples.select(F.col("is_random").cast("int").alias("label"), F.explode(grams).alias("gram"))
+        samples.select(F.col("is_random").cast("int"), F.explode(grams))
+        .toDF("label", "gram")
         .where(F.col("label").isin(0, 1))
         .groupBy("label", "gram")
         .count()

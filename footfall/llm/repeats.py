@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from footfall.llm.batches import lists, map_slices
 from footfall.llm.columns import identified
-from footfall.llm.joins import salted_join
 from footfall.llm.steps import Keep, stored, working_tables
 from footfall.llm.words import Words, changes, ranges, run_hashes
+from footfall.operators.joins import salted_join
 
 _SEED = "doc_id long, doc_key long, anchor long, start int, lead int, length int, context string"
 _RESULT = (
@@ -99,7 +99,9 @@ class Winnowing:
 
 def _seeds(texts: DataFrame, winnowing: Winnowing, keep: Keep) -> DataFrame:
     """The occurrences of shared anchors. Contexts are cut only for these, not for all anchors."""
-    listed = map_slices(texts, partial(_list_anchors, winnowing), "doc_key long, anchors array<long>")
+    listed = map_slices(
+        texts, partial(_list_anchors, winnowing), "doc_key long, anchors array<long>"
+    )
     anchors = keep(listed).select("doc_key", F.explode("anchors").alias("anchor"))
     shared = keep(anchors.groupBy("anchor").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
     wanted = keep(

@@ -101,7 +101,9 @@ def redact_secrets(docs: DataFrame, scanner: Scanner, placeholder: str = PLACEHO
     return unboxed(rows, "text").to(docs.schema.toNullable())
 
 
-def labelled_samples(docs: DataFrame, max_documents: int = 200, code_names: int = 10_000) -> DataFrame:
+def labelled_samples(
+    docs: DataFrame, max_documents: int = 200, code_names: int = 10_000
+) -> DataFrame:
     """Training samples for a corpus that has no labelled secrets: ``sample`` and ``is_random``.
 
     Ordinary samples are numbers, rulers and identifiers in common styles, made of ``CODE_WORDS``
@@ -117,7 +119,9 @@ def labelled_samples(docs: DataFrame, max_documents: int = 200, code_names: int
         .select("words", F.explode(F.sequence(F.lit(1), F.size("words") + 1, F.lit(3))).alias("at"))
         .select(F.lower(F.array_join(F.slice("words", F.col("at"), 3), " ")).alias("phrase"))
     )
-    picks = (F.pmod(F.xxhash64("id", F.lit(i)), F.lit(len(CODE_WORDS))).cast("int") for i in range(3))
+    picks = (
+        F.pmod(F.xxhash64("id", F.lit(i)), F.lit(len(CODE_WORDS))).cast("int") for i in range(3)
+    )
     code_words = F.split(F.lit(" ".join(CODE_WORDS)), " ")
     from_code = docs.sparkSession.range(code_names).select(
         F.concat_ws(" ", *(F.get(code_words, pick) for pick in picks))

@@ -47,7 +47,8 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     classes = np.frombuffer(words.data.translate(_CLASS_OF_BYTE), np.uint8)
     marked = np.flatnonzero(classes)
     text_of_marked = owners(np.diff(np.searchsorted(marked, words.text_bounds)))
-    by_class = np.bincount(text_of_marked * n_classes + classes[marked], None, len(texts) * n_classes)
+    cells = text_of_marked * n_classes + classes[marked]
+    by_class = np.bincount(cells, minlength=len(texts) * n_classes)
 
     return np.column_stack(
         [

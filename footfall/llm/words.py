@@ -60,7 +60,7 @@ def changes(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``w`` is ``data[starts[w]:ends[w]]``; text ``t`` has words ``bounds[t]:bounds[t + 1]``."""
+    """Word w is ``data[starts[w]:ends[w]]``; text t has the words ``bounds[t]:bounds[t + 1]``."""
 
     data: bytes
     """All texts, each followed by a line feed."""

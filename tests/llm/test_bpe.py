@@ -22,7 +22,9 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -49,8 +51,10 @@ def test_any_text_encodes_as_tiktoken_does(tokenizer, expected_ids, texts):
 
 def test_every_code_point_is_split_as_tiktoken_splits_it(tokenizer, expected_ids):
     points = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200)]
-    texts = ["".join(f"{chr(p)}'s  {chr(p)}" for p in points[i : i + 512]) for i in range(0, len(points), 512)]
-    differing = [t[0] for t, ids in zip(texts, encode(tokenizer, texts), strict=True) if ids != expected_ids(t)]
+    probes = [f"{chr(point)}'s  {chr(point)}" for point in points]
+    texts = ["".join(probes[i : i + 512]) for i in range(0, len(probes), 512)]
+    encoded = zip(texts, encode(tokenizer, texts), strict=True)
+    differing = [text[0] for text, ids in encoded if ids != expected_ids(text)]
     assert differing == []
 
 
@@ -59,7 +63,9 @@ def test_vocabularies_whose_ranks_are_out_of_order_encode_as_tiktoken_does(seed)
     rng = random.Random(seed)
     tokens = sorted({"".join(rng.choices("ab", k=rng.randint(2, 5))).encode() for _ in range(25)})
     ranks = BYTES | {token: 256 + i for i, token in enumerate(rng.sample(tokens, len(tokens)))}
-    texts = ["".join(rng.choices(["a", "b", "aaaa", "abab"], k=rng.randint(0, 25))) for _ in range(60)]
+    texts = [
+        "".join(rng.choices(["a", "b", "aaaa", "abab"], k=rng.randint(0, 25))) for _ in range(60)
+    ]
     assert encode(Tokenizer(ranks), texts) == list(map(library_encoder(ranks), texts))
 
 

@@ -3,9 +3,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm import joins
 from footfall.llm.components import connected_components
 from footfall.llm.steps import working_tables
+from footfall.operators import joins
 from footfall.session import overridden, small_table
 from tests.llm.corpora import as_tuples
 
@@ -31,12 +31,14 @@ def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(skewed, how, monkey
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     rows = skewed.where("id < 6000")
     table = joins.key_sizes(rows, ["key"]).where("key < 500")
-    assert as_tuples(joins.lookup(rows, table, "key", how=how)) == as_tuples(rows.join(table, "key", how))
+    joined = joins.lookup(rows, table, "key", how=how)
+    assert as_tuples(joined) == as_tuples(rows.join(table, "key", how))
 
 
 def test_components_of_a_shuffled_chain_a_star_and_odd_links(spark):
     chain = random.Random(1).sample(range(100, 130), 30)
     links = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(10, 60)), (7, 7), (None, 3)]
     with working_tables(spark) as keep:
-        roots = dict(as_tuples(connected_components(small_table(spark, links * 2, "x long, y long"), keep)))
+        edges = small_table(spark, links * 2, "x long, y long")
+        roots = dict(as_tuples(connected_components(edges, keep)))
     assert roots == {node: 100 for node in range(101, 130)} | {node: 10 for node in range(11, 60)}

@@ -17,7 +17,14 @@ from footfall.llm.language_model import (
     score_documents,
 )
 from footfall.llm.steps import working_tables
-from tests.llm.corpora import ODD_TEXTS, as_tuples, documents, lower_words, read, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    as_tuples,
+    documents,
+    lower_words,
+    read,
+    with_clashing_columns,
+)
 from tests.support import keyed, rows_of
 
 START, END = object(), object()
@@ -26,7 +33,9 @@ STATES = [f"w{i}" for i in range(30)]
 
 class PlainTrigrams:
     def __init__(self, texts):
-        self.counts = Counter(gram[-n:] for t in texts for gram in self.trigrams(t) for n in (1, 2, 3))
+        self.counts = Counter(
+            gram[-n:] for t in texts for gram in self.trigrams(t) for n in (1, 2, 3)
+        )
         self.contexts = Counter()
         for gram, count in self.counts.items():
             self.contexts[gram[:-1]] += count
@@ -49,7 +58,8 @@ class PlainTrigrams:
 def markov_text(rng: random.Random) -> str:
     states = [0, 1]
     for _ in range(rng.randint(0, 80)):
-        states.append((states[-1] + 2 * states[-2]) % 30 if rng.random() < 0.7 else rng.randrange(30))
+        usual = (states[-1] + 2 * states[-2]) % 30
+        states.append(usual if rng.random() < 0.7 else rng.randrange(30))
     return " ".join(rng.choice([str.upper, str.lower])(STATES[state]) for state in states)
 
 
@@ -57,14 +67,17 @@ def markov_text(rng: random.Random) -> str:
 def rows():
     rng = random.Random(0)
     training = [*enumerate([*ODD_TEXTS, *(markov_text(rng) for _ in range(300))])]
-    scored = [(-i, text) for i, text in enumerate([*ODD_TEXTS[:3], markov_text(rng), "new w1 new"], 1)]
+    scored = [
+        (-i, text) for i, text in enumerate([*ODD_TEXTS[:3], markov_text(rng), "new w1 new"], 1)
+    ]
     return [*training, training[20], *scored, (None, "w0 w1")]
 
 
 @pytest.fixture(scope="module")
 def weights(spark, rows):
     with working_tables(spark) as keep:
-        return fit_weights(count_corpus(documents(spark, rows), F.col("doc_id") >= 0, 3, 10, keep), keep)
+        corpus = count_corpus(documents(spark, rows), F.col("doc_id") >= 0, 3, 10, keep)
+        return fit_weights(corpus, keep)
 
 
 def test_scores_equal_plain_counting_with_the_same_weights(spark, rows, weights):
@@ -101,8 +114,9 @@ def test_expectation_maximisation_recovers_a_known_mixture():
 
 
 def test_without_training_rows_every_score_is_zero(spark):
-    scored = score_documents(documents(spark, [(1, "a b"), (2, None)]), F.lit(None).cast("boolean"), order=2)
-    assert as_tuples(scored) == [(1, False, 3, 0, 0, 0.0, 0.0, 1.0), (2, False, 1, 0, 0, 0.0, 0.0, 1.0)]
+    docs = documents(spark, [(1, "a b"), (2, None)])
+    scored = score_documents(docs, F.lit(None).cast("boolean"), order=2)
+    assert as_tuples(scored) == [(1, False, 3, 0, 0, 0, 0, 1), (2, False, 1, 0, 0, 0, 0, 1)]
 
 
 def test_the_report_counts_right_and_beats_unigrams_on_held_out_texts(spark, shop):
@@ -116,5 +130,6 @@ def test_the_report_counts_right_and_beats_unigrams_on_held_out_texts(spark, sho
         own = [counts[token] for token in tokens[doc_id]]
         assert (row["held_out"], row["train_tokens"]) == (doc_id in held_out, total)
         assert (row["n_tokens"], row["n_known"]) == (len(own), np.count_nonzero(own))
-        assert row["base_score"] == pytest.approx(sum(math.log10((c + 1) / (total + len(counts) + 1)) for c in own))
+        add_one = sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in own)
+        assert row["base_score"] == pytest.approx(add_one)
     assert sum(report[i]["score"] - report[i]["base_score"] for i in held_out) > 0

@@ -4,8 +4,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from footfall.llm import joins, queries
+from footfall.llm import queries
 from footfall.llm.mixing import mix_sources, plan_mix
+from footfall.operators import joins
 from tests.llm.corpora import ODD_TEXTS, as_tuples, documents, read, with_clashing_columns, words
 from tests.support import rows_of
 
@@ -16,7 +17,7 @@ def plain_targets(sizes: Counter) -> dict:
     targets = {}
     while True:
         level = (sizes.total() - sum(targets.values())) / sum(open_weights.values())
-        full = [source for source, weight in open_weights.items() if weight * level > 3 * sizes[source]]
+        full = [name for name, weight in open_weights.items() if weight * level > 3 * sizes[name]]
         if not full:
             return targets | {source: weight * level for source, weight in open_weights.items()}
         for source in full:
@@ -27,9 +28,11 @@ def plain_targets(sizes: Counter) -> dict:
 def uneven_corpus() -> list[tuple]:
     rng = random.Random(0)
     counts = {"hot": 600, "": 60, "B": 40, "a": 3, "￿": 80, "🙂": 45, None: 70, "one": 1}
-    texts = [("w " * int(rng.lognormvariate(4, 1.2)), source) for source, n in counts.items() for _ in range(n)]
+    sources = Counter(counts).elements()
+    texts = [("w " * int(rng.lognormvariate(4, 1.2)), source) for source in sources]
     texts += [*((text, "hot") for text in ODD_TEXTS), (None, "wordless")]
-    return [*((i, text, "en", source) for i, (text, source) in enumerate(texts)), *[(None, "w " * 50, None, "same")] * 200]
+    repeated = [(None, "w " * 50, None, "same")] * 200
+    return [(i, text, "en", source) for i, (text, source) in enumerate(texts)] + repeated
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +58,7 @@ def test_rates_are_tilted_to_the_targets_and_rounded_to_near_them(plan):
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
 
 
-def test_the_mix_repeats_rows_as_planned_however_it_is_partitioned_and_joined(spark, plan, monkeypatch):
+def test_the_mix_follows_the_plan_however_it_is_partitioned_and_joined(spark, plan, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     docs = with_clashing_columns(documents(spark, uneven_corpus()[::-1], partitions=7))
     mixed = mix_sources(docs, (1, 2, 3))
@@ -67,7 +70,8 @@ def test_the_mix_repeats_rows_as_planned_however_it_is_partitioned_and_joined(sp
 def test_named_weights_share_a_budget_and_leave_other_sources_out(spark):
     rows = [(i, "a b c d", "en", ["books", None, "spam"][i % 3]) for i in range(60)]
     plan = plan_mix(documents(spark, rows), {"books": 4, None: 1, "absent": 9}, budget=0.5)
-    assert as_tuples(plan.groupBy("source").sum("copies")) == [("books", 24), ("spam", 0), (None, 6)]
+    copies = dict(as_tuples(plan.groupBy("source").sum("copies")))
+    assert copies == {"books": 24, "spam": 0, None: 6}
 
 
 def test_the_report_brings_every_source_near_its_target(spark, shop):

@@ -34,7 +34,8 @@ def brute_force(rows: list[tuple], width: int) -> list[tuple]:
     for a, b in combinations(range(len(rows)), 2):
         if group[a] != group[b] and is_link(sets[a], sets[b]):
             group = [group[a] if g == group[b] else g for g in group]
-    ids = [[i for (i, _), g in zip(rows, group, strict=True) if g == own and i is not None] for own in group]
+    named = [(i, g) for (i, _), g in zip(rows, group, strict=True) if i is not None]
+    ids = [[i for i, g in named if g == own] for own in group]
     return in_order(
         (doc_id, len(shingles), min(others, default=None), doc_id == min(others, default=None))
         for (doc_id, _), shingles, others in zip(rows, sets, ids, strict=True)
@@ -58,7 +59,8 @@ def crowded_corpus() -> list[tuple]:
         *ODD_TEXTS * 2,
     ]
     rows = list(zip(rng.sample(range(-50, 1000), len(texts)), texts, strict=True))
-    return [*rows, rows[0], (rows[1][0], "another text"), (None, "a b"), (None, "alone"), (None, None)]
+    without_id = [(None, "a b"), (None, "alone"), (None, None)]
+    return [*rows, rows[0], (rows[1][0], "another text"), *without_id]
 
 
 def test_components_equal_a_comparison_of_all_pairs(spark):
@@ -89,9 +91,12 @@ def test_prefix_filtering_proposes_every_link_and_no_pair_for_boilerplate_alone(
 
 
 def signature_pairs(shared: int, own: int) -> tuple[np.ndarray, np.ndarray]:
-    values = np.random.default_rng(0).integers(2**64, size=(3000, shared + 2 * own), dtype=np.uint64)
+    values = np.random.default_rng(0).integers(
+        2**64, size=(3000, shared + 2 * own), dtype=np.uint64
+    )
     bounds = np.arange(3001) * (shared + own)
-    return tuple(signatures(part.ravel(), bounds, 175) for part in (values[:, own:], values[:, :-own]))
+    sets = values[:, own:], values[:, :-own]
+    return tuple(signatures(part.ravel(), bounds, 175) for part in sets)
 
 
 def test_signatures_agree_like_independent_draws_of_the_similarity():
@@ -99,7 +104,8 @@ def test_signatures_agree_like_independent_draws_of_the_similarity():
     matches = (left == right).sum(axis=1)
     assert matches.mean() == pytest.approx(175 * 0.8, rel=0.005)
     assert matches.var() == pytest.approx(175 * 0.8 * 0.2, rel=0.1)
-    assert (left == right).reshape(3000, bands_needed(0.8, 5, 1e-6), 5).all(axis=2).any(axis=1).all()
+    equal_bands = (left == right).reshape(3000, bands_needed(0.8, 5, 1e-6), 5).all(axis=2)
+    assert equal_bands.any(axis=1).all()
 
 
 def test_the_sequential_test_passes_pairs_at_the_threshold_and_prunes_distant_ones():

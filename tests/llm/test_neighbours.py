@@ -36,7 +36,8 @@ def recall(found, expected: dict) -> float:
 @pytest.mark.parametrize("spread", [0.02, 100], ids=["tight clusters", "no structure"])
 def test_a_graph_finds_nearly_all_true_neighbours(spread):
     rng = np.random.default_rng(0)
-    points = rng.normal(size=(20, 48))[rng.integers(20, size=3100)] + spread * rng.normal(size=(3100, 48))
+    centres = rng.normal(size=(20, 48))[rng.integers(20, size=3100)]
+    points = centres + spread * rng.normal(size=(3100, 48))
     points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
     indexed, asked = points[100:], points[:100]
     graph = Graph.from_flat(indexed, *Graph.build(indexed, links=16, beam=80, seed=0).flat())
@@ -56,7 +57,7 @@ def test_shards_and_query_blocks_merge_although_a_third_of_the_vectors_are_equal
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0, 0.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0] * 3]
     rows = [
         *[(0, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [1e-300, 0.0]), (1, [-3.0, 4.0])] * 2,
         (1, [3.0, 4.0]),

@@ -23,7 +23,9 @@ LABELS = "doc_id long, quality int"
 def made_up_examples(seed: int, count: int) -> list[tuple[str, int]]:
     """Prose, with every third text deliberately corrupted and labelled 0."""
     rng = random.Random(seed)
-    corruptions = [lambda t: t.replace(" ", "$$$ "), str.upper, lambda t: t[:8].strip() + " spam" * 99]
+    corruptions = [
+        lambda t: t.replace(" ", "$$$ "), str.upper, lambda t: t[:8].strip() + " spam" * 99
+    ]
     texts = [prose(rng, rng.randint(40, 300)) for _ in range(count)]
     return [(t, 1) if i % 3 else (rng.choice(corruptions)(t), 0) for i, t in enumerate(texts)]
 
@@ -54,7 +56,8 @@ def test_statistics_of_a_small_text():
             "repeated_line_share": 1 / 3,
             "stop_share": 0,
         }
-        | {f"{kind}_share": 2 / 28 for kind in ("capital", "digit", "exclamation", "separator", "symbol")}
+        | dict.fromkeys(("capital_share", "digit_share", "exclamation_share"), 2 / 28)
+        | dict.fromkeys(("separator_share", "symbol_share"), 2 / 28)
     )
 
 

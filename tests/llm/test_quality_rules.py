@@ -22,7 +22,7 @@ from tests.llm.corpora import (
 )
 from tests.support import keyed
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
 
 def base_counts(doc_id: int | None, text: str | None) -> tuple:
@@ -30,10 +30,13 @@ def base_counts(doc_id: int | None, text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words(line)]
     triples = list(zip(own, own[1:], own[2:]))
     seen = Counter(triples)
-    repeated = len({i + k for i, triple in enumerate(triples) if seen[triple] > 1 for k in range(3)})
+    repeated = len(
+        {i + k for i, triple in enumerate(triples) if seen[triple] > 1 for k in range(3)}
+    )
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(own) < 50 or 100 * repeated > 50 * len(own)
-    return doc_id, len(own), len("".join(own)), symbols, len(lines) - len(set(lines)), repeated, failed
+    repeated_lines = len(lines) - len(set(lines))
+    return doc_id, len(own), len("".join(own)), symbols, repeated_lines, repeated, failed
 
 
 def two_styles() -> list[tuple]:
@@ -48,9 +51,12 @@ def two_styles() -> list[tuple]:
 def test_counts_equal_plain_python_on_odd_rows_and_at_the_limits(spark):
     rng = random.Random(1)
     numbered = [" ".join(map(str, range(n))) for n in (49, 50, 25)]
-    at_the_limit = [f"{numbered[2]} {numbered[2]} " + " ".join(f"w{i}" for i in range(n)) for n in (49, 50)]
+    at_the_limit = [
+        f"{numbered[2]} {numbered[2]} " + " ".join(f"w{i}" for i in range(n)) for n in (49, 50)
+    ]
     noise = ["".join(rng.choices("ab| \n\n\r", k=rng.randint(0, 200))) for _ in range(60)]
-    rows = [*enumerate([*ODD_TEXTS, *numbered, *at_the_limit, *noise]), *[(None, "a a a a", None, None)] * 2]
+    rows = [*enumerate([*ODD_TEXTS, *numbered, *at_the_limit, *noise])]
+    rows += [(None, "a a a a", None, None)] * 2
     judged = apply_quality_rules(with_clashing_columns(documents(spark, rows)))
     assert as_tuples(judged.select(*BASE)) == in_order(base_counts(*row[:2]) for row in rows)
     assert judged.where("kept IS NULL OR (kept AND base_failed)").isEmpty()
@@ -67,7 +73,9 @@ def test_thresholds_follow_the_group_and_small_groups_borrow_them(spark):
 
 def test_sketches_of_two_batches_merge_to_the_thresholds_of_the_whole(spark):
     rows = two_styles()
-    whole, even, odd = (sketches(measure(documents(spark, part))) for part in (rows, rows[::2], rows[1::2]))
+    whole, even, odd = (
+        sketches(measure(documents(spark, part))) for part in (rows, rows[::2], rows[1::2])
+    )
     assert as_tuples(thresholds(even.union(odd))) == as_tuples(thresholds(whole))
 
 

@@ -33,5 +33,7 @@ def test_every_report_on_empty_tables_is_empty(spark, shop, tmp_path):
         empty = pq.read_schema(f"{shop}/{name}.parquet").empty_table()
         pq.write_table(empty, tmp_path / f"{name}.parquet")
     with ThreadPoolExecutor(len(REPORTS)) as pool:
-        results = pool.map(lambda query: query(spark.newSession(), str(tmp_path)).collect(), REPORTS)
+        results = pool.map(
+            lambda query: query(spark.newSession(), str(tmp_path)).collect(), REPORTS
+        )
         assert list(results) == [[]] * len(REPORTS)

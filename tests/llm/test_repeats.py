@@ -3,7 +3,14 @@ import random
 import pytest
 
 from footfall.llm.repeats import remove_repeats
-from tests.llm.corpora import ODD_TEXTS, as_tuples, documents, in_order, with_clashing_columns, words
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    as_tuples,
+    documents,
+    in_order,
+    with_clashing_columns,
+    words,
+)
 from tests.support import exhaustive, rows_of
 
 
@@ -20,7 +27,8 @@ def brute_force(rows: list[tuple], width: int) -> list[tuple]:
         own = words(text)
         starts = [i for i, w in enumerate(windows(own)) if doc_id is not None and first[w] < doc_id]
         removed = {start + k for start in starts for k in range(width)}
-        results.append((doc_id, len(own), len(removed), [w for i, w in enumerate(own) if i not in removed]))
+        kept = [word for i, word in enumerate(own) if i not in removed]
+        results.append((doc_id, len(own), len(removed), kept))
     return in_order(results)
 
 
@@ -38,7 +46,8 @@ def test_removal_equals_a_lookup_of_every_window(spark, widths):
 
 
 def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):
-    rows = [(1, "a b c d e f g h"), (2, "X\n\na b\tc d e f\nY  b c d Z\ne f g h"), (3, "A B C D"), (4, None)]
+    texts = ["a b c d e f g h", "X\n\na b\tc d e f\nY  b c d Z\ne f g h", "A B C D", None]
+    rows = enumerate(texts, 1)
     assert as_tuples(remove_repeats(documents(spark, rows), min_words=4)) == [
         (1, "a b c d e f g h", 8, 0, []),
         (2, "X\n\nY  b c d Z\n", 16, 10, [{"start": 1, "end": 7}, {"start": 12, "end": 16}]),
