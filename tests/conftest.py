@@ -10,6 +10,12 @@ from footfall.sources.inputs import raw_events
 from tests import made_up
 from tests.support import QUERIES, Expected, exhaustive
 
+# The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages "
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,7 +24,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = spark_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -28,6 +34,8 @@ def spark():
 @pytest.fixture(scope="session")
 def shop() -> str:
     """The data folder of a realistic shop."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.01", returncode=2)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
