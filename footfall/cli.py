@@ -14,13 +14,15 @@ from footfall.operators.nesting import nest_events
 from footfall.operators.reports.log import shard_inventory
 from footfall.plans.late import LateFunnel, RestatedKpis
 from footfall.plans.marts import Marts
-from footfall.plans.publishing import REPORTS, publish_reports
+from footfall.plans.publishing import REPORTS, publish_arms, publish_reminders, publish_reports
+from footfall.plans.quarantine import quarantine_events
 from footfall.plans.refresh import STAGES, Folders, refresh
+from footfall.plans.restatement import restate_warehouse
 from footfall.plans.warehouse import Warehouse
 from footfall.session import spark_session
 from footfall.sources import export
 from footfall.sources.inputs import TRACKER_TABLES, tracker_feed
-from footfall.sources.tables import MissingTableError, SnapshotTable
+from footfall.sources.tables import MissingTableError
 from footfall.streaming.events import DistinctEvents, StagedEvents
 from footfall.streaming.runner import read_arrivals
 from footfall.streaming.trends import DailyTrends
@@ -35,8 +37,6 @@ STREAMS = {
     "daily_trends": DailyTrends,
 }
 
-SHOWN_ROWS = 200
-
 Command = Callable[[SparkSession, Folders, Namespace], int]
 
 
@@ -76,6 +76,13 @@ def run_nest(spark: SparkSession, folders: Folders, args: Namespace) -> int:
     return 0
 
 
+def run_screen(spark: SparkSession, folders: Folders, args: Namespace) -> int:
+    """Land an export without its unusable rows and copies, in place of the land stage."""
+    verdicts = quarantine_events(export.open_export(spark, args.export), folders.shards)
+    _show(verdicts.orderBy("event_date", "verdict"))
+    return 0
+
+
 def run_products(spark: SparkSession, folders: Folders, args: Namespace) -> int:
     """Write the product dimension beside the marts, from the catalog and the stored warehouse."""
     staged = Warehouse(spark, folders.warehouse).table("stg_events")
@@ -99,6 +106,21 @@ def run_reports(spark: SparkSession, folders: Folders, args: Namespace) -> int:
     return 0
 
 
+def run_reminders(spark: SparkSession, folders: Folders, args: Namespace) -> int:
+    """Store the list of products that users have left in their carts."""
+    staged = Warehouse(spark, folders.warehouse).table("stg_events")
+    _show(publish_reminders(staged, folders.reports).groupBy("outcome", "remind").count())
+    return 0
+
+
+def run_arms(spark: SparkSession, folders: Folders, args: Namespace) -> int:
+    """Store each user's arm in the proposed experiments, and check that the arms are alike."""
+    sessions = Warehouse(spark, folders.warehouse).table("fct_funnel")
+    checks = publish_arms(sessions, spark.read.parquet(args.backlog), folders.reports)
+    _show(checks.orderBy("experiment_id"))
+    return 0
+
+
 def run_sql(spark: SparkSession, folders: Folders, args: Namespace) -> int:
     """Answer a query over the stored warehouse tables."""
     answer = Warehouse(spark, folders.warehouse).sql(args.query, *args.values)
@@ -110,11 +132,16 @@ def run_sql(spark: SparkSession, folders: Folders, args: Namespace) -> int:
 
 
 def run_late(spark: SparkSession, folders: Folders, args: Namespace) -> int:
-    """Merge late deliveries into the funnel and the daily KPIs of the landed export."""
+    """Add late deliveries to the shards, and bring the warehouse and the marts up to date."""
+    _show(restate_warehouse(spark, folders, export.read_deliveries(spark, args.deliveries)))
+    return 0
+
+
+def run_preview(spark: SparkSession, folders: Folders, args: Namespace) -> int:
+    """Merge late deliveries into side copies of the funnel and the daily KPIs, with no rebuild."""
     # A new landing is a new first load, so each has its own restated tables.
-    landing = SnapshotTable(spark, folders.shards).folder().rpartition("/")[2]
-    path = f"{folders.restated}/{landing}"
-    first_load = export.read_landed_events(spark, folders.shards)
+    path = f"{folders.restated}/{export.landing(spark, folders.shards).version()}"
+    first_load = export.read_first_load(spark, folders.shards)
     late = export.read_deliveries(spark, args.deliveries)
 
     funnel, kpis = LateFunnel(path, first_load), RestatedKpis(path, first_load)
@@ -158,6 +185,9 @@ def _parser() -> ArgumentParser:
     options = command("nest", run_nest, "shards")
     options.add_argument("--feed", required=True, help=f"a folder with {', '.join(TRACKER_TABLES)}")
 
+    options = command("screen", run_screen, "shards")
+    options.add_argument("--export", required=True, help="as for refresh")
+
     options = command("products", run_products, "warehouse", "marts")
     options.add_argument("--catalog", required=True, help="the Parquet table of listed products")
 
@@ -169,13 +199,21 @@ def _parser() -> ArgumentParser:
     options.add_argument("--only", nargs="+", choices=REPORTS, default=list(REPORTS))
     options.add_argument("--backlog", help="the Parquet table of proposed experiments")
 
+    command("reminders", run_reminders, "warehouse", "reports")
+
+    options = command("arms", run_arms, "warehouse", "reports")
+    options.add_argument("--backlog", required=True, help="the Parquet table of experiments")
+
     options = command("sql", run_sql, "warehouse")
     options.add_argument("query")
     options.add_argument("values", nargs="*", help="one value for each ? in the query")
     options.add_argument("--save", metavar="DIR", help="write the whole answer to a new folder")
 
-    options = command("late", run_late, "shards", "restated")
-    options.add_argument("--deliveries", required=True, help="late rows, with their delivery_no")
+    for options in (
+        command("late", run_late, "shards", "warehouse", "marts", "restated"),
+        command("preview", run_preview, "shards", "restated"),
+    ):
+        options.add_argument("--deliveries", required=True, help="late rows with their delivery_no")
 
     options = command("stream", run_stream, "streams")
     options.add_argument("table", choices=STREAMS)
@@ -191,4 +229,9 @@ def _folders(args: Namespace) -> Folders:
 
 
 def _show(result: DataFrame) -> None:
-    result.show(SHOWN_ROWS, truncate=False)
+    """Print every row, fetching one partition at a time."""
+    texts = result.toDF(*map(str, range(len(result.columns))))
+    print("", *result.columns, "", sep="|")
+    texts = texts.select(*(texts[name].cast("string") for name in texts.columns))
+    for row in texts.toLocalIterator():
+        print("", *("NULL" if value is None else value for value in row), "", sep="|")

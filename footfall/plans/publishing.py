@@ -10,22 +10,31 @@ from footfall.operators.reports import (
     acquisition,
     checkout,
     funnel,
+    journeys,
     kpis,
     log,
     products,
     quality,
     retention,
 )
-from footfall.operators.statistics import contingency, experiments, odds, order_values, rates
+from footfall.operators.statistics import (
+    contingency,
+    dry_run,
+    experiments,
+    odds,
+    order_values,
+    rates,
+)
 from footfall.plans.warehouse import Warehouse
 from footfall.session import concurrently, small_table
+from footfall.sources.scratch import materialize
 from footfall.sources.tables import SnapshotTable
 from footfall.vocabulary import checked
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables of one run. They are opened once, so a rebuild meanwhile does not reach it."""
+    """The tables of one run."""
 
     events: DataFrame
     funnel: DataFrame
@@ -133,6 +142,19 @@ def publish_reports(
     return small_table(spark, concurrently(spark, results), columns)
 
 
+def publish_reminders(staged: DataFrame, path: str) -> DataFrame:
+    """Replace the list of cart reminders, and return what became of every addition to a cart."""
+    additions = materialize(journeys.cart_recovery(staged))
+    published(staged.sparkSession, path, "carts", "reminders").replace(additions.where("remind"))
+    return additions
+
+
+def publish_arms(sessions: DataFrame, backlog: DataFrame, path: str) -> DataFrame:
+    """Replace the table of each user's arm in each experiment, and return the A/A read-out."""
+    table = published(sessions.sparkSession, path, "experiments", "arms")
+    return dry_run.read_out_arms(table.replace(dry_run.assign_arms(sessions, backlog)), backlog)
+
+
 def published(spark: SparkSession, path: str, report: str, name: str) -> SnapshotTable:
     """The table in which ``publish_reports`` keeps one result."""
-    return SnapshotTable(spark, f"{path}/{report}/{name}")
+    return SnapshotTable(spark, f"{path}/{report}", name)

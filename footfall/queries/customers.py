@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators.reports import acquisition, retention
+from footfall.operators.reports import acquisition, attribution, journeys, retention
 from footfall.plans.models import Models
 
 
 def acquisition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of users that each channel and source introduces, against their quality."""
     models = Models.of(spark, data_dir)
-    return acquisition.acquisition_quality(models.dim_users, models.fct_funnel)
+    return acquisition.acquisition_quality(models.dim_users, models.funnel)
 
 
 def channel_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +49,20 @@ def repeat_purchase_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the orders and revenue comes from repeat buying."""
-    return retention.repeat_order_summary(Models.of(spark, data_dir).fct_orders)
+    return retention.repeat_order_summary(Models.of(spark, data_dir).numbered_orders)
 
 
 def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of days from first visit to first order."""
     return retention.time_to_first_purchase(Models.of(spark, data_dir).dim_users)
+
+
+def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders and revenue that each channel and source opens, assists and closes."""
+    models = Models.of(spark, data_dir)
+    return attribution.multi_touch_attribution(models.session_facts, models.orders)
+
+
+def purchase_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's way from a first product view to a purchase, across visits."""
+    return journeys.purchase_journeys(Models.of(spark, data_dir).stg_events)

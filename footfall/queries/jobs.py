@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.operators import nesting
 from footfall.operators.models import products
 from footfall.operators.reports import log
-from footfall.plans import publishing
+from footfall.plans import publishing, quarantine, restatement
 from footfall.plans.late import LateFunnel, RestatedKpis
 from footfall.plans.marts import Marts
 from footfall.plans.models import Models
@@ -60,6 +60,14 @@ def write_event_shards(
     return log.shard_inventory(export.write_event_shards(raw_events(spark, data_dir), shards))
 
 
+def quarantine_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Land the export without unusable rows and copies; the rows of each day and verdict."""
+    shards = _folders(spark, output_dir).shards
+    return quarantine.quarantine_events(raw_events(spark, data_dir), shards)
+
+
 def read_event_range(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: Period = BACKFILL_DAYS
 ) -> DataFrame:
@@ -144,6 +152,34 @@ def restate_daily_kpis(
     return kpis.restate(late_events(spark, data_dir))
 
 
+def restate_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry late deliveries through shards, tables and marts; the rows that each gained or lost.
+
+    The first load is refreshed first, unless an earlier run in ``output_dir`` has finished that.
+    """
+    folders = _folders(spark, output_dir)
+    if not Marts(spark, folders.marts).exist():
+        refresh(spark, folders, export=raw_events(spark, data_dir))
+    return restatement.restate_warehouse(spark, folders, late_events(spark, data_dir))
+
+
+def cart_recovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the list of cart reminders; what became of every product that was put in a cart."""
+    reports = _folders(spark, output_dir).reports
+    return publishing.publish_reminders(Models.of(spark, data_dir).stg_events, reports)
+
+
+def experiment_aa_check(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each user's arm in each proposed experiment; both arms' figures before treatment."""
+    backlog = side_table(spark, data_dir, "experiment_backlog")
+    reports = _folders(spark, output_dir).reports
+    return publishing.publish_arms(Models.of(spark, data_dir).funnel, backlog, reports)
+
+
 def _folders(spark: SparkSession, output_dir: str | None) -> Folders:
     return Folders.under(output_dir or new_folder(spark, "output"))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators.reports import products
+from footfall.operators.reports import affinity, products
 from footfall.plans.models import Models
 
 
@@ -29,3 +29,8 @@ def weak_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curve of revenue concentration, and how many products cover 80% of revenue."""
     return products.revenue_pareto(Models.of(spark, data_dir).fct_product_performance)
+
+
+def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three products that are most often viewed in the same session as each product."""
+    return affinity.related_products(Models.of(spark, data_dir).stg_events)

@@ -6,92 +6,105 @@ from footfall.operators.statistics import contingency, experiments, odds, order_
 from footfall.plans.models import Models
 from footfall.sources.inputs import side_table
 
+# Example assumptions to size the backlog under: a rate, daily traffic, and both.
+SCENARIOS = (
+    experiments.Scenario("rate", rate=0.3661),
+    experiments.Scenario("traffic", daily_units=1585),
+    experiments.Scenario("both", rate=0.7937, daily_units=27),
+)
+
 
 def segment_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% Wilson interval around every segment's funnel rates."""
-    return rates.segment_rate_intervals(rates.rate_counts(Models.of(spark, data_dir).fct_funnel))
+    return rates.segment_rate_intervals(rates.rate_counts(Models.of(spark, data_dir).funnel))
 
 
 def two_proportion_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mobile against desktop from shipping to payment, within every channel."""
-    return rates.two_proportion_test(Models.of(spark, data_dir).fct_funnel)
+    return rates.two_proportion_test(Models.of(spark, data_dir).funnel)
 
 
 def compare_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every segment against a baseline on every rate, with Holm's correction."""
-    return rates.compare_segments(rates.rate_counts(Models.of(spark, data_dir).fct_funnel))
+    return rates.compare_segments(rates.rate_counts(Models.of(spark, data_dir).funnel))
 
 
 def funnel_stage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each channel falls behind at the top of the funnel, at the bottom, or at both."""
-    return rates.funnel_stage_comparison(Models.of(spark, data_dir).fct_funnel)
+    return rates.funnel_stage_comparison(Models.of(spark, data_dir).funnel)
 
 
 def dropoff_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The step at which sessions stop, as counts and percentages per device."""
-    return contingency.dropoff_distribution(Models.of(spark, data_dir).fct_funnel)
+    return contingency.dropoff_distribution(Models.of(spark, data_dir).funnel)
 
 
 def chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the drop-off pattern depends on each main dimension, and how strongly."""
-    return contingency.dropoff_chi_square(Models.of(spark, data_dir).fct_funnel)
+    return contingency.dropoff_chi_square(Models.of(spark, data_dir).funnel)
 
 
 def bootstrap_mean_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% bootstrap interval for the mean order value on each device."""
     models = Models.of(spark, data_dir)
-    values = order_values.order_values_by(models.fct_funnel, models.fct_orders)
+    values = order_values.order_values_by(models.funnel, models.orders)
     return order_values.bootstrap_mean_ci(values)
 
 
 def mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rank test of desktop against mobile order values."""
     models = Models.of(spark, data_dir)
-    values = order_values.order_values_by(models.fct_funnel, models.fct_orders)
+    values = order_values.order_values_by(models.funnel, models.orders)
     return order_values.mann_whitney(values)
 
 
 def session_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes and covariates of product-viewing sessions, ready for regression."""
-    return odds.session_model_frame(Models.of(spark, data_dir).fct_funnel)
+    return odds.session_model_frame(Models.of(spark, data_dir).funnel)
 
 
 def purchase_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each factor changes the odds of a purchase. The log says whether the fit converged."""
-    return odds.purchase_model(Models.of(spark, data_dir).fct_funnel).terms
+    return odds.purchase_model(Models.of(spark, data_dir).funnel).terms
 
 
 def payment_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each factor changes the odds of a payment. The log says whether the fit converged."""
-    return odds.payment_model(Models.of(spark, data_dir).fct_funnel).terms
+    return odds.payment_model(Models.of(spark, data_dir).funnel).terms
 
 
 def daily_step_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average daily traffic at the steps where experiments would run."""
-    return experiments.daily_step_traffic(Models.of(spark, data_dir).fct_funnel)
+    return experiments.daily_step_traffic(Models.of(spark, data_dir).funnel)
 
 
 def sample_size_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions per arm needed to detect several lifts of the observed rates."""
-    return experiments.sample_size_grid(Models.of(spark, data_dir).fct_funnel)
+    return experiments.sample_size_grid(Models.of(spark, data_dir).funnel)
 
 
 def experiment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions per arm and the days that each proposed experiment needs."""
     backlog = side_table(spark, data_dir, "experiment_backlog")
-    return experiments.experiment_plan(Models.of(spark, data_dir).fct_funnel, backlog)
+    return experiments.experiment_plan(Models.of(spark, data_dir).funnel, backlog)
+
+
+def experiment_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each proposed experiment sized from an assumed rate, assumed traffic, and both."""
+    backlog = side_table(spark, data_dir, "experiment_backlog")
+    return experiments.experiment_what_if(Models.of(spark, data_dir).funnel, backlog, SCENARIOS)
 
 
 def detectable_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest relative lift of each key rate that a two-week test could detect."""
-    return experiments.detectable_lift(Models.of(spark, data_dir).fct_funnel)
+    return experiments.detectable_lift(Models.of(spark, data_dir).funnel)
 
 
 def experiment_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the days that a test needs fall as the lift to detect grows."""
-    return experiments.experiment_duration_curve(Models.of(spark, data_dir).fct_funnel)
+    return experiments.experiment_duration_curve(Models.of(spark, data_dir).funnel)
 
 
 def gap_to_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every significant shortfall of a segment, and the test that would close it."""
-    return experiments.gap_to_experiment(Models.of(spark, data_dir).fct_funnel)
+    return experiments.gap_to_experiment(Models.of(spark, data_dir).funnel)

@@ -98,11 +98,34 @@ def test_one_report(root, capsys):
     assert capsys.readouterr().out.count("|quality|") == 8
 
 
-def test_late_deliveries(root, tmp_path, capsys):
+def test_a_long_answer_is_printed_whole(root, capsys):
+    assert main(["sql", "--root", root, "SELECT id, NULL AS id FROM range(1000)"]) == 0
+    assert capsys.readouterr().out.count("|NULL|") == 1000
+
+
+def test_reminders_and_arms_are_stored_with_the_reports(root, messy_shop):
+    backlog = f"{messy_shop}/experiment_backlog.parquet"
+    assert main(["reminders", "--root", root]) == 0
+    assert main(["arms", "--root", root, "--backlog", backlog]) == 0
+    assert len(pq.read_table(f"{root}/reports/carts/reminders")) == 0
+    arms = pq.read_table(f"{root}/reports/experiments/arms")
+    assert set(arms["user_id"].to_pylist()) == {"1.1", "2.2"}
+
+
+def test_late_deliveries_are_previewed_and_then_reach_the_queries(root, tmp_path, capsys):
     late = table("late_events", [event(at=5 * DAY, user="3.3") | {"delivery_no": 1}])
     pq.write_table(late, tmp_path / "late.parquet")
-    assert main(["late", "--root", root, "--deliveries", str(tmp_path)]) == 0
+    assert main(["preview", "--root", root, "--deliveries", str(tmp_path)]) == 0
     assert "|2024-09-07|inserted" in capsys.readouterr().out
+    assert main(["late", "--root", root, "--deliveries", str(tmp_path)]) == 0
+    assert "|build|fct_funnel|NULL|2|3|1|0|" in capsys.readouterr().out
+    assert main(["sql", "--root", root, "SELECT session_id FROM fct_funnel"]) == 0
+    assert "3.3.1" in capsys.readouterr().out
+
+
+def test_an_export_is_screened(export, tmp_path, capsys):
+    assert main(["screen", "--root", str(tmp_path), "--export", export]) == 0
+    assert "|20240902|accepted|2|1.0|12.5|" in capsys.readouterr().out
 
 
 def test_a_stream_works_off_what_has_arrived(spark, export, tmp_path):

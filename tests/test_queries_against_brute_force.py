@@ -1,5 +1,6 @@
 """The queries that SQL cannot state, against plain Python over the tables that SQL can."""
 
+import hashlib
 import math
 from collections import defaultdict
 from datetime import timedelta
@@ -9,6 +10,7 @@ from statistics import fmean, median, stdev
 import numpy as np
 import pytest
 
+from footfall.queries.statistics import SCENARIOS
 from footfall.vocabulary import MAIN_DIMENSIONS, MOVES, STEP_FLAGS
 from tests import brute_force as brute
 from tests.support import assert_has, assert_same_rows, keyed, rows_of
@@ -213,37 +215,87 @@ def test_experiment_duration_curve(result, key_rates):
     assert_same_rows(result, wanted)
 
 
+@pytest.fixture(scope="module")
+def backlog(expected):
+    return rows_of(expected.connection.view("experiment_backlog"))
+
+
+def audience(proposal, sessions):
+    return where(sessions, **{n: proposal[n] for n in BASES if proposal.get(n) is not None})
+
+
+def entrants_and_completers(proposal, sessions):
+    steps = (proposal["from_step"], proposal["to_step"])
+    return [count(sessions, s) if s in ("session_started", *STEP_FLAGS) else 0 for s in steps]
+
+
+def plan(proposal, sessions, days, rate=None, units=None):
+    given = {name: value for name, value in proposal.items() if value is not None}
+    entrants, completers = entrants_and_completers(proposal, audience(proposal, sessions))
+    rate, lift = rate or brute.rounded(completers, entrants, 4), given.get("relative_mde", 0)
+    power, alpha = given.get("target_power", 0.8), given.get("alpha", 0.05)
+    units = units or (int(brute.rounded(entrants, days, 0)) if days else None)
+    feasible = bool(rate) and lift > 0 and 0 < alpha < power < 1
+    feasible = feasible and brute.exact(rate) * (1 + brute.exact(lift)) < 1
+    size = brute.sample_size(rate, rate * (1 + lift), power, alpha) if feasible else None
+    entering = (units or 0) * brute.exact(given.get("traffic_share", 1))
+    return {
+        "experiment_id": proposal["experiment_id"],
+        "experiment_name": proposal["experiment_name"],
+        "baseline_rate": rate,
+        "relative_mde": proposal["relative_mde"],
+        "target_power": power,
+        "alpha": alpha,
+        "daily_units": units,
+        "feasible": feasible,
+        "n_per_arm": size,
+        "days_needed": math.ceil(2 * size / entering) if feasible and entering > 0 else None,
+    }
+
+
 @pytest.mark.parametrize("query", ["experiment_plan"])
-def test_experiment_plan(result, expected, sessions, days):
-    def plan(proposal):
-        given = {name: value for name, value in proposal.items() if value is not None}
-        audience = where(sessions, **{name: given[name] for name in BASES if name in given})
-        entrants, completers = (
-            count(audience, step) if step in ("session_started", *STEP_FLAGS) else 0
-            for step in (proposal["from_step"], proposal["to_step"])
-        )
-        rate, lift = brute.rounded(completers, entrants, 4), given.get("relative_mde", 0)
-        power, alpha = given.get("target_power", 0.8), given.get("alpha", 0.05)
-        units = int(brute.rounded(entrants, days, 0)) if days else None
-        feasible = bool(rate) and lift > 0 and 0 < alpha < power < 1
-        feasible = feasible and brute.exact(rate) * (1 + brute.exact(lift)) < 1
-        size = brute.sample_size(rate, rate * (1 + lift), power, alpha) if feasible else None
-        entering = (units or 0) * brute.exact(given.get("traffic_share", 1))
-        return {
-            "experiment_id": proposal["experiment_id"],
-            "experiment_name": proposal["experiment_name"],
-            "baseline_rate": rate,
-            "relative_mde": proposal["relative_mde"],
-            "target_power": power,
-            "alpha": alpha,
-            "daily_units": units,
-            "feasible": feasible,
-            "n_per_arm": size,
-            "days_needed": math.ceil(2 * size / entering) if feasible and entering > 0 else None,
+def test_experiment_plan(result, backlog, sessions, days):
+    assert_same_rows(result, [plan(proposal, sessions, days) for proposal in backlog])
+
+
+@pytest.mark.parametrize("query", ["experiment_what_if"])
+def test_experiment_what_if(result, backlog, sessions, days):
+    def what_if(proposal, name, rate, units):
+        row = plan(proposal, sessions, days, rate, units)
+        row |= {
+            "scenario": name,
+            "daily_units": brute.divide(row["daily_units"], 1),
+            "fits_six_weeks": row["days_needed"] is not None and row["days_needed"] <= 42,
+            "observed_days_needed": plan(proposal, sessions, days)["days_needed"],
         }
-
-    wanted = list(map(plan, rows_of(expected.connection.view("experiment_backlog"))))
-    assert_same_rows(result, wanted)
+        return {column: row[column] for column in result.column_names}
+
+    assert_same_rows(result, [what_if(p, *scenario) for p in backlog for scenario in SCENARIOS])
+
+
+@pytest.mark.parametrize("query", ["experiment_aa_check"])
+def test_experiment_aa_check(result, backlog, sessions):
+    def read_out(proposal):
+        row, arms = {"experiment_id": proposal["experiment_id"]}, {"a": [], "b": []}
+        for session in audience(proposal, sessions):
+            digest = hashlib.md5(f"{row['experiment_id']}|{session['user_id']}".encode())
+            arms["a" if digest.hexdigest()[0] in "01234567" else "b"].append(session)
+        for arm, own in arms.items():
+            row[f"users_{arm}"] = len({session["user_id"] for session in own})
+            row[f"n_{arm}"], row[f"successes_{arm}"] = entrants_and_completers(proposal, own)
+            revenue = math.fsum(session["session_revenue"] for session in own)
+            row[f"revenue_per_session_{arm}"] = brute.divide(revenue, len(own))
+        a, b = row["users_a"], row["users_b"]
+        row["split_p_value"] = brute.two_sided((b - a) / math.sqrt(a + b)) if a + b else None
+        test = brute.z_test(row["successes_a"], row["n_a"], row["successes_b"], row["n_b"])
+        return row | test | {"p_adjusted": None, "significant": False}
+
+    rows, highest = list(map(read_out, backlog)), 0.0
+    tested = sorted((row for row in rows if row["p_value"] is not None), key=lambda r: r["p_value"])
+    for done, row in enumerate(tested):
+        highest = min(max(highest, (len(tested) - done) * row["p_value"]), 1.0)
+        row |= {"p_adjusted": highest, "significant": highest < 0.05}
+    assert_same_rows(result, [{name: row[name] for name in result.column_names} for row in rows])
 
 
 @pytest.mark.parametrize("query", ["gap_to_experiment"])

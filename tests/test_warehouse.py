@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from footfall.operators.reports.quality import model_invariants
 from footfall.plans.marts import WHOLE_TABLES, Marts
 from footfall.plans.publishing import REPORTS, publish_reports, published
+from footfall.plans.quarantine import quarantine, quarantine_events
 from footfall.plans.refresh import Folders, refresh
 from footfall.plans.warehouse import TABLES, Warehouse
 from footfall.queries import jobs
-from footfall.sources.inputs import side_table
+from footfall.sources.export import read_landed_events
+from footfall.sources.inputs import raw_events, side_table
 from footfall.sources.tables import MissingTableError
 from footfall.vocabulary import Period
 from tests import made_up
@@ -44,6 +46,20 @@ def test_a_stopped_rebuild_keeps_the_old_table_and_can_be_rerun(spark, tmp_path,
     assert {sizes[name]["row_count"] for name in ("stg_events", "fct_funnel", "dim_users")} == {2}
 
 
+def test_a_date_filter_opens_only_its_own_days(warehouse, capsys):
+    query = "SELECT user_id FROM fct_funnel WHERE session_date = ?"
+    warehouse.sql(query, date(2024, 9, 2)).explain()
+    assert "PartitionFilters: [isnotnull(session_date" in capsys.readouterr().out
+
+
+def test_screening_loses_no_row_and_accepts_its_own_output(spark, messy_shop, tmp_path):
+    events, first, second = raw_events(spark, messy_shop), f"{tmp_path}/1", f"{tmp_path}/2"
+    quarantine_events(events, first)
+    accepted = read_landed_events(spark, first)
+    assert_same_rows(accepted.union(quarantine(spark, first).read().drop("verdict")), events)
+    assert {row.verdict for row in quarantine_events(accepted, second).collect()} == {"accepted"}
+
+
 def test_a_missing_warehouse_is_reported_as_such(spark, tmp_path):
     with pytest.raises(MissingTableError, match="build the warehouse first"):
         Warehouse(spark, str(tmp_path)).audit()
