@@ -1,8 +1,10 @@
 """Joins that stay even when one key holds a large share of the rows."""
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_LANE = 1_000
@@ -10,36 +12,41 @@ MAX_LANES = 65_536
 HOT_KEYS = 20_000
 BROADCAST_BYTES = 64 << 20
 
+_UNHASHABLE = re.compile(r"\b(map<|variant\b)")
+
 
 class SaltedJoin:
     """Joins rows to a table with one row per key, dealing the rows of busy keys over lanes.
 
-    ``sizes`` has the ``keys`` and their ``n_rows``. Only the ``HOT_KEYS`` busiest are fetched and
-    broadcast; any other key has under one in ``HOT_KEYS`` of the rows and needs no salt. Sizes
-    affect the balance only, never the result. Null keys match nothing.
+    ``sizes`` has the ``keys`` and their ``n_rows``. Only the hashes of the ``HOT_KEYS`` busiest are
+    fetched and put into the plan; any other key has under one in ``HOT_KEYS`` of the rows and needs
+    no salt. Sizes affect the balance only, never the result. Null keys match nothing.
     """
 
     def __init__(self, sizes: DataFrame, *keys: str):
-        lanes = F.least(F.ceil(F.col("n_rows") / ROWS_PER_LANE), F.lit(MAX_LANES))
-        busy = sizes.where(F.col("n_rows") > ROWS_PER_LANE).select(*keys, lanes.alias("_lanes"))
-        busiest = busy.orderBy(F.desc("_lanes")).limit(HOT_KEYS).toArrow()
+        types = dict(sizes.dtypes)
+        typed_keys = ", ".join(f"CAST({key} AS {types[key]})" for key in keys)
+        key_hash = f"xxhash64({typed_keys})"
+        busy = sizes.where(F.col("n_rows") > ROWS_PER_LANE).selectExpr(key_hash, "n_rows")
+        by_lanes = defaultdict(list)
+        for hashed, n_rows in busy.orderBy(F.desc("n_rows")).take(HOT_KEYS):
+            lanes = min(1 << (n_rows // ROWS_PER_LANE).bit_length(), MAX_LANES)
+            by_lanes[lanes].append(f"{hashed}L")
+        # Lanes come in powers of two, so a few set lookups serve all the keys.
+        cases = (f"WHEN {key_hash} IN ({', '.join(own)}) THEN {n}" for n, own in by_lanes.items())
         self._keys = list(keys)
-        self._lanes = None
-        if busiest.num_rows:
-            self._lanes = F.broadcast(sizes.sparkSession.createDataFrame(busiest, busy.schema))
+        self._lanes: Column | None = None
+        if by_lanes:
+            self._lanes = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
     def __call__(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         if self._lanes is None:
             return rows.join(table, self._keys, how)
-        lanes = F.coalesce(F.col("_lanes"), F.lit(1))
         # A salt made of the row's content sends a retried task's rows where they went before.
-        salt = F.xxhash64(*(name for name, kind in rows.dtypes if "<" not in kind))
-        dealt = rows.join(self._lanes, self._keys, "left").withColumn("_lane", F.pmod(salt, lanes))
-        copied = table.join(self._lanes, self._keys, "left").withColumn(
-            "_lane", F.explode(F.sequence(F.lit(0), lanes - 1))
-        )
-        joined = dealt.drop("_lanes").join(copied.drop("_lanes"), [*self._keys, "_lane"], how)
-        return joined.drop("_lane")
+        salt = F.hash(*(name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)))
+        dealt = rows.withColumn("_lane", F.pmod(salt, self._lanes))
+        copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), self._lanes - 1)))
+        return dealt.join(copied, [*self._keys, "_lane"], how).drop("_lane")
 
 
 def salted_join(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
