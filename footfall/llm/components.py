@@ -2,13 +2,20 @@
 
 Both steps hang a node's neighbours on the smallest of them and never add edges. The number of
 steps grows with the logarithm of a component's size, and no neighbourhood is gathered anywhere.
+Between steps, each task contracts the edges that it happens to hold, which saves most of them.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.steps import Keep
-from footfall.operators.joins import salted_join
+from footfall.operators.joins import SaltedJoin
+
+EDGES_AT_ONCE = 500_000
 
 
 def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
@@ -16,27 +23,56 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
 
     ``links`` has two columns of node ids. Direction, repeats, loops and nulls do not matter.
     """
-    ends = links.select(F.greatest(*links.columns).alias("a"), F.least(*links.columns).alias("b"))
-    edges = keep(ends.where(F.col("a") != F.col("b")).distinct())
+    a, least = F.col("a"), F.col("least")
+    edges = links.toDF("a", "b").dropna()
     while True:
-        both_ways = edges.union(edges.select("b", "a"))
-        neighbourhoods = keep(_neighbourhoods(both_ways))
-        if neighbourhoods.where((F.col("least") < F.col("a")) & (F.col("n_rows") > 1)).isEmpty():
-            return edges.toDF("node", "root")
-        edges = keep(_large_star(edges, neighbourhoods))
-        edges = keep(_small_star(edges, keep(_neighbourhoods(edges))))
+        edges = keep(edges.mapInArrow(_contract, "a long, b long"))
+        neighbourhoods = keep(_neighbourhoods(edges.union(edges.select("b", "a"))))
+        members = neighbourhoods.where(least < a)
+        if members.where(least < F.col("greatest")).isEmpty():
+            return members.select(a.alias("node"), least.alias("root"))
+        # A large-star step gives no node more smaller neighbours than it had neighbours.
+        join = SaltedJoin(neighbourhoods, "a")
+        edges = _small_star(_large_star(edges, neighbourhoods, join), join)
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n_rows"))
+    return edges.groupBy("a").agg(
+        F.min("b").alias("least"), F.max("b").alias("greatest"), F.count("*").alias("n_rows")
+    )
 
 
-def _large_star(edges: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
-    upwards = salted_join(edges.toDF("b", "a"), neighbourhoods, "a")
+def _large_star(edges: DataFrame, neighbourhoods: DataFrame, join: SaltedJoin) -> DataFrame:
+    upwards = join(edges.toDF("b", "a"), neighbourhoods)
     return upwards.select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
 
 
-def _small_star(edges: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: SaltedJoin) -> DataFrame:
     moved = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
-    downwards = salted_join(edges, neighbourhoods, "a")
+    downwards = join(edges, _neighbourhoods(edges))
     return downwards.select(moved.alias("a"), F.col("least").alias("b")).distinct()
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]))
+        size += len(batch)
+        if size >= EDGES_AT_ONCE:
+            yield _as_stars(np.concatenate(held))
+            held, size = [], 0
+    if size:
+        yield _as_stars(np.concatenate(held))
+
+
+def _as_stars(edges: np.ndarray) -> pa.RecordBatch:
+    """Edges that connect the same nodes, from each to the smallest that it reaches."""
+    nodes, ends = np.unique(edges.astype(np.int64), return_inverse=True)
+    root = np.arange(len(nodes))
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    members = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.record_batch({"a": nodes[members], "b": nodes[root[members]]})

@@ -210,9 +210,7 @@ class _LinkSearch:
         ):
             for side in ("left", "right"):
                 values = table.select("node", F.col(column).alias(f"{side}_value"))
-                salt = F.xxhash64("left", "right")
-                keyed = pairs.withColumns({"node": F.col(f"{side}.node"), "salt": salt})
-                pairs = join(keyed, values)
+                pairs = join(pairs.withColumn("node", F.col(f"{side}.node")), values)
             pairs = map_slices(pairs, partial(check, self.likeness), _PAIR, by="left_value")
         links = self.keep(pairs.select("left.component", "right.component").toDF("a", "b"))
         if links.isEmpty():
