@@ -7,6 +7,7 @@ block is far cheaper than sending its occurrences through a join.
 
 import base64
 import sys
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import cache
@@ -20,10 +21,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import arrow_schema, lists, map_slices, slices
+from footfall.llm.batches import arrow_schema, lists, map_slices, rows_as_lists, slices
 from footfall.llm.columns import identified
 from footfall.llm.merge_replay import MergeTable, replay_merges
-from footfall.llm.words import bounds_of, ranges
+from footfall.llm.words import bounds_of
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 16 << 20
@@ -50,16 +51,12 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
         """The ids of a block of texts, handed out in small slices of rows."""
-        numbers = defaultdict(count().__next__)
-        number_of = numbers.__getitem__
-        pieces = [np.fromiter(map(number_of, own), np.int32) for own in self._split(texts)]
-        distinct = [piece.encode() for piece in numbers]
-        numbers.clear()
-        tokens, starts, lengths = self._encode_pieces(distinct)
+        chunks, text_bounds = self._chunks(texts)
+        chunk_ids = self._encode_chunks(chunks.dictionary)
         for rows in slices(texts):
-            used = np.concatenate(pieces[rows])
-            bounds = bounds_of(lengths[used])[bounds_of([len(own) for own in pieces[rows]])]
-            yield rows, lists(tokens[ranges(starts[used], lengths[used])], bounds)
+            bounds = text_bounds[rows.start : rows.stop + 1]
+            used = chunk_ids.take(chunks.indices[bounds[0] : bounds[-1]])
+            yield rows, _concatenated(used, bounds - bounds[0])
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; null if the list is null or has a null or unknown id."""
@@ -69,23 +66,49 @@ class Tokenizer:
         bounds = bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())
         return pc.if_else(ids.is_valid(), pc.binary_join(lists(parts, bounds), b""), None)
 
+    def _chunks(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The texts cut where a piece is sure to end, and each text's bounds among these chunks.
+
+        With ``SPLIT_PATTERN`` that is between a visible ASCII character and a space. The pattern
+        then has to be run over the distinct chunks only.
+        """
+        encoded = texts.cast(pa.large_binary()).to_pylist()
+        data = np.frombuffer(b"".join(encoded), np.uint8)
+        text_starts = bounds_of(np.fromiter(map(len, encoded), np.int64))
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self.pattern.pattern == SPLIT_PATTERN:
+            is_cut[1:-1] = (data[:-1] > ord(" ")) & (data[:-1] <= ord("~")) & (data[1:] == ord(" "))
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+        return chunks.dictionary_encode(), cuts.searchsorted(text_starts)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        numbers, pieces, bounds = defaultdict(count().__next__), array("i"), array("i", [0])
+        for own in self._split(chunks):
+            pieces.extend(map(numbers.__getitem__, own))
+            bounds.append(len(pieces))
+        distinct = [piece.encode() for piece in numbers]
+        numbers.clear()
+        return _concatenated(self._encode_pieces(distinct).take(np.array(pieces)), np.array(bounds))
+
     def _split(self, texts: pa.Array) -> Iterator[list[str]]:
         affected = pc.match_substring_regex(texts, self.too_new).to_pylist()
-        for text, has_new in zip((text.as_py() for text in texts), affected, strict=True):
+        for text, has_new in zip(texts.to_pylist(), affected, strict=True):
             if has_new:
                 as_unassigned = regex.sub(self.too_new, _UNASSIGNED, text)
                 yield [text[slice(*piece.span())] for piece in self.pattern.finditer(as_unassigned)]
             else:
                 yield self.pattern.findall(text)
 
-    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Tokens, and each piece's start and length in them. A known piece stays whole."""
+    def _encode_pieces(self, pieces: list[bytes]) -> pa.ListArray:
+        """The ids of each piece. One that is itself a token stays whole."""
         whole = np.array([self.ranks.get(piece, -1) for piece in pieces], np.int32)
         composed = np.flatnonzero(whole < 0)
-        merged, bounds = replay_merges([pieces[i] for i in composed], self.merges)
-        starts, lengths = np.arange(len(pieces)), np.ones(len(pieces), np.int64)
-        starts[composed], lengths[composed] = len(pieces) + bounds[:-1], np.diff(bounds)
-        return np.concatenate([whole, merged]), starts, lengths
+        merged = lists(*replay_merges([pieces[i] for i in composed.tolist()], self.merges))
+        source = np.arange(len(pieces))
+        source[composed] = len(pieces) + np.arange(len(composed))
+        return pa.concat_arrays([rows_as_lists(whole[:, None]), merged]).take(source)
 
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer, decode: bool = False) -> DataFrame:
@@ -121,6 +144,11 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     )
 
 
+def _concatenated(ids: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """One list for each run ``ids[bounds[i]:bounds[i + 1]]``."""
+    return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+
+
 @cache
 def _too_new() -> str:
     """A class of the letters and digits that ``regex`` knows and Arrow does not know yet.
