@@ -17,6 +17,7 @@ from footfall.operators.models.staging import stg_events
 from footfall.operators.models.users import dim_users
 from footfall.operators.reports.quality import model_invariants
 from footfall.session import concurrently, small_table
+from footfall.sources.files import any_match
 from footfall.sources.scratch import materialize, temporary_tables
 from footfall.sources.tables import MissingTableError, SnapshotTable
 from footfall.vocabulary import REPORTING_PERIOD, Period, checked
@@ -108,7 +109,10 @@ class Warehouse:
         """The rows and columns of each table, as read back from storage."""
 
         def measure(build_order: int, name: str) -> tuple:
-            stored = self.table(name)
+            folder = self.storage(name).folder()
+            # An empty table that lies in a folder per day has no file to take its columns from.
+            has_files = any_match(self.spark, f"{folder}/[!_.]*")
+            stored = self.spark.read.parquet(folder) if has_files else self.table(name)
             return name, build_order, stored.count(), len(stored.columns)
 
         measurements = [partial(measure, *entry) for entry in enumerate(TABLES, 1)]

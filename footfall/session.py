@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A year of daily folders is listed faster in place than by a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

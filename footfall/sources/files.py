@@ -17,6 +17,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    file_system, location = locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def size_of(spark: SparkSession, folder: str) -> int:
     """The bytes in all files under a folder."""
     file_system, location = locate(spark, folder)
