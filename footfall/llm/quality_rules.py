@@ -26,7 +26,7 @@ MAX_REPEAT_PERCENT = 50
 SKETCH_SIZE = 8192
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_dup_lines", "n_repeat_words")
-_LEVELS = (("lang", "source"), ("lang",), ())
+_LEVELS = (("lang", "source"), ("lang",))
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,7 @@ def apply_quality_rules(
 
     A null ``lang`` or ``source`` is a group like any other, and repeated rows count each time.
     Texts are measured once and the rows stored, so name only the ``columns`` that you need.
+    Long texts are read whole, an empty table stays empty, and added columns replace namesakes.
     """
     measured = stored(measure(docs, columns))
     limits = stored(thresholds(sketches(measured, rules), rules, fence, min_documents))
@@ -107,18 +108,18 @@ def thresholds(
     min_documents: int = 100,
 ) -> DataFrame:
     """``limits`` for the corpus, and for each language and group with ``min_documents``."""
-
-    def of_level(keys: Sequence[str]) -> DataFrame:
-        merged = group_sketches.groupBy(_group(keys).alias("group")).agg(
+    limits = F.struct(*(_limits(rule, fence).alias(rule.name) for rule in rules))
+    levels, merged = [], group_sketches
+    for keys in (*_LEVELS, ()):
+        merged = merged.groupBy(*keys).agg(
             F.sum("n_rows").alias("n_rows"),
             F.sum("n_sketched").alias("n_sketched"),
             *(F.kll_merge_agg_double(rule.name, SKETCH_SIZE).alias(rule.name) for rule in rules),
         )
-        limits = F.struct(*(_limits(rule, fence).alias(rule.name) for rule in rules))
         enough = merged.where(F.col("n_sketched") >= (max(min_documents, 1) if keys else 1))
-        return enough.select("group", "n_rows", *named(depth=F.lit(len(keys)), limits=limits))
-
-    return reduce(DataFrame.union, map(of_level, _LEVELS))
+        own = named(depth=F.lit(len(keys)), group=_group(keys), n_rows="n_rows", limits=limits)
+        levels.append(enough.select(own))
+    return reduce(DataFrame.union, levels)
 
 
 def judge(measured: DataFrame, limits: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -128,10 +129,12 @@ def judge(measured: DataFrame, limits: DataFrame, rules: Sequence[Rule] = RULES)
         own = own.select("group", "n_rows", F.col("limits").alias(f"limits_{len(keys)}"))
         grouped = measured.withColumn("group", _group(keys))
         measured = lookup(grouped, own, "group", how="left").drop("n_rows")
-    narrowest = F.coalesce(*(f"limits_{len(keys)}" for keys in _LEVELS))
+    of_corpus = limits.where(F.col("depth") == 0).select("limits").scalar()
+    narrowest = F.coalesce(*(f"limits_{len(keys)}" for keys in _LEVELS), of_corpus)
+    measured = measured.withColumn("limits", narrowest)
 
     def failure(rule: Rule) -> Column:
-        allowed = narrowest[rule.name]
+        allowed = F.col("limits")[rule.name]
         return F.when(~_value(rule).between(allowed["low"], allowed["high"]), rule.name)
 
     failures = F.array(*(F.when(~_base_failed(), failure(rule)) for rule in rules))
