@@ -1,7 +1,10 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but
-the last return the columns of the documents. To run it:
+the last return the columns of the documents, extra ones included whatever their names. In every
+stage a null text counts as empty, a null source is a source of its own, texts are read whole, ties
+go to the smaller id or to a hash, and no rows in give no rows out. Of repeated rows, one survives
+the deduplication. To run it:
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -35,10 +38,13 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a placeholder. Every row stays, and ``n_chars`` follows the new text."""
-    redacted = redact_secrets(docs, Scanner(train_randomness_model(labelled_samples(docs))))
+    scanner = Scanner(train_randomness_model(labelled_samples(docs)))
     if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return redact_secrets(docs, scanner)
+    # Moving the count by the change in length leaves it exactly as it was in untouched rows.
+    n_chars, length = F.col("n_chars"), F.zeroifnull(F.length("text"))
+    redacted = redact_secrets(docs.withColumn("n_chars", n_chars - length), scanner)
+    return redacted.withColumn("n_chars", n_chars + length)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Operators take a DataFrame with a ``text`` column and, where they need one, a ``doc_id``. A null
 text counts as empty everywhere, and a word is a run of characters without ASCII white space.
-Where an operator adds columns to its input, they replace input columns of the same name.
+Texts are read whole however long they are, and an empty table gives an empty result. Other input
+columns never affect a result; where an operator adds columns, they replace those of the same name.
 
 Operators with several steps run them when called and keep the results under
 ``spark.checkpoint.dir``, so that a lost executor costs no more than the step under way.

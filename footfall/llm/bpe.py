@@ -116,6 +116,8 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, decode: bool = False
 
     A null or empty text has no tokens. With ``decode``, the same task also turns the ids back
     into bytes, ``decoded``, which is the cheap way to audit a round trip.
+    Repeated rows are each encoded.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     ddl = "doc_id long, token_ids array<int>" + (", decoded binary" if decode else "")
     schema = arrow_schema(ddl)

@@ -41,6 +41,7 @@ def score_documents(
 
     Repeated rows are counted and scored each time. A row for which ``is_training`` is null is only
     scored. Without training rows every token is the one unknown word, so all scores are 0.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     with working_tables(docs.sparkSession) as keep:
         corpus = count_corpus(docs, is_training, order, delete_one_in, keep)

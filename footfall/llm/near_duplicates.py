@@ -77,6 +77,7 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     row's own. A null or wordless text has no shingles and no links. Repeated rows get equal
     results, and rows that share only their id are judged by their own texts. A null id names a
     component only if it has no other id.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     with working_tables(docs.sparkSession) as keep:
         rows = _grouped_rows(docs, likeness, keep)

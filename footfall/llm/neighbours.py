@@ -57,6 +57,7 @@ def search_index(
     the cosine of the original vectors in double precision; ties go to the smaller id. An id with
     several rows counts once, by its best score. Queries reach each shard in blocks of about
     ``block_rows``, and a wider ``beam`` raises recall.
+    Other columns are ignored, and an empty index or no queries give no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
