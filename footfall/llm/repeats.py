@@ -43,13 +43,16 @@ def remove_repeats(
     Runs are judged on the input, and words must be equal byte for byte. A null text comes back
     empty. Rows with equal ids take nothing from each other, and a row with a null id neither
     loses nor takes anything. ``anchor_words`` (half of ``min_words``) affects only the cost.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     anchor_words = anchor_words or max(min_words // 2, 1)
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must be between 1 and min_words")
     winnowing, texts = Winnowing(min_words, anchor_words), identified(docs)
     with working_tables(docs.sparkSession) as keep:
-        seeds = keep(_seeds(texts.where(F.col("doc_id").isNotNull()), winnowing, keep))
+        with working_tables(docs.sparkSession) as keep_for_seeding:
+            named = texts.where(F.col("doc_id").isNotNull())
+            seeds = keep(_seeds(named, winnowing, keep_for_seeding))
         extended = keep(_extend(seeds, keep))
         matches = extended.where(
             (F.col("first_id") < F.col("doc_id")) & (F.col("to") - F.col("from") >= min_words)
@@ -114,14 +117,17 @@ def _seeds(texts: DataFrame, winnowing: Winnowing, keep: Keep) -> DataFrame:
 
 def _extend(seeds: DataFrame, keep: Keep) -> DataFrame:
     """Each seed with the words ``from`` and ``to`` of its context that the first one shares."""
+    # Most anchors have one context wherever they occur, which then need not travel a second time.
+    context_hash = F.xxhash64("context")
+    first = F.min(F.struct("doc_id", "lead", "context"))
+    if_varied = F.when(F.min(context_hash) < F.max(context_hash), first["context"])
     firsts = keep(
         seeds.groupBy("anchor").agg(
-            F.min(F.struct("doc_id", "lead", "context")).alias("first"),
-            F.count("*").alias("n_rows"),
+            first.withField("context", if_varied).alias("first"), F.count("*").alias("n_rows")
         )
     )
-    own, first = _halves("context", "lead"), _halves("first.context", "first.lead")
-    leftwards, rightwards = map(_common_run, own, first)
+    sides = _halves("context", "lead"), _halves("first.context", "first.lead")
+    leftwards, rightwards = map(_common_run, *sides)
     differs = F.col("context") != F.col("first.context")
     return salted_join(seeds, firsts, "anchor").select(
         "doc_id",
