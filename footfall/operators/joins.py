@@ -39,6 +39,11 @@ class SaltedJoin:
         if by_lanes:
             self._lanes = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
+    @classmethod
+    def sized_by(cls, rows: DataFrame, *keys: str) -> "SaltedJoin":
+        """The join for keys that are as busy as in ``rows``, of which only the keys are read."""
+        return cls(key_sizes(rows, keys), *keys)
+
     def __call__(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         if self._lanes is None:
             return rows.join(table, self._keys, how)
@@ -75,4 +80,4 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` that have one of ``keys``, a stored table of distinct key columns."""
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return SaltedJoin(key_sizes(rows, keys.columns), *keys.columns)(rows, keys, "left_semi")
+    return SaltedJoin.sized_by(rows, *keys.columns)(rows, keys, "left_semi")

@@ -7,6 +7,7 @@ from footfall.functions.columns import named
 from footfall.functions.dates import format_day, utc_date
 from footfall.functions.events import is_event
 from footfall.functions.exact import amount, to_cents
+from footfall.operators.joins import SaltedJoin
 
 # The hit columns that become event parameters, in the order they are listed in.
 INTEGER_PARAMS = ("ga_session_id", "ga_session_number", "engagement_time_msec")
@@ -21,13 +22,11 @@ def nest_events(
     """One export row per hit, with its product lines and its visitor's profile.
 
     The feed delivers at least once, so repeated hits and lines count once. A hit stays even if its
-    visitor or products are unknown; lines whose hit never came are dropped.
+    visitor or products are unknown; lines whose hit never came are dropped. The rows of a busy or
+    null visitor, and those of a popular product, are spread over several tasks.
     """
-    events = (
-        hits.dropDuplicates(["hit_id"])
-        .join(_baskets(lines, catalog), "hit_id", "left")
-        .join(profiles, "visitor_key", "left")
-    )
+    filled = hits.dropDuplicates(["hit_id"]).join(_baskets(lines, catalog), "hit_id", "left")
+    events = SaltedJoin.sized_by(hits, "visitor_key")(filled, profiles, "left")
     on_purchase = {
         "purchase_revenue": to_cents(F.zeroifnull("basket_value")),
         "transaction_id": F.col("transaction_id"),
@@ -59,16 +58,12 @@ def nest_events(
 
 def _baskets(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     item = F.struct("item_id", "item_name", "item_category", "price", "quantity").alias("item")
-    return (
-        lines.distinct()
-        .join(catalog, "item_id", "left")
-        .groupBy("hit_id")
-        .agg(
-            *named(
-                items=F.sort_array(F.collect_list(F.struct("line_no", item))).getField("item"),
-                basket_value=F.sum(amount("price") * F.col("quantity")),
-                basket_quantity=F.sum("quantity"),
-            )
+    priced = SaltedJoin.sized_by(lines, "item_id")(lines.distinct(), catalog, "left")
+    return priced.groupBy("hit_id").agg(
+        *named(
+            items=F.sort_array(F.collect_list(F.struct("line_no", item))).getField("item"),
+            basket_value=F.sum(amount("price") * F.col("quantity")),
+            basket_quantity=F.sum("quantity"),
         )
     )
 

@@ -7,6 +7,7 @@ from footfall.functions.columns import named
 from footfall.functions.distributions import two_sided_p_value
 from footfall.functions.exact import amount, ratio
 from footfall.functions.proportions import DEFAULT_ALPHA
+from footfall.operators.joins import SaltedJoin
 from footfall.operators.medians import cumulate, median, value_counts
 from footfall.operators.statistics.bootstrap import mean_intervals
 from footfall.sources.scratch import materialize
@@ -20,10 +21,14 @@ WIDE_COUNT = "decimal(38,0)"
 def order_values_by(
     funnel: DataFrame, orders: DataFrame, dimension: str = "device_category"
 ) -> DataFrame:
-    """Each order's value beside its session's segment. Orders without either are left out."""
+    """Each order's value beside its session's segment. Orders without either are left out.
+
+    The join is salted, as all orders of a kiosk that sends no session id fall into one session.
+    """
     buying_sessions = funnel.where("purchased").select("session_id", dimension).dropna()
-    values = orders.select("session_id", "order_value")
-    return values.join(buying_sessions, "session_id").select(dimension, "order_value")
+    values = orders.select("session_id", "transaction_id", "order_value")
+    join = SaltedJoin.sized_by(values, "session_id")
+    return join(values, buying_sessions).select(dimension, "order_value")
 
 
 def bootstrap_mean_ci(

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from footfall.operators import joins
 from footfall.operators.models.funnel import with_sequence, with_user_type
 from footfall.operators.models.orders import with_order_sequence
+from footfall.operators.nesting import nest_events
+from footfall.operators.statistics.order_values import order_values_by
 from footfall.queries import customers, funnel, measures, products, quality, statistics, tables
 from footfall.session import overridden
+from footfall.sources.inputs import tracker_feed
 
 
 @pytest.fixture
@@ -131,3 +134,33 @@ def test_a_busy_key_is_split_when_the_other_side_cannot_be_broadcast(spark, monk
         sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == ROWS / 2 + 250
     assert max(sizes) < sum(sizes) / 6
+
+
+def test_the_orders_of_one_session_are_spread_over_the_tasks(spark):
+    orders = spark.range(ROWS).selectExpr(
+        "id AS transaction_id", "if(id % 10 = 0, id, -1) AS session_id", "9.99D AS order_value"
+    )
+    sessions = spark.range(-1, ROWS).selectExpr(
+        "id AS session_id", "true AS purchased", "if(id < 0, 'kiosk', 'mobile') AS device_category"
+    )
+    with overridden(spark, NO_HELP):
+        per_task = order_values_by(sessions, orders).groupBy(F.spark_partition_id())
+        at_kiosk = F.count_if(F.col("device_category") == "kiosk")
+        _, sizes, kiosk_orders = zip(*per_task.agg(F.count("*"), at_kiosk).collect(), strict=True)
+    assert (sum(sizes), sum(kiosk_orders)) == (ROWS, ROWS * 0.9)
+    assert max(sizes) < ROWS / 4
+
+
+def test_hits_without_a_visitor_are_spread_over_the_tasks(spark, shop):
+    hits, *rest = tracker_feed(spark, shop)
+    anonymous = (
+        hits.limit(1)
+        .withColumn("hit_id", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(ROWS))))
+        .withColumn("visitor_key", F.when(F.col("hit_id") % 10 == 0, F.col("hit_id")))
+        .repartition(4)
+    )
+    with overridden(spark, NO_HELP):
+        per_task = nest_events(anonymous, *rest).groupBy(F.spark_partition_id())
+        sizes = [size for _, size in per_task.count().collect()]
+    assert sum(sizes) == ROWS
+    assert max(sizes) < ROWS / 4
