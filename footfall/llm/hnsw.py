@@ -14,6 +14,11 @@ from footfall.llm.words import bounds_of, ranges
 WAVE = 256
 _NONE = -1
 
+# A search keeps each candidate as one integer that sorts nearest first: the bits of its distance,
+# then its node number plus one, then whether it has been expanded.
+_EXPANDED = 1
+_VACANT = int(np.float32(np.inf).view(np.int32)) << 32 | _EXPANDED
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -58,27 +63,32 @@ class Graph:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search: each step expands every query's nearest node that is still open."""
         count, beam = len(queries), min(beam, len(layer))
-        nodes = np.full((count, beam), _NONE, np.int32)
-        nearness = np.full((count, beam), -np.inf, np.float32)
-        nodes[:, 0], nearness[:, 0] = entries, np.vecdot(self.vectors[entries], queries)
-        is_open = nodes != _NONE
+        # Each row has a query's beam in order, and after it room for the neighbours of one node.
+        pool = np.full((count, beam + layer.shape[1]), _VACANT)
+        pool[:, 0] = _packed(entries, np.vecdot(self.vectors[entries], queries))
+        active, finished = np.arange(count), np.empty((count, beam), np.int64)
         # The extra last column is where padding points, and counts as seen.
         seen = np.zeros((count, len(layer) + 1), bool)
-        seen[np.arange(count), entries] = seen[:, _NONE] = True
-        while len(active := np.flatnonzero(is_open.any(axis=1))):
-            best = is_open[active].argmax(axis=1)
-            is_open[active, best] = False
-            around = layer[nodes[active, best]]
-            fresh = ~seen[active[:, None], around]
-            seen[active[:, None], around] = True
-            cosines = (self.vectors[around] @ queries[active, :, None])[:, :, 0]
-            nearness[active], nodes[active], is_open[active] = _nearest_first(
-                beam,
-                np.hstack([nearness[active], np.where(fresh, cosines, -np.inf)]),
-                np.hstack([nodes[active], np.where(fresh, around, _NONE)]),
-                np.hstack([is_open[active], fresh]),
-            )
-        return nodes, nearness
+        seen[active, entries] = seen[:, _NONE] = True
+        gathered = np.empty((count, layer.shape[1], queries.shape[1]), np.float32)
+        while len(active):
+            best = np.arange(len(active)), (pool[:, :beam] & _EXPANDED).argmin(axis=1)
+            if (done := (pool[best] & _EXPANDED) > 0).any():
+                finished[active[done]] = pool[done, :beam]
+                active, pool = active[~done], pool[~done]
+                continue
+            pool[best] |= _EXPANDED
+            around = layer[_unpacked(pool[best])[0]]
+            cells = active[:, None] * seen.shape[1] + around
+            fresh = ~seen.take(cells)
+            seen.put(cells, True)
+            vectors = self.vectors.take(around, axis=0, out=gathered[: len(active)], mode="wrap")
+            cosines = (vectors @ queries[active, :, None])[:, :, 0]
+            offered = _packed(around, cosines)
+            # Leaving out what cannot enter the beam keeps the rows nearly sorted.
+            pool[:, beam:] = np.where(fresh & (offered < pool[:, [beam - 1]]), offered, _VACANT)
+            pool.sort(stable=True)
+        return _unpacked(finished)
 
     def _insert(self, wave: np.ndarray, links: int, beam: int) -> None:
         queries, entries = self.vectors[wave], np.zeros(len(wave), np.int32)
@@ -129,6 +139,17 @@ class Graph:
             layer[own] = nodes[:, :width]
 
 
+def _packed(nodes: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    distances = np.maximum(1 - cosines, 0, dtype=np.float32)
+    return distances.view(np.int32).astype(np.int64) << 32 | (nodes + 1) << 1
+
+
+def _unpacked(candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes and their cosines, which for a vacant place are -1 and minus infinity."""
+    distances = (candidates >> 32).astype(np.int32).view(np.float32)
+    return (candidates.astype(np.int32) >> 1) - 1, 1 - distances
+
+
 def _nearest_first(
     count: int | None, nearness: np.ndarray, *others: np.ndarray
 ) -> list[np.ndarray]:
