@@ -204,7 +204,7 @@ class _LinkSearch:
         if pairs.isEmpty():
             return False
         ends = pairs.select(F.explode(F.array("left.node", "right.node")).alias("node"))
-        join = SaltedJoin(key_sizes(ends, ["node"]), "node")
+        join = SaltedJoin.sized_by(ends, "node")
         for table, column, check in (
             (self.nodes, "signature", _plausible),
             (self.texts, "text", _confirmed),
@@ -217,7 +217,7 @@ class _LinkSearch:
         if links.isEmpty():
             return False
         roots = connected_components(links, self.keep).toDF("component", "root")
-        relabel = SaltedJoin(key_sizes(self.labels, ["component"]), "component")
+        relabel = SaltedJoin.sized_by(self.labels, "component")
         merged = relabel(self.labels, roots, "left")
         self.labels = self.keep(
             merged.select("node", "centrality", F.coalesce("root", "component").alias("component"))

@@ -19,7 +19,7 @@ from footfall.llm.batches import lists_as_rows, rows_as_lists, text_function
 from footfall.llm.columns import whole_text
 from footfall.llm.steps import working_tables
 from footfall.llm.text_statistics import STATISTICS, text_statistics
-from footfall.operators.joins import SaltedJoin, key_sizes
+from footfall.operators.joins import SaltedJoin
 
 KEEP_FROM = 0.3
 FOLDS = 3
@@ -80,7 +80,7 @@ def train_quality_model(
     fold = F.pmod(F.xxhash64(whole_text()), F.lit(FOLDS)).alias("fold")
     named = docs.where(F.col("doc_id").isNotNull())
     measured = named.select("doc_id", fold, measure(whole_text()).alias("statistics"))
-    join = SaltedJoin(key_sizes(named, ["doc_id"]), "doc_id")
+    join = SaltedJoin.sized_by(named, "doc_id")
     with working_tables(docs.sparkSession) as keep:
         examples = keep(join(measured, known.dropna()).drop("doc_id"))
         features = _draw_features(examples, n_features, bandwidth, seed)
