@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import first_match, named
 from footfall.functions.events import is_event
-from footfall.operators.joins import SaltedJoin, key_sizes
+from footfall.operators.joins import SaltedJoin
 from footfall.operators.models.sessions import in_sessions
 from footfall.operators.windows import is_first, running_min, split_window
 
@@ -25,7 +25,7 @@ def purchase_journeys(staged: DataFrame) -> DataFrame:
     ``journey_sessions`` run from the first view to the last step that was reached.
     """
     events = in_sessions(staged).select("user_id", "ga_session_id", "event_name", "event_timestamp")
-    join = SaltedJoin(key_sizes(events, ["user_id"]), "user_id")
+    join = SaltedJoin.sized_by(events, "user_id")
     time, is_view = F.col("event_timestamp"), is_event(JOURNEY["viewed_at"])
     journeys = events.where(is_view).groupBy("user_id").agg(F.min(time).alias("viewed_at"))
     for step, event in list(JOURNEY.items())[1:]:
