@@ -3,15 +3,19 @@
 A row per token would shuffle many times the corpus, and the counts are too many to broadcast.
 So documents are stored in blocks. Each block sends its distinct n-grams, as sorted 64-bit hashes
 with its own counts, to the shards that own their hash ranges. A shard adds the counts up and
-answers each block in the order asked, so the answers need no keys. A frequent word costs one
-entry per block, and hashing keeps the shards even.
+answers each block in the order asked, so the answers need no keys.
+
+In a large corpus, a block would have only a few n-grams for each shard, and the shard of a
+frequent word would hear from every block. So requests travel in hops of at most ``FAN_OUT`` ways.
+A relay adds up what its senders ask about one range, and asks the next hop as if it were a block.
+Requests thus stay long and every task's input bounded, however large the corpus.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +25,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import arrow_schema, map_slices
-from footfall.llm.steps import Keep
+from footfall.llm.steps import Keep, working_tables
 from footfall.llm.words import Words, bounds_of, changes, followed_by, scramble
 
 BLOCK_BYTES = 4 << 20
 SHARD_TOKENS = 1_000_000
+FAN_OUT = 1024
 
 # The two sets of documents that are counted, each marked by a boolean column.
 PARTS = ("training", "retained")
 
 _END, _START = np.uint64(1), np.uint64(2)
 _BLOCK = "documents binary, n_tokens long, part_documents array<long>, part_tokens array<long>"
-_REQUEST = "shard long, block long, hashes binary, counts binary"
-_ANSWER = "shard long, block long, counts binary, n_distinct long"
+_REQUEST = "receiver long, sender long, hashes binary, counts binary"
+_ANSWER = "receiver long, sender long, counts binary, n_distinct long"
 
 
 class Block:
@@ -69,6 +74,54 @@ class Block:
         return np.unique(hashes, return_inverse=True)
 
 
+@dataclass(frozen=True)
+class Hop:
+    """One step towards the shards: so many hash ``ranges``, with ``lanes`` receivers for each."""
+
+    ranges: int
+    lanes: int
+
+    def requests(self, sender: int, hashes: np.ndarray, counts: np.ndarray) -> dict:
+        """Ascending ``hashes`` and their counts, as one request per range in the sender's lane."""
+        scaled = (hashes >> np.uint64(32)) * np.uint64(self.ranges)
+        in_range = (scaled >> np.uint64(32)).view(np.int64)
+        firsts = np.flatnonzero(changes(in_range))
+        parts = [slice(start, end) for start, end in pairwise([*firsts, len(hashes)])]
+        return {
+            "receiver": in_range[firsts] * self.lanes + sender % self.lanes,
+            "sender": np.full(len(parts), sender),
+            "hashes": [_pack(np.diff(hashes[part], prepend=np.uint64(0))) for part in parts],
+            "counts": [_pack(counts[part].ravel()) for part in parts],
+        }
+
+
+class Inbox:
+    """The requests that one receiver has got, and the distinct ``hashes`` among them in order."""
+
+    def __init__(self, requests: pa.Table):
+        asked = [np.cumsum(_unpack(gaps)) for gaps in requests["hashes"].to_pylist()]
+        self.hashes, self._which = np.unique(np.concatenate(asked), return_inverse=True)
+        self._bounds = bounds_of([len(hashes) for hashes in asked])
+        self._requests = requests
+
+    def sums(self) -> np.ndarray:
+        """For each of ``hashes``, the senders' counts added up."""
+        sums = np.zeros((len(self.hashes), len(PARTS)), np.int64)
+        for total, counts in zip(sums.T, _unpack_counts(self._requests["counts"]).T, strict=True):
+            np.add.at(total, self._which, counts)
+        return sums
+
+    def answers(self, totals: np.ndarray, n_distinct: int) -> dict:
+        """Each request's rows of ``totals``. The first answer alone carries ``n_distinct``."""
+        asked = [self._which[start:end] for start, end in pairwise(self._bounds)]
+        return {
+            "receiver": self._requests["receiver"],
+            "sender": self._requests["sender"],
+            "counts": [_pack(totals[rows].ravel()) for rows in asked],
+            "n_distinct": [n_distinct] + [0] * (len(asked) - 1),
+        }
+
+
 @dataclass(frozen=True)
 class CountedCorpus:
     """Stored blocks, the counts of their n-grams up to ``order``, and totals for each part."""
@@ -100,21 +153,21 @@ class CountedCorpus:
             counts = np.empty((order, len(block.tokens)), np.int64)
             contexts = np.full_like(counts, tokens)
             for n in range(order):
-                own = answers.filter(pc.field("order") == n + 1).sort_by("shard")
-                totals = _unpack_counts(own["counts"])[:, PARTS.index(part)]
+                totals = _totals(answers.filter(pc.field("order") == n + 1))[:, PARTS.index(part)]
                 counts[n] = totals[block.ngrams(n + 1)[1]]
                 if n:
                     contexts[n] = block.before(counts[n - 1], documents)
             return pa.table(compute(block, counts, contexts), schema)
 
-        paired = self.blocks.groupBy("block").cogroup(self.answers.groupBy("block"))
+        paired = self.blocks.groupBy("block").cogroup(self.answers.groupBy("sender"))
         return paired.applyInArrow(run, ddl)
 
 
 def count_ngrams(documents: DataFrame, order: int, keep: Keep) -> CountedCorpus:
     """Count over ``documents``, which have ``text`` and the flags ``PARTS``, none of them null."""
     packed = map_slices(documents, _store_block, _BLOCK, limit=BLOCK_BYTES)
-    blocks = keep(packed.withColumn("block", F.monotonically_increasing_id()))
+    # This hash is one-to-one on 64-bit numbers. It deals the blocks evenly over any lanes.
+    blocks = keep(packed.withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
 
     def by_part(column: str):
         sums = ((F.lit(p), F.zeroifnull(F.sum(F.col(column)[i]))) for i, p in enumerate(PARTS))
@@ -124,16 +177,13 @@ def count_ngrams(documents: DataFrame, order: int, keep: Keep) -> CountedCorpus:
         F.zeroifnull(F.sum("n_tokens")), by_part("part_documents"), by_part("part_tokens")
     ).first()
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(all_tokens / SHARD_TOKENS), cores)
+    first, *later = route(max(math.ceil(all_tokens / SHARD_TOKENS), cores))
     blocks = blocks.select("block", "documents")
 
     def answers_for(n: int) -> DataFrame:
-        requests = map_slices(blocks, partial(_ask, n, shards), _REQUEST, by="documents", limit=1)
-        schema = arrow_schema(_ANSWER)
-        answers = requests.groupBy("shard").applyInArrow(
-            lambda asked: pa.table(_answer(asked), schema), _ANSWER
-        )
-        return keep(answers).withColumn("order", F.lit(n))
+        requests = map_slices(blocks, partial(_ask, n, first), _REQUEST, by="documents", limit=1)
+        with working_tables(documents.sparkSession) as keep_under_way:
+            return keep(_answered(requests, later, keep_under_way)).withColumn("order", F.lit(n))
 
     answers = answers_for(1)
     vocabulary = answers.agg(F.zeroifnull(F.sum("n_distinct"))).first()[0]
@@ -142,6 +192,26 @@ def count_ngrams(documents: DataFrame, order: int, keep: Keep) -> CountedCorpus:
     return CountedCorpus(blocks, answers, order, part_documents, part_tokens, vocabulary)
 
 
+def route(shards: int) -> list[Hop]:
+    """The fewest hops, all equally wide, that end at ``shards`` or a few more."""
+    depth = next(hops for hops in count(1) if FAN_OUT**hops >= shards)
+    width = next(ways for ways in count(1) if ways**depth >= shards)
+    return [Hop(width**hop, width ** (depth - hop)) for hop in range(1, depth + 1)]
+
+
+def _answered(requests: DataFrame, onward: Sequence[Hop], keep: Keep) -> DataFrame:
+    """The answers to ``requests``, whose receivers are the hops ``onward`` from the shards."""
+    request, answer = arrow_schema(_REQUEST), arrow_schema(_ANSWER)
+    if not onward:
+        shards = requests.groupBy("receiver")
+        return shards.applyInArrow(lambda asked: pa.table(_answer(asked), answer), _ANSWER)
+    hop, *later = onward
+    relays = keep(requests).groupBy("receiver")
+    relayed = relays.applyInArrow(lambda asked: pa.table(_relay(hop, asked), request), _REQUEST)
+    paired = relays.cogroup(keep(_answered(relayed, later, keep)).groupBy("sender"))
+    return paired.applyInArrow(lambda asked, got: pa.table(_pass_back(asked, got), answer), _ANSWER)
+
+
 def _store_block(documents: pa.RecordBatch) -> dict:
     stream = pa.BufferOutputStream()
     with pa.ipc.new_stream(stream, documents.schema) as writer:
@@ -156,36 +226,33 @@ def _store_block(documents: pa.RecordBatch) -> dict:
     }
 
 
-def _ask(order: int, shards: int, stored: pa.RecordBatch) -> dict:
+def _ask(order: int, hop: Hop, stored: pa.RecordBatch) -> dict:
     block = Block.load(stored["documents"][0])
     hashes, which = block.ngrams(order)
     counts = np.column_stack(
         [np.bincount(which[block.in_part(part)], minlength=len(hashes)) for part in PARTS]
     )
-    shard = ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
-    firsts = np.flatnonzero(changes(shard))
-    parts = [slice(start, end) for start, end in pairwise([*firsts, len(hashes)])]
-    return {
-        "shard": shard[firsts],
-        "block": np.full(len(parts), stored["block"][0].as_py()),
-        "hashes": [_pack(np.diff(hashes[part], prepend=np.uint64(0))) for part in parts],
-        "counts": [_pack(counts[part].ravel()) for part in parts],
-    }
+    return hop.requests(stored["block"][0].as_py(), hashes, counts)
+
+
+def _relay(hop: Hop, requests: pa.Table) -> dict:
+    inbox = Inbox(requests)
+    return hop.requests(requests["receiver"][0].as_py(), inbox.hashes, inbox.sums())
 
 
 def _answer(requests: pa.Table) -> dict:
-    asked = [np.cumsum(_unpack(gaps)) for gaps in requests["hashes"].to_pylist()]
-    distinct, which = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.zeros((len(distinct), len(PARTS)), np.int64)
-    for total, counts in zip(totals.T, _unpack_counts(requests["counts"]).T, strict=True):
-        np.add.at(total, which, counts)
-    bounds = bounds_of([len(hashes) for hashes in asked])
-    return {
-        "shard": requests["shard"],
-        "block": requests["block"],
-        "counts": [_pack(totals[which[start:end]].ravel()) for start, end in pairwise(bounds)],
-        "n_distinct": [np.count_nonzero(totals[:, 0])] + [0] * (len(asked) - 1),
-    }
+    inbox = Inbox(requests)
+    totals = inbox.sums()
+    return inbox.answers(totals, np.count_nonzero(totals[:, 0]))
+
+
+def _pass_back(requests: pa.Table, answers: pa.Table) -> dict:
+    return Inbox(requests).answers(_totals(answers), pc.sum(answers["n_distinct"]).as_py())
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    """The counts in the answers to one sender, in the order of its hashes."""
+    return _unpack_counts(answers.sort_by("receiver")["counts"])
 
 
 def _pack(values: np.ndarray) -> bytes:

@@ -2,12 +2,13 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm import queries
+from footfall.llm import ngram_counts, queries
 from footfall.llm.columns import doc_key
 from footfall.llm.language_model import (
     MAGNITUDES,
@@ -80,7 +81,16 @@ def weights(spark, rows):
         return fit_weights(corpus, keep)
 
 
-def test_scores_equal_plain_counting_with_the_same_weights(spark, rows, weights):
+@pytest.mark.parametrize(
+    "sizes",
+    [{}, {"BLOCK_BYTES": 4000, "SHARD_TOKENS": 2000, "FAN_OUT": 3}],
+    ids=["direct", "through relays"],
+)
+def test_scores_equal_plain_counting_with_the_same_weights(
+    spark, rows, weights, sizes, monkeypatch
+):
+    for name, size in sizes.items():
+        monkeypatch.setattr(ngram_counts, name, size)
     plain = PlainTrigrams(text for doc_id, text in rows if doc_id is not None and doc_id >= 0)
     docs = with_clashing_columns(documents(spark, rows, partitions=5))
     scored = rows_of(score_documents(docs, F.col("doc_id") >= 0))
@@ -91,6 +101,24 @@ def test_scores_equal_plain_counting_with_the_same_weights(spark, rows, weights)
         assert (row["n_tokens"], row["n_known"]) == (len(events), sum(e[1] > 0 for _, e in events))
 
 
+@pytest.mark.parametrize(("shards", "depth"), [(1, 1), (1024, 1), (1025, 2), (20_000_000, 3)])
+def test_a_route_reaches_all_shards_in_hops_of_bounded_width(shards, depth):
+    hops = ngram_counts.route(shards)
+    ranges = [1, *(hop.ranges for hop in hops)]
+    assert (len(hops), hops[-1].lanes) == (depth, 1)
+    assert max(b / a for a, b in pairwise(ranges)) <= ngram_counts.FAN_OUT
+    assert all(shards <= hop.ranges * hop.lanes <= 1.1 * shards for hop in hops)
+
+
+def test_no_receiver_hears_from_all_who_have_a_frequent_word():
+    word, counts = np.array([1 << 63], np.uint64), np.ones((1, 2), np.int64)
+    senders = range(30_000)
+    for hop in ngram_counts.route(20_000):
+        senders = Counter(hop.requests(sender, word, counts)["receiver"][0] for sender in senders)
+        assert max(senders.values()) <= ngram_counts.FAN_OUT
+    assert len(senders) == 1
+
+
 def test_the_weights_are_those_of_expectation_maximisation_on_single_tokens(spark, rows, weights):
     split = documents(spark, rows).where("doc_id >= 0").select("text", F.pmod(doc_key(), F.lit(10)))
     parts = as_tuples(split)
