@@ -19,6 +19,8 @@ DAILY_STEPS = {
     "purchased": "sessions_with_purchase",
 }
 
+SALES_AMOUNTS = ("revenue", "repeat_revenue")
+
 WEEK = 7
 
 
@@ -41,23 +43,28 @@ def traffic_by_day(funnel: DataFrame, *session_sums: str) -> DataFrame:
     )
 
 
-def with_sales(traffic: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add each day's orders and revenue. A day without sessions gets no row, even with orders."""
+def sales_by_day(orders: DataFrame) -> DataFrame:
+    """Orders and unrounded revenue per day. Every column adds up over disjoint sets of users."""
     figures = {
         "transactions": F.count("*"),
-        "revenue": to_cents(amount_sum("order_value")),
+        "revenue": amount_sum("order_value"),
         "items_sold": F.sum("item_count"),
         "first_orders": F.count_if("is_first_order"),
         "repeat_orders": F.count(if_repeat("transaction_id")),
-        "repeat_revenue": to_cents(amount_sum(if_repeat("order_value"))),
+        "repeat_revenue": amount_sum(if_repeat("order_value")),
     }
-    sales = orders.groupBy(F.col("order_date").alias("event_date")).agg(*named(**figures))
-    return traffic.join(sales, "event_date", "left").fillna(0, list(figures))
+    return orders.groupBy(F.col("order_date").alias("event_date")).agg(*named(**figures))
+
+
+def with_sales(traffic: DataFrame, sales: DataFrame) -> DataFrame:
+    """Add ``sales_by_day``, in cents. A day without sessions gets no row, even with orders."""
+    rounded = sales.withColumns({name: to_cents(F.col(name)) for name in SALES_AMOUNTS})
+    return traffic.join(rounded, "event_date", "left").fillna(0, sales.drop("event_date").columns)
 
 
 def daily_totals(funnel: DataFrame, orders: DataFrame) -> DataFrame:
     """Users, sessions, funnel steps, orders and revenue per day."""
-    return with_sales(traffic_by_day(funnel, "pageviews", "products_viewed"), orders)
+    return with_sales(traffic_by_day(funnel, "pageviews", "products_viewed"), sales_by_day(orders))
 
 
 def shop_ratios() -> dict[str, Column]:
