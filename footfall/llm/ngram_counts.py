@@ -12,9 +12,8 @@ Requests thus stay long and every task's input bounded, however large the corpus
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import count, pairwise
 
 import numpy as np
@@ -24,9 +23,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import arrow_schema, map_slices
+from footfall.llm.batches import arrow_schema, map_slices, slices
 from footfall.llm.steps import Keep, working_tables
-from footfall.llm.words import Words, bounds_of, changes, followed_by, scramble
+from footfall.llm.words import Words, bounds_of, changes, distinct_hashes, followed_by, scramble
 
 BLOCK_BYTES = 4 << 20
 SHARD_TOKENS = 1_000_000
@@ -36,25 +35,49 @@ FAN_OUT = 1024
 PARTS = ("training", "retained")
 
 _END, _START = np.uint64(1), np.uint64(2)
-_BLOCK = "documents binary, n_tokens long, part_documents array<long>, part_tokens array<long>"
+# Texts are split in slices whose working arrays stay in the processor's cache.
+_SPLIT_BYTES = 256 << 10
+_BLOCK = (
+    "content struct<documents: binary, vocabulary: binary, numbers: binary>, "
+    "n_tokens long, part_documents array<long>, part_tokens array<long>"
+)
 _REQUEST = "receiver long, sender long, hashes binary, counts binary"
 _ANSWER = "receiver long, sender long, counts binary, n_distinct long"
 
 
 class Block:
-    """Some documents as one token sequence: each text's words, A-Z in lower case, then an end."""
+    """Some documents as one token sequence: each text's words, A-Z in lower case, then an end.
 
-    def __init__(self, documents: pa.RecordBatch):
-        words = Words.of(pc.ascii_lower(documents["text"]))
-        self.documents = documents
-        self.lengths = words.counts + 1
+    Texts are split and hashed once. A block keeps only its ``vocabulary``, the distinct hashes in
+    ascending order, and each token as a number in it.
+    """
+
+    def __init__(self, documents: pa.RecordBatch, vocabulary: np.ndarray, numbers: np.ndarray):
+        self.documents, self.vocabulary, self.numbers = documents, vocabulary, numbers
+        self.lengths = documents["n_tokens"].to_numpy()
         self.starts = bounds_of(self.lengths)[:-1]
-        self.tokens = np.insert(words.hashes(), words.bounds[1:], _END)
 
     @classmethod
-    def load(cls, stored: pa.Scalar) -> "Block":
-        stream = zstandard.decompress(stored.as_buffer())
-        return cls(pa.ipc.open_stream(stream).read_next_batch())
+    def of(cls, documents: pa.RecordBatch) -> "Block":
+        tokens, lengths = [], []
+        for rows in slices(documents["text"], _SPLIT_BYTES):
+            words = Words.of(pc.ascii_lower(documents["text"][rows]))
+            tokens.append(np.insert(words.hashes(), words.bounds[1:], _END))
+            lengths.append(words.counts + 1)
+        measured = documents.drop_columns("text").append_column("n_tokens", np.concatenate(lengths))
+        return cls(measured, *distinct_hashes(np.concatenate(tokens)))
+
+    @classmethod
+    def load(cls, stored: pa.StructScalar) -> "Block":
+        documents, vocabulary, numbers = (part.as_buffer() for part in stored.values())
+        documents = pa.ipc.open_stream(documents).read_next_batch()
+        return cls(documents, _unpack_ascending(vocabulary), _unpack(numbers).view(np.int64))
+
+    def packed(self) -> tuple[bytes, bytes, bytes]:
+        stream = pa.BufferOutputStream()
+        with pa.ipc.new_stream(stream, self.documents.schema) as writer:
+            writer.write_batch(self.documents)
+        return stream.getvalue().to_pybytes(), _pack_ascending(self.vocabulary), _pack(self.numbers)
 
     def in_part(self, part: str) -> np.ndarray:
         """Whether each token's document belongs to one of ``PARTS``."""
@@ -68,10 +91,18 @@ class Block:
 
     def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct n-gram hashes in ascending order, and which of them each token ends."""
-        hashes = self.tokens
+        if order == 1:
+            return self.vocabulary, self.numbers
+        hashes = tokens = self.vocabulary[self.numbers]
         for _ in range(order - 1):
-            hashes = scramble(followed_by(self.before(hashes, _START), self.tokens))
-        return np.unique(hashes, return_inverse=True)
+            hashes = scramble(followed_by(self.before(hashes, _START), tokens))
+        return distinct_hashes(hashes)
+
+    def counted(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-gram hashes in ascending order, with a column of counts per part."""
+        hashes, which = self.ngrams(order)
+        counts = [np.bincount(which[self.in_part(part)], minlength=len(hashes)) for part in PARTS]
+        return hashes, np.column_stack(counts)
 
 
 @dataclass(frozen=True)
@@ -90,7 +121,7 @@ class Hop:
         return {
             "receiver": in_range[firsts] * self.lanes + sender % self.lanes,
             "sender": np.full(len(parts), sender),
-            "hashes": [_pack(np.diff(hashes[part], prepend=np.uint64(0))) for part in parts],
+            "hashes": [_pack_ascending(hashes[part]) for part in parts],
             "counts": [_pack(counts[part].ravel()) for part in parts],
         }
 
@@ -99,8 +130,8 @@ class Inbox:
     """The requests that one receiver has got, and the distinct ``hashes`` among them in order."""
 
     def __init__(self, requests: pa.Table):
-        asked = [np.cumsum(_unpack(gaps)) for gaps in requests["hashes"].to_pylist()]
-        self.hashes, self._which = np.unique(np.concatenate(asked), return_inverse=True)
+        asked = [_unpack_ascending(hashes) for hashes in requests["hashes"].to_pylist()]
+        self.hashes, self._which = distinct_hashes(np.concatenate(asked))
         self._bounds = bounds_of([len(hashes) for hashes in asked])
         self._requests = requests
 
@@ -117,7 +148,7 @@ class Inbox:
         return {
             "receiver": self._requests["receiver"],
             "sender": self._requests["sender"],
-            "counts": [_pack(totals[rows].ravel()) for rows in asked],
+            "counts": [_pack(totals.take(rows, axis=0).ravel()) for rows in asked],
             "n_distinct": [n_distinct] + [0] * (len(asked) - 1),
         }
 
@@ -149,8 +180,8 @@ class CountedCorpus:
         documents, tokens = self.documents[part], self.tokens[part]
 
         def run(stored: pa.Table, answers: pa.Table) -> pa.Table:
-            block = Block.load(stored["documents"][0])
-            counts = np.empty((order, len(block.tokens)), np.int64)
+            block = Block.load(stored["content"][0])
+            counts = np.empty((order, len(block.numbers)), np.int64)
             contexts = np.full_like(counts, tokens)
             for n in range(order):
                 totals = _totals(answers.filter(pc.field("order") == n + 1))[:, PARTS.index(part)]
@@ -178,10 +209,10 @@ def count_ngrams(documents: DataFrame, order: int, keep: Keep) -> CountedCorpus:
     ).first()
     cores = documents.sparkSession.sparkContext.defaultParallelism
     first, *later = route(max(math.ceil(all_tokens / SHARD_TOKENS), cores))
-    blocks = blocks.select("block", "documents")
+    blocks = blocks.select("block", "content")
 
     def answers_for(n: int) -> DataFrame:
-        requests = map_slices(blocks, partial(_ask, n, first), _REQUEST, by="documents", limit=1)
+        requests = _asked(blocks, n, first)
         with working_tables(documents.sparkSession) as keep_under_way:
             return keep(_answered(requests, later, keep_under_way)).withColumn("order", F.lit(n))
 
@@ -213,26 +244,27 @@ def _answered(requests: DataFrame, onward: Sequence[Hop], keep: Keep) -> DataFra
 
 
 def _store_block(documents: pa.RecordBatch) -> dict:
-    stream = pa.BufferOutputStream()
-    with pa.ipc.new_stream(stream, documents.schema) as writer:
-        writer.write_batch(documents)
-    lengths = Words.of(documents["text"]).counts + 1
+    block = Block.of(documents)
     members = [documents[part].to_numpy(zero_copy_only=False) for part in PARTS]
     return {
-        "documents": [zstandard.compress(stream.getvalue())],
-        "n_tokens": [lengths.sum()],
+        "content": [block.packed()],
+        "n_tokens": [block.lengths.sum()],
         "part_documents": [[flags.sum() for flags in members]],
-        "part_tokens": [[lengths[flags].sum() for flags in members]],
+        "part_tokens": [[block.lengths[flags].sum() for flags in members]],
     }
 
 
-def _ask(order: int, hop: Hop, stored: pa.RecordBatch) -> dict:
-    block = Block.load(stored["documents"][0])
-    hashes, which = block.ngrams(order)
-    counts = np.column_stack(
-        [np.bincount(which[block.in_part(part)], minlength=len(hashes)) for part in PARTS]
-    )
-    return hop.requests(stored["block"][0].as_py(), hashes, counts)
+def _asked(blocks: DataFrame, order: int, hop: Hop) -> DataFrame:
+    """Each block's requests for its n-grams of one ``order``."""
+    schema = arrow_schema(_REQUEST)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for sender, content in zip(batch["block"].to_pylist(), batch["content"], strict=True):
+                requests = hop.requests(sender, *Block.load(content).counted(order))
+                yield pa.RecordBatch.from_pydict(requests, schema)
+
+    return blocks.mapInArrow(run, _REQUEST)
 
 
 def _relay(hop: Hop, requests: pa.Table) -> dict:
@@ -256,13 +288,26 @@ def _totals(answers: pa.Table) -> np.ndarray:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """64-bit integers with bytes of equal significance together, so that zero bytes vanish."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """64-bit integers without their unused high bytes, those of equal significance together."""
+    width = max(-(-int(values.max()).bit_length() // 8), 1)
+    planes = values.view(np.uint8).reshape(-1, 8).T[:width]
+    return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes), 1)
+
+
+def _unpack(packed: bytes | pa.Buffer) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    for significance, plane in enumerate(planes):
+        values[:, significance] = plane
+    return values.view(np.uint64).ravel()
+
+
+def _pack_ascending(hashes: np.ndarray) -> bytes:
+    return _pack(np.diff(hashes, prepend=np.uint64(0)))
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.ravel().view(np.uint64)
+def _unpack_ascending(packed: bytes | pa.Buffer) -> np.ndarray:
+    return np.cumsum(_unpack(packed))
 
 
 def _unpack_counts(packed: pa.ChunkedArray) -> np.ndarray:

@@ -58,6 +58,27 @@ def changes(values: np.ndarray) -> np.ndarray:
     return first
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes in ascending order, and which of them each of ``hashes`` is.
+
+    Sorting values is several times faster than sorting positions, so each position rides in the
+    low bits of its hash. Hashes that differ only in those bits are put in order afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = hashes & ~low_bits
+    keys |= np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    keys &= low_bits
+    order = keys.view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, stable=True)]
+        ordered = hashes[order]
+    first, which = changes(ordered), np.empty(len(hashes), np.int64)
+    which[order] = np.cumsum(first) - 1
+    return ordered[first], which
+
+
 @dataclass(frozen=True)
 class Words:
     """Word w is ``data[starts[w]:ends[w]]``; text t has the words ``bounds[t]:bounds[t + 1]``."""

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from footfall.llm.batches import slices
-from footfall.llm.words import Words
+from footfall.llm.words import Words, distinct_hashes
 from tests.llm.corpora import words
 
 TEXTS = st.lists(st.text("aaaaaab\x00é🙂 \n\t\x1c", max_size=40), max_size=6)
@@ -42,3 +42,13 @@ def test_slices_cover_every_value_once_and_never_cut_one():
         ["", "cc"],
     ]
     assert list(slices(texts[:0])) == []
+
+
+def test_distinct_hashes_tell_apart_values_that_differ_only_in_their_last_bits():
+    rng = np.random.default_rng(0)
+    for size in (0, 1, 2, 5000):
+        hashes = rng.choice(rng.integers(2**64, size=300, dtype=np.uint64), size)
+        for own in (hashes, hashes ^ rng.integers(4, size=size, dtype=np.uint64)):
+            distinct, which = distinct_hashes(own)
+            assert distinct.tolist() == sorted(set(own.tolist()))
+            assert distinct[which].tolist() == own.tolist()
