@@ -22,6 +22,7 @@ MAGNITUDES = 64
 MAX_ORDER = 3
 TOLERANCE = 1e-6
 
+_TOKENS_AT_ONCE = 16_384
 _CELLS = "cell long, bucket long, n long, sums array<double>"
 _SCORES = (
     "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, "
@@ -127,19 +128,30 @@ def _tally_deleted(vocabulary: int, block: Block, counts: np.ndarray, contexts:
     return {"cell": cells, "bucket": buckets[first], "n": n, "sums": rows_as_lists(sums)}
 
 
+def _log_probabilities(
+    weights: np.ndarray, vocabulary: int, counts: np.ndarray, contexts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of each token, under add-one unigrams and under the mixture."""
+    buckets = _buckets(contexts)
+    mixture = zip(weights.T, _estimates(vocabulary, counts, contexts), strict=True)
+    probability = sum(weight.take(buckets) * estimate for weight, estimate in mixture)
+    return np.log10((counts[0] + 1) / (contexts[0] + vocabulary + 1)), np.log10(probability)
+
+
 def _score(
     weights: np.ndarray, vocabulary: int, block: Block, counts: np.ndarray, contexts: np.ndarray
 ) -> dict:
-    buckets, train_tokens = _buckets(contexts), contexts[0]
-    mixture = zip(weights.T, _estimates(vocabulary, counts, contexts), strict=True)
-    probability = sum(weight[buckets] * estimate for weight, estimate in mixture)
-    add_one = (counts[0] + 1) / (train_tokens + vocabulary + 1)
+    logs = np.empty((2, counts.shape[1]))
+    # Short runs of tokens keep the many working arrays in the processor's cache.
+    for start in range(0, counts.shape[1], _TOKENS_AT_ONCE):
+        run = np.s_[:, start : start + _TOKENS_AT_ONCE]
+        logs[run] = _log_probabilities(weights, vocabulary, counts[run], contexts[run])
     return {
         "doc_id": block.documents["doc_id"],
         "training": block.documents["training"],
         "n_tokens": block.lengths,
         "n_known": np.add.reduceat(counts[0] > 0, block.starts, dtype=np.int64),
-        "train_tokens": train_tokens[block.starts],
-        "unigram_score": np.add.reduceat(np.log10(add_one), block.starts),
-        "score": np.add.reduceat(np.log10(probability), block.starts),
+        "train_tokens": contexts[0, block.starts],
+        "unigram_score": np.add.reduceat(logs[0], block.starts),
+        "score": np.add.reduceat(logs[1], block.starts),
     }
