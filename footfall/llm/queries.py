@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.bpe import Tokenizer, encode_documents
 from footfall.llm.columns import words_of
+from footfall.llm.jaccard_join import jaccard_components
 from footfall.llm.language_model import score_documents
 from footfall.llm.licenses import find_licenses
 from footfall.llm.mixing import plan_mix
@@ -142,6 +143,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under the exact join: a Jaccard index of 0.8 on runs of five words."""
+    return jaccard_components(side_table(spark, data_dir, "documents"))
+
+
 def _in_fold(remainder: int, of: int) -> Column:
     """A stable split by id. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)

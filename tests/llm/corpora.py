@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from itertools import combinations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -48,6 +49,36 @@ def prose(rng: random.Random, n_words: int) -> str:
     return "".join(word() + rng.choice([" "] * 12 + [". ", ", ", ".\n"]) for _ in range(n_words))
 
 
+def crowded_corpus() -> list[tuple]:
+    """Edited copies around the threshold, a chain, a shared passage, short texts and odd rows."""
+    rng = random.Random(0)
+    original, passage, long = (prose(rng, n).split() for n in (100, 60, 140))
+
+    def edited(changes: int) -> str:
+        places = rng.sample(range(len(original)), changes)
+        return " ".join(f"x{rng.random()}" if i in places else w for i, w in enumerate(original))
+
+    texts = [
+        *(edited(rng.choice([1, 2, 2, 3, 3])) for _ in range(150)),
+        *(" ".join(passage) + " " + prose(rng, rng.randint(4, 30)) for _ in range(150)),
+        *(" ".join(long[start : start + 60]) for start in range(0, 80, 5)),
+        *["a b c d e f g", "A B C D E F G h", "a b", "A\tb", "a b c", "É", "é"],
+        *ODD_TEXTS * 2,
+    ]
+    rows = list(zip(rng.sample(range(-50, 1000), len(texts)), texts, strict=True))
+    without_id = [(None, "a b"), (None, "alone"), (None, None)]
+    return [*rows, rows[0], (rows[1][0], "another text"), *without_id]
+
+
+def templated_pages(count: int, choices: int = 8) -> list[str]:
+    """One page of 200 words, with twelve slots that are each filled from a few words."""
+    rng = random.Random(4)
+    return [
+        " ".join(f"s{n}-{rng.randrange(choices)}" if n % 16 == 8 else f"t{n}" for n in range(200))
+        for _ in range(count)
+    ]
+
+
 def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
@@ -56,6 +87,29 @@ def lower_words(text: str | None) -> list[str]:
     return words(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
 
 
+def shingle_set(text: str | None, width: int) -> set[tuple]:
+    own = lower_words(text)
+    return {tuple(own[i : i + width]) for i in range(max(len(own) - width + 1, bool(own)))}
+
+
+def is_link(a: set, b: set) -> bool:
+    shared = len(a & b)
+    return bool(a) and 100 * shared >= 80 * (len(a) + len(b) - shared)
+
+
+def components_of(rows: list[tuple], width: int) -> list[tuple]:
+    """Each row's id, number of shingles and smallest connected id, by comparing all pairs."""
+    sets, group = [shingle_set(text, width) for _, text in rows], list(range(len(rows)))
+    for a, b in combinations(range(len(rows)), 2):
+        if group[a] != group[b] and is_link(sets[a], sets[b]):
+            group = [group[a] if g == group[b] else g for g in group]
+    named = [(i, g) for (i, _), g in zip(rows, group, strict=True) if i is not None]
+    return in_order(
+        (doc_id, len(shingles), min((i for i, g in named if g == own), default=None))
+        for (doc_id, _), shingles, own in zip(rows, sets, group, strict=True)
+    )
+
+
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 

@@ -11,62 +11,20 @@ from footfall.llm.near_duplicates import Likeness, drop_near_duplicates, find_ne
 from footfall.llm.steps import working_tables
 from footfall.session import small_table
 from tests.llm.corpora import (
-    ODD_TEXTS,
     as_tuples,
+    components_of,
+    crowded_corpus,
     documents,
-    in_order,
-    lower_words,
+    is_link,
     prose,
     with_clashing_columns,
 )
 
 
-def is_link(a: set, b: set) -> bool:
-    return bool(a) and 100 * len(a & b) >= 80 * len(a | b)
-
-
-def brute_force(rows: list[tuple], width: int) -> list[tuple]:
-    sets = [
-        {tuple(own[i : i + width]) for i in range(max(len(own) - width + 1, 1))} if own else set()
-        for own in (lower_words(text) for _, text in rows)
-    ]
-    group = list(range(len(rows)))
-    for a, b in combinations(range(len(rows)), 2):
-        if group[a] != group[b] and is_link(sets[a], sets[b]):
-            group = [group[a] if g == group[b] else g for g in group]
-    named = [(i, g) for (i, _), g in zip(rows, group, strict=True) if i is not None]
-    ids = [[i for i, g in named if g == own] for own in group]
-    return in_order(
-        (doc_id, len(shingles), min(others, default=None), doc_id == min(others, default=None))
-        for (doc_id, _), shingles, others in zip(rows, sets, ids, strict=True)
-    )
-
-
-def crowded_corpus() -> list[tuple]:
-    """Edited copies around the threshold, a chain, a shared passage, short texts and odd rows."""
-    rng = random.Random(0)
-    original, passage, long = (prose(rng, n).split() for n in (100, 60, 140))
-
-    def edited(changes: int) -> str:
-        places = rng.sample(range(len(original)), changes)
-        return " ".join(f"x{rng.random()}" if i in places else w for i, w in enumerate(original))
-
-    texts = [
-        *(edited(rng.choice([1, 2, 2, 3, 3])) for _ in range(150)),
-        *(" ".join(passage) + " " + prose(rng, rng.randint(4, 30)) for _ in range(150)),
-        *(" ".join(long[start : start + 60]) for start in range(0, 80, 5)),
-        *["a b c d e f g", "A B C D E F G h", "a b", "A\tb", "a b c", "É", "é"],
-        *ODD_TEXTS * 2,
-    ]
-    rows = list(zip(rng.sample(range(-50, 1000), len(texts)), texts, strict=True))
-    without_id = [(None, "a b"), (None, "alone"), (None, None)]
-    return [*rows, rows[0], (rows[1][0], "another text"), *without_id]
-
-
 def test_components_equal_a_comparison_of_all_pairs(spark):
     rows = crowded_corpus()
     found = find_near_duplicates(with_clashing_columns(documents(spark, rows)), Likeness(4))
-    assert as_tuples(found) == brute_force(rows, 4)
+    assert as_tuples(found) == [(*row, row[0] == row[2]) for row in components_of(rows, 4)]
 
 
 def test_exactly_one_row_of_each_group_stays(spark):

@@ -18,10 +18,13 @@ REPORTS = (
     queries.repeated_passages,
     queries.language_model_scores,
     queries.source_mix,
+    queries.jaccard_groups,
 )
 
 
-@pytest.mark.parametrize("query", [queries.near_duplicates, queries.repeated_passages])
+@pytest.mark.parametrize(
+    "query", [queries.near_duplicates, queries.repeated_passages, queries.jaccard_groups]
+)
 def test_a_report_equals_its_statement(spark, shop, query):
     connection = duckdb.connect()
     connection.read_parquet(f"{shop}/documents.parquet").create_view("documents")
