@@ -12,6 +12,9 @@ from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 20
 
+# A batch is held by both the JVM and the Python worker, and is cut into slices anyway.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}
+
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of texts or lists with about ``limit`` bytes or entries. No value is ever cut."""

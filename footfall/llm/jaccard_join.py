@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
 from footfall.llm import copies
-from footfall.llm.batches import lists, map_slices
+from footfall.llm.batches import SMALL_BATCHES, lists, map_slices
 from footfall.llm.columns import identified
 from footfall.llm.meetings import ranked_by_component, verified_links
 from footfall.llm.segments import Partition, cheapest_probes
@@ -34,6 +34,7 @@ from footfall.llm.shingle_sets import ExactSets, hashed_sets, set_columns
 from footfall.llm.steps import Keep, stored, working_tables
 from footfall.llm.words import bounds_of, owners
 from footfall.operators.joins import SaltedJoin, salted_join
+from footfall.session import overridden
 
 _ENTRIES = "node long, size long, oddness double, band int, segment int, deleted boolean, key long"
 
@@ -80,7 +81,7 @@ def jaccard_join(docs: DataFrame, overlap: Overlap = Overlap()) -> JaccardJoin:
     A group of n near copies has about n squared links; ``jaccard_components`` does without them.
     Nulls, long texts, repeats, other columns and empty tables are treated as they are there.
     """
-    with working_tables(docs.sparkSession) as keep:
+    with overridden(docs.sparkSession, SMALL_BATCHES), working_tables(docs.sparkSession) as keep:
         index = _Index(docs, overlap, keep)
         each_alone = index.suspects.select("node", *named(component="node", rank="node"))
         pairs = keep(index.links(each_alone))
@@ -108,11 +109,11 @@ def jaccard_components(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFra
     has no other id. Long texts are read whole, other columns are ignored, and an empty table gives
     no rows.
     """
-    with working_tables(docs.sparkSession) as keep:
+    with overridden(docs.sparkSession, SMALL_BATCHES), working_tables(docs.sparkSession) as keep:
         index = _Index(docs, overlap, keep)
         labels = index.suspects.select("node", F.col("node").alias("component"))
-        labels = copies.merged(labels, index.likeliest_links(), keep)
-        rest = index.links(ranked_by_component(labels, keep)).select("a", "b")
+        labels = copies.merged(labels, keep(index.likeliest_links()), keep)
+        rest = keep(index.links(ranked_by_component(labels, keep)).select("a", "b").distinct())
         return stored(index.documents(copies.merged(labels, rest, keep), "component_id"))
 
 
