@@ -76,8 +76,13 @@ def key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
 
 
+def sized_join(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """As ``lookup``, for a stored table that does not know how busy its keys are in ``rows``."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return SaltedJoin.sized_by(rows, *keys)(rows, table, how)
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` that have one of ``keys``, a stored table of distinct key columns."""
-    if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return SaltedJoin.sized_by(rows, *keys.columns)(rows, keys, "left_semi")
+    return sized_join(rows, keys, *keys.columns, how="left_semi")

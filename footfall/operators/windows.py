@@ -160,6 +160,20 @@ def running_min(value: ColumnOrName) -> Measure:
     )
 
 
+def min_ahead(value: ColumnOrName, order: str) -> Measure:
+    """The smallest ``value`` from the row onwards, for rows sorted by the column ``order``."""
+
+    def backwards(window: WindowSpec) -> WindowSpec:
+        return window.orderBy(F.desc(order))
+
+    return Measure(
+        within=lambda block: F.min(value).over(so_far(backwards(block))),
+        summary=lambda _, block: F.min(value).over(block),
+        across=lambda part, blocks: F.min(part).over(_before(backwards(blocks))),
+        finish=F.least,
+    )
+
+
 def total(value: ColumnOrName) -> Measure:
     """The sum of ``value`` over the whole group, null without values."""
     return Measure(

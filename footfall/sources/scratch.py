@@ -50,21 +50,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, but in a Parquet table, which pays for many or wide rows."""
+    return _written(rows, new_folder(rows.sparkSession, "table"))
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yields a function that keeps rows in a Parquet table until the block ends.
-
-    Unlike a checkpoint such a table is compressed and read by column, which pays for large rows.
-    """
+    """Yields a function like ``stored`` whose tables are removed when the block ends."""
     folder = new_folder(spark, "tables")
-
-    def keep(rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path, compression="zstd")
-        return spark.read.schema(rows.schema).parquet(path)
-
     try:
-        yield keep
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
         file_system, location = locate(spark, folder)
         file_system.delete(location, True)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

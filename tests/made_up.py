@@ -128,6 +128,7 @@ def event(
     items=(),
     order=None,
     revenue=None,
+    page=None,
 ) -> dict:
     """An export row, ``at`` seconds after midnight UTC of a Monday."""
     params = {
@@ -143,7 +144,8 @@ def event(
             {"key": key, "value": {"int_value": value}}
             for key, value in params.items()
             if value is not None
-        ],
+        ]
+        + [{"key": "page_location", "value": {"string_value": page}}] * (page is not None),
         "user_pseudo_id": user,
         "device": {"category": device},
         "geo": {"country": country},
@@ -193,6 +195,7 @@ class _Messy(random.Random):
     MEDIA = ("cpc", "CPC", "organic", "organic", "referral", "email", "affiliate", "", None, None)
     CATEGORIES = ("Tools", "Bed, Bath", "Décor", "", 'The "best"')
     PRICES = (14.99, 15.0, 0.005, 1.005, 29.995, 60.0, 100.0, 0.0, -3.0, 7.123456)
+    PAGES = ("/", "/?from=mail", "/Cart", "/cart#sum?", "#", "/é", "/", None)
     REVENUES = (10.0, 10.0, 10.005, 29.97, 0.0, -5.0, 1.0049, 120.5, 333.3333, 47.11)
 
     def maybe(self, options, missing=0.1):
@@ -235,6 +238,7 @@ class _Messy(random.Random):
                     items=self.maybe([items]),
                     order=order,
                     revenue=self.maybe(self.REVENUES),
+                    page=self.PAGES[(len(rows) ** 2 + len(items) + start) % len(self.PAGES)],
                     **(context if self.random() < 0.8 else self.context()),
                 )
                 lost = ["event_params", "device", "geo", "traffic_source", "ecommerce"]

@@ -114,6 +114,18 @@ def local_path(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 
 
+def files_under(folder: Path | str) -> dict[Path, tuple[int, int]]:
+    """The size and change time of every file but checksums, by its path within ``folder``."""
+    files = (path for path in Path(folder).rglob("[!.]*") if path.is_file())
+    return {f.relative_to(folder): (f.stat().st_size, f.stat().st_mtime_ns) for f in files}
+
+
+def changed_folders(before: dict, folder: Path | str) -> set[str]:
+    """The subfolders in which a file has come, gone or changed since ``files_under`` looked."""
+    differences = before.items() ^ files_under(folder).items()
+    return {path.parts[0] for path, _ in differences if len(path.parts) > 1}
+
+
 def assert_has(row: dict, **values: object) -> None:
     assert {name: row[name] for name in values} == values
 

@@ -61,6 +61,16 @@ def test_split_window_equals_a_plain_window(rows, by, blocks):
     assert_same_rows(split, rows.withColumns(wanted))
 
 
+def test_minima_behind_and_ahead_equal_those_of_plain_windows(rows):
+    rare = F.when(F.col("id") % 23 == 0, F.col("id") * 7 % 100)
+    measures = {"behind": windows.running_min(rare), "ahead": windows.min_ahead(rare, "id")}
+    in_team = Window.partitionBy("team")
+    orders = {"behind": F.asc("id"), "ahead": F.desc("id")}
+    wanted = {name: F.min(rare).over(in_team.orderBy(order)) for name, order in orders.items()}
+    split = windows.split_window(rows, ["team"], ["id"], **measures)
+    assert_same_rows(split, rows.withColumns(wanted))
+
+
 def test_totals_reach_every_row(rows):
     wanted = rows.withColumn("total", F.sum("weight").over(Window.partitionBy("team")))
     assert_same_rows(windows.with_totals(rows, ["team"], "id", total="weight"), wanted)
