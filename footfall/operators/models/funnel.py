@@ -1,12 +1,13 @@
 """The funnel of each session: steps reached, and its place among the user's visits."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import built_once, first_match
 from footfall.functions.dates import days_between
 from footfall.functions.events import is_event
 from footfall.layouts import FCT_FUNNEL
+from footfall.operators.joins import HOT_KEYS, key_sizes
 from footfall.operators.windows import (
     hashed,
     is_alone,
@@ -15,6 +16,7 @@ from footfall.operators.windows import (
     previous,
     split_window,
     total,
+    whole,
 )
 from footfall.vocabulary import MOVES, NO_PRICE_BAND, PRICE_BANDS, STEP_FLAGS, STEPS
 
@@ -24,6 +26,7 @@ SEQUENCE_COLUMNS = (
     "days_since_previous_session",
     "user_type",
 )
+BUSY_USER_SESSIONS = 20_000
 VISIT_ORDER = ("session_start", "session_id")
 STEP_TIMES = {flag: f"{flag}_at" for flag in STEP_FLAGS}
 
@@ -63,12 +66,7 @@ def with_sequence(sessions: DataFrame) -> DataFrame:
         previous_date=previous("session_date"),
         is_first_visit=is_first(),
     )
-    return ordered.withColumns(
-        {
-            "days_since_previous_session": days_between("previous_date", "session_date"),
-            "user_type": _user_type(),
-        }
-    ).drop("previous_date", "is_first_visit")
+    return _with_gap_and_type(ordered)
 
 
 def with_user_type(sessions: DataFrame) -> DataFrame:
@@ -95,16 +93,19 @@ def with_labels(facts: DataFrame) -> DataFrame:
     return facts.withColumns(_label_columns())
 
 
-def fct_funnel(facts: DataFrame, starts: DataFrame | None = None) -> DataFrame:
-    """The funnel table from ``session_facts``: steps, visit sequence and all slicing dimensions.
+def fct_funnel(facts: DataFrame) -> DataFrame:
+    """The funnel table from stored ``session_facts``: steps, visit sequence and all dimensions.
 
-    Sessions are numbered as narrow rows and joined back, so the wide ones move at most once.
-    ``starts`` can give the same sessions' ids and times from a cheaper plan.
+    A count finds the users with too many sessions for one task. Only theirs are numbered in blocks;
+    all others need a single shuffle.
     """
-    key = ["ga_session_id", "user_id"]
-    narrow = (facts if starts is None else starts).select(*key, *VISIT_ORDER, "session_date")
-    numbers = with_sequence(narrow).select(*key, *SEQUENCE_COLUMNS)
-    return FCT_FUNNEL.select(with_labels(facts.join(numbers.hint("merge"), key)))
+    sizes = key_sizes(facts, ["user_id"]).where(F.col("n_rows") > BUSY_USER_SESSIONS)
+    busy = [user for user, _ in sizes.orderBy(F.desc("n_rows")).take(HOT_KEYS)]
+    is_busy = F.col("user_id").isin(busy)
+    numbered = _with_plain_sequence(facts.where(~is_busy))
+    if busy:
+        numbered = numbered.unionByName(with_sequence(facts.where(is_busy)))
+    return FCT_FUNNEL.select(with_labels(numbered))
 
 
 def with_cumulative_steps(sessions: DataFrame) -> DataFrame:
@@ -126,6 +127,23 @@ def cumulative_funnel(sessions: DataFrame) -> DataFrame:
     return with_cumulative_steps(sessions).select("session_id", "user_id", *steps)
 
 
+def _with_plain_sequence(sessions: DataFrame) -> DataFrame:
+    visits = Window.partitionBy("user_id").orderBy(*VISIT_ORDER)
+    numbers = {
+        "session_seq": F.row_number().over(visits),
+        "user_total_sessions": F.count("*").over(whole(visits)),
+        "previous_date": F.lag("session_date").over(visits),
+        "is_first_visit": F.row_number().over(visits) == 1,
+    }
+    return _with_gap_and_type(sessions.withColumns(numbers))
+
+
+def _with_gap_and_type(numbered: DataFrame) -> DataFrame:
+    gap = days_between("previous_date", "session_date")
+    columns = {"days_since_previous_session": gap, "user_type": _user_type()}
+    return numbered.withColumns(columns).drop("previous_date", "is_first_visit")
+
+
 def _user_type() -> Column:
     return F.when(F.col("is_first_visit"), "New").otherwise("Returning")
 

@@ -27,7 +27,7 @@ from footfall.functions.events import (
 from footfall.functions.exact import amount, amount_sum, rounded_ratio, to_cents
 from footfall.operators.joins import matching
 from footfall.operators.models.funnel import step_times, with_steps
-from footfall.vocabulary import MOVES, STEP_FLAGS
+from footfall.vocabulary import COMMON_EVENTS, MOVES, STEP_FLAGS
 
 # The parts of the ids, which are narrower than the ids. A number leads because it sorts fastest.
 SESSION_KEY = ["ga_session_id", "user_id"]
@@ -150,12 +150,6 @@ def session_progress(staged: DataFrame) -> DataFrame:
     return sessions.select(session_id(), "user_id", *_progress())
 
 
-def session_starts(staged: DataFrame) -> DataFrame:
-    """Only each session's key, id, date and start."""
-    first = named(session_date=F.min("event_date"), session_start=F.min("event_timestamp"))
-    return in_sessions(staged).groupBy(SESSION_KEY).agg(session_id(), *first)
-
-
 def merge_progress(pieces: DataFrame) -> DataFrame:
     """The ``session_progress`` of a whole log, given the union of that of its pieces."""
     return _merge(pieces, ["session_id", "user_id"], _progress())
@@ -221,19 +215,27 @@ def _outline() -> dict[str, Fold]:
 def _by_variant(rows: DataFrame) -> DataFrame:
     """The outline, reduced by hash to a session's few variants of attributes before any sort.
 
-    A hash aggregate can only keep values of fixed width. So the order of events is one number:
-    their time, followed by as much of their id as a decimal has room for.
+    A hash aggregate can only keep values of fixed width, which an event's id is not. But within a
+    session the id follows from the name and the time. So the first time of each common name is
+    kept, other names stay apart, and whole ids are compared only for a variant's first moment.
     """
-    id_digits = 15
-    leading_id = F.conv(F.substring("event_id", 1, id_digits), 16, 10).cast("long")
-    arrival = F.unix_micros("event_timestamp").cast("decimal(19,0)") * 16**id_digits + leading_id
+    micros, is_common = F.unix_micros("event_timestamp"), F.col("event_name").isin(*COMMON_EVENTS)
+    firsts = (F.min(F.when(is_event(name), micros)) for name in COMMON_EVENTS)
+    openers = (F.when(at == F.min(micros), n) for at, n in zip(firsts, COMMON_EVENTS, strict=True))
+    visit, user = map(F.col, SESSION_KEY)
+    ids = F.transform(
+        F.array_compact(F.array_append("openers", F.col("rare_name"))),
+        lambda name: event_key(user, F.col("arrived"), name, visit),
+    )
     traffic = F.col("source"), F.col("medium")
     implied = {"channel_group": channel_group(*traffic), "source_medium": source_medium(*traffic)}
+    attributes = [name for name in ENTRY_ATTRIBUTES if name not in implied]
     variants = (
-        rows.groupBy(*SESSION_KEY, *(name for name in ENTRY_ATTRIBUTES if name not in implied))
-        .agg(*_folded(_figures), F.min(arrival).alias("arrival"))
-        .withColumns(implied)
-        .withColumns({name: sortable(name, "arrival") for name in ENTRY_ATTRIBUTES})
+        rows.withColumn("rare_name", F.when(~is_common, F.col("event_name")))
+        .groupBy(*SESSION_KEY, *attributes, "rare_name")
+        .agg(*_folded(_figures), *named(arrived=F.min(micros), openers=F.array(*openers)))
+        .withColumns({**implied, "first_id": F.array_min(ids)})
+        .withColumns({name: sortable(name, "arrived", "first_id") for name in ENTRY_ATTRIBUTES})
     )
     return _merge(variants, SESSION_KEY, _outline())
 

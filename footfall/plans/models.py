@@ -16,10 +16,11 @@ from footfall.operators.models import (
     users,
 )
 from footfall.sources.inputs import raw_events
+from footfall.sources.scratch import stored
 
 
 class Models:
-    """The same tables as a stored ``Warehouse``, with nothing stored or cached.
+    """The same tables as a stored ``Warehouse``, computed when they are asked for.
 
     Spark prunes every aggregate, window and join whose columns a query leaves unused, so one
     question costs far less than a build. For many questions, build the warehouse once instead.
@@ -67,8 +68,8 @@ class Models:
 
     @cached_property
     def fct_funnel(self) -> DataFrame:
-        facts = sessions.whole_session_facts(self.stg_events)
-        return funnel.fct_funnel(facts, sessions.session_starts(self.stg_events))
+        """The one table that is not lazy: its sessions are stored, to be counted and numbered."""
+        return funnel.fct_funnel(stored(sessions.whole_session_facts(self.stg_events)))
 
     @cached_property
     def fct_orders(self) -> DataFrame:

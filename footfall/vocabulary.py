@@ -39,6 +39,12 @@ STEPS = (
 )
 STEP_FLAGS = tuple(step.flag for step in STEPS)
 
+# The events that trackers usually send. Others give the same results, at a little more cost.
+COMMON_EVENTS = (
+    *("session_start", "first_visit", "page_view", "scroll", "user_engagement"),
+    *("view_item_list", "select_item", "remove_from_cart", *(step.event for step in STEPS)),
+)
+
 # The timed moves through the funnel, as (from step, to step).
 MOVES = {
     "sec_view_to_cart": ("viewed_product", "added_to_cart"),

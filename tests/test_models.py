@@ -3,6 +3,9 @@
 import hashlib
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
 from footfall.operators.models import cohorts, funnel, products, sessions
 from footfall.operators.reports import retention
 from tests.made_up import DAY, HOUR, event, item, models, table
@@ -21,6 +24,16 @@ def test_an_event_keeps_one_row_per_item_and_at_least_one(spark):
     assert sessions.dedupe_events(log.stg_events).count() == 3
 
 
+@pytest.mark.parametrize("facts", [sessions.session_facts, sessions.whole_session_facts])
+def test_simultaneous_events_are_ordered_by_the_last_digit_of_their_ids(spark, monkeypatch, facts):
+    devices = {"3": "desktop", "2": "mobile", "1": "tablet", "4": "tablet"}
+    staged = models(spark, *(event(digit, device=own) for digit, own in devices.items())).stg_events
+    # The ids are made up so that they differ only at the very end.
+    forged = staged.withColumn("event_id", F.lpad("event_name", 32, "a"))
+    monkeypatch.setattr(sessions, "event_key", lambda user, at, name, visit: F.lpad(name, 32, "a"))
+    assert facts(forged).select("device_category").collect() == [("tablet",)]
+
+
 def test_the_first_parameter_with_a_key_decides_even_if_it_is_empty(spark):
     def with_params(*params):
         return event() | {"event_params": [None, {"key": None}, *params]}
