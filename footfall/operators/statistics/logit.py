@@ -3,32 +3,30 @@
 MLlib's solvers return numbers even when the likelihood has no finite maximum, and an odds ratio
 from such a fit misleads. This fit notices, and reports null estimates instead.
 
-Indicators are constant within a cell, a combination of factor levels, so each iteration is one
-grouped sum over the numeric predictors alone. Only those sums, a few per cell, leave the cluster.
-The levels of one factor never share a row, so the factor with the most levels is solved for by
-division, and the work grows only in proportion to its levels.
+Every iteration sums the likelihood over stored, counted patterns of predictors (``likelihood``). A
+model of up to ``DENSE_TERMS`` terms fetches its small matrix. A larger one finds the same steps
+with its levels in tables (``elimination``).
 """
 
-import json
 import logging
 import math
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
 from footfall.functions.distributions import two_sided_p_value
 from footfall.functions.proportions import DEFAULT_ALPHA, critical_value
+from footfall.operators.joins import lookup
+from footfall.operators.statistics.elimination import Keep, WideModel, WidePoint
+from footfall.operators.statistics.likelihood import DensePoint, Design
+from footfall.operators.windows import position, split_window
 from footfall.session import small_table
-from footfall.sources.scratch import temporary_tables
+from footfall.sources.scratch import materialize, temporary_tables
 
 logger = logging.getLogger(__name__)
 
@@ -37,8 +35,8 @@ INTERCEPT = "Intercept"
 # The fit has converged when a step moves no row's log-odds by more than this.
 TOLERANCE = 1e-5
 
-# Terms count as collinear below this eigenvalue of the information matrix, scaled to correlations.
-COLLINEAR = 1e-11
+# The most terms of which the whole information matrix is fetched.
+DENSE_TERMS = 200
 
 # The outcomes count as separable after this many steps in a row that gain next to no likelihood
 # and yet move some log-odds far and do not shrink.
@@ -46,8 +44,6 @@ RUNAWAY_STEPS = 3
 NEGLIGIBLE_GAIN = 1e-8
 LONG_MOVE = 0.1
 
-Level = tuple[str, str]
-
 
 class Ending(Enum):
     """How a fit ended. Only a converged one has estimates."""
@@ -85,35 +81,32 @@ def fit_logit(
     Rows with a null predictor are left out. So are the rows of a level in which all share one
     outcome, since its odds ratio would be zero or infinite; that level gets null estimates.
     """
-    predictors = [*factors, *numeric]
-    patterns = (
-        rows.dropna(subset=[outcome, *predictors])
-        .groupBy(predictors)
-        .agg(*named(_trials=F.count("*"), _successes=F.sum(F.col(outcome).cast("long"))))
-    )
-    with temporary_tables(rows.sparkSession) as keep:
-        patterns = keep(patterns)
-        cells = _cells(patterns, list(factors), numeric)
-        levels = {factor: _mixed_outcomes(cells, factor) for factor in factors}
-        for factor, own in levels.items():
-            cells = cells.filter(pa.array(map(own.get, cells[factor].to_pylist()), pa.bool_()))
-        indicators = sorted((f, v) for f in factors for v in levels[f] if v != factors[f])
-        ending, iterations, estimates = Ending.NO_ROWS, 0, {}
-        if len(cells):
-            fitted = [(factor, level) for factor, level in indicators if levels[factor][level]]
-            model = _Model(patterns, cells, numeric, list(factors), fitted, keep)
-            ending, iterations, estimates = _maximise(model, max_iterations)
+    spark, width = rows.sparkSession, 1 + len(numeric)
+    with temporary_tables(spark) as keep:
+        patterns = keep(_patterns(rows, outcome, numeric, list(factors)))
+        levels, sizes = _numbered_levels(patterns, factors, width, keep)
+        design, used = _design(patterns, levels, len(factors), width, sum(sizes), keep)
+        if not used:
+            ending, iterations, estimates = Ending.NO_ROWS, 0, None
+        elif design.n_terms <= max(DENSE_TERMS, width):
+            start = DensePoint(design, np.zeros(design.n_terms))
+            ending, iterations, estimates = _maximise(start, max_iterations)
+        else:
+            start = WideModel(design, design.n_terms - max(sizes), keep).start()
+            ending, iterations, estimates = _maximise(start, max_iterations)
+        if estimates is None:
+            estimates = small_table(spark, [], "term long, coefficient double, variance double")
+        names = small_table(spark, list(enumerate([INTERCEPT, *numeric])), "term long, name string")
+        names = names.union(levels.where("NOT is_base").select("term", "name"))
+        terms = materialize(names.join(estimates, "term", "left"))
     severity = logging.INFO if ending is Ending.CONVERGED else logging.WARNING
     logger.log(severity, "the fit of %s %s (%d iterations)", outcome, ending.value, iterations)
-
-    terms = [(term, *estimates.get(term, (None, None))) for term in _terms(numeric, indicators)]
-    table = small_table(rows.sparkSession, terms, "term string, coefficient double, error double")
-    used = F.lit(sum(cells["_trials"].to_pylist())).cast("long")
-    return LogitFit(table.select("term", *named(**_wald(alpha), sessions=used)), ending, iterations)
+    columns = named(term="name", **_wald(alpha), sessions=F.lit(used).cast("long"))
+    return LogitFit(terms.select(columns), ending, iterations)
 
 
 def _wald(alpha: float) -> dict[str, Column]:
-    coefficient, error = F.col("coefficient"), F.col("error")
+    coefficient, error = F.col("coefficient"), F.sqrt("variance")
     # The cut-off as tables print it: 1.959964 for a 95% interval.
     margin = round(critical_value(alpha), 6) * error
     return {
@@ -124,151 +117,80 @@ def _wald(alpha: float) -> dict[str, Column]:
     }
 
 
-def _terms(numeric: Sequence[str], indicators: Sequence[Level]) -> list[str]:
-    return [INTERCEPT, *numeric, *(f"{factor}: {level}" for factor, level in indicators)]
-
+def _patterns(
+    rows: DataFrame, outcome: str, numeric: Sequence[str], factors: Sequence[str]
+) -> DataFrame:
+    """The ``trials`` and ``successes`` of each combination of ``levels`` and numeric values."""
+    counts = named(trials=F.count("*"), successes=F.sum(F.col(outcome).cast("long")))
+    levels = F.array(*(F.col(name).cast("string") for name in factors)).cast("array<string>")
+    x = F.array(F.lit(1.0), *(F.col(name).cast("double") for name in numeric))
+    complete = rows.dropna(subset=[outcome, *factors, *numeric])
+    return complete.groupBy(*named(levels=levels, x=x)).agg(*counts)
 
-def _cells(patterns: DataFrame, factors: Sequence[str], numeric: Sequence[str]) -> pa.Table:
-    totals = named(
-        _trials=F.sum("_trials"),
-        _successes=F.sum("_successes"),
-        _extents=F.array(F.lit(1.0), *(F.max(F.abs(name)) for name in numeric)),
-    )
-    return patterns.groupBy(*factors).agg(*totals).where(F.col("_trials") > 0).toArrow()
-
-
-def _mixed_outcomes(cells: pa.Table, factor: str) -> dict[str, bool]:
-    """For each level, whether it has both outcomes."""
-    levels = cells.group_by(factor).aggregate([("_successes", "sum"), ("_trials", "sum")])
-    return {r[factor]: 0 < r["_successes_sum"] < r["_trials_sum"] for r in levels.to_pylist()}
-
-
-def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
-class _Likelihood(NamedTuple):
-    """The information matrix comes in blocks: the wide factor's own is ``diagonal``."""
-
-    value: float
-    score: np.ndarray
-    dense: np.ndarray
-    cross: np.ndarray
-    diagonal: np.ndarray
-
-    def newton_step(self) -> tuple[np.ndarray, np.ndarray] | None:
-        """The step and each term's variance, by the Schur complement; None if collinear."""
-        scale = np.sqrt(np.outer(np.diag(self.dense), np.diag(self.dense)))
-        if not (scale.all() and self.diagonal.all()):
-            return None
-        leaning = self.cross / self.diagonal[:, None]
-        reduced = (self.dense - self.cross.T @ leaning) / scale
-        if np.linalg.eigvalsh(reduced)[0] < COLLINEAR:
-            return None
-        covariance = np.linalg.inv(reduced) / scale
-        dense_score, wide_score = np.split(self.score, [len(covariance)])
-        dense_step = covariance @ (dense_score - leaning.T @ wide_score)
-        wide_step = wide_score / self.diagonal - leaning @ dense_step
-        wide_variance = 1 / self.diagonal + (leaning @ covariance * leaning).sum(axis=1)
-        return np.append(dense_step, wide_step), np.append(np.diag(covariance), wide_variance)
-
-
-class _Model:
-    """The likelihood of counted patterns, as a function of the coefficients."""
-
-    def __init__(
-        self,
-        patterns: DataFrame,
-        cells: pa.Table,
-        numeric: Sequence[str],
-        factors: Sequence[str],
-        indicators: Sequence[Level],
-        keep: Callable[[DataFrame], DataFrame],
-    ):
-        sizes = Counter(factor for factor, _ in indicators)
-        wide = max(sizes, key=sizes.get, default=None)
-        indicators = sorted(indicators, key=lambda level: level[0] == wide)
-        self.terms = _terms(numeric, indicators)
-        self.slopes = [F.lit(1.0), *map(F.col, numeric)]
-        self.n_dense = len(self.terms) - sizes[wide]
-        self.extents = np.append(_matrix(cells["_extents"]).max(axis=0), np.ones(len(indicators)))
-        # For each factor, the term of each cell's level. Base levels share a spare last slot.
-        number = {level: term for term, level in enumerate(indicators, len(self.slopes))}
-        self.cell_terms = [
-            np.array([number.get((factor, level), -1) for level in cells[factor].to_pylist()])
-            for factor in factors
-        ]
-        self.sums = _likelihood_sums(self.slopes)
-        self.design = patterns.withColumn("_cell", F.lit(0))
-        if factors:
-            numbered = cells.select(factors).append_column("_cell", [np.arange(len(cells))])
-            numbers = patterns.sparkSession.createDataFrame(numbered)
-            self.design = keep(patterns.join(numbers, factors))
-
-    def likelihood(self, coefficients: np.ndarray) -> _Likelihood:
-        """One pass over the data: the log-likelihood with its gradient and negated Hessian."""
-        width, padded = len(self.slopes), np.append(coefficients, 0)
-        offsets = sum((padded[terms] for terms in self.cell_terms), np.zeros(1))
-        offset = F.get(F.from_json(F.lit(json.dumps(offsets.tolist())), "array<double>"), "_cell")
-        log_odds = sum((x * float(b) for x, b in zip(self.slopes, coefficients)), offset)
-        cells = self.design.withColumn("_eta", log_odds).groupBy("_cell").agg(*self.sums)
-        sums = cells.toArrow().sort_by("_cell")
-        residuals, weights = _matrix(sums["_score"]), _matrix(sums["_information"])
-
-        score, diagonal = np.zeros_like(padded), np.zeros_like(padded)
-        with_dense = np.zeros((len(padded), self.n_dense + 1))
-        score[:width] = residuals.sum(axis=0)
-        with_dense[:width, :width] = weights.sum(axis=0).reshape(width, width)
-        for terms in self.cell_terms:
-            np.add.at(score, terms, residuals[:, 0])
-            np.add.at(diagonal, terms, weights[:, 0])
-            np.add.at(with_dense[:, :width], terms, weights[:, :width])
-            for others in self.cell_terms:
-                np.add.at(with_dense, (terms, np.minimum(others, self.n_dense)), weights[:, 0])
-        dense, cross = np.split(with_dense[:-1, :-1], [self.n_dense])
-        dense[:width, width:] = dense[width:, :width].T
-        value = pc.sum(sums["_value"]).as_py()
-        return _Likelihood(value, score[:-1], dense, cross, diagonal[self.n_dense : -1])
-
-
-def _likelihood_sums(x: Sequence[Column]) -> list[Column]:
-    eta, successes = F.col("_eta"), F.col("_successes")
-    failures = F.col("_trials") - successes
-    p, q = 1 / (1 + F.exp(-eta)), 1 / (1 + F.exp(eta))
-    residual, weight = successes * q - failures * p, F.col("_trials") * p * q
-    return named(
-        _value=-F.sum(successes * _softplus(-eta) + failures * _softplus(eta)),
-        _score=F.array(*(F.sum(residual * a) for a in x)),
-        _information=F.array(*(F.sum(weight * (a * b)) for a in x for b in x)),
-    )
 
+def _numbered_levels(
+    patterns: DataFrame, factors: Mapping[str, str], first_term: int, keep: Keep
+) -> tuple[DataFrame, list[int]]:
+    """Every level, with a ``term`` if it is fitted, and how many such each factor has.
 
-def _softplus(value: Column) -> Column:
-    """log(1 + exp(value)), without overflow."""
-    return F.greatest(value, F.lit(0)) + F.log1p(F.exp(-F.abs(value)))
+    The levels of the factor with the most get the last terms.
+    """
 
+    def of_factor(texts: Sequence[str]) -> Column:
+        return F.get(F.lit(list(texts)).cast("array<string>"), "factor")
 
-def _maximise(model: _Model, max_iterations: int) -> tuple[Ending, int, dict[str, tuple]]:
-    """The ending, the Newton steps taken, and each term's coefficient and standard error."""
-    coefficients = np.zeros(len(model.terms))
-    here, last_move, runaway = model.likelihood(coefficients), math.inf, 0
+    figures = named(
+        n_rows=F.count("*"),
+        is_mixed=F.sum("successes").between(1, F.sum("trials") - 1),
+        is_base=F.col("level") == of_factor(factors.values()),
+        name=F.concat_ws(": ", of_factor(factors), "level"),
+    )
+    each_level = patterns.select("*", F.posexplode("levels").alias("factor", "level"))
+    levels = keep(each_level.groupBy("factor", "level").agg(*figures))
+    is_fitted = F.col("is_mixed") & ~F.col("is_base")
+    sizes = dict(levels.where(is_fitted).groupBy("factor").count().collect())
+    order = [~is_fitted, F.col("factor") == max(sizes, key=sizes.get, default=0), "factor", "level"]
+    term = F.when(is_fitted, F.col("place") + first_term - 1)
+    numbered = split_window(levels, [], order, place=position()).withColumn("term", term)
+    return keep(numbered), list(sizes.values())
+
+
+def _design(
+    patterns: DataFrame, levels: DataFrame, n_factors: int, width: int, n_levels: int, keep: Keep
+) -> tuple[Design, int]:
+    """The patterns whose levels all have both outcomes, and the number of their trials."""
+    columns = [f"factor_{number}" for number in range(n_factors)]
+    for number, column in enumerate(columns):
+        own = levels.where(F.col("is_mixed") & (F.col("factor") == number))
+        terms = own.select("level", "n_rows", F.col("term").alias(column))
+        with_level = patterns.withColumn("level", F.col("levels")[number])
+        patterns = lookup(with_level, terms, "level").drop("level", "n_rows")
+    rows = keep(patterns.drop("levels"))
+    extents = (F.max(F.abs(F.col("x")[place])) for place in range(width))
+    used, *extents = rows.agg(F.zeroifnull(F.sum("trials")), *extents).first()
+    return Design(rows, columns, np.array(extents), width + n_levels), used
+
+
+def _maximise(
+    here: DensePoint | WidePoint, max_iterations: int
+) -> tuple[Ending, int, DataFrame | None]:
+    """The ending, the Newton steps taken, and the estimates if there are any."""
+    last_move, runaway = math.inf, 0
     for iteration in range(1, max_iterations + 1):
-        newton = here.newton_step()
-        if newton is None:
+        step = here.newton_step()
+        if step is None:
             # Terms that were independent at first become collinear only as rows' weights vanish.
-            return Ending.COLLINEAR if iteration == 1 else Ending.SEPARATED, iteration, {}
-        step, variances = newton
+            return Ending.COLLINEAR if iteration == 1 else Ending.SEPARATED, iteration, None
         if last_move < TOLERANCE:
-            estimates = zip(coefficients + step, np.sqrt(variances), strict=True)
-            return Ending.CONVERGED, iteration, dict(zip(model.terms, estimates, strict=True))
-        move = np.abs(step) @ model.extents
-        runs_away = step @ here.score < NEGLIGIBLE_GAIN and move > max(LONG_MOVE, last_move / 2)
+            estimates = here.estimates(step)
+            return Ending.SEPARATED if estimates is None else Ending.CONVERGED, iteration, estimates
+        runs_away = step.gain < NEGLIGIBLE_GAIN and step.move > max(LONG_MOVE, last_move / 2)
         runaway = runaway + 1 if runs_away else 0
         if runaway == RUNAWAY_STEPS:
-            return Ending.SEPARATED, iteration, {}
-        there = model.likelihood(coefficients + step)
+            return Ending.SEPARATED, iteration, None
+        share, there = 1.0, here.moved(step, 1.0)
         while there.value < here.value and not math.isclose(there.value, here.value):
-            step /= 2
-            there = model.likelihood(coefficients + step)
-        coefficients, here, last_move = coefficients + step, there, move
-    return Ending.OUT_OF_ITERATIONS, max_iterations, {}
+            share /= 2
+            there = here.moved(step, share)
+        here, last_move = there, step.move
+    return Ending.OUT_OF_ITERATIONS, max_iterations, None

@@ -4,9 +4,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators.statistics import elimination, logit
 from footfall.operators.statistics.bootstrap import mean_intervals
 from footfall.operators.statistics.contingency import chi_square
 from footfall.operators.statistics.logit import Ending, fit_logit
@@ -29,6 +31,29 @@ def outcomes(device, x, successes, failures):
     return [(device, x, True)] * successes + [(device, x, False)] * failures
 
 
+@pytest.fixture
+def fetched(spark, monkeypatch):
+    """The number of rows of every result that leaves the cluster."""
+    sizes, frame = [], type(spark.range(0))
+
+    def counted(fetch):
+        def fetch_and_count(rows):
+            result = fetch(rows)
+            sizes.append(len(result))
+            return result
+
+        return fetch_and_count
+
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(frame, name, counted(getattr(frame, name)))
+    return sizes
+
+
+def two_factor_fit(spark, rows):
+    observations = small_table(spark, rows, "a int, b int, x double, y boolean")
+    return fit_logit(observations, "y", ["x"], {"a": "0", "b": "0"})
+
+
 def test_holm_steps_down_within_each_family(spark):
     tests = [("a", p) for p in (0.01, 0.01, 0.04, 0.03, None)] + [("b", 0.7), ("b", 0.6)]
     adjusted = holm_adjust(small_table(spark, tests, "family string, p_value double"), ["family"])
@@ -133,15 +158,60 @@ def test_a_level_with_one_outcome_is_left_out_and_the_rest_is_fitted(spark):
 
 
 @pytest.mark.parametrize("levels", [1_500, 12_000])
-def test_a_factor_may_have_very_many_levels(spark, levels):
+def test_a_factor_may_have_very_many_levels(spark, fetched, levels):
     # The odds are 1 on desktop and 1, 2 or 3 elsewhere, and x doubles them.
     odds = {"desktop": 1} | {f"model {n}": n % 3 + 1 for n in range(levels)}
     rows = [r for d, o in odds.items() for x in (0, 1) for r in outcomes(d, 1.0 * x, o * 2**x, 1)]
-    terms = {name: row["odds_ratio"] for name, row in keyed(fit(spark, rows).terms, "term").items()}
+    result = fit(spark, rows)
+    assert max(fetched) <= 3
+    terms = {name: row["odds_ratio"] for name, row in keyed(result.terms, "term").items()}
     wanted = {f"device: {device}": own for device, own in odds.items() if device != "desktop"}
     assert terms == pytest.approx(wanted | {"Intercept": 1, "x": 2})
 
 
+def test_two_factors_of_two_thousand_levels_converge_with_exact_errors(spark, fetched):
+    # Each level of a meets five of b. The odds are a's 1, 2 or 3 times b's 1 or 2, doubled by x.
+    draw, levels = random.Random(0), 2000
+    cells = [
+        (a, b, draw.randrange(2))
+        for a in range(levels)
+        for b in (a, *draw.sample(range(levels), 4))
+    ]
+    odds = np.array([(a % 3 + 1) * (b % 2 + 1) * 2**x for a, b, x in cells])
+    rows = [(a, b, 1.0 * x, n > 0) for (a, b, x), own in zip(cells, odds) for n in range(own + 1)]
+    result = two_factor_fit(spark, rows)
+    assert result.converged and max(fetched) <= levels + 2
+
+    names = ["Intercept", "x", *(f"{factor}: {n}" for factor in "ab" for n in range(levels))]
+    information = np.zeros((len(names),) * 2)
+    for (a, b, x), weight in zip(cells, odds / (odds + 1), strict=True):
+        own = [0, 2 + a, 2 + levels + b, *[1] * x]
+        information[np.ix_(own, own)] += weight
+    fitted = [n for n, name in enumerate(names) if not name.endswith(": 0")]
+    errors = np.sqrt(np.diag(np.linalg.inv(information[np.ix_(fitted, fitted)])))
+    ratios = np.array([1, 2, *(n % m + 1 for m in (3, 2) for n in range(levels))])[fitted]
+    terms = keyed(result.terms, "term")
+    assert [terms[names[n]]["odds_ratio"] for n in fitted] == pytest.approx(ratios)
+    highs = ratios * np.exp(brute.Z * errors)
+    assert [terms[names[n]]["ci_high"] for n in fitted] == pytest.approx(highs)
+
+
+def test_a_fit_with_its_levels_in_tables_equals_the_dense_one(spark, monkeypatch):
+    draw = random.Random(1)
+    cases = [(draw.randrange(9), draw.randrange(7), draw.gauss(0, 2)) for _ in range(3000)]
+    rows = [(a, b, x, draw.gauss(0, 4) < x + a / 3 - b / 2) for a, b, x in cases]
+    rows += [(9, 1, 0.0, True), (None, 1, 0.0, True)]
+    dense = two_factor_fit(spark, rows)
+    monkeypatch.setattr(logit, "DENSE_TERMS", 0)
+    monkeypatch.setattr(elimination, "BLOCK_NUMBERS", 40)
+    assert_same_rows(two_factor_fit(spark, rows).terms, dense.terms, tolerance=1e-7)
+
+
+def test_two_wide_factors_that_are_nested_in_each_other_are_collinear(spark):
+    rows = [(a, a // 2, x, y) for a in range(300) for x in (0.0, 1.0) for y in (True, False)]
+    assert two_factor_fit(spark, rows).ending is Ending.COLLINEAR
+
+
 def test_running_out_of_iterations_is_not_taken_for_separation(spark):
     rows = outcomes("desktop", 1.0, 3, 5) + outcomes("desktop", 2.0, 6, 2)
     assert fit(spark, rows, max_iterations=2).ending is Ending.OUT_OF_ITERATIONS
