@@ -1,18 +1,19 @@
 """Streams at event grain: staging every arriving row, and emitting every event once."""
 
+from collections.abc import Iterator
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.layouts import STG_EVENTS
 from footfall.operators.models.sessions import EVENT_KEY, event_identity, in_sessions
-from footfall.operators.models.staging import stg_events
+from footfall.operators.models.staging import flatten_context, stg_events
 from footfall.sources.tables import AppendTable
 from footfall.streaming.runner import LiveTable, on_changes
 
-COPY_LANES = 256
+ROWS_AT_ONCE = 500_000
 
 
 class StagedEvents(LiveTable):
@@ -38,15 +39,37 @@ class DistinctEvents(LiveTable):
         return self.table.read()
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        events = first_sightings(in_sessions(stg_events(arrivals)).select(EVENT_KEY))
+        events = first_sightings(in_sessions(flatten_context(arrivals)).select(EVENT_KEY))
         return on_changes(events.select(*event_identity()), self.table.append, self.table)
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the batch in which it first arrives.
 
-    Dropping copies in one step would send all those of a row to one task. So they are first
-    dropped among the rows of each input lane, which leaves at most ``COPY_LANES`` of them.
+    One state remembers each row once. It lies with the row's key, where all copies would pile up,
+    so they are ``thinned`` on the way.
     """
-    in_lanes = rows.withColumn("_lane", F.spark_partition_id() % COPY_LANES)
-    return in_lanes.dropDuplicates().drop("_lane").dropDuplicates()
+    return thinned(rows).dropDuplicates()
+
+
+def thinned(rows: DataFrame, window: int = ROWS_AT_ONCE) -> DataFrame:
+    """Flat ``rows`` without the copies that lie within ``window`` rows of one task.
+
+    This needs no state and no shuffle, and leaves of a row one copy per window at most.
+    """
+
+    def distinct(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        return table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= window:
+                yield from distinct(held)
+                held = []
+        if held:
+            yield from distinct(held)
+
+    return rows.mapInArrow(thin, rows.schema.toNullable())

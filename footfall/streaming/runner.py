@@ -3,7 +3,7 @@
 Shoppers' devices deliver events days late, and the tables must still equal a batch build. So no
 job sets a watermark, and state is kept for every key. It lives in RocksDB, on disk and spread by
 key, and a batch costs in proportion to its own rows, not to the state. Aggregates are combined
-before the shuffle and copies are dropped in two steps, so no task gets all the rows of a hot key.
+before the shuffle and copies are thinned out before it, so no task gets all the rows of a hot key.
 """
 
 from abc import ABC, abstractmethod

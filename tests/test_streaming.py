@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from footfall.session import overridden
-from footfall.streaming.events import DistinctEvents, StagedEvents
+from footfall.streaming.events import DistinctEvents, StagedEvents, thinned
 from footfall.streaming.runner import read_arrivals
 from footfall.streaming.trends import DailyTrends
 from footfall.streaming.upserts import Orders, SessionFunnel
@@ -63,6 +63,21 @@ def test_distinct_events(rough_ride, wanted):
     assert_same_rows(rough_ride(DistinctEvents), wanted["dedupe_events"].select(columns))
 
 
+def test_each_event_is_remembered_once_however_its_copies_are_spread(spark, tmp_path):
+    for number in range(4):
+        copies = table("raw_events", [event()] * 50 + [event(at=number + 1)])
+        pq.write_table(copies, tmp_path / f"events_{number}.parquet")
+    query = DistinctEvents(spark, f"{tmp_path}/_table").start(read_arrivals(spark, str(tmp_path)))
+    assert query.awaitTermination(300)
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [5]
+
+
+def test_a_task_sends_one_copy_of_a_hot_row_per_window(spark):
+    rows = spark.range(0, 120_000, 1, 2).selectExpr("if(id % 2 = 0, 0, id) AS key")
+    left = thinned(rows, window=20_000).selectExpr("count_if(key = 0)", "count_if(key > 0)")
+    assert left.first() == (6, 60_000)
+
+
 def test_session_funnel(rough_ride, wanted):
     live = rough_ride(SessionFunnel)
     times = wanted["fct_sessions"].select("session_id, session_start, session_end")
