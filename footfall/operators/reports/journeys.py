@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import first_match, named
 from footfall.functions.events import is_event
 from footfall.operators.joins import SaltedJoin
-from footfall.operators.models.sessions import in_sessions
+from footfall.operators.models.sessions import EVENT_KEY, in_sessions
 from footfall.operators.windows import is_first, running_min, split_window
+from footfall.sources.scratch import stored
 
 # The steps of a journey in their order: the column for its time, and its event.
 JOURNEY = {
@@ -22,9 +23,10 @@ def purchase_journeys(staged: DataFrame) -> DataFrame:
     """For each user who viewed a product: when they first took each step after the one before.
 
     Steps may lie in different sessions and concern different products. ``journey_sec`` and
-    ``journey_sessions`` run from the first view to the last step that was reached.
+    ``journey_sessions`` run from the first view to the last step that was reached. Each step is a
+    pass over four narrow columns, which are stored for that, so ``staged`` is read only once.
     """
-    events = in_sessions(staged).select("user_id", "ga_session_id", "event_name", "event_timestamp")
+    events = stored(in_sessions(staged).select(EVENT_KEY))
     join = SaltedJoin.sized_by(events, "user_id")
     time, is_view = F.col("event_timestamp"), is_event(JOURNEY["viewed_at"])
     journeys = events.where(is_view).groupBy("user_id").agg(F.min(time).alias("viewed_at"))

@@ -14,6 +14,7 @@ from footfall.functions.distributions import two_sided_p_value
 from footfall.functions.exact import amount_sum, ratio
 from footfall.functions.proportions import DEFAULT_ALPHA, difference_test
 from footfall.functions.steps import step_counts, summed
+from footfall.operators.joins import sized_join
 from footfall.operators.statistics.experiments import AUDIENCE, sessions_by_step
 from footfall.operators.statistics.rates import holm_adjust
 
@@ -37,8 +38,7 @@ def assign_arms(funnel: DataFrame, backlog: DataFrame) -> DataFrame:
     audience = F.struct(*AUDIENCE).alias("audience")
     proposals = backlog.select("experiment_id", "from_step", "to_step", audience)
     return (
-        visits.withColumn("audience", F.explode(audiences))
-        .join(proposals, "audience")
+        sized_join(visits.withColumn("audience", F.explode(audiences)), proposals, "audience")
         .withColumn("entrants", F.try_element_at(sessions_by_step(), "from_step"))
         .withColumn("completers", F.try_element_at(sessions_by_step(), "to_step"))
         .groupBy("experiment_id", "user_id")

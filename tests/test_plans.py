@@ -9,10 +9,14 @@ from footfall.operators import joins
 from footfall.operators.models.funnel import with_sequence, with_user_type
 from footfall.operators.models.orders import with_order_sequence
 from footfall.operators.nesting import nest_events
+from footfall.operators.statistics.dry_run import assign_arms
 from footfall.operators.statistics.order_values import order_values_by
 from footfall.queries import customers, funnel, measures, products, quality, statistics, tables
 from footfall.session import overridden
-from footfall.sources.inputs import tracker_feed
+from footfall.sources import scratch
+from footfall.sources.inputs import side_table, tracker_feed
+from footfall.vocabulary import STEP_FLAGS
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -48,6 +52,17 @@ def test_a_query_pays_only_for_the_columns_it_uses(plan, query, scans, shuffles)
     assert (text.count("FileScan"), text.count("Exchange")) == (scans, shuffles)
 
 
+@pytest.mark.parametrize(
+    ("query", "scans"), [(tables.fct_funnel, 3), (customers.purchase_journeys, 1)]
+)
+def test_the_export_is_read_no_more_often_with_the_stored_steps_counted(
+    plan, monkeypatch, query, scans
+):
+    write = scratch._written
+    monkeypatch.setattr(scratch, "_written", lambda rows, path: rows.explain() or write(rows, path))
+    assert len(re.findall(r"FileScan.*raw_events\.parquet", plan(query))) == scans
+
+
 def test_the_overall_funnel_reads_few_nested_fields(plan):
     [fields] = re.findall(r"ReadSchema: (.*)", plan(funnel.funnel_overall))
     assert "int_value" in fields
@@ -126,6 +141,16 @@ def test_one_users_rows_within_one_minute_are_spread_over_the_tasks(spark, numbe
     assert sum(right for _, _, right in tasks) == ROWS
 
 
+def test_only_busy_users_are_numbered_in_blocks_and_to_the_same_effect(
+    spark, messy_shop, warehouse, monkeypatch, capsys
+):
+    monkeypatch.setattr("footfall.operators.models.funnel.BUSY_USER_SESSIONS", 50)
+    sessions = tables.fct_funnel(spark, messy_shop)
+    sessions.explain()
+    assert re.search(r"(?s)rangepartitioning.* = kiosk", capsys.readouterr().out)
+    assert_same_rows(sessions, warehouse.table("fct_funnel"))
+
+
 def test_a_busy_key_is_split_when_the_other_side_cannot_be_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     user = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("user")
@@ -151,6 +176,20 @@ def test_the_orders_of_one_session_are_spread_over_the_tasks(spark):
     assert max(sizes) < ROWS / 4
 
 
+def test_the_open_audience_is_split_when_the_backlog_cannot_be_broadcast(spark, shop, monkeypatch):
+    out, join = [], joins.SaltedJoin.__call__
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins.SaltedJoin, "__call__", lambda *a: out.append(join(*a)) or out[0])
+    sessions = spark.range(ROWS // 4).selectExpr(
+        *("string(id) AS user_id", "1D AS session_revenue", *(f"true AS {f}" for f in STEP_FLAGS)),
+        *("string(id % 3) AS device_category", "string(id % 5) AS channel_group"),
+    )
+    with overridden(spark, NO_HELP):
+        assign_arms(sessions, side_table(spark, shop, "experiment_backlog"))
+        sizes = [size for _, size in out[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) >= ROWS / 4 and max(sizes) < sum(sizes) / 5
+
+
 def test_hits_without_a_visitor_are_spread_over_the_tasks(spark, shop):
     hits, *rest = tracker_feed(spark, shop)
     anonymous = (
