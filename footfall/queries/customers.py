@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators.reports import acquisition, attribution, journeys, retention
+from footfall.operators.reports import acquisition, attribution, journeys, retention, welcome
 from footfall.plans.models import Models
 
 
@@ -66,3 +66,9 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's way from a first product view to a purchase, across visits."""
     return journeys.purchase_journeys(Models.of(spark, data_dir).stg_events)
+
+
+def welcome_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each user browsed and left in the cart in their first week, and what became of them."""
+    models = Models.of(spark, data_dir)
+    return welcome.welcome_series(models.stg_events, models.session_facts, models.orders)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.models.funnel import with_cumulative_steps
-from footfall.operators.reports import checkout, funnel
+from footfall.operators.reports import checkout, funnel, pages
 from footfall.plans.models import Models
 from footfall.sources.inputs import side_table
 
@@ -78,3 +78,9 @@ def gap_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extra orders and revenue if each device matched desktop from shipping to payment."""
     models = Models.of(spark, data_dir)
     return checkout.gap_opportunity(models.funnel, models.orders)
+
+
+def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each traffic source's sessions land, how they move on and where they leave."""
+    models = Models.of(spark, data_dir)
+    return pages.page_flow(models.stg_events, models.funnel)
