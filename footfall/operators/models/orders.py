@@ -83,8 +83,13 @@ def with_order_sequence(orders: DataFrame) -> DataFrame:
 
 def fct_orders(staged: DataFrame) -> DataFrame:
     """The order table, with each customer's order sequence and a shop-wide rank by value."""
+    return numbered_orders(order_rollup(staged))
+
+
+def numbered_orders(rollup: DataFrame) -> DataFrame:
+    """``fct_orders`` from the ``order_rollup`` of all orders."""
     ranked = split_window(
-        with_order_sequence(order_rollup(staged)),
+        with_order_sequence(rollup),
         by=[],
         order=[F.desc("order_value"), "transaction_id"],
         order_value_rank=dense_rank_descending("order_value"),

@@ -13,9 +13,11 @@ from footfall.operators.reports import (
     journeys,
     kpis,
     log,
+    pages,
     products,
     quality,
     retention,
+    welcome,
 )
 from footfall.operators.statistics import (
     contingency,
@@ -27,8 +29,8 @@ from footfall.operators.statistics import (
 )
 from footfall.plans.warehouse import Warehouse
 from footfall.session import concurrently, small_table
+from footfall.sources.replaced import SnapshotTable
 from footfall.sources.scratch import materialize
-from footfall.sources.tables import SnapshotTable
 from footfall.vocabulary import checked
 
 
@@ -149,6 +151,19 @@ def publish_reminders(staged: DataFrame, path: str) -> DataFrame:
     return additions
 
 
+def publish_welcome_series(warehouse: Warehouse, path: str) -> DataFrame:
+    """Replace the table that the welcome mails are written from, and return it as stored."""
+    inputs = map(warehouse.table, ("stg_events", "fct_sessions", "fct_orders"))
+    table = published(warehouse.spark, path, "users", "welcome_series")
+    return table.replace(welcome.welcome_series(*inputs))
+
+
+def publish_page_flow(warehouse: Warehouse, path: str) -> DataFrame:
+    """Replace the table of moves between pages, and return it as stored."""
+    flows = pages.page_flow(warehouse.table("stg_events"), warehouse.table("fct_funnel"))
+    return published(warehouse.spark, path, "pages", "page_flow").replace(flows)
+
+
 def publish_arms(sessions: DataFrame, backlog: DataFrame, path: str) -> DataFrame:
     """Replace the table of each user's arm in each experiment, and return the A/A read-out."""
     table = published(sessions.sparkSession, path, "experiments", "arms")

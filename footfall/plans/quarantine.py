@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import first_match, named
 from footfall.functions.events import event_param, is_event
 from footfall.functions.exact import amount_total, ratio
+from footfall.operators.joins import fits_broadcast, key_sizes, lookup
 from footfall.sources.export import write_event_shards
+from footfall.sources.replaced import SnapshotTable
 from footfall.sources.scratch import temporary_tables
-from footfall.sources.tables import SnapshotTable
 
 NO_TRANSACTION = "(not set)"
 
 _COPIES_AT_ONCE = 10_000
+# Narrow columns in which nearly all rows differ that are not copies.
+_TELLING_COLUMNS = ("event_date", "event_timestamp", "event_name", "user_pseudo_id")
 
 
 def quarantine_events(events: DataFrame, shards: str) -> DataFrame:
@@ -20,14 +23,27 @@ def quarantine_events(events: DataFrame, shards: str) -> DataFrame:
 
     Rows are stored unchanged, and both tables are replaced. Returns, from what was stored, the
     rows and the purchase revenue of each day and ``verdict``.
+
+    A count over a hash of four narrow columns finds the few rows that may be copies. Only those are
+    shuffled and compared whole. The others are written as they lie, or pass through one join if
+    the repeated hashes are too many to broadcast.
     """
     spark, columns = events.sparkSession, events.columns
-    judged = events.withColumn("verdict", _defect())
+    judged = events.withColumns({"verdict": _defect(), "hash": F.xxhash64(*_TELLING_COLUMNS)})
+    is_clear = F.isnull("verdict") & F.isnull("n_rows")
     with temporary_tables(spark) as keep:
-        distinct = keep(judged.where(F.isnull("verdict")).groupBy(columns).count())
+        repeated = keep(key_sizes(judged, ["hash"]).where("n_rows > 1"))
+        judged = lookup(judged, repeated, "hash", how="left")
+        if not fits_broadcast(repeated):
+            judged = keep(judged)
+        doubtful = keep(judged.where(~is_clear).select(*columns, "verdict"))
+        distinct = keep(doubtful.where(F.isnull("verdict")).groupBy(columns).count())
         copies = _surplus(distinct).select(*columns, F.lit("copy").alias("verdict"))
-        rejected = quarantine(spark, shards).replace(judged.dropna(subset="verdict").union(copies))
-        accepted = write_event_shards(distinct.select(columns), shards, regroup=True)
+        rejected = doubtful.dropna(subset="verdict").union(copies)
+        rejected = quarantine(spark, shards).replace(rejected)
+        originals = distinct.select(columns).hint("rebalance", "event_date")
+        usable = judged.where(is_clear).select(columns).union(originals)
+        accepted = write_event_shards(usable, shards)
     return _by_day(rejected.unionByName(accepted.withColumn("verdict", F.lit("accepted"))))
 
 

@@ -1,15 +1,24 @@
 """The full refresh: land the export, build the warehouse, export the marts."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, fields
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans.marts import Marts
-from footfall.plans.warehouse import Warehouse
+from footfall.plans.marts import MARTS, Marts
+from footfall.plans.updates import rebuild
+from footfall.plans.warehouse import TABLES, Warehouse
 from footfall.session import small_table
-from footfall.sources.export import read_event_range, read_landed_events, write_event_shards
+from footfall.sources.export import (
+    landing,
+    read_event_range,
+    read_landed_events,
+    write_event_shards,
+)
+from footfall.sources.replaced import ReplacedTable
 from footfall.vocabulary import Period, checked
 
 logger = logging.getLogger(__name__)
@@ -33,6 +42,26 @@ class Folders:
         return cls(**{field.name: f"{root}/{field.name}" for field in fields(cls)})
 
 
+class Output(NamedTuple):
+    """Something that a stage stores."""
+
+    stage: str
+    name: str
+    storage: ReplacedTable
+    read: Callable[[], DataFrame]
+
+
+def outputs(spark: SparkSession, folders: Folders) -> list[Output]:
+    """The shards, the eight tables and the twelve marts."""
+    warehouse, marts = Warehouse(spark, folders.warehouse), Marts(spark, folders.marts)
+    read_shards = partial(read_landed_events, spark, folders.shards)
+    return [Output("land", "raw_events", landing(spark, folders.shards), read_shards)] + [
+        Output(stage, name, store.storage(name), partial(store.table, name))
+        for stage, store, names in (("build", warehouse, TABLES), ("marts", marts, MARTS))
+        for name in names
+    ]
+
+
 def refresh(
     spark: SparkSession,
     folders: Folders,
@@ -49,13 +78,13 @@ def refresh(
     chosen = checked(stages, STAGES, "stage")
     if "land" in chosen and export is None:
         raise ValueError("the land stage needs an export")
-    outputs = []
+    sizes = []
     for stage in sorted(chosen, key=STAGES.index):
         logger.info("%s: started", stage)
         for name, rows in _run(spark, stage, folders, export, days):
             logger.info("%s: %s holds %d rows", stage, name, rows)
-            outputs.append((stage, name, rows))
-    return small_table(spark, outputs, "stage string, output_name string, row_count bigint")
+            sizes.append((stage, name, rows))
+    return small_table(spark, sizes, "stage string, output_name string, row_count bigint")
 
 
 def _run(
@@ -68,7 +97,7 @@ def _run(
         if days:
             warehouse.build(read_event_range(spark, folders.shards, days))
         else:
-            warehouse.build(read_landed_events(spark, folders.shards))
+            rebuild(warehouse, folders.shards)
         return warehouse.table_row_counts().select("table_name", "row_count").collect()
     marts = Marts(spark, folders.marts).export(warehouse)
     return marts.control_totals().select("mart_name", "row_count").collect()

@@ -17,9 +17,10 @@ from footfall.operators.models.staging import stg_events
 from footfall.operators.models.users import dim_users
 from footfall.operators.reports.quality import model_invariants
 from footfall.session import concurrently, small_table
-from footfall.sources.files import any_match
+from footfall.sources.files import any_match, glob, mark, name_of
+from footfall.sources.replaced import DailyTable, SnapshotTable
 from footfall.sources.scratch import materialize, temporary_tables
-from footfall.sources.tables import MissingTableError, SnapshotTable
+from footfall.sources.tables import MissingTableError
 from footfall.vocabulary import REPORTING_PERIOD, Period, checked
 
 # In build order: each table comes after those it is made from.
@@ -35,11 +36,9 @@ TABLES = {
 }
 
 # The tables that grow with traffic lie in a folder per day, so a date filter opens only its own.
-PARTITIONS = {
-    "stg_events": ["event_date"],
-    "fct_sessions": ["session_date"],
-    "fct_funnel": ["session_date"],
-}
+DAILY = {"stg_events": "event_date", "fct_sessions": "session_date", "fct_funnel": "session_date"}
+
+_LOAD_MARK = "_holds-"
 
 
 @dataclass(frozen=True)
@@ -62,10 +61,10 @@ class Warehouse:
 
         Each table is replaced whole or not at all, so after a stop it is enough to build again.
         """
-        staged = self._store("stg_events", stg_events(events))
+        staged = self.store("stg_events", stg_events(events))
 
         def products() -> None:
-            self._store("fct_product_performance", fct_product_performance(product_funnel(staged)))
+            self.store("fct_product_performance", fct_product_performance(product_funnel(staged)))
 
         def sessions_and_orders() -> None:
             with temporary_tables(self.spark) as keep:
@@ -73,7 +72,7 @@ class Warehouse:
                     self.spark,
                     [
                         lambda: keep(whole_session_facts(staged)),
-                        lambda: self._store("fct_orders", fct_orders(staged)),
+                        lambda: self.store("fct_orders", fct_orders(staged)),
                     ],
                 )
                 self._store_session_tables(facts, orders)
@@ -90,8 +89,32 @@ class Warehouse:
 
     def storage(self, name: str) -> SnapshotTable:
         checked(name, TABLES, "table")
+        if name in DAILY:
+            return DailyTable(self.spark, self.path, name, TABLES[name].ddl, DAILY[name])
         return SnapshotTable(self.spark, self.path, name, TABLES[name].ddl)
 
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one table whole, and return it as stored."""
+        rows = TABLES[name].select(rows)
+        # Events arrive day by day. Sessions come out of a shuffle with their days scattered.
+        if DAILY.get(name) == "session_date":
+            rows = rows.hint("rebalance", "session_date")
+        return self.storage(name).replace(rows)
+
+    def loads(self) -> set[str]:
+        """The names that ``note_loads`` has recorded since the last build began."""
+        marks = glob(self.spark, f"{self.storage('stg_events').location}/{_LOAD_MARK}*")
+        return {name_of(path).removeprefix(_LOAD_MARK) for path in marks}
+
+    def note_loads(self, loads: Iterable[str]) -> None:
+        """Record that all eight tables reflect these loads of the shards.
+
+        The marks lie with the staged events, which a build replaces first. So they never outlast
+        the start of another build.
+        """
+        for load in loads:
+            mark(self.spark, f"{self.storage('stg_events').location}/{_LOAD_MARK}{load}")
+
     def register_views(self, names: Iterable[str] = TABLES) -> None:
         """Make the stored tables available to this session's SQL under their names."""
         for name in names:
@@ -127,22 +150,15 @@ class Warehouse:
 
     def _store_session_tables(self, facts: DataFrame, orders: DataFrame) -> None:
         def funnel_and_days() -> None:
-            funnel = self._store("fct_funnel", fct_funnel(facts))
-            self._store("fct_daily_kpis", fct_daily_kpis(daily_totals(funnel, orders)))
+            funnel = self.store("fct_funnel", fct_funnel(facts))
+            self.store("fct_daily_kpis", fct_daily_kpis(daily_totals(funnel, orders)))
 
         concurrently(
             self.spark,
             [
                 funnel_and_days,
-                partial(self._store, "fct_sessions", facts),
-                lambda: self._store("dim_users", dim_users(facts, orders)),
-                lambda: self._store("fct_cohort_retention", fct_cohort_retention(facts, orders)),
+                partial(self.store, "fct_sessions", facts),
+                lambda: self.store("dim_users", dim_users(facts, orders)),
+                lambda: self.store("fct_cohort_retention", fct_cohort_retention(facts, orders)),
             ],
         )
-
-    def _store(self, name: str, rows: DataFrame) -> DataFrame:
-        rows, days = TABLES[name].select(rows), PARTITIONS.get(name, [])
-        # Events arrive day by day. Sessions come out of a shuffle with their days scattered.
-        if "session_date" in days:
-            rows = rows.hint("rebalance", *days)
-        return self.storage(name).replace(rows, days)

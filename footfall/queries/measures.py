@@ -6,8 +6,8 @@ from footfall.operators.reports import measures, reach, trends
 from footfall.plans.models import Models
 from footfall.queries.funnel import funnel_daily_segments
 from footfall.sources.inputs import side_table
+from footfall.sources.replaced import SnapshotTable
 from footfall.sources.scratch import new_folder
-from footfall.sources.tables import SnapshotTable
 
 
 def funnel_measures(spark: SparkSession, data_dir: str) -> DataFrame:

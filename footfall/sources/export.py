@@ -3,14 +3,19 @@
 import logging
 import re
 import uuid
+from collections.abc import Collection
+from functools import partial
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.digests import multiset_digest, row_digest
 from footfall.layouts import EXPORT_SCHEMA
-from footfall.sources.files import glob, locate, move
-from footfall.sources.tables import VERSIONS, MissingTableError, SnapshotTable
+from footfall.session import concurrently
+from footfall.sources.files import glob, locate, move, name_of
+from footfall.sources.replaced import VERSIONS, DailyTable
+from footfall.sources.tables import MissingTableError
 from footfall.vocabulary import Period
 
 logger = logging.getLogger(__name__)
@@ -21,7 +26,7 @@ DELIVERY_SCHEMA = f"{EXPORT_SCHEMA}, delivery_no int"
 SIDECARS = (".crc", ".md5", ".sha256", ".partial", ".tmp", "._copying_")
 
 _DAY_IN_NAME = re.compile(r"events_\D*(\d{4})\D?(\d\d)\D?(\d\d)(?!\d)")
-_LATE_FILE = "late-"
+_LATE_BATCH = "late_"
 
 
 def read_export(spark: SparkSession, *paths: str) -> DataFrame:
@@ -63,20 +68,33 @@ def open_export(spark: SparkSession, path: str) -> DataFrame:
     return read_export(spark, *(_named_shards(spark, path) or [path]))
 
 
-def landing(spark: SparkSession, path: str) -> SnapshotTable:
+def landing(spark: SparkSession, path: str) -> DailyTable:
     """The table of daily shards under ``path``."""
-    return SnapshotTable(spark, path, "raw_events", EXPORT_SCHEMA)
+    return DailyTable(spark, path, "raw_events", EXPORT_SCHEMA, "event_date")
 
 
 def write_event_shards(events: DataFrame, path: str, regroup: bool = False) -> DataFrame:
     """Land events as one zstd Parquet folder per ``event_date``, in place of all earlier shards.
 
-    An export comes day by day and is written as it lies, without a shuffle. Set ``regroup`` if the
-    days are scattered, or each task writes a small file for each day; a busy day is still spread
-    over several tasks. Returns the stored events.
+    A day whose shard already holds the same rows, in any order, is left as it lies. Other days are
+    written, and days that ``events`` lacks leave the table. Returns the stored events.
+
+    An export comes day by day and is written without a shuffle. Set ``regroup`` if the days are
+    scattered, or each task writes a small file for each day; a busy day is still spread over
+    several tasks.
     """
+    table = landing(events.sparkSession, path)
     rows = events.hint("rebalance", "event_date") if regroup else events
-    return landing(events.sparkSession, path).replace(rows, partition_by=["event_date"])
+    if not table.exists():
+        return table.replace(rows)
+    table.finish()
+    # A shard that cannot be read lacks rows, and so it is written again.
+    landed = table.read_like(events, ignoreCorruptFiles=True)
+    old, new = concurrently(table.spark, [partial(_day_digests, side) for side in (landed, events)])
+    changed = {day for day in new if new[day] != old.get(day)} | (table.days() - new.keys())
+    logger.info("%d days differ from the shards at %s", len(changed), path)
+    table.replace_days(rows, changed)
+    return table.read_like(events)
 
 
 def add_late_rows(late: DataFrame, path: str) -> None:
@@ -88,20 +106,29 @@ def add_late_rows(late: DataFrame, path: str) -> None:
     spark = late.sparkSession
     shards, landed = landing(spark, path).folder(), read_late_rows(spark, path)
     missing = late.select(landed.columns).exceptAll(landed).hint("rebalance", "event_date")
-    staging = f"{path}/{VERSIONS}/arriving-{uuid.uuid4().hex}"
+    batch = f"{_LATE_BATCH}{uuid.uuid4().hex}"
+    staging = f"{path}/{VERSIONS}/{batch}"
     try:
         missing.write.parquet(staging, partitionBy="event_date", compression="zstd")
         for file in glob(spark, f"{staging}/event_date=*/*.parquet"):
             day, name = PurePosixPath(file).parts[-2:]
-            move(spark, file, f"{shards}/{day}/{_LATE_FILE}{name}")
+            move(spark, file, f"{shards}/{day}/{batch}-{name}")
     finally:
         file_system, location = locate(spark, staging)
         file_system.delete(location, True)
 
 
-def read_late_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Only the rows that ``add_late_rows`` has added, with their ``delivery_no``."""
-    reader = spark.read.schema(DELIVERY_SCHEMA).option("pathGlobFilter", f"{_LATE_FILE}*")
+def loads(spark: SparkSession, path: str) -> set[str]:
+    """Names for all that the shards hold: the last landing, and each batch of late rows."""
+    table = landing(spark, path)
+    late_files = glob(spark, f"{table.folder()}/event_date=*/{_LATE_BATCH}*")
+    return {table.version(), *(name_of(file).partition("-")[0] for file in late_files)}
+
+
+def read_late_rows(spark: SparkSession, path: str, batches: Collection[str] = ()) -> DataFrame:
+    """The rows that ``add_late_rows`` has added, or some ``batches``, with ``delivery_no``."""
+    names = f"{{{','.join(sorted(batches))}}}-*" if batches else "late*"
+    reader = spark.read.schema(DELIVERY_SCHEMA).option("pathGlobFilter", names)
     return _day_first(reader.parquet(landing(spark, path).folder()))
 
 
@@ -121,6 +148,11 @@ def read_event_range(spark: SparkSession, path: str, days: Period) -> DataFrame:
     return read_landed_events(spark, path).where(F.col("event_date").between(*_as_text(days)))
 
 
+def _day_digests(events: DataFrame) -> dict[str, list]:
+    days = events.select("event_date", *row_digest()).groupBy("event_date").agg(*multiset_digest())
+    return {day: digest for day, *digest in days.collect()}
+
+
 def _day_first(events: DataFrame) -> DataFrame:
     return events.select("event_date", *events.drop("event_date").columns)
 

@@ -47,3 +47,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system.mkdirs(destination.getParent())
     if not file_system.rename(locate(spark, source)[1], destination):
         raise OSError(f"could not move {source} to {target}")
+
+
+def name_of(path: str) -> str:
+    return path.rpartition("/")[2]

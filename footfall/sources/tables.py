@@ -10,22 +10,20 @@ out of the readers' way, and ``superseded`` names it for a retention job.
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.sources.files import exists, glob, locate, mark, move, size_of
+from footfall.sources.buckets import BUCKET, Buckets
+from footfall.sources.files import glob, locate, name_of, size_of
 
 logger = logging.getLogger(__name__)
 
 SNAPSHOT = "snapshot"
 DELETED = "_deleted"
-# Spark, Arrow and Hive pass over names that begin with an underscore.
-VERSIONS = "_versions"
-_VERSION_MARK = "_version-"
 _FOLD = "fold_from_"
 _COMMIT_NUMBER = "_commit"
 _LABEL = r"[\w-]+"
@@ -53,18 +51,28 @@ class Write(NamedTuple):
 
 
 class StoredTable:
-    """The finished writes under one path. Without a ``schema``, readers take it from the files."""
+    """The finished writes under one path. Without a ``schema``, readers take it from the files.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    With ``buckets``, which need a schema, a reader can ask for ``only`` some of them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        buckets: Buckets | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.buckets = buckets
         self._written: set[str] = set()
 
     def commits(self) -> list[Write]:
         """The finished writes, oldest first."""
         markers = glob(self.spark, f"{self.path}/*/_SUCCESS")
-        return _writes(marker.removesuffix("/_SUCCESS") for marker in markers)
+        return writes_in(marker.removesuffix("/_SUCCESS") for marker in markers)
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -77,14 +85,20 @@ class StoredTable:
         """The folders that later writes have made unnecessary, those of failed writes included."""
         current = self._current()
         latest = max(commit.number for commit in current)
-        writes = _writes(glob(self.spark, f"{self.path}/*"))
+        writes = writes_in(glob(self.spark, f"{self.path}/*"))
         return [write.folder for write in writes if write.number <= latest and write not in current]
 
     def tidy(self) -> None:
         """Delete the superseded folders that this object wrote, as a long-running job must."""
         if self._written:
             for folder in self._written.intersection(self.superseded()):
-                self._discard(folder)
+                self.discard(folder)
+
+    def discard(self, folder: str) -> None:
+        """Delete a folder that this object wrote; ``KeyError`` for any other."""
+        self._written.remove(folder)
+        file_system, location = locate(self.spark, folder)
+        file_system.delete(location, True)
 
     def _current(self) -> list[Write]:
         """The latest snapshot, if there is one, and the later writes that no fold has taken in."""
@@ -111,16 +125,11 @@ class StoredTable:
         try:
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
         except Exception:
-            self._discard(folder)
+            self.discard(folder)
             raise
         logger.info("stored %s", folder)
         return folder
 
-    def _discard(self, folder: str) -> None:
-        self._written.remove(folder)
-        file_system, location = locate(self.spark, folder)
-        file_system.delete(location, True)
-
     def _fold_batches(self, width: int) -> None:
         """Unite ``width`` batches, then ``width`` such folds, and so on.
 
@@ -137,68 +146,25 @@ class StoredTable:
             if len(run) < width or level(run[0]) > level(run[-1]):
                 return
             rows = self._load(*(write.folder for write in run))
-            self._commit(_parquet(rows), f"{_FOLD}{self._after(run[0])}", run[-1].number)
+            self._commit(self._writer(rows), f"{_FOLD}{self._after(run[0])}", run[-1].number)
 
     def _after(self, write: Write) -> int:
         """The number after the current write before ``write``, so that repeats are taken in too."""
         return max((w.number for w in self._current() if w.number < write.first), default=0) + 1
 
-    def _load(self, *folders: str) -> DataFrame:
-        return self.spark.read.load(list(folders), format="parquet", schema=self.schema)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write
+        if self.buckets:
+            writer = self.buckets.arranged(rows).write.partitionBy(BUCKET)
+        return writer.format("parquet").option("compression", "zstd")
 
-
-class ReplacedTable(StoredTable):
-    """A table that is replaced whole and that any tool finds at ``<parent>/<name>``.
-
-    A new version is written under ``<parent>/_versions/<name>`` and, once it is complete, changes
-    places with the old one. If a run stops between the two moves, ``folder`` still finds it.
-    """
-
-    def __init__(
-        self, spark: SparkSession, parent: str, name: str, schema: StructType | str | None = None
-    ):
-        super().__init__(spark, f"{parent}/{VERSIONS}/{name}", schema)
-        self.location = f"{parent}/{name}"
-
-    def commits(self) -> list[Write]:
-        return sorted(super().commits() + self._in_place())
-
-    def version(self) -> str:
-        """A name that changes with every replacement."""
-        return _name(self._current()[0].folder)
-
-    def folder(self) -> str:
-        """Where the current files lie."""
-        [current] = self._current()
-        return self.location if current in self._in_place() else current.folder
-
-    def _in_place(self) -> list[Write]:
-        """The write that lies at ``location``, under the folder name that it will go back to."""
-        marks = glob(self.spark, f"{self.location}/{_VERSION_MARK}*")
-        return _writes(f"{self.path}/{_name(path).removeprefix(_VERSION_MARK)}" for path in marks)
-
-    def _replace(self, writer: DataFrameWriter) -> None:
-        if exists(self.spark, self.location) and not self._in_place():
-            raise FileExistsError(f"{self.location} was not written by this job; it is left alone")
-        self._put_in_place(self._commit(writer, SNAPSHOT))
-
-    def _put_in_place(self, folder: str) -> None:
-        mark(self.spark, f"{folder}/{_VERSION_MARK}{_name(folder)}")
-        for previous in self._in_place():
-            move(self.spark, self.location, previous.folder)
-        move(self.spark, folder, self.location)
-
-
-class SnapshotTable(ReplacedTable):
-    """A Parquet table that is replaced whole."""
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store ``rows`` in place of all earlier content, and return them as stored."""
-        self._replace(_parquet(rows).partitionBy(*partition_by))
-        return self.spark.read.schema(rows.schema).parquet(self.location).select(rows.columns)
-
-    def read(self) -> DataFrame:
-        return self._load(self.folder())
+    def _load(self, *folders: str, only: Collection[int] | None = None) -> DataFrame:
+        if only is not None:
+            wanted = {f"{BUCKET}={number}" for number in only}
+            found = (path for folder in folders for path in glob(self.spark, f"{folder}/*"))
+            folders = tuple(path for path in found if name_of(path) in wanted)
+        reader = self.spark.read.option("recursiveFileLookup", bool(self.buckets))
+        return reader.load(list(folders), format="parquet", schema=self.schema)
 
 
 class AppendTable(StoredTable):
@@ -213,19 +179,18 @@ class AppendTable(StoredTable):
         path: str,
         schema: StructType | str | None = None,
         fold_every: int | None = None,
+        buckets: Buckets | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, buckets)
         self.fold_every = fold_every
 
-    def append(self, rows: DataFrame, label: str) -> DataFrame:
-        """Add the batch, and return it as stored."""
-        folder = self._commit(_parquet(rows), label)
+    def append(self, rows: DataFrame, label: str) -> None:
+        self._commit(self._writer(rows), label)
         if self.fold_every:
             self._fold_batches(max(self.fold_every, 2))
-        return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def read(self) -> DataFrame:
-        return self._load(*(commit.folder for commit in self._current()))
+    def read(self, only: Collection[int] | None = None) -> DataFrame:
+        return self._load(*(commit.folder for commit in self._current()), only=only)
 
     def batches(self) -> dict[str, DataFrame]:
         """The rows under each label, oldest first."""
@@ -244,13 +209,22 @@ class KeyedTable(StoredTable):
     the size of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], fold_every: int = 32):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        fold_every: int = 32,
+        schema: str | None = None,
+        buckets: Buckets | None = None,
+    ):
+        as_stored = schema and f"{schema}, {DELETED} boolean, {_COMMIT_NUMBER} int"
+        super().__init__(spark, path, as_stored, buckets)
         self.key = list(key)
         self.fold_every = fold_every
 
     def replace(self, rows: DataFrame) -> None:
-        self._commit(_parquet(rows), SNAPSHOT)
+        self._commit(self._writer(rows), SNAPSHOT)
 
     def upsert(self, rows: DataFrame, label: str = "changes") -> None:
         """Insert or update ``rows``, one per key. Repeating the last upsert changes nothing.
@@ -259,19 +233,21 @@ class KeyedTable(StoredTable):
         """
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        self._commit(_parquet(rows.withColumn(_COMMIT_NUMBER, F.lit(self._next_number()))), label)
+        numbered = rows.withColumn(_COMMIT_NUMBER, F.lit(self._next_number()))
+        self._commit(self._writer(numbered), label)
         if self._worth_a_snapshot():
             self.replace(self.read())
         else:
             self._fold_batches(max(self.fold_every, 2))
 
-    def read(self) -> DataFrame:
+    def read(self, only: Collection[int] | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        commits = self._current()
-        snapshot = self._load(commits.pop(0).folder) if commits[0].label == SNAPSHOT else None
+        commits, snapshot = self._current(), None
+        if commits[0].label == SNAPSHOT:
+            snapshot = self._snapshot(commits.pop(0).folder, only)
         if not commits:
             return snapshot
-        changes = self._load(*(commit.folder for commit in commits))
+        changes = self._load(*(commit.folder for commit in commits), only=only)
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_COMMIT_NUMBER))
         changed = (
             changes.withColumn("_age", F.row_number().over(newest_first))
@@ -283,16 +259,19 @@ class KeyedTable(StoredTable):
         untouched = snapshot.join(changes.select(self.key), self.key, "left_anti")
         return changed.unionByName(untouched).select(snapshot.columns)
 
-    def first_snapshot(self) -> DataFrame:
+    def first_snapshot(self, only: Collection[int] | None = None) -> DataFrame:
         """The table as it was first loaded, to compare it with."""
         if not self._first_load():
             raise MissingTableError(f"{self.path} does not hold a first load")
-        return self._load(self._first_load())
+        return self._snapshot(self._first_load(), only)
 
     def superseded(self) -> list[str]:
         first_load = self._first_load()
         return [folder for folder in super().superseded() if folder != first_load]
 
+    def _snapshot(self, folder: str, only: Collection[int] | None) -> DataFrame:
+        return self._load(folder, only=only).drop(DELETED, _COMMIT_NUMBER)
+
     def _worth_a_snapshot(self) -> bool:
         current = self._current()
         upserts = [commit for commit in current if commit.label != SNAPSHOT]
@@ -306,14 +285,6 @@ class KeyedTable(StoredTable):
         return next(loads, None)
 
 
-def _name(path: str) -> str:
-    return path.rpartition("/")[2]
-
-
-def _writes(folders: Iterable[str]) -> list[Write]:
+def writes_in(folders: Iterable[str]) -> list[Write]:
     matches = filter(None, map(_WRITE.fullmatch, folders))
     return [Write(int(match["number"]), match["label"], match[0]) for match in matches]
-
-
-def _parquet(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.format("parquet").option("compression", "zstd")

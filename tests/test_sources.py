@@ -11,16 +11,10 @@ from pyspark.sql import functions as F
 
 from footfall.layouts import Layout
 from footfall.session import overridden, small_table
-from footfall.sources import export, scratch, tables
+from footfall.sources import export, scratch
 from footfall.sources.csv_tables import CsvTable
 from footfall.sources.inputs import raw_events
-from footfall.sources.tables import (
-    DELETED,
-    AppendTable,
-    KeyedTable,
-    MissingTableError,
-    SnapshotTable,
-)
+from footfall.sources.tables import DELETED, AppendTable, KeyedTable, MissingTableError
 from tests import made_up
 from tests.made_up import AWKWARD_TEXTS, DAY, event
 from tests.support import assert_same_rows, local_path, rows_of
@@ -108,45 +102,6 @@ def test_named_shards_can_be_chosen_by_the_day_in_their_name(spark, tmp_path):
     assert [files(1, 30), files(3, 4), files(20, 30)] == [3, 2, 0]
 
 
-def test_a_failed_write_leaves_the_previous_version_and_a_good_one_replaces_it(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), "numbers")
-    with pytest.raises(MissingTableError):
-        table.read()
-    table.replace(spark.range(3))
-    fails_at_the_end = (F.col("id") < 98) | F.raise_error("disk full").isNull()
-    with pytest.raises(Exception, match="disk full"):
-        table.replace(spark.range(99).where(fails_at_the_end))
-    assert (table.read().count(), len(pq.read_table(tmp_path)), table.superseded()) == (3, 3, [])
-    table.replace(spark.range(5))
-    assert table.read().count() == len(pq.read_table(tmp_path / "numbers")) == 5
-    assert [len(pq.read_table(local_path(old))) for old in table.superseded()] == [3]
-
-
-def test_a_stop_between_the_two_moves_loses_nothing(spark, tmp_path, monkeypatch):
-    table, move = SnapshotTable(spark, str(tmp_path), "numbers"), tables.move
-
-    def only_away(spark, source, target):
-        if target == table.location:
-            raise RuntimeError("stopped")
-        move(spark, source, target)
-
-    table.replace(spark.range(3))
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(tables, "move", only_away)
-        table.replace(spark.range(4))
-    assert table.read().count() == 4
-    table.replace(spark.range(5))
-    assert len(pq.read_table(tmp_path)) == 5
-
-
-def test_a_folder_that_someone_else_wrote_is_left_alone(spark, tmp_path):
-    (tmp_path / "numbers").mkdir()
-    (tmp_path / "numbers" / "notes.txt").write_text("theirs")
-    with pytest.raises(FileExistsError):
-        SnapshotTable(spark, str(tmp_path), "numbers").replace(spark.range(3))
-    assert [path.name for path in tmp_path.rglob("*")] == ["numbers", "notes.txt"]
-
-
 def test_a_plain_csv_reader_finds_exactly_the_current_rows(spark, tmp_path):
     for size in (5, 3):
         CsvTable(spark, str(tmp_path), "mart.csv", Layout("id bigint")).replace(spark.range(size))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
+from footfall.operators import joins
 from footfall.operators.reports.quality import model_invariants
 from footfall.plans.marts import WHOLE_TABLES, Marts
 from footfall.plans.publishing import REPORTS, publish_reports, published
@@ -52,7 +53,11 @@ def test_a_date_filter_opens_only_its_own_days(warehouse, capsys):
     assert "PartitionFilters: [isnotnull(session_date" in capsys.readouterr().out
 
 
-def test_screening_loses_no_row_and_accepts_its_own_output(spark, messy_shop, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_screening_loses_no_row_and_accepts_its_own_output(
+    spark, messy_shop, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     events, first, second = raw_events(spark, messy_shop), f"{tmp_path}/1", f"{tmp_path}/2"
     quarantine_events(events, first)
     accepted = read_landed_events(spark, first)
