@@ -5,19 +5,29 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.operators import repair
 from footfall.operators.models.products import dim_products
 from footfall.operators.nesting import nest_events
 from footfall.operators.reports.log import shard_inventory
 from footfall.plans.late import LateFunnel, RestatedKpis
 from footfall.plans.marts import Marts
-from footfall.plans.publishing import REPORTS, publish_arms, publish_reminders, publish_reports
+from footfall.plans.metrics import METRICS, ask
+from footfall.plans.publishing import (
+    REPORTS,
+    publish_arms,
+    publish_page_flow,
+    publish_reminders,
+    publish_reports,
+    publish_welcome_series,
+)
 from footfall.plans.quarantine import quarantine_events
 from footfall.plans.refresh import STAGES, Folders, refresh
 from footfall.plans.restatement import restate_warehouse
+from footfall.plans.storage import storage_use, superseded_paths
 from footfall.plans.warehouse import Warehouse
 from footfall.session import spark_session
 from footfall.sources import export
@@ -83,6 +93,21 @@ def run_screen(spark: SparkSession, folders: Folders, args: Namespace) -> int:
     return 0
 
 
+def run_repair(spark: SparkSession, folders: Folders, args: Namespace) -> int:
+    """Land an export with a session id on every event of a user, in place of the land stage."""
+    events = export.open_export(spark, args.export)
+    repairs = repair.session_repairs(events, timedelta(minutes=args.minutes))
+    export.write_event_shards(repair.repaired_export(events, repairs), folders.shards)
+    _show(repair.repaired_events(events, repairs).groupBy("method").count())
+    return 0
+
+
+def run_superseded(spark: SparkSession, folders: Folders, args: Namespace) -> int:
+    """List the folders with replaced versions, which a retention job may delete."""
+    _show((storage_use if args.totals else superseded_paths)(spark, folders))
+    return 0
+
+
 def run_products(spark: SparkSession, folders: Folders, args: Namespace) -> int:
     """Write the product dimension beside the marts, from the catalog and the stored warehouse."""
     staged = Warehouse(spark, folders.warehouse).table("stg_events")
@@ -113,6 +138,20 @@ def run_reminders(spark: SparkSession, folders: Folders, args: Namespace) -> int
     return 0
 
 
+def run_welcome(spark: SparkSession, folders: Folders, args: Namespace) -> int:
+    """Store each user's first-week interests, and show the baselines for a welcome series."""
+    users = publish_welcome_series(Warehouse(spark, folders.warehouse), folders.reports)
+    outcomes = ("retained_week_1", "converted_14d", "revenue_14d")
+    _show(users.selectExpr("count(*) AS users", *(f"avg(double({n})) AS {n}" for n in outcomes)))
+    return 0
+
+
+def run_pages(spark: SparkSession, folders: Folders, args: Namespace) -> int:
+    """Store the moves between pages of each traffic source's sessions."""
+    publish_page_flow(Warehouse(spark, folders.warehouse), folders.reports)
+    return 0
+
+
 def run_arms(spark: SparkSession, folders: Folders, args: Namespace) -> int:
     """Store each user's arm in the proposed experiments, and check that the arms are alike."""
     sessions = Warehouse(spark, folders.warehouse).table("fct_funnel")
@@ -123,11 +162,21 @@ def run_arms(spark: SparkSession, folders: Folders, args: Namespace) -> int:
 
 def run_sql(spark: SparkSession, folders: Folders, args: Namespace) -> int:
     """Answer a query over the stored warehouse tables."""
-    answer = Warehouse(spark, folders.warehouse).sql(args.query, *args.values)
-    if args.save:
-        answer.write.parquet(args.save)
-    else:
-        _show(answer)
+    _deliver(Warehouse(spark, folders.warehouse).sql(args.query, *args.values), args.save)
+    return 0
+
+
+def run_metric(spark: SparkSession, folders: Folders, args: Namespace) -> int:
+    """Answer one metric from the stored warehouse."""
+    defaults, parameters = METRICS[args.metric].parameters, {}
+    try:
+        for name, _, text in (setting.partition("=") for setting in args.parameters):
+            readers = {int: int, tuple: lambda listed: listed.split(",")}
+            parameters[name] = readers.get(type(defaults.get(name)), str)(text)
+        answer = ask(Warehouse(spark, folders.warehouse), args.metric, **parameters)
+    except ValueError as error:
+        args.parser.error(str(error))
+    _deliver(answer, args.save)
     return 0
 
 
@@ -188,6 +237,13 @@ def _parser() -> ArgumentParser:
     options = command("screen", run_screen, "shards")
     options.add_argument("--export", required=True, help="as for refresh")
 
+    options = command("repair", run_repair, "shards")
+    options.add_argument("--export", required=True, help="as for refresh")
+    options.add_argument("--minutes", type=float, default=30, help="the longest pause in a session")
+
+    options = command("superseded", run_superseded, "shards", "warehouse", "marts", "reports")
+    options.add_argument("--totals", action="store_true", help="one row per output of a refresh")
+
     options = command("products", run_products, "warehouse", "marts")
     options.add_argument("--catalog", required=True, help="the Parquet table of listed products")
 
@@ -200,6 +256,8 @@ def _parser() -> ArgumentParser:
     options.add_argument("--backlog", help="the Parquet table of proposed experiments")
 
     command("reminders", run_reminders, "warehouse", "reports")
+    command("welcome", run_welcome, "warehouse", "reports")
+    command("pages", run_pages, "warehouse", "reports")
 
     options = command("arms", run_arms, "warehouse", "reports")
     options.add_argument("--backlog", required=True, help="the Parquet table of experiments")
@@ -209,11 +267,20 @@ def _parser() -> ArgumentParser:
     options.add_argument("values", nargs="*", help="one value for each ? in the query")
     options.add_argument("--save", metavar="DIR", help="write the whole answer to a new folder")
 
+    options = command("metric", run_metric, "warehouse")
+    options.add_argument("metric", choices=METRICS)
+    options.add_argument("parameters", nargs="*", metavar="NAME=VALUE", help="lists have commas")
+    options.add_argument("--save", metavar="DIR", help="as for sql")
+
+    deliveries = (
+        "late rows with their delivery_no. Pieces of one delivery must be cumulative, or keep equal"
+        " rows together: a row that comes again under its number is taken for a redelivery"
+    )
     for options in (
         command("late", run_late, "shards", "warehouse", "marts", "restated"),
         command("preview", run_preview, "shards", "restated"),
     ):
-        options.add_argument("--deliveries", required=True, help="late rows with their delivery_no")
+        options.add_argument("--deliveries", required=True, help=deliveries)
 
     options = command("stream", run_stream, "streams")
     options.add_argument("table", choices=STREAMS)
@@ -228,6 +295,13 @@ def _folders(args: Namespace) -> Folders:
     return replace(Folders.under(args.root), **{name: path for name, path in given.items() if path})
 
 
+def _deliver(answer: DataFrame, folder: str | None) -> None:
+    if folder:
+        answer.write.parquet(folder)
+    else:
+        _show(answer)
+
+
 def _show(result: DataFrame) -> None:
     """Print every row, fetching one partition at a time."""
     texts = result.toDF(*map(str, range(len(result.columns))))

@@ -4,14 +4,15 @@ Each writes under ``output_dir``, by default a new folder in the shared checkpoi
 returns a report on what it stored.
 """
 
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators import nesting
+from footfall.operators import nesting, repair
 from footfall.operators.models import products
 from footfall.operators.reports import log
-from footfall.plans import publishing, quarantine, restatement
+from footfall.plans import metrics, publishing, quarantine, restatement, storage
 from footfall.plans.late import LateFunnel, RestatedKpis
 from footfall.plans.marts import Marts
 from footfall.plans.models import Models
@@ -24,6 +25,14 @@ from footfall.vocabulary import Period
 
 BACKFILL_DAYS = Period(date(2024, 10, 1), date(2024, 10, 31))
 
+# The metrics of the scorecard: the column that names each one's rows, and its parameters.
+SCORECARD = {
+    "headline_kpis": (None, {}),
+    "funnel_by": ("segment", {"dimensions": "device_category", "min_sessions": 0}),
+    "acquisition_quality": ("segment", {"levels": "source_medium"}),
+    "product_performance": ("product_id", {"min_views": 300}),
+}
+
 # Who visits from one country since one day. Sessions are summed per user before the join, so that
 # a user with very many of them joins as one row.
 COUNTRY_AUDIENCE_SQL = """
@@ -52,6 +61,14 @@ def refresh_all(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return refresh(spark, _folders(spark, output_dir), export=raw_events(spark, data_dir))
 
 
+def list_superseded(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refresh twice; what each output takes up, and what its replaced versions still do."""
+    folders = _folders(spark, output_dir)
+    for _ in range(2):
+        refresh(spark, folders, export=raw_events(spark, data_dir))
+    return storage.storage_use(spark, folders)
+
+
 def write_event_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -68,6 +85,20 @@ def quarantine_events(
     return quarantine.quarantine_events(raw_events(spark, data_dir), shards)
 
 
+def repair_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    longest_pause: timedelta = repair.LONGEST_PAUSE,
+) -> DataFrame:
+    """Land the export with a session id on every event that has a user; the ids that were given."""
+    events = raw_events(spark, data_dir)
+    repairs = repair.session_repairs(events, longest_pause)
+    shards = _folders(spark, output_dir).shards
+    export.write_event_shards(repair.repaired_export(events, repairs), shards)
+    return repair.repaired_events(events, repairs)
+
+
 def read_event_range(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: Period = BACKFILL_DAYS
 ) -> DataFrame:
@@ -107,6 +138,16 @@ def query_models(
     return warehouse.sql(COUNTRY_AUDIENCE_SQL, country, since)
 
 
+def stored_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the warehouse and ask it the ``SCORECARD`` metrics by name; a row for each number."""
+    warehouse = _warehouse(spark, data_dir, _folders(spark, output_dir))
+    answers = (
+        metrics.cells(name, metrics.ask(warehouse, name, **parameters), key)
+        for name, (key, parameters) in SCORECARD.items()
+    )
+    return reduce(DataFrame.union, answers)
+
+
 def export_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the warehouse and export its twelve CSV marts; the control totals of each."""
     return _marts(spark, data_dir, _folders(spark, output_dir)).control_totals()

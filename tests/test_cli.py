@@ -81,6 +81,29 @@ def test_sql_with_a_value(root, capsys):
     assert "2.2.1" in capsys.readouterr().out
 
 
+def test_a_metric_by_name_with_its_parameters(root, capsys):
+    parameters = ["dimensions=country,user_type", "min_sessions=1"]
+    assert main(["metric", "--root", root, "funnel_by", *parameters]) == 0
+    shown = capsys.readouterr().out
+    assert "|country|Varn|1|" in shown and "|user_type|New|2|" in shown
+    with pytest.raises(SystemExit, match="2"):
+        main(["metric", "--root", root, "funnel_by", "dimensions=shoe_size"])
+    assert "unknown dimension" in capsys.readouterr().err
+
+
+def test_the_welcome_series_and_the_page_flow_are_stored_and_old_ones_listed(root, capsys):
+    for command in ("welcome", "pages", "pages", "superseded"):
+        assert main([command, "--root", root]) == 0
+    assert len(pq.read_table(f"{root}/reports/users/welcome_series")) == 2
+    assert capsys.readouterr().out.count("|reports|page_flow|") == 1
+
+
+def test_an_export_is_repaired(messy_shop, tmp_path, capsys):
+    arguments = ["--export", f"{messy_shop}/raw_events.parquet", "--minutes", "5"]
+    assert main(["repair", "--root", str(tmp_path), *arguments]) == 0
+    assert "|inferred|" in capsys.readouterr().out
+
+
 def test_a_tracker_feed_is_landed(messy_shop, tmp_path, capsys):
     assert main(["nest", "--root", str(tmp_path), "--feed", messy_shop]) == 0
     assert capsys.readouterr().out.count("|202409") == 3
