@@ -29,7 +29,7 @@ _ASSIGNMENT = re.compile(
 _SHORTEST_ASSIGNED = 8
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+_SHORTEST_PATTERNED = 16
 
 _SPANS = "array<struct<kind: string, start: long, end: long, evidence: double>>"
 
@@ -55,24 +55,27 @@ Span = tuple[str, int, int, float | None]
 
 @dataclass(frozen=True)
 class Scanner:
-    """A token of 16 or more characters is random with ``min_bits`` of evidence or more in total,
-    and ``min_bits_per_character`` on average."""
+    """A token of ``min_length`` characters or more is random with at least ``min_bits`` of evidence
+    in total, and ``min_bits_per_character`` on average. The patterns do not depend on these."""
 
     model: RandomnessModel
     min_bits: float = 24.0
     min_bits_per_character: float = 1.0
+    min_length: int = 16
 
     def spans(self, texts: pa.Array) -> list[list[Span]]:
         """The secrets of each text, ordered by start and then by kind."""
         found = [[] for _ in range(len(texts))]
+        shortest = max(min(self.min_length, _SHORTEST_PATTERNED), 1)
+        long_run = re.compile(f"[A-Za-z0-9+/_-]{{{shortest},}}")
         # One fast pass over all texts spares most of them the slower search for positions.
-        suspect = pc.match_substring_regex(texts, f"{_TOKEN.pattern}|(?i:{_ASSIGNMENT.pattern})")
+        suspect = pc.match_substring_regex(texts, f"{long_run.pattern}|(?i:{_ASSIGNMENT.pattern})")
         tokens = []
         for row in pc.indices_nonzero(suspect).to_pylist():
             text = texts[row].as_py()
-            own = list(_TOKEN.finditer(text))
+            own = list(long_run.finditer(text))
             found[row].extend(_pattern_spans(text, own))
-            tokens.extend((row, token) for token in own)
+            tokens.extend((row, token) for token in own if len(token[0]) >= self.min_length)
         evidence = self.model.evidence([token[0] for _, token in tokens]).tolist()
         for (row, token), bits in zip(tokens, evidence, strict=True):
             if bits >= max(self.min_bits, self.min_bits_per_character * len(token[0])):
@@ -95,7 +98,8 @@ def find_secrets(docs: DataFrame, scanner: Scanner) -> DataFrame:
 def redact_secrets(docs: DataFrame, scanner: Scanner, placeholder: str = PLACEHOLDER) -> DataFrame:
     """``docs`` with ``placeholder`` for each run of overlapping secrets in ``text``.
 
-    Texts without secrets, null ones included, stay as they are.
+    Texts without secrets, null and empty ones included, stay as they are, as do repeated rows and
+    all other columns, whatever their names. Long texts are read whole; an empty table stays empty.
     """
     redact = text_function(partial(_redacted, scanner, placeholder), "string")
     rows = boxed(docs, text=F.coalesce(redact(whole_text()), F.col("text")))
