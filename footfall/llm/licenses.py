@@ -1,16 +1,18 @@
 """Finding licence notices: MinHash bands over text windows, then exact shingle containment.
 
-Templates are grouped by length into classes of up to 2, 4, 8, ... shingles. For a class of length
+Templates are grouped by length into classes of up to 1, 2, 4, ... shingles. For a class of length
 L, a text is cut into windows of 3L shingles that start every L, so any passage of up to 2L lies
 whole in a window. A window that contains enough of a template has a known least Jaccard index
 with it, and the class gets the bands that make them collide with the chosen probability. Each
-collision is then verified by counting the template's shingles in the window.
+collision is then verified by counting the template's shingles in the passages that start there.
 """
 
 import math
+import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -23,12 +25,15 @@ from footfall.llm.columns import whole_text
 from footfall.llm.license_templates import TEMPLATES
 from footfall.llm.minhash import bands_needed, signatures
 from footfall.llm.words import Words, bounds_of, followed_by, ranges
+from footfall.operators.joins import fits_broadcast
 
 ROWS_PER_BAND = 2
 WINDOW_STRIDES = 3
+SHORTEST_NOTICE = 12
 
 _WINDOWS_AT_ONCE = 1024
 _SEPARATORS = bytes(set(range(128)) - set((string.ascii_letters + string.digits).encode()))
+_ESSENTIAL = re.compile(r"\[\[(.*?)\]\]", re.DOTALL)
 _MATCHES = "array<struct<license: string, start: long, end: long, containment: double>>"
 
 
@@ -40,22 +45,67 @@ class Match(NamedTuple):
 
 
 class _Hit(NamedTuple):
-    """A verified template in one text; the best sorts last. Positions count shingles."""
+    """A verified passage; the best sorts last. Positions count words, and ``end`` is excluded."""
 
     surplus: int
-    """The template's shingles that were found, less those that were not."""
+    """The template's words that were found, less its shingles that were not."""
     containment: float
     license: str
-    first: int
-    last: int
+    start: int
+    end: int
+
+
+@dataclass(frozen=True)
+class _Template:
+    """What a passage must have to be a match, in shingles of ``width`` words."""
+
+    license: str
+    width: int
+    length: int
+    shingles: np.ndarray
+    essential: np.ndarray
+    needed: int
+    reach: int
+    """The most shingles that the passage may span."""
+
+    @classmethod
+    def of(cls, license: str, text: str, containment: float, shingle_words: int) -> "_Template":
+        words = _plain_words(pa.array([text, *_ESSENTIAL.findall(text)]))
+        width = min(shingle_words, int(words.counts[0]))
+        if not width or (words.counts < width).any():
+            raise ValueError(f"a template of {license} has no words, or marks less than a shingle")
+        hashes, bounds = words.shingles(width)
+        length = int(bounds[1])
+        shingles, essential = np.unique(hashes[:length]), hashes[length:]
+        if words.counts[0] < SHORTEST_NOTICE:
+            return cls(license, width, length, shingles, essential, len(shingles), length)
+        needed = math.ceil(round(containment * len(shingles), 9))
+        return cls(license, width, length, shingles, essential, needed, 2 * length)
+
+    def hits(self, text: np.ndarray, offset: int, stride: int) -> Iterator[_Hit]:
+        """The matches that start among ``stride`` shingles of a ``text``, from ``offset`` on."""
+        window = text[offset : offset + stride + self.reach]
+        nearest = self.shingles.take(self.shingles.searchsorted(window), mode="clip")
+        places = np.flatnonzero(nearest == window)
+        for first in range(len(places) - self.needed + 1):
+            if places[first] >= stride:
+                break
+            within = places[first : places.searchsorted(places[first] + self.reach)]
+            found, where = np.unique(window[within], return_index=True)
+            if len(found) >= self.needed and set(self.essential).issubset(found):
+                surplus = 2 * len(found) - len(self.shingles) + self.width - 1
+                start, end = offset + int(within[0]), offset + int(within[where.max()]) + self.width
+                yield _Hit(surplus, len(found) / len(self.shingles), self.license, start, end)
 
 
 class LicenseIndex:
     """The band tables of ``templates``, which map each licence to texts that announce it.
 
-    A template matches where a window has ``containment`` of its distinct shingles, runs of
-    ``shingle_words`` words without case and punctuation. The bands overlook such a window with at
-    most ``miss_probability``. The index is sent to every task, so templates must fit in memory.
+    Shingles are runs of ``shingle_words`` words without case and punctuation, or all the words of
+    a shorter template. A notice matches a passage of up to twice its length that has
+    ``containment`` of its distinct shingles, and all that it marks ``[[like this one]]``. A name
+    or tag, of under ``SHORTEST_NOTICE`` words, must be there whole. The bands overlook a match with
+    at most ``miss_probability``. The index is sent to every task.
     """
 
     def __init__(
@@ -67,75 +117,46 @@ class LicenseIndex:
     ):
         if not (0 < containment <= 1 and 0 < miss_probability < 1):
             raise ValueError("containment must be in (0, 1] and miss_probability in (0, 1)")
-        self.containment, self.shingle_words = containment, shingle_words
-        self.licenses = [name for name, texts in templates.items() for _ in texts]
-        words = _plain_words(pa.array([t for own in templates.values() for t in own], pa.string()))
-        if (words.counts < shingle_words).any():
-            raise ValueError(f"every template needs at least {shingle_words} words")
-        shingles, bounds = words.shingles(shingle_words)
-        self.sets = [np.unique(own) for own in np.split(shingles, bounds[1:])[:-1]]
-        by_stride = defaultdict(list)
-        for template, length in enumerate(np.diff(bounds).tolist()):
-            by_stride[max(1 << (length - 1).bit_length(), 2)].append(template)
-        self.tables = [
-            _BandTable({t: self.sets[t] for t in members}, stride, containment, miss_probability)
-            for stride, members in by_stride.items()
-        ]
-        # Marks the low hash bits of template shingles. A window without any such shingle has no
-        # minimum in common with a template, so it need not be signed.
-        self.marks = np.zeros(1 << min((len(shingles) * 4096).bit_length(), 24), bool)
-        self.marks[self._mark(shingles)] = True
-        self.shingles = np.unique(shingles)
+        classes = defaultdict(list)
+        for name, texts in templates.items():
+            for template in (_Template.of(name, t, containment, shingle_words) for t in texts):
+                classes[template.width, 1 << (template.length - 1).bit_length()].append(template)
+        self.tables = defaultdict(list)
+        for (width, stride), members in classes.items():
+            self.tables[width].append(_BandTable(members, stride, miss_probability))
+        # Marks the low hash bits of template shingles, to find the few places that have one.
+        known = [table.shingles for tables in self.tables.values() for table in tables]
+        self.marks = np.zeros(1 << min((sum(map(len, known)) * 256).bit_length(), 24), bool)
+        for shingles in known:
+            self.marks[self._mark(shingles)] = True
+
+    @classmethod
+    def from_table(cls, templates: DataFrame, **options) -> "LicenseIndex":
+        """The index of a small table of ``license`` and ``text``. Rows with a null are ignored."""
+        rows, by_license = templates.select("license", "text").dropna(), defaultdict(list)
+        if not fits_broadcast(rows):
+            raise ValueError("the templates are too large to be sent to every task")
+        for name, text in sorted(rows.distinct().collect()):
+            by_license[name].append(text)
+        return cls(by_license, **options)
 
     def matches(self, texts: pa.Array) -> list[list[Match]]:
-        words = _plain_words(texts)
-        shingles, bounds = words.shingles(self.shingle_words)
-        marked = np.flatnonzero(self.marks[self._mark(shingles)])
-        marked = marked[np.isin(shingles[marked], self.shingles)]
-        hits = defaultdict(set)
-        for table in self.tables:
-            for text, start, end, template in table.collisions(shingles, bounds, marked):
-                hits[text].update(self._verify(template, shingles[start:end], start - bounds[text]))
+        words, hits = _plain_words(texts), defaultdict(set)
+        for width, tables in self.tables.items():
+            shingles, bounds = words.shingles(width)
+            marked = np.flatnonzero(self.marks[self._mark(shingles)])
+            for table in tables:
+                for text, start, template in table.collisions(shingles, bounds, marked):
+                    own = shingles[bounds[text] : bounds[text + 1]]
+                    hits[text].update(template.hits(own, start, table.stride))
         return [
-            self._located(words, text, hits[text]) if text in hits else []
+            _located(words, text, hits[text]) if hits.get(text) else []
             for text in range(len(texts))
         ]
 
     def _mark(self, shingles: np.ndarray) -> np.ndarray:
         return shingles.view(np.int64) & (len(self.marks) - 1)
 
-    def _verify(self, template: int, window: np.ndarray, offset: int) -> Iterator[_Hit]:
-        """The shortest stretch of the window that has all it shares, if that is enough."""
-        wanted = self.sets[template]
-        positions = np.flatnonzero(wanted.take(wanted.searchsorted(window), mode="clip") == window)
-        found = window[positions].tolist()
-        common = len(set(found))
-        if common / len(wanted) >= self.containment:
-            latest, stretches = {}, []
-            for shingle, position in zip(found, (positions + offset).tolist(), strict=True):
-                latest.pop(shingle, None)
-                latest[shingle] = position
-                if len(latest) == common:
-                    stretches.append((next(iter(latest.values())), position))
-            first, last = min(stretches, key=lambda stretch: stretch[1] - stretch[0])
-            surplus = 2 * common - len(wanted)
-            yield _Hit(surplus, common / len(wanted), self.licenses[template], first, last)
-
-    def _located(self, words: Words, text: int, hits: set[_Hit]) -> list[Match]:
-        """The best of overlapping hits, with offsets in code points."""
-        begin, first_word = words.text_bounds[text], words.bounds[text]
-        data = np.frombuffer(words.data, np.uint8)[begin : words.text_bounds[text + 1]]
-        characters = bounds_of(data >> 6 != 0b10)
-        taken, matches = np.zeros(words.counts[text], bool), []
-        for hit in sorted(hits, key=lambda h: (*h[:3], h.first - h.last, -h.first), reverse=True):
-            if not taken[hit.first : hit.last + 1].any():
-                taken[hit.first : hit.last + 1] = True
-                start = words.starts[first_word + hit.first]
-                end = words.ends[first_word + hit.last + self.shingle_words - 1]
-                span = characters[[start - begin, end - begin]].tolist()
-                matches.append(Match(hit.license, *span, hit.containment))
-        return sorted(matches, key=lambda match: match.start)
-
 
 def find_licenses(docs: DataFrame, index: LicenseIndex | None = None) -> DataFrame:
     """``docs`` with ``license_matches``: ``license``, ``start``, ``end`` and ``containment``.
@@ -150,29 +171,43 @@ def find_licenses(docs: DataFrame, index: LicenseIndex | None = None) -> DataFra
     return docs.withColumn("license_matches", scan(whole_text()))
 
 
+def _located(words: Words, text: int, hits: set[_Hit]) -> list[Match]:
+    """The best of overlapping hits, with offsets in code points."""
+    begin, first_word = words.text_bounds[text], words.bounds[text]
+    data = np.frombuffer(words.data, np.uint8)[begin : words.text_bounds[text + 1]]
+    characters = bounds_of(data >> 6 != 0b10)
+    taken, matches = np.zeros(words.counts[text], bool), []
+    for hit in sorted(hits, key=lambda h: (*h[:3], h.start - h.end, -h.start), reverse=True):
+        if not taken[hit.start : hit.end].any():
+            taken[hit.start : hit.end] = True
+            start, end = words.starts[first_word + hit.start], words.ends[first_word + hit.end - 1]
+            span = characters[[start - begin, end - begin]].tolist()
+            matches.append(Match(hit.license, *span, hit.containment))
+    return sorted(matches, key=lambda match: match.start)
+
+
 class _BandTable:
-    """The band keys of the templates of one length class."""
+    """The band keys of the templates of one shingle width and length class."""
 
-    def __init__(
-        self,
-        sets: Mapping[int, np.ndarray],
-        stride: int,
-        containment: float,
-        miss_probability: float,
-    ):
-        self.stride, self.width = stride, WINDOW_STRIDES * stride
-        sizes = [len(own) for own in sets.values()]
-        shared = [max(math.floor(containment * size), 1) for size in sizes]
-        jaccard = min(n / (self.width + size - n) for n, size in zip(shared, sizes, strict=True))
+    def __init__(self, templates: Sequence[_Template], stride: int, miss_probability: float):
+        self.templates, self.stride, self.width = templates, stride, WINDOW_STRIDES * stride
+        jaccard = min(t.needed / (self.width + len(t.shingles) - t.needed) for t in templates)
         self.bands = bands_needed(jaccard, ROWS_PER_BAND, miss_probability)
-        keys = self._keys(np.concatenate(list(sets.values())), np.array(sizes)).ravel()
+        sets = [template.shingles for template in templates]
+        self.shingles = np.unique(np.concatenate(sets))
+        keys = self._keys(np.concatenate(sets), np.array([len(own) for own in sets])).ravel()
         order = np.argsort(keys)
-        self.keys, self.templates = keys[order], np.repeat(list(sets), self.bands)[order]
+        self.keys, self.owners = keys[order], order // self.bands
 
     def collisions(
         self, shingles: np.ndarray, bounds: np.ndarray, marked: np.ndarray
-    ) -> Iterator[list[int]]:
-        """Text, start, end and template for windows around ``marked`` that share a band with it."""
+    ) -> Iterator[tuple[int, int, _Template]]:
+        """The text and start of windows around ``marked``, with each template they share a band of.
+
+        A window without a template's shingle has no minimum in common with one, and is not signed.
+        """
+        nearest = self.shingles.take(self.shingles.searchsorted(shingles[marked]), mode="clip")
+        marked = marked[nearest == shingles[marked]]
         text = np.searchsorted(bounds, marked, "right") - 1
         steps = (marked - bounds[text])[:, None] // self.stride - np.arange(WINDOW_STRIDES)
         all_starts = np.unique(bounds[text][:, None] + np.maximum(steps, 0) * self.stride)
@@ -185,10 +220,10 @@ class _BandTable:
             found = np.flatnonzero(self.keys.take(low, mode="clip") == keys)
             counts = self.keys.searchsorted(keys[found], "right") - low[found]
             window = np.repeat(found // self.bands, counts)
-            template = self.templates[ranges(low[found], counts)]
+            template = self.owners[ranges(low[found], counts)]
             window, template = np.divmod(np.unique(window << 32 | template), 1 << 32)
-            collisions = np.column_stack([text[window], starts[window], ends[window], template])
-            yield from collisions.tolist()
+            offsets, named = starts - bounds[text], (self.templates[t] for t in template)
+            yield from zip(text[window].tolist(), offsets[window].tolist(), named, strict=True)
 
     def _keys(self, shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         minima = signatures(shingles, bounds_of(sizes), self.bands * ROWS_PER_BAND)
