@@ -26,9 +26,14 @@ FOLDS = 3
 CALIBRATION_BINS = 400
 # Ridge scores aim at labels of 0 and 1. The outer bins also take the scores beyond this range.
 _SCORE_RANGE = (-0.5, 1.5)
-# A statistic that hardly varies is not blown up, and one far outside the examples counts as being
-# at their edge, where the kernel still has something to compare it with.
+# A statistic that hardly varies is not blown up.
 _SMALLEST_SPREAD = 0.02
+# The share of a calibrated score that is its rank, so that texts of one pool are still in order.
+RANK_SHARE = 0.02
+# Beyond the examples, scores fall off like a Gaussian of this many standard deviations.
+SUPPORT_WIDTH = 2.0
+# A text of n words, punctuation counting as one more, keeps n^2 / (n^2 + this) of its score.
+EVIDENCE_PRIOR = 3
 
 
 @dataclass(frozen=True)
@@ -37,6 +42,7 @@ class FourierFeatures:
 
     lowest: np.ndarray
     highest: np.ndarray
+    spread: np.ndarray
     frequencies: np.ndarray
     phases: np.ndarray
 
@@ -46,6 +52,14 @@ class FourierFeatures:
         waves = np.sqrt(2 / len(self.phases)) * np.cos(angles)
         return np.column_stack([waves, np.ones(len(waves))])
 
+    def support(self, statistics: np.ndarray) -> np.ndarray:
+        """1 within the range of the examples, and falling to 0 beyond it.
+
+        Waves repeat where a true kernel dies away, so features are taken at the edge of that range.
+        """
+        beyond = (statistics - statistics.clip(self.lowest, self.highest)) / self.spread
+        return np.exp(-np.square(beyond / SUPPORT_WIDTH).sum(axis=1) / 2)
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -54,10 +68,19 @@ class QualityModel:
     knots: np.ndarray
     """Ridge scores in ascending order, between which the calibration interpolates."""
     probabilities: np.ndarray
+    n_examples: int
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        ridge = self.features(text_statistics(texts)) @ self.weights
-        return np.interp(ridge, self.knots, self.probabilities)
+        """The calibrated score, shrunk where a text says too little or is unlike all examples."""
+        statistics = text_statistics(texts)
+        ridge = self.features(statistics) @ self.weights
+        calibrated = np.interp(ridge, self.knots, self.probabilities)
+        if not self.n_examples:
+            return calibrated
+        own = dict(zip(STATISTICS, statistics.T, strict=True))
+        evidence = np.square(np.expm1(own["log_words"]) + (own["stop_share"] > 0))
+        trust = self.features.support(statistics) * evidence / (evidence + EVIDENCE_PRIOR)
+        return calibrated * trust
 
 
 def train_quality_model(
@@ -90,13 +113,17 @@ def train_quality_model(
         without_fold = np.array([_solve(total - own, ridge) for own in by_fold])
         score_bins = partial(_score_bins, features, without_fold)
         bins = _summed(examples, score_bins, (3, CALIBRATION_BINS))
-    return QualityModel(features, _solve(total, ridge), *isotonic_fit(*bins))
+    knots, pooled = isotonic_fit(*bins)
+    ranks = (np.arange(len(knots)) + 0.5) / len(knots)
+    probabilities = (1 - RANK_SHARE) * pooled + RANK_SHARE * ranks
+    return QualityModel(features, _solve(total, ridge), knots, probabilities, int(bins[0].sum()))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with ``score``, the probability from 0 to 1 that a text would be labelled good.
 
-    It depends on the text alone; a null text scores as an empty one.
+    It depends on the text alone. Once the model has examples, a null or wordless text scores 0, a
+    bare word at most 0.25, and a text far outside all examples next to nothing.
     Long texts are read whole, an empty table stays empty, and added columns replace namesakes.
     """
     return docs.withColumn("score", text_function(model.scores, "double")(whole_text()))
@@ -105,7 +132,11 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 def keep_good_documents(
     docs: DataFrame, model: QualityModel, threshold: float = KEEP_FROM
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that score ``threshold`` or more."""
+    """The rows of ``docs``, unchanged, that score ``threshold`` or more in ``score_quality``.
+
+    Null and wordless texts therefore go. Repeated rows share their fate, long texts are read whole,
+    other columns pass whatever their names, and an empty table stays empty.
+    """
     return docs.where(text_function(model.scores, "double")(whole_text()) >= threshold)
 
 
@@ -132,10 +163,10 @@ def _draw_features(examples: DataFrame, count: int, bandwidth: float, seed: int)
         for summary in (F.min, F.max, F.stddev_pop)
     )
     lowest, highest, spread = np.array(examples.agg(*summaries).first())
-    random = np.random.default_rng(seed)
-    scale = bandwidth * np.maximum(spread, _SMALLEST_SPREAD)
-    frequencies = random.standard_normal((len(columns), count)) / scale[:, None]
-    return FourierFeatures(lowest, highest, frequencies, random.uniform(0, 2 * np.pi, count))
+    random, spread = np.random.default_rng(seed), np.maximum(spread, _SMALLEST_SPREAD)
+    frequencies = random.standard_normal((len(columns), count)) / (bandwidth * spread[:, None])
+    phases = random.uniform(0, 2 * np.pi, count)
+    return FourierFeatures(lowest, highest, spread, frequencies, phases)
 
 
 def _summed(

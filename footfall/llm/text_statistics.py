@@ -1,6 +1,7 @@
 """Language-independent statistics of a text, the inputs of the quality classifier."""
 
 import string
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ STATISTICS = (
     "repeated_word_share",
     "repeated_triple_share",
     "repeated_line_share",
+    "letter_evenness",
     *_CHARACTER_CLASSES,
 )
 
@@ -60,11 +62,21 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
             repeated_words / n_words,
             _repeats(triples, np.diff(triple_bounds))[0] / n_words,
             _repeats(lines.hashes(), lines.counts)[0] / n_lines,
+            _letter_evenness(words),
             by_class.reshape(-1, n_classes)[:, 1:] / n_bytes[:, None],
         ]
     )
 
 
+def _letter_evenness(words: Words) -> np.ndarray:
+    """From 0 to 1, how evenly a text uses a to z. Languages are far less even than random keys."""
+    data, letters = np.frombuffer(words.data.lower(), np.uint8), slice(ord("a"), ord("z") + 1)
+    counts = np.zeros((len(words.counts), len(string.ascii_lowercase)))
+    for own, (start, end) in zip(counts, pairwise(words.text_bounds), strict=True):
+        own[:] = np.bincount(data[start:end], minlength=letters.stop)[letters]
+    return counts.sum(axis=1) * counts.mean(axis=1) / np.maximum(np.square(counts).sum(axis=1), 1)
+
+
 def _repeats(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per text: how many items repeat an earlier one, and how often the commonest is repeated."""
     text = owners(counts)

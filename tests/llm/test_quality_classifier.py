@@ -1,4 +1,5 @@
 import random
+import string
 import zlib
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 
 from footfall.llm import queries
 from footfall.llm.quality_classifier import (
+    KEEP_FROM,
     isotonic_fit,
     keep_good_documents,
     score_quality,
@@ -54,6 +56,7 @@ def test_statistics_of_a_small_text():
             "repeated_word_share": 3 / 8,
             "repeated_triple_share": 1 / 8,
             "repeated_line_share": 1 / 3,
+            "letter_evenness": 6 / 26,
             "stop_share": 0,
         }
         | dict.fromkeys(("capital_share", "digit_share", "exclamation_share"), 2 / 28)
@@ -68,6 +71,48 @@ def test_the_summed_equations_give_the_ridge_solution(model):
     assert model.weights == pytest.approx(expected, abs=1e-7)
 
 
+def test_the_features_approximate_a_gaussian_kernel(model):
+    statistics = text_statistics(pa.array([text for text, _ in EXAMPLES]))
+    scaled = statistics / (4 * np.maximum(statistics.std(axis=0), 0.02))
+    kernel = np.exp(-np.square(scaled[:, None] - scaled).sum(axis=2) / 2)
+    waves = model.features(statistics)[:, :-1]
+    assert kernel.min() < 0.3
+    assert np.abs(waves @ waves.T - kernel).mean() < 1 / np.sqrt(256)
+
+
+def test_scores_equal_a_plain_version_with_held_out_folds(spark, model):
+    texts, labels = map(np.array, zip(*EXAMPLES, strict=True))
+    hashed = documents(spark, enumerate(texts)).selectExpr("doc_id", "pmod(xxhash64(text), 3)")
+    folds = np.array([fold for _, fold in sorted(hashed.collect())])
+    design = model.features(text_statistics(pa.array(texts)))
+
+    def ridge_scores(rows: np.ndarray) -> np.ndarray:
+        gram = design[rows] @ design[rows].T + 0.01 * np.eye(rows.sum())
+        return design @ design[rows].T @ np.linalg.solve(gram, labels[rows])
+
+    unseen = np.choose(folds, [ridge_scores(folds != fold) for fold in range(3)])
+    bins = np.unique(np.digitize(unseen, np.linspace(-0.5, 1.5, 399)), return_inverse=True)[1]
+    order = range(bins.max() + 1)
+    # The isotonic fit by its definition: the largest of the smallest means around each bin.
+    means = {(a, b): labels[(bins >= a) & (bins <= b)].mean() for a in order for b in order[a:]}
+    fitted = [max(min(means[a, b] for b in order[n:]) for a in order[: n + 1]) for n in order]
+    smoothed = [0.98 * fitted[n] + 0.02 * (n + 0.5) / len(order) for n in order]
+    knots = [unseen[bins == n].mean() for n in order]
+    calibrated = np.interp(ridge_scores(folds >= 0), knots, smoothed)
+    evidence = np.square([len(text.split()) + bool({".", ","} & set(text)) for text in texts])
+    scores = model.scores(pa.array(texts))
+    assert scores == pytest.approx(calibrated * evidence / (evidence + 3), abs=1e-6)
+    assert 0 < scores.min() and scores.max() < 1 and len(set(scores)) > 200
+
+
+def test_texts_that_say_nothing_or_resemble_no_example_score_low(model):
+    rng = random.Random(2)
+    # Made up to be junk of kinds that no example shows.
+    letters = " ".join("".join(rng.choices(string.ascii_lowercase, k=5)) for _ in range(200))
+    junk = ["", " \n", "hello", "x" * 30_000, "x " * 500, letters]
+    assert model.scores(pa.array(junk)).max() < KEEP_FROM
+
+
 def test_calibration_pools_violators_by_weight():
     counts, scores, labels = np.array([[2, 0, 1, 3, 4], [0.2, 0, 0.3, 1.5, 3.6], [0, 0, 1, 1, 4]])
     knots, fitted = isotonic_fit(counts, scores, labels)
@@ -87,7 +132,7 @@ def test_odd_texts_get_a_probability_and_null_counts_as_empty(spark, model):
     docs = with_clashing_columns(documents(spark, enumerate(ODD_TEXTS)))
     scores = {row["text"]: row["score"] for row in rows_of(score_quality(docs, model))}
     assert all(0 <= scores[text] <= 1 for text in ODD_TEXTS)
-    assert scores[None] == pytest.approx(scores[""])
+    assert scores[None] == scores[""] == 0
 
 
 def test_without_labels_every_text_scores_a_half(spark):
