@@ -23,7 +23,7 @@ _VACANT = int(np.float32(np.inf).view(np.int32)) << 32 | _EXPANDED
 @dataclass(frozen=True)
 class Graph:
     vectors: np.ndarray
-    """Unit vectors in single precision, so that an inner product is a cosine."""
+    """Unit vectors. Only double precision can tell the cosines of near copies from 1."""
     layers: list[np.ndarray]
 
     @classmethod
@@ -70,7 +70,7 @@ class Graph:
         # The extra last column is where padding points, and counts as seen.
         seen = np.zeros((count, len(layer) + 1), bool)
         seen[active, entries] = seen[:, _NONE] = True
-        gathered = np.empty((count, layer.shape[1], queries.shape[1]), np.float32)
+        gathered = np.empty((count, layer.shape[1], queries.shape[1]), self.vectors.dtype)
         while len(active):
             best = np.arange(len(active)), (pool[:, :beam] & _EXPANDED).argmin(axis=1)
             if (done := (pool[best] & _EXPANDED) > 0).any():
@@ -140,14 +140,14 @@ class Graph:
 
 
 def _packed(nodes: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-    distances = np.maximum(1 - cosines, 0, dtype=np.float32)
+    distances = np.maximum(1 - cosines, 0).astype(np.float32)
     return distances.view(np.int32).astype(np.int64) << 32 | (nodes + 1) << 1
 
 
 def _unpacked(candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes and their cosines, which for a vacant place are -1 and minus infinity."""
     distances = (candidates >> 32).astype(np.int32).view(np.float32)
-    return (candidates.astype(np.int32) >> 1) - 1, 1 - distances
+    return (candidates.astype(np.int32) >> 1) - 1, 1 - distances.astype(np.float64)
 
 
 def _nearest_first(

@@ -1,32 +1,50 @@
 """Approximate nearest neighbours by cosine: a small-world graph per shard, and a merge.
 
-Rows are dealt to shards by hash, so shards are even whatever the data. The index is an ordinary
-table with one row per shard, which can be written, read back and searched many times.
+Rows go to the cell of their nearest centre, and a crowded cell is dealt into several shards by
+hash, so shards are bounded whatever the data. A query visits its nearest cells only. How many it
+needs depends on how clustered the data are, and is measured on a sample of the queries.
+
+The index is an ordinary table with one row per shard, which can be written, read back and searched
+many times.
 """
 
+import logging
 import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import arrow_schema, lists, lists_as_rows
+from footfall.functions.columns import named
+from footfall.llm.batches import arrow_schema, lists, lists_as_rows, rows_as_lists, text_function
 from footfall.llm.hnsw import WAVE, Graph
-from footfall.llm.steps import stored
+from footfall.llm.steps import Keep, stored, working_tables
+from footfall.llm.vectors import padded, typical_directions, unit_rows
 from footfall.llm.words import bounds_of, changes, owners, ranges
 from footfall.operators.joins import key_sizes, lookup
+from footfall.operators.windows import running_sum, split_window
+
+logger = logging.getLogger(__name__)
+
+SAMPLE_ROWS_PER_CELL = 32
+CALIBRATION_QUERIES = 200
 
 _INDEX = (
-    "dimensions int, shard long, vectors array<double>, neighbours array<int>, "
-    "layer_sizes array<long>, vec_ids array<long>, id_bounds array<long>"
+    "dimensions int, cell int, centre array<double>, shard int, vectors array<double>, "
+    "neighbours array<int>, layer_sizes array<long>, vec_ids array<long>, id_bounds array<long>"
 )
-_HITS = "query_id long, vec_id long, score double"
+_HITS = "query_id long, vec_id long, score double, probe int"
+_CELL = ("dimensions", "cell")
 
 
 def build_index(
-    vectors: DataFrame, shard_rows: int = 10_000, links: int = 16, beam: int = 80
+    vectors: DataFrame,
+    shard_rows: int = 10_000,
+    links: int = 16,
+    beam: int = 80,
+    sample_rows: int = 32_768,
 ) -> DataFrame:
     """Index every usable row of ``vectors``, which has ``vec_id`` and ``embedding``.
 
@@ -34,22 +52,32 @@ def build_index(
     non-finite component. Vectors of different lengths go to different shards and never meet.
     Equal vectors in a shard share one node, which lists all their ids.
 
-    Each query visits each shard, so raise ``shard_rows`` as far as a task's memory allows.
-    ``links`` per node and the ``beam`` of the search for them trade build time for recall.
+    The centres are fitted on at most ``sample_rows`` rows, chosen by hash. There is one for every
+    ``shard_rows`` rows, as far as that sample has ``SAMPLE_ROWS_PER_CELL`` for each. ``links`` per
+    node and the ``beam`` of the search for them trade build time for recall.
     """
-    if shard_rows < 1 or not 2 <= links <= beam:
-        raise ValueError("shard_rows must be positive, and links between 2 and beam")
-    rows = _usable(vectors)
-    dealt, shards = _dealt(rows, shard_rows, "shard")
-    tasks = shards.agg(F.sum("parts")).first()[0] or 1
-    build = partial(_build_shard, links, beam, arrow_schema(_INDEX))
-    placed = dealt.withColumn("task", F.col("shard").cast("int")).repartitionById(tasks, "task")
-    by_shard = placed.groupBy("task", "dimensions")
-    return stored(by_shard.applyInArrow(lambda shard: build(shard), _INDEX))
+    if min(shard_rows, sample_rows) < 1 or not 2 <= links <= beam:
+        raise ValueError("shard_rows and sample_rows must be positive, and links from 2 to beam")
+    with working_tables(vectors.sparkSession) as keep:
+        rows = keep(_usable(vectors).distinct())
+        centres = _centres(rows, shard_rows, sample_rows)
+        rows = keep(rows.withColumn("cell", _nearest_cells(centres, 1)[0]))
+        sizes = key_sizes(rows, _CELL).withColumn("parts", F.ceil(F.col("n_rows") / shard_rows))
+        cells = keep(split_window(sizes, [], _CELL, end=running_sum("parts")))
+        shard = F.col("end") - 1 - F.pmod(F.xxhash64("vec_id", "embedding"), F.col("parts"))
+        dealt = lookup(rows, cells, *_CELL).withColumn("shard", shard.cast("int"))
+        placed = dealt.repartitionById(cells.agg(F.max("end")).first()[0] or 1, "shard")
+        build = partial(_build_shard, centres, links, beam, arrow_schema(_INDEX))
+        return stored(placed.groupBy("shard").applyInArrow(lambda own: build(own), _INDEX))
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 5, beam: int = 128, block_rows: int = 20_000
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 5,
+    beam: int = 128,
+    block_rows: int = 20_000,
+    coverage: float = 0.99,
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -57,25 +85,63 @@ def search_index(
     the cosine of the original vectors in double precision; ties go to the smaller id. An id with
     several rows counts once, by its best score. Queries reach each shard in blocks of about
     ``block_rows``, and a wider ``beam`` raises recall.
+
+    Up to ``CALIBRATION_QUERIES`` queries first search every shard. All queries then visit as many
+    cells as held ``coverage`` of those neighbours; a coverage of 1 means all cells.
     Other columns are ignored, and an empty index or no queries give no rows.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
-    dealt, blocks = _dealt(_usable(queries), block_rows, "block")
-    shards = stored(index.groupBy("dimensions").agg((F.max("shard") + 1).alias("n_rows")))
-    asked = lookup(dealt, shards, "dimensions").withColumn("shard", _each_below("n_rows"))
-    copies = lookup(index, blocks, "dimensions").withColumn("block", _each_below("parts"))
-    search = partial(_search_shard, k, max(beam, k + 1), arrow_schema(_HITS))
-    keys = ("dimensions", "shard", "block")
-    paired = copies.groupBy(*keys).cogroup(asked.groupBy(*keys))
-    hits = paired.applyInArrow(lambda shard, block: search(shard, block), _HITS)
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        hits.groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    if k < 1 or not 0 < coverage <= 1:
+        raise ValueError("k must be positive and coverage in (0, 1]")
+    with working_tables(index.sparkSession) as keep:
+        asked = keep(_usable(queries).distinct())
+        search = _Search(index, k, max(beam, k + 1), block_rows, keep)
+        probes = len(search.centres)
+        if coverage < 1 and probes > 1:
+            sample = asked.orderBy(F.xxhash64("vec_id")).limit(CALIBRATION_QUERIES)
+            [last] = search(sample, probes).agg(F.percentile("probe", coverage)).first()
+            probes = probes if last is None else math.ceil(last) + 1
+        logger.info("each query visits %d of %d cells", probes, len(search.centres))
+        return stored(search(asked, probes).drop("probe"))
+
+
+class _Search:
+    """Sends queries to the shards of their nearest cells, and merges what those find."""
+
+    def __init__(self, index: DataFrame, k: int, beam: int, block_rows: int, keep: Keep):
+        self.index, self.k, self.beam, self.block_rows, self.keep = index, k, beam, block_rows, keep
+        bounds = named(first=F.min("shard"), last=F.max("shard"), centre=F.first("centre"))
+        self.cells = keep(index.groupBy(*_CELL).agg(*bounds))
+        known = self.cells.groupBy("cell").agg(F.first("centre").alias("centre")).toArrow()
+        self.centres = lists_as_rows(known["centre"]) if len(known) else np.zeros((1, 1))
+        self.numbers = F.lit(known["cell"].to_pylist() or [0])
+
+    def __call__(self, queries: DataFrame, probes: int) -> DataFrame:
+        """The neighbours, each with the ``probe``, from 0, on which it was found."""
+        visits = self.keep(self.visits(queries, probes))
+        blocks = F.ceil(F.col("n_rows") / self.block_rows)
+        cells = self.keep(key_sizes(visits, _CELL).join(self.cells.drop("centre"), list(_CELL)))
+        asked = lookup(visits, cells, *_CELL).select(
+            *("vec_id", "embedding", "probe", F.pmod(F.xxhash64("vec_id"), blocks).alias("block")),
+            F.explode(F.sequence("first", "last")).alias("shard"),
+        )
+        each_block = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+        copies = lookup(self.index, cells, *_CELL).withColumn("block", each_block)
+        search = partial(_search_shard, self.k, self.beam, arrow_schema(_HITS))
+        paired = copies.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first).alias("rank")
+        return (
+            paired.applyInArrow(lambda shard, block: search(shard, block), _HITS)
+            .groupBy("query_id", "vec_id")
+            .agg(*named(score=F.max("score"), probe=F.max_by("probe", "score")))
+            .select("query_id", rank, "vec_id", "score", "probe")
+            .where(F.col("rank") <= self.k)
+        )
+
+    def visits(self, queries: DataFrame, probes: int) -> DataFrame:
+        routed = queries.withColumn("nearest", _nearest_cells(self.centres, probes))
+        visits = routed.select(*queries.columns, F.posexplode("nearest").alias("probe", "cell"))
+        return visits.withColumn("cell", F.get(self.numbers, "cell"))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -89,38 +155,44 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _dealt(rows: DataFrame, part_rows: int, name: str) -> tuple[DataFrame, DataFrame]:
-    """The distinct rows with a part number ``name``, and the number of ``parts`` per length."""
-    sizes = key_sizes(rows, ["dimensions"])
-    parts = stored(sizes.withColumn("parts", F.ceil(F.col("n_rows") / part_rows)))
-    part = F.pmod(F.xxhash64("vec_id", "embedding"), F.col("parts"))
-    dealt = lookup(rows.distinct(), parts, "dimensions").select(*rows.columns, part.alias(name))
-    return dealt, parts
+def _centres(rows: DataFrame, shard_rows: int, sample_rows: int) -> np.ndarray:
+    count, width = rows.agg(F.count("*"), F.max("dimensions")).first()
+    cells = min(math.ceil(count / shard_rows), sample_rows // SAMPLE_ROWS_PER_CELL)
+    if cells < 2:
+        return np.zeros((1, 1))
+    wanted = min(sample_rows, SAMPLE_ROWS_PER_CELL**2 * cells)
+    sample = rows.orderBy(F.xxhash64("vec_id")).limit(wanted).select("embedding").toArrow()
+    return typical_directions(_scaled(sample["embedding"], width), cells)
 
 
-def _each_below(count: str):
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+def _nearest_cells(centres: np.ndarray, count: int) -> Column:
+    """The row numbers of the ``count`` centres that are nearest to each ``embedding``."""
 
+    def nearest(embeddings: pa.Array) -> pa.Array:
+        nearness = _scaled(embeddings, centres.shape[1]) @ centres.T
+        return rows_as_lists(np.argsort(-nearness, stable=True)[:, :count].astype(np.int32))
 
-def _scaled(embeddings: pa.ChunkedArray) -> np.ndarray:
-    """Doubles times a power of two, which changes no cosine and keeps the squares in range."""
-    vectors = lists_as_rows(embeddings).astype(np.float64)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return text_function(nearest, "array<int>")(F.col("embedding"))
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+def _scaled(embeddings: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+    """Doubles times a power of two, which changes no cosine and keeps the squares in range."""
+    vectors = padded(embeddings, width or len(embeddings[0]), np.float64)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _build_shard(links: int, beam: int, schema: pa.Schema, rows: pa.Table) -> pa.Table:
+def _build_shard(
+    centres: np.ndarray, links: int, beam: int, schema: pa.Schema, rows: pa.Table
+) -> pa.Table:
     shard, ids = rows["shard"][0].as_py(), rows["vec_id"].to_numpy()
     distinct, which = np.unique(_scaled(rows["embedding"]), axis=0, return_inverse=True)
     shuffled = np.random.default_rng(shard).permutation(len(distinct))
     vectors, node = distinct[shuffled], np.argsort(shuffled)[which]
-    neighbours, layer_sizes = Graph.build(_unit(vectors), links, beam, seed=shard).flat()
+    neighbours, layer_sizes = Graph.build(unit_rows(vectors), links, beam, seed=shard).flat()
     arrays = vectors.ravel(), neighbours, layer_sizes, ids[np.lexsort((ids, node))]
-    cells = [lists(values, [0, len(values)]) for values in (*arrays, bounds_of(np.bincount(node)))]
-    return pa.table([rows["dimensions"][:1], [shard], *cells], schema)
+    graph = [lists(values, [0, len(values)]) for values in (*arrays, bounds_of(np.bincount(node)))]
+    cell = rows["cell"][0].as_py()
+    return pa.table([rows["dimensions"][:1], [cell], [centres[cell]], [shard], *graph], schema)
 
 
 def _search_shard(
@@ -133,19 +205,20 @@ def _search_shard(
         for name in ("vectors", "neighbours", "layer_sizes", "vec_ids", "id_bounds")
     )
     vectors = vectors.reshape(layer_sizes[0], -1)
-    graph = Graph.from_flat(_unit(vectors), neighbours, layer_sizes.tolist())
+    graph = Graph.from_flat(unit_rows(vectors), neighbours, layer_sizes.tolist())
     norms, ids_needed = np.linalg.norm(vectors, axis=1), np.minimum(np.diff(id_bounds), k + 1)
 
     def hits(wave: pa.Table) -> pa.Table:
         queries, query_ids = _scaled(wave["embedding"]), wave["vec_id"].to_numpy()
-        found = graph.search(_unit(queries), beam)
+        found = graph.search(unit_rows(queries), beam)
         dots = np.column_stack([(vectors[nodes] * queries).sum(axis=1) for nodes in found.T])
         cosines = dots / (np.linalg.norm(queries, axis=1)[:, None] * norms[found])
         counts = np.where(found >= 0, ids_needed[found], 0).ravel()
         ids, cell = vec_ids[ranges(id_bounds[found.ravel()], counts)], owners(counts)
         query, scores = cell // found.shape[1], cosines.ravel()[cell]
         best = _best_rows(query, ids, scores, ids != query_ids[query], k)
-        return pa.table([query_ids[query[best]], ids[best], scores[best]], schema)
+        probes = wave["probe"].take(query[best])
+        return pa.table([query_ids[query[best]], ids[best], scores[best], probes], schema)
 
     return pa.concat_tables(hits(block.slice(at, WAVE)) for at in range(0, len(block), WAVE))
 

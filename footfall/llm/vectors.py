@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 CENTRE_ITERATIONS = 8
 
+_POINTS_AT_ONCE = 4096
+
 
 def is_finite(vector: Column) -> Column:
     """Whether a vector is there and all its components are numbers. Never null."""
@@ -46,6 +48,7 @@ def typical_directions(sample: np.ndarray, count: int) -> np.ndarray:
     centres = points[chosen]
     for _ in range(CENTRE_ITERATIONS if chosen else 0):
         sums = np.zeros_like(centres)
-        np.add.at(sums, (points @ centres.T).argmax(axis=1), points)
+        for part in np.array_split(points, 1 + len(points) // _POINTS_AT_ONCE):
+            np.add.at(sums, (part @ centres.T).argmax(axis=1), part)
         centres = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
     return centres

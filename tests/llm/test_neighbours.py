@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm import queries
+from footfall.llm import neighbours, queries
 from footfall.llm.hnsw import Graph
 from footfall.llm.neighbours import build_index, search_index
 from footfall.session import small_table
@@ -38,7 +38,7 @@ def test_a_graph_finds_nearly_all_true_neighbours(spread):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(20, 48))[rng.integers(20, size=3100)]
     points = centres + spread * rng.normal(size=(3100, 48))
-    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    points = points / np.linalg.norm(points, axis=1, keepdims=True)
     indexed, asked = points[100:], points[:100]
     graph = Graph.from_flat(indexed, *Graph.build(indexed, links=16, beam=80, seed=0).flat())
     found, true = graph.search(asked, 128)[:, :5], np.argsort(-asked @ indexed.T)[:, :5]
@@ -51,11 +51,33 @@ def test_shards_and_query_blocks_merge_although_a_third_of_the_vectors_are_equal
     rows = [(i, [1.0] * 8 if i % 3 == 0 else rng.normal(size=8).tolist()) for i in range(1500)]
     vectors = small_table(spark, rows, VECTORS)
     index = build_index(vectors, shard_rows=400)
-    assert index.agg(F.count("*"), F.sum(F.size("vec_ids"))).first() == (4, 1500)
+    sizes = [size for (size,) in index.select(F.size("vec_ids")).collect()]
+    assert sum(sizes) == 1500 and max(sizes) < 450
     found = search_index(index, vectors.where("vec_id % 10 = 0"), block_rows=60)
     assert recall(found, brute_force(rows, every=10)) >= 0.99
 
 
+def test_near_copies_are_ordered_among_themselves(spark):
+    vectors = np.random.default_rng(2).normal(size=(3000, 64))
+    vectors[:1000] = vectors[-1] + 1e-4 * vectors[:1000]
+    rows = list(enumerate(vectors.tolist()))
+    table = small_table(spark, rows, VECTORS)
+    found = search_index(build_index(table), table.where("vec_id % 20 = 0 AND vec_id < 1000"))
+    expected = {pair: score for pair, score in brute_force(rows, 20).items() if pair[0] < 1000}
+    assert recall(found, expected) >= 0.95
+
+
+def test_queries_of_clustered_data_visit_few_of_many_shards(spark, monkeypatch):
+    rng, probes, visits = np.random.default_rng(3), [], neighbours._Search.visits
+    vectors = rng.normal(size=(100, 16))[rng.integers(100, size=4000)]
+    rows = list(enumerate((vectors + 0.15 * rng.normal(size=vectors.shape)).tolist()))
+    table = small_table(spark, rows, VECTORS)
+    monkeypatch.setattr(neighbours._Search, "visits", lambda *a: probes.append(a[2]) or visits(*a))
+    found = search_index(build_index(table, shard_rows=100), table.where("vec_id % 10 = 0"))
+    assert recall(found, brute_force(rows, every=10)) >= 0.97
+    assert probes[0] == 40 and probes[1] <= 3
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0] * 3]
     rows = [
