@@ -1,18 +1,19 @@
 """Pairs worth comparing among the members of band buckets, without pairing up a crowd.
 
-Each function takes the members of the buckets that still span several components: ``bucket``,
+The functions take the members of the buckets that still span several components: ``bucket``,
 ``n_rows`` (its size), ``node``, ``component`` and ``pivot``, the bucket's most central member.
-It returns ``left`` and ``right``, two structs of ``node`` and ``component``. Nodes of one
+A pair is ``left`` and ``right``, two structs of ``node`` and ``component``. Nodes of one
 component are never paired, as a link between them would change nothing.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import named
 from footfall.llm.steps import Keep
-from footfall.operators.joins import key_sizes, salted_join
+from footfall.operators.joins import salted_join
 
 SMALL_BUCKET = 16
 
@@ -35,46 +36,30 @@ def is_crowded() -> Column:
     return F.col("n_rows") > SMALL_BUCKET
 
 
-def rare_shingle_pairs(shingles: DataFrame, similarity: Fraction, keep: Keep) -> DataFrame:
-    """Every pair that can still be a link in crowded buckets, by exact prefix filtering.
+def reach_of(shingles: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each ``node`` with its ``size`` and its ``reach``, the largest size that a partner can have.
 
-    ``shingles`` has ``node``, ``component``, ``size`` and one ``shingle`` per row. With shingles
-    ordered rarest first, two sets overlap in no more than what is left from their first common
-    one (Xiao et al., 2008). Boilerplate comes last, so it pairs nothing. Whole components are
-    matched before their members, so that a large group of copies counts as one partner.
+    ``shingles`` has ``node``, ``size`` and one ``shingle`` per row. Only those that another node
+    has too can be in an overlap, which limits the union that it can make up for.
     """
-    postings = keep(_prefixes(shingles, similarity, keep))
-    sides = postings.groupBy("shingle", "component").agg(
-        F.min("size").alias("size"), F.max("reach").alias("reach")
-    )
-    may_be_smaller = F.col("reach") >= F.col("size")
-    within_reach = (F.col("a.size") <= F.col("b.reach")) & (F.col("b.size") <= F.col("a.reach"))
-    meetings = (
-        sides.where(may_be_smaller)
-        .alias("a")
-        .join(sides.alias("b"), "shingle")
-        .where(within_reach & (F.col("a.component") != F.col("b.component")))
-        .select("shingle", "a.component", F.col("b.component").alias("other"))
-    )
-    smaller = postings.where(may_be_smaller).join(meetings, ["shingle", "component"])
-    larger = postings.withColumn("other", F.col("component"))
-    in_order = F.struct("a.size", "a.node") < F.struct("b.size", "b.node")
-    met = smaller.alias("a").join(larger.alias("b"), ["shingle", "other"])
-    return _across_components(met.where(within_reach & in_order), _end("a."), _end("b.")).distinct()
-
-
-def _prefixes(shingles: DataFrame, similarity: Fraction, keep: Keep) -> DataFrame:
-    """Shingles that can be the first common one, with the largest partner size they ``reach``."""
-    shared = keep(key_sizes(shingles, ["shingle"]).where(F.col("n_rows") > 1))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("n_rows"), "shingle")
-    remaining = F.row_number().over(commonest_first).cast("long")
-    part, whole = similarity.numerator, similarity.denominator
-    return (
-        salted_join(shingles, shared, "shingle")
-        .withColumn("reach", F.floor(remaining * (part + whole) / part) - F.col("size"))
-        .where(F.col("reach") * whole >= F.col("size") * part)
-        .drop("n_rows")
-    )
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    private = holders.where("n = 1").groupBy("node").count()
+    shared = F.col("size") - F.zeroifnull("count")
+    part, whole = similarity.as_integer_ratio()
+    reach = (F.floor(shared * (part + whole) / part) - F.col("size")).alias("reach")
+    sizes = shingles.select("node", "size").distinct()
+    return sizes.join(private, "node", "left").select("node", "size", reach)
+
+
+def within_reach(members: DataFrame, reach: DataFrame, keep: Keep) -> DataFrame:
+    """The ``bucket`` and ``node`` of the members whose ``reach_of`` allows a link in that bucket.
+
+    Pages that only share boilerplate reach no page as large as themselves, and so all drop out.
+    """
+    sized = keep(members.select("bucket", "node").join(reach, "node"))
+    extremes = named(n_rows=F.count("*"), smallest=F.min("size"), farthest=F.max("reach"))
+    placed = salted_join(sized, keep(sized.groupBy("bucket").agg(*extremes)), "bucket")
+    return placed.where("smallest <= reach AND size <= farthest").select("bucket", "node")
 
 
 def _end(prefix: str = "") -> Column:

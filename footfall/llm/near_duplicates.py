@@ -2,8 +2,9 @@
 
 1. Documents with the same shingle set become one node, so exact copies are never compared.
 2. Nodes that agree in a band of their signatures share a bucket.
-3. Three passes propose pairs from the buckets that still span several components, the cheapest
-   first (see ``candidates``). Together they cover every pair of a bucket that can be a link.
+3. Two passes propose a few pairs per node from the buckets that still span several components
+   (see ``candidates``). The members of crowded buckets then meet in tiles (see ``meetings``).
+   Together they cover every pair of a bucket that can be a link.
 4. A pair's signatures are compared in batches until the posterior rules it out. Survivors are
    verified on the shingles of their whole texts, and the links join components.
 """
@@ -11,23 +12,21 @@
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import lru_cache, partial
-from hashlib import blake2b
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
-from footfall.llm import candidates
+from footfall.llm import candidates, copies
 from footfall.llm.batches import lists, map_slices
 from footfall.llm.columns import boxed, doc_key, identified, unboxed
-from footfall.llm.components import connected_components
+from footfall.llm.meetings import ranked_by_component, verified_links
 from footfall.llm.minhash import SequentialTest, bands_needed, signatures
+from footfall.llm.shingle_sets import ExactSets, hashed_sets, set_columns
 from footfall.llm.steps import Keep, stored, working_tables
-from footfall.llm.words import Words, bounds_of, changes
+from footfall.llm.words import bounds_of
 from footfall.operators.joins import SaltedJoin, key_sizes, lookup, salted_join
 
 # Signatures keep the low 16 bits of each minimum. A chance agreement only adds a candidate.
@@ -69,6 +68,10 @@ class Likeness:
     def signature_length(self) -> int:
         return self.bands * self.rows_per_band
 
+    def sequential_test(self) -> SequentialTest:
+        length = self.signature_length
+        return SequentialTest(length, self.batch, self.similarity, self.miss_probability)
+
 
 def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -91,15 +94,16 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """``docs`` with all its columns and exactly one row, that of the smallest id, per group.
 
-    Wordless documents are each a group of their own. Of repeated rows one stays.
+    Null and wordless texts are each a group of their own. Of repeated rows one stays. Long texts
+    are read whole, other columns pass whatever their names, and an empty table stays empty.
     """
     with working_tables(docs.sparkSession) as keep:
-        wins = F.col("winner").isNull() | (F.col("winner") == _identity())
-        rows = _grouped_rows(docs, likeness, keep).select(_identity(), wins.alias("wins"))
+        wins = F.col("winner").isNull() | (F.col("winner") == copies.identity())
+        rows = _grouped_rows(docs, likeness, keep).select(copies.identity(), wins.alias("wins"))
         verdicts = key_sizes(rows, ["identity", "wins"])
         surplus = stored(verdicts.where(~F.col("wins") | (F.col("n_rows") > 1)))
     keyed = boxed(docs, doc_id=F.col("doc_id").cast("long"), doc_key=doc_key())
-    keyed = keyed.select("row", _identity())
+    keyed = keyed.select("row", copies.identity())
     singles = unboxed(lookup(keyed, surplus, "identity", how="left_anti"))
     repeated = surplus.where("wins")
     if repeated.isEmpty():
@@ -108,46 +112,13 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return singles.union(unboxed(once))
 
 
-def _identity():
-    return F.struct("doc_id", "doc_key").alias("identity")
-
-
 def _grouped_rows(docs: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
     """Every row with the identity of its group's ``winner``, which is null if it stands alone."""
-    texts = identified(docs)
-    signed = keep(
-        map_slices(
-            texts,
-            partial(_sign, likeness),
-            "doc_id long, doc_key long, n_shingles long, set_key binary, signature binary",
-        )
-    )
-    precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), _identity())
-    nodes = keep(
-        signed.where(F.col("n_shingles") > 0)
-        .groupBy("set_key")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min(precedence).alias("first"),
-            F.first("signature").alias("signature"),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+    texts, ddl = identified(docs), f"{copies.SET_COLUMNS}, signature binary"
+    signed = keep(map_slices(texts, partial(_sign, likeness), ddl))
+    nodes = copies.distinct_sets(signed, keep, "signature")
     components = _LinkSearch(texts, nodes, likeness, keep).components()
-    in_groups = keep(
-        nodes.join(components, "node", "left")
-        .where(F.col("component").isNotNull() | (F.col("n_rows") > 1))
-        .select("set_key", "n_rows", "first", F.coalesce("component", "node").alias("component"))
-    )
-    winners = keep(
-        in_groups.groupBy("component").agg(
-            F.min("first")["identity"].alias("winner"), F.count("*").alias("n_rows")
-        )
-    )
-    by_set = SaltedJoin(winners, "component")(in_groups, winners.drop("n_rows"))
-    return SaltedJoin(in_groups, "set_key")(
-        signed.drop("signature"), by_set.select("set_key", "winner"), "left"
-    )
+    return copies.with_winners(signed.drop("signature"), nodes, components, keep)
 
 
 class _LinkSearch:
@@ -167,17 +138,18 @@ class _LinkSearch:
         centrality = self.members.groupBy("node").agg(F.sum("n_rows").alias("centrality"))
         self.nodes = keep(nodes.join(centrality, "node"))
         self.labels = self.nodes.select("node", "centrality", F.col("node").alias("component"))
-        wanted = self.nodes.select("first.identity", "node", "n_rows")
-        found = lookup(texts.select(_identity(), "text"), wanted, "identity")
-        self.texts = keep(found.select("node", "text").dropDuplicates(["node"]))
+        self.texts = keep(copies.node_texts(texts, self.nodes))
 
     def components(self) -> DataFrame:
-        changed = True
-        for propose in (candidates.best_pivot_pairs, candidates.bucket_pairs, self._crowd_pairs):
-            if changed:
+        self._drop_settled_buckets()
+        for propose in (candidates.best_pivot_pairs, candidates.bucket_pairs):
+            pairs = self.keep(propose(self.members))
+            if not pairs.isEmpty() and self._merge(self._verified(pairs)):
                 self._drop_settled_buckets()
-            changed = self._link(self.keep(propose(self.members)))
-        return self.labels.select("node", "component")
+        crowds = self.members.where(candidates.is_crowded())
+        if not crowds.isEmpty():
+            self._merge(self._links_within(crowds))
+        return self.labels
 
     def _drop_settled_buckets(self) -> None:
         labelled = self.keep(self.members.select("bucket", "node").join(self.labels, "node"))
@@ -189,20 +161,25 @@ class _LinkSearch:
         still_open = self.keep(buckets.where("open").drop("open"))
         self.members = self.keep(salted_join(labelled.drop("centrality"), still_open, "bucket"))
 
-    def _crowd_pairs(self, members: DataFrame) -> DataFrame:
-        crowd = members.where(candidates.is_crowded()).select("node", "component").distinct()
-        sets = map_slices(
-            self.texts.join(crowd, "node"),
-            partial(_list_shingles, self.likeness),
-            "node long, component long, size long, shingles array<long>",
+    def _links_within(self, crowds: DataFrame) -> DataFrame:
+        """The linked components in crowded buckets, whose pairs never leave their tiles."""
+        likeness, keep = self.likeness, self.keep
+        texts = self.texts.join(crowds.select("node"), "node", "left_semi")
+        ddl = "node long, size long, shingles array<long>"
+        sets = keep(map_slices(texts, partial(_list_shingles, likeness), ddl))
+        shingles = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+        reach = candidates.reach_of(shingles, likeness.threshold)
+        ranks = ranked_by_component(self.labels, keep)
+        members = candidates.within_reach(crowds, reach, keep).join(ranks, "node")
+        members = keep(members.select("node", F.col("bucket").alias("list"), "rank"))
+        nodes = self.texts.join(self.nodes.select("node", "signature"), "node").join(
+            ranks.select("node", F.col("component").alias("name")), "node"
         )
-        shingles = self.keep(sets).withColumn("shingle", F.explode("shingles")).drop("shingles")
-        return candidates.rare_shingle_pairs(shingles, self.likeness.threshold, self.keep)
+        links = verified_links(members, members, nodes, partial(_verifier, likeness), keep)
+        return links.select("a", "b").distinct()
 
-    def _link(self, pairs: DataFrame) -> bool:
-        """Verify ``pairs`` and merge the components that they link. True if there were any."""
-        if pairs.isEmpty():
-            return False
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        """The components of those stored ``pairs`` that are links."""
         ends = pairs.select(F.explode(F.array("left.node", "right.node")).alias("node"))
         join = SaltedJoin.sized_by(ends, "node")
         for table, column, check in (
@@ -213,57 +190,51 @@ class _LinkSearch:
                 values = table.select("node", F.col(column).alias(f"{side}_value"))
                 pairs = join(pairs.withColumn("node", F.col(f"{side}.node")), values)
             pairs = map_slices(pairs, partial(check, self.likeness), _PAIR, by="left_value")
-        links = self.keep(pairs.select("left.component", "right.component").toDF("a", "b"))
+        return pairs.select("left.component", "right.component").toDF("a", "b")
+
+    def _merge(self, links: DataFrame) -> bool:
+        """Join the components that ``links`` pairs. True if there were any."""
+        links = self.keep(links)
         if links.isEmpty():
             return False
-        roots = connected_components(links, self.keep).toDF("component", "root")
-        relabel = SaltedJoin.sized_by(self.labels, "component")
-        merged = relabel(self.labels, roots, "left")
-        self.labels = self.keep(
-            merged.select("node", "centrality", F.coalesce("root", "component").alias("component"))
-        )
+        self.labels = copies.merged(self.labels, links, self.keep)
         return True
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    shingles, bounds = Words.of(pc.ascii_lower(texts)).shingles(width)
-    ordered = (np.sort(shingles[start:end]) for start, end in pairwise(bounds))
-    return [values[changes(values)] for values in ordered]
-
-
 def _sign(likeness: Likeness, docs: pa.RecordBatch) -> dict:
-    sets = _shingle_sets(docs["text"], likeness.shingle_words)
-    sizes = np.array([len(shingles) for shingles in sets])
-    minima = signatures(np.concatenate(sets), bounds_of(sizes), likeness.signature_length)
-    # Wordless documents get keys of their own, which match nothing and do not pile up in a join.
-    keys = [
-        blake2b(shingles, digest_size=16).digest() if len(shingles) else own.tobytes()
-        for shingles, own in zip(sets, docs["doc_key"].to_numpy(), strict=True)
-    ]
-    return {
-        "doc_id": docs["doc_id"],
-        "doc_key": docs["doc_key"],
-        "n_shingles": sizes,
-        "set_key": keys,
-        "signature": [row.tobytes() for row in minima.astype(_MINIMUM)],
-    }
+    sets = hashed_sets(docs["text"], likeness.shingle_words)
+    columns = set_columns(docs, sets)
+    bounds = bounds_of(columns["n_shingles"])
+    minima = signatures(np.concatenate(sets), bounds, likeness.signature_length)
+    return columns | {"signature": [row.tobytes() for row in minima.astype(_MINIMUM)]}
 
 
 def _list_shingles(likeness: Likeness, nodes: pa.RecordBatch) -> dict:
-    sets = _shingle_sets(nodes["text"], likeness.shingle_words)
+    sets = hashed_sets(nodes["text"], likeness.shingle_words)
     sizes = np.array([len(shingles) for shingles in sets])
     shingles = lists(np.concatenate(sets).view(np.int64), bounds_of(sizes))
-    return {"size": sizes, "shingles": shingles} | {c: nodes[c] for c in ("node", "component")}
+    return {"node": nodes["node"], "size": sizes, "shingles": shingles}
+
+
+def _minima(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), _MINIMUM).reshape(len(column), -1)
+
+
+def _verifier(likeness: Likeness, nodes: pa.Table):
+    test, minima = likeness.sequential_test(), _minima(nodes["signature"])
+    sets = ExactSets(nodes["text"], likeness.shingle_words, likeness.threshold)
+
+    def verify(node: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        theirs = minima.take(others, axis=0)
+        survivors = test.survivors(np.broadcast_to(minima[node], theirs.shape), theirs)
+        return sets.links(node, others[survivors])
+
+    return verify
 
 
 def _plausible(likeness: Likeness, pairs: pa.RecordBatch) -> dict:
-    length = likeness.signature_length
-    test = SequentialTest(length, likeness.batch, likeness.similarity, likeness.miss_probability)
-    left, right = (
-        np.frombuffer(b"".join(pairs[side].to_pylist()), _MINIMUM).reshape(-1, length)
-        for side in ("left_value", "right_value")
-    )
-    survivors = test.survivors(left, right)
+    left, right = _minima(pairs["left_value"]), _minima(pairs["right_value"])
+    survivors = likeness.sequential_test().survivors(left, right)
     return {side: pairs[side].take(survivors) for side in ("left", "right")}
 
 

@@ -1,11 +1,13 @@
 import random
+from contextlib import contextmanager
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from footfall.llm.candidates import rare_shingle_pairs
+from footfall.llm import near_duplicates
+from footfall.llm.candidates import reach_of, within_reach
 from footfall.llm.minhash import SequentialTest, bands_needed, fewest_matches, signatures
 from footfall.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
 from footfall.llm.steps import working_tables
@@ -17,8 +19,10 @@ from tests.llm.corpora import (
     documents,
     is_link,
     prose,
+    templated_pages,
     with_clashing_columns,
 )
+from tests.support import keyed
 
 
 def test_components_equal_a_comparison_of_all_pairs(spark):
@@ -35,17 +39,42 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert as_tuples(kept) == as_tuples(with_clashing_columns(documents(spark, staying)))
 
 
-def test_prefix_filtering_proposes_every_link_and_no_pair_for_boilerplate_alone(spark):
+def test_reach_keeps_every_node_with_a_link_and_none_for_boilerplate_alone(spark):
     rng = random.Random(3)
-    sets = [set(rng.sample(range(14), rng.randint(1, 13))) for _ in range(120)]
+    sets = [
+        {*rng.sample(range(14), rng.randint(1, 13)), *range(-9 * n, -9 * n + rng.randrange(4))}
+        for n in range(1, 121)
+    ]
     sets += [{*range(100, 130), *range(1000 * n, 1000 * n + 6)} for n in range(1, 60)]
-    rows = [(node, node // 2, len(own), s) for node, own in enumerate(sets) for s in own]
-    shingles = small_table(spark, rows, "node long, component long, size long, shingle long")
+    rows = [(node, node // 120, len(own), s) for node, own in enumerate(sets) for s in own]
+    shingles = small_table(spark, rows, "node long, bucket long, size long, shingle long")
     with working_tables(spark) as keep:
-        pairs = rare_shingle_pairs(shingles, Fraction(4, 5), keep).collect()
-    proposed = {tuple(sorted((left.node, right.node))) for left, right in pairs}
-    across = [(a, b) for a, b in combinations(range(120), 2) if a // 2 != b // 2]
-    assert {(a, b) for a, b in across if is_link(sets[a], sets[b])} <= proposed < set(across)
+        members = shingles.select("bucket", "node").distinct()
+        staying = keyed(within_reach(members, reach_of(shingles, Fraction(4, 5)), keep), "node")
+    pairs = [pair for pair in combinations(range(120), 2) if is_link(*(sets[n] for n in pair))]
+    assert {node for pair in pairs for node in pair} <= staying.keys() < set(range(120))
+
+
+def test_templated_pages_lose_no_link_and_their_pairs_are_never_stored(spark, monkeypatch):
+    sizes, tables = [], near_duplicates.working_tables
+
+    @contextmanager
+    def measured_tables(session):
+        with tables(session) as keep:
+
+            def measured(rows):
+                rows = keep(rows)
+                if {"left", "a"} & set(rows.columns):
+                    sizes.append(rows.count())
+                return rows
+
+            yield measured
+
+    monkeypatch.setattr(near_duplicates, "working_tables", measured_tables)
+    rows = list(enumerate(templated_pages(1000)))
+    found = find_near_duplicates(documents(spark, rows), Likeness(4))
+    assert as_tuples(found.drop("kept")) == components_of(rows, 4)
+    assert max(sizes) < 60 * len(rows)
 
 
 def signature_pairs(shared: int, own: int) -> tuple[np.ndarray, np.ndarray]:
