@@ -61,7 +61,11 @@ def plan_mix(
 def mix_sources(
     docs: DataFrame, weights: Weights, budget: float = 1.0, max_copies: int = 3
 ) -> DataFrame:
-    """Each row of ``docs``, unchanged, as many times as ``plan_mix`` takes it."""
+    """Each row of ``docs``, unchanged, as many times as ``plan_mix`` takes it.
+
+    Null and wordless texts go, and repeated rows draw their own lots. Long texts are read whole,
+    other columns pass whatever their names, and an empty table stays empty.
+    """
     inputs = boxed(docs, doc_id=F.col("doc_id"), text=F.col("text"), source=F.col("source"))
     planned = plan_mix(inputs, weights, budget, max_copies, ["row"])
     each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))

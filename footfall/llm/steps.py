@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.session import overridden
-from footfall.sources.scratch import new_folder, temporary_tables
+from footfall.sources import scratch
+from footfall.sources.scratch import temporary_tables
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -14,14 +16,27 @@ Keep = Callable[[DataFrame], DataFrame]
 # executors' disks until the next garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_store_result: ContextVar[Keep] = ContextVar("store_result", default=scratch.stored)
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, into a table that stays for the caller to read."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "corpus")
-    with overridden(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    with overridden(rows.sparkSession, _RELEASE_SHUFFLES):
+        return _store_result.get()(rows)
+
+
+@contextmanager
+def releasing_results(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables behind the results of operators called in it.
+
+    Write what is to be kept of those results before then.
+    """
+    with temporary_tables(spark) as write:
+        outer = _store_result.set(write)
+        try:
+            yield
+        finally:
+            _store_result.reset(outer)
 
 
 @contextmanager

@@ -7,9 +7,9 @@ import pytest
 
 import corpus_pipeline
 from footfall.llm.queries import multilingual_tokenizer
-from footfall.llm.steps import stored
+from footfall.llm.steps import releasing_results, stored
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table, with_clashing_columns
-from tests.support import exhaustive
+from tests.support import local_path
 
 # Made up for the test.
 SECRET = "password: hunter2-is-not-real"
@@ -39,14 +39,26 @@ def test_every_stage_takes_effect(spark, corpus):
     assert Counter(rows[i][3] for i in ids) == {"a": 40, "b": 80}
 
 
+def test_only_the_results_made_within_a_scope_are_released_with_it(spark):
+    with releasing_results(spark):
+        inside = stored(spark.range(1)).inputFiles()[0]
+        assert local_path(inside).exists()
+    outside = stored(spark.range(1)).inputFiles()[0]
+    assert local_path(outside).exists() and not local_path(inside).exists()
+
+
 ODD_ROWS = [*enumerate(ODD_TEXTS), *[(None, prose(random.Random(1), 150), None, None)] * 2]
+# One text of about four megabytes.
+ODD_ROWS += [(20, " ".join(f"word{n}" for n in range(400_000)))]
 
 
-@pytest.mark.parametrize("rows", [ODD_ROWS, exhaustive([])], ids=["odd", "empty"])
+@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_stages_pass_all_columns_on(spark, corpus, rows):
     docs = with_clashing_columns(documents(spark, rows))
     *earlier, (_, encode) = corpus_pipeline.STAGES
     for _, stage in earlier:
         before, docs = docs, stored(stage(spark, docs, corpus[0]))
         assert docs.dtypes == before.dtypes
+    ids = {doc_id for (doc_id,) in docs.select("doc_id").collect()}
+    assert not ids & {0, 1, 2} and (20 in ids) == bool(rows)
     assert encode(spark, docs, corpus[0]).count() == docs.count()
