@@ -21,13 +21,16 @@ from footfall.llm.quality_classifier import keep_good_documents, train_quality_m
 from footfall.llm.queries import SOURCE_WEIGHTS, multilingual_tokenizer, training_labels
 from footfall.llm.randomness import train_randomness_model
 from footfall.llm.secret_scan import Scanner, labelled_samples, redact_secrets
-from footfall.llm.steps import stored, working_tables
+from footfall.llm.steps import releasing_results, stored, working_tables
 from footfall.session import spark_session
 from footfall.sources.inputs import side_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the folder's labels rejects. Without labels all stays."""
+    """Drop what a classifier trained on the folder's labels rejects, and null and empty texts.
+
+    Without labels all stays.
+    """
     return keep_good_documents(docs, train_quality_model(docs, training_labels(spark, sf_dir)))
 
 
@@ -72,7 +75,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *earlier, last = (stage for _, stage in STAGES)
     with working_tables(spark) as keep:
         for stage in earlier:
-            docs = keep(stage(spark, docs, sf_dir))
+            with releasing_results(spark):
+                docs = keep(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
 
 
