@@ -84,7 +84,7 @@ def jaccard_join(docs: DataFrame, overlap: Overlap = Overlap()) -> JaccardJoin:
     with overridden(docs.sparkSession, SMALL_BATCHES), working_tables(docs.sparkSession) as keep:
         index = _Index(docs, overlap, keep)
         each_alone = index.suspects.select("node", *named(component="node", rank="node"))
-        pairs = keep(index.links(each_alone))
+        pairs = keep(index.links(each_alone, every_link=True))
         for end in ("a", "b"):
             classes = index.nodes.select("node", F.struct("first.identity.doc_id", "n_shingles"))
             pairs = SaltedJoin.sized_by(pairs, end)(pairs, classes.toDF(end, f"set_{end}"))
@@ -151,15 +151,16 @@ class _Index:
         with_both = SaltedJoin.sized_by(pairs, "b")(with_own, texts.toDF("b", "other"))
         return map_slices(with_both, partial(_linked_pairs, self.overlap), "a long, b long")
 
-    def links(self, labels: DataFrame) -> DataFrame:
-        """All links between nodes of different ``rank``, which name each end by its component."""
+    def links(self, labels: DataFrame, every_link: bool = False) -> DataFrame:
+        """The ``verified_links`` between nodes of different ``rank``, named by ``component``."""
         ranks = labels.select("node", "rank")
         own_list = (F.col("key") + F.col("deleted").cast("long")).alias("list")
         probes = self.keep(self.probes.select("node", "list").join(ranks, "node"))
         members = self.keep(self.entries.select("node", own_list).join(ranks, "node"))
         names = labels.select("node", F.col("component").alias("name"))
         nodes = self.suspects.select("node", "text").join(names, "node")
-        return verified_links(probes, members, nodes, partial(_verifier, self.overlap), self.keep)
+        verifier = partial(_verifier, self.overlap)
+        return verified_links(probes, members, nodes, verifier, self.keep, every_link)
 
     def documents(self, labels: DataFrame, name: str) -> DataFrame:
         rows = copies.with_winners(self.rows.drop("needs"), self.nodes, labels, self.keep)

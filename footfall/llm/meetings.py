@@ -45,12 +45,20 @@ def ranked_by_component(labels: DataFrame, keep: Keep) -> DataFrame:
 
 
 def verified_links(
-    probes: DataFrame, members: DataFrame, nodes: DataFrame, verifier: Verifier, keep: Keep
+    probes: DataFrame,
+    members: DataFrame,
+    nodes: DataFrame,
+    verifier: Verifier,
+    keep: Keep,
+    every_link: bool = False,
 ) -> DataFrame:
     """The ``LINKS`` among the candidates of ``probes`` and ``members``, each found once.
 
     Both are stored tables of ``node``, ``list`` and ``rank``. ``nodes`` has a row per ``node`` with
     its ``text``, whatever else ``verifier`` reads, and the ``name`` by which links refer to it.
+
+    Without ``every_link``, a tile neither verifies nor returns links between names that it has
+    connected already. It then returns fewer links than it has nodes, and they connect the same.
     """
     asked = keep(probes.groupBy("list").agg(*named(n_rows=F.count("*"), lowest=F.min("rank"))))
     wanted = (
@@ -79,7 +87,7 @@ def verified_links(
         .agg(F.collect_list("list").alias("lists"))
     )
     visitors = keep(_with_content(visits, nodes).select(hosts.columns))
-    return map_tiles(visitors, hosts, partial(_meet, verifier), LINKS, TILE_BYTES, keep)
+    return map_tiles(visitors, hosts, partial(_meet, verifier, every_link), LINKS, TILE_BYTES, keep)
 
 
 def _with_content(rows: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -87,7 +95,7 @@ def _with_content(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     return rows.join(nodes, "node").withColumnRenamed("node", "id").withColumn("weight", weight)
 
 
-def _meet(verifier: Verifier, visitors: pa.Table, hosts: pa.Table) -> dict:
+def _meet(verifier: Verifier, every_link: bool, visitors: pa.Table, hosts: pa.Table) -> dict:
     everyone = pa.concat_tables([hosts, visitors], promote_options="default")
     verify, names, ranks = verifier(everyone), everyone["name"].to_numpy(), hosts["rank"].to_numpy()
     (listed, lengths), (probed, n_probes) = _lists(hosts), _lists(visitors)
@@ -96,13 +104,18 @@ def _meet(verifier: Verifier, visitors: pa.Table, hosts: pa.Table) -> dict:
     starts = listed.searchsorted(probed)
     counts, bounds = listed.searchsorted(probed, "right") - starts, bounds_of(n_probes)
 
-    links = []
+    links, connected = [], names.copy()
     for visitor, rank in enumerate(visitors["rank"].to_pylist()):
-        own = slice(bounds[visitor], bounds[visitor + 1])
+        own, row = slice(bounds[visitor], bounds[visitor + 1]), len(hosts) + visitor
         is_candidate = np.zeros(len(hosts), bool)
         is_candidate[member[ranges(starts[own], counts[own])]] = True
-        linked, shared = verify(len(hosts) + visitor, np.flatnonzero(is_candidate & (ranks > rank)))
-        links.append([np.full(len(linked), names[len(hosts) + visitor]), names[linked], shared])
+        is_candidate &= (ranks > rank) & (connected[: len(hosts)] != connected[row])
+        linked, shared = verify(row, np.flatnonzero(is_candidate))
+        if len(linked) and not every_link:
+            reached, first = np.unique(connected[linked], return_index=True)
+            linked, shared = linked[first], shared[first]
+            connected[np.isin(connected, reached)] = connected[row]
+        links.append([np.full(len(linked), names[row]), names[linked], shared])
     return dict(zip(("a", "b", "shared"), np.concatenate(links, axis=1), strict=True))
 
 
