@@ -21,7 +21,7 @@ from footfall.functions.columns import named
 from footfall.llm.batches import arrow_schema, lists, lists_as_rows, rows_as_lists, text_function
 from footfall.llm.hnsw import WAVE, Graph
 from footfall.llm.steps import Keep, stored, working_tables
-from footfall.llm.vectors import padded, typical_directions, unit_rows
+from footfall.llm.vectors import hashed_sample, padded, typical_directions, unit_rows
 from footfall.llm.words import bounds_of, changes, owners, ranges
 from footfall.operators.joins import key_sizes, lookup
 from footfall.operators.windows import running_sum, split_window
@@ -37,6 +37,7 @@ _INDEX = (
 )
 _HITS = "query_id long, vec_id long, score double, probe int"
 _CELL = ("dimensions", "cell")
+_ONE_CELL = np.zeros((1, 1))
 
 
 def build_index(
@@ -87,7 +88,8 @@ def search_index(
     ``block_rows``, and a wider ``beam`` raises recall.
 
     Up to ``CALIBRATION_QUERIES`` queries first search every shard. All queries then visit as many
-    cells as held ``coverage`` of those neighbours; a coverage of 1 means all cells.
+    cells as held ``coverage`` of those neighbours; a coverage of 1 means all cells. A query
+    that finds fewer than ``k`` rows there goes on to all cells.
     Other columns are ignored, and an empty index or no queries give no rows.
     """
     if k < 1 or not 0 < coverage <= 1:
@@ -95,13 +97,20 @@ def search_index(
     with working_tables(index.sparkSession) as keep:
         asked = keep(_usable(queries).distinct())
         search = _Search(index, k, max(beam, k + 1), block_rows, keep)
-        probes = len(search.centres)
-        if coverage < 1 and probes > 1:
-            sample = asked.orderBy(F.xxhash64("vec_id")).limit(CALIBRATION_QUERIES)
-            [last] = search(sample, probes).agg(F.percentile("probe", coverage)).first()
-            probes = probes if last is None else math.ceil(last) + 1
-        logger.info("each query visits %d of %d cells", probes, len(search.centres))
-        return stored(search(asked, probes).drop("probe"))
+        probes = all_cells = len(search.centres)
+        if coverage < 1 and all_cells > 1:
+            sample = hashed_sample(asked, "vec_id", CALIBRATION_QUERIES)
+            [last] = search(sample, all_cells).agg(F.percentile("probe", coverage)).first()
+            probes = all_cells if last is None else math.ceil(last) + 1
+        logger.info("each query visits %d of %d cells", probes, all_cells)
+        found = search(asked, probes)
+        if probes < all_cells:
+            found = keep(found)
+            served = found.where(F.col("rank") == k).select("query_id")
+            short = keep(asked.join(served.toDF("vec_id"), "vec_id", "left_anti"))
+            if not short.isEmpty():
+                found = found.join(served, "query_id").union(search(short, all_cells))
+        return stored(found.drop("probe"))
 
 
 class _Search:
@@ -112,7 +121,7 @@ class _Search:
         bounds = named(first=F.min("shard"), last=F.max("shard"), centre=F.first("centre"))
         self.cells = keep(index.groupBy(*_CELL).agg(*bounds))
         known = self.cells.groupBy("cell").agg(F.first("centre").alias("centre")).toArrow()
-        self.centres = lists_as_rows(known["centre"]) if len(known) else np.zeros((1, 1))
+        self.centres = lists_as_rows(known["centre"]) if len(known) else _ONE_CELL
         self.numbers = F.lit(known["cell"].to_pylist() or [0])
 
     def __call__(self, queries: DataFrame, probes: int) -> DataFrame:
@@ -159,10 +168,11 @@ def _centres(rows: DataFrame, shard_rows: int, sample_rows: int) -> np.ndarray:
     count, width = rows.agg(F.count("*"), F.max("dimensions")).first()
     cells = min(math.ceil(count / shard_rows), sample_rows // SAMPLE_ROWS_PER_CELL)
     if cells < 2:
-        return np.zeros((1, 1))
+        return _ONE_CELL
     wanted = min(sample_rows, SAMPLE_ROWS_PER_CELL**2 * cells)
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(wanted).select("embedding").toArrow()
-    return typical_directions(_scaled(sample["embedding"], width), cells)
+    sample = hashed_sample(rows, "vec_id", wanted).select("embedding").toArrow()
+    centres = typical_directions(_scaled(sample["embedding"], width), cells)
+    return centres if len(centres) else _ONE_CELL
 
 
 def _nearest_cells(centres: np.ndarray, count: int) -> Column:

@@ -23,6 +23,13 @@ def longest(rows: DataFrame, vector: str) -> int:
     return rows.agg(F.max(F.size(vector))).first()[0] or 0
 
 
+def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The ``size`` stored rows, or all if fewer, that a hash of ``key`` puts first."""
+    # Only a few times as many rows are let into the final sort, however many tasks there are.
+    lot = F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1)))
+    return rows.where(lot < 4 * size + 64).orderBy(lot, key).limit(size)
+
+
 def padded(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type) -> np.ndarray:
     """Lists as the rows of a matrix, cut or filled up with zeros to ``width``."""
     cut = pc.list_slice(vectors, 0, width)

@@ -71,11 +71,13 @@ def test_queries_of_clustered_data_visit_few_of_many_shards(spark, monkeypatch):
     rng, probes, visits = np.random.default_rng(3), [], neighbours._Search.visits
     vectors = rng.normal(size=(100, 16))[rng.integers(100, size=4000)]
     rows = list(enumerate((vectors + 0.15 * rng.normal(size=vectors.shape)).tolist()))
-    table = small_table(spark, rows, VECTORS)
+    # The only other vector of this length lies in a distant cell.
+    table = small_table(spark, [*rows, (-10, [1.0] * 15), (-1, [-1.0] * 15)], VECTORS)
     monkeypatch.setattr(neighbours._Search, "visits", lambda *a: probes.append(a[2]) or visits(*a))
     found = search_index(build_index(table, shard_rows=100), table.where("vec_id % 10 = 0"))
-    assert recall(found, brute_force(rows, every=10)) >= 0.97
-    assert probes[0] == 40 and probes[1] <= 3
+    assert recall(found.where("query_id >= 0"), brute_force(rows, every=10)) >= 0.97
+    assert found.where("query_id < 0").select("vec_id").collect() == [(-1,)]
+    assert probes[0] == 41 and probes[1] <= 3
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
