@@ -103,7 +103,7 @@ def test_sessions_and_orders_that_move_survive_a_stop_and_salted_joins(
     ]
     before = files_under(f"{folders.warehouse}/fct_sessions")
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(updates, "dim_users", stop)
+        patch.setattr(updates, "session_sequence", stop)
         deliver(spark, folders, *late)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(Warehouse, "build", stop)
