@@ -2,21 +2,21 @@
 
 What is usual differs: German has long words and a forum many symbols. So each rule's statistic is
 summarised in a KLL quantile sketch per language and source, and a document fails if it lies far
-outside its own group's quartiles. Sketches merge, so a group with too few documents borrows the
-thresholds of its language or of the corpus without another pass, and the stored sketches of
-several batches can simply be united before thresholds are drawn from them.
+outside its own group's quartiles. Sketches merge, so a small group leans on the quartiles of its
+language and of the corpus without another pass, and the stored sketches of several batches can
+simply be united before thresholds are drawn from them.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
+from footfall.functions.steps import summed
 from footfall.llm.columns import WORD, boxed, let, unboxed, whole_text, words_of
-from footfall.llm.steps import stored
+from footfall.llm.steps import stored, working_tables
 from footfall.operators.joins import lookup
 
 MIN_WORDS = 50
@@ -26,7 +26,9 @@ MAX_REPEAT_PERCENT = 50
 SKETCH_SIZE = 8192
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_dup_lines", "n_repeat_words")
-_LEVELS = (("lang", "source"), ("lang",))
+
+# Sketches of one group are merged in this many lanes, then in that many, and only then into one.
+MERGE_LANES = (512, 16, 1)
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ def apply_quality_rules(
     columns: Sequence[str] | None = None,
     rules: Sequence[Rule] = RULES,
     fence: float = 3.0,
-    min_documents: int = 100,
+    prior_documents: float = 30,
 ) -> DataFrame:
     """The ``columns`` of ``docs`` (default: all) with ``COUNTS`` and a verdict on every row.
 
@@ -64,18 +66,23 @@ def apply_quality_rules(
     over ``MAX_REPEAT_PERCENT`` of their words in repeated triples. They do not shape thresholds.
     ``failed_rules`` names the rules by which another text lies more than ``fence`` quartile
     distances outside its group's quartiles; a value on a threshold passes. ``kept`` means neither.
+    ``thresholds`` explains ``prior_documents``.
 
     A null ``lang`` or ``source`` is a group like any other, and repeated rows count each time.
     Texts are measured once and the rows stored, so name only the ``columns`` that you need.
     Long texts are read whole, an empty table stays empty, and added columns replace namesakes.
     """
     measured = stored(measure(docs, columns))
-    limits = stored(thresholds(sketches(measured, rules), rules, fence, min_documents))
+    limits = thresholds(sketches(measured, rules), rules, fence, prior_documents)
     return judge(measured, limits, rules)
 
 
 def filter_by_quality_rules(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``apply_quality_rules`` keeps."""
+    """The rows of ``docs``, unchanged, that ``apply_quality_rules`` keeps.
+
+    Null and empty texts go, and repeated rows share their fate. Long texts are read whole, other
+    columns pass whatever their names, and an empty table stays empty.
+    """
     inputs = boxed(docs, text=F.col("text"), lang=F.col("lang"), source=F.col("source"))
     return unboxed(apply_quality_rules(inputs, ["row"], **options).where("kept"))
 
@@ -90,8 +97,9 @@ def measure(docs: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
 
 def sketches(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Per ``lang`` and ``source``: ``n_rows``, ``n_sketched`` and a sketch for each rule."""
-    passes = ~_base_failed()
-    return measured.groupBy("lang", "source").agg(
+    passes, lane = ~_base_failed(), F.spark_partition_id() % MERGE_LANES[0]
+    in_lanes = measured.withColumn("lane", lane).groupBy("lang", "source", "lane")
+    parts = in_lanes.agg(
         F.count("*").alias("n_rows"),
         F.count_if(passes).alias("n_sketched"),
         *(
@@ -99,39 +107,47 @@ def sketches(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
             for rule in rules
         ),
     )
+    return _merged(parts, ["lang", "source"], rules, MERGE_LANES[1:])
 
 
 def thresholds(
     group_sketches: DataFrame,
     rules: Sequence[Rule] = RULES,
     fence: float = 3.0,
-    min_documents: int = 100,
+    prior_documents: float = 30,
 ) -> DataFrame:
-    """``limits`` for the corpus, and for each language and group with ``min_documents``."""
-    limits = F.struct(*(_limits(rule, fence).alias(rule.name) for rule in rules))
-    levels, merged = [], group_sketches
-    for keys in (*_LEVELS, ()):
-        merged = merged.groupBy(*keys).agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_sketched").alias("n_sketched"),
-            *(F.kll_merge_agg_double(rule.name, SKETCH_SIZE).alias(rule.name) for rule in rules),
-        )
-        enough = merged.where(F.col("n_sketched") >= (max(min_documents, 1) if keys else 1))
-        own = named(depth=F.lit(len(keys)), group=_group(keys), n_rows="n_rows", limits=limits)
-        levels.append(enough.select(own))
-    return reduce(DataFrame.union, levels)
+    """A stored table with the ``limits`` of each ``group``, from ``sketches`` or a union of such.
+
+    A group's quartiles are blended with its language's, and those with the corpus's. With n
+    documents its own weigh n^2 against ``prior_documents``^2, so that no size is a turning point.
+    """
+
+    def blended(own: DataFrame, parent: Column) -> DataFrame:
+        n = F.col("n_sketched").cast("double")
+        weight = F.try_divide(n * n, n * n + prior_documents**2)
+        blend = F.zip_with(_quartiles(rules), parent, lambda q, prior: prior + weight * (q - prior))
+        return own.withColumn("quartiles", F.coalesce(blend, parent))
+
+    def one_level_up(level: DataFrame, dropped: str, *keys: str) -> DataFrame:
+        return _merged(level.withColumn("lane", F.xxhash64(dropped)), keys, rules, MERGE_LANES)
+
+    with working_tables(group_sketches.sparkSession) as keep:
+        united = group_sketches.withColumn("lane", F.lit(0))
+        groups = keep(_merged(united, ["lang", "source"], rules, [1]))
+        languages = keep(one_level_up(groups, "source", "lang"))
+        corpus = keep(one_level_up(languages, "lang").select(_quartiles(rules).alias("quartiles")))
+        languages = blended(languages.withColumn("parent", corpus.scalar()), F.col("parent"))
+        parents = keep(languages.select(_group("lang"), "n_rows", *named(parent="quartiles")))
+        groups = groups.withColumnRenamed("n_rows", "own_rows").select("*", _group("lang"))
+        groups = blended(lookup(groups, parents, "group"), F.col("parent"))
+        limits = F.struct(*(_limits(rule, place, fence) for place, rule in enumerate(rules)))
+        own = named(n_rows="own_rows", limits=limits)
+        return stored(groups.select(_group("lang", "source"), *own))
 
 
 def judge(measured: DataFrame, limits: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Join each row to the narrowest group that has stored ``limits``, and give the verdict."""
-    for keys in _LEVELS:
-        own = limits.where(F.col("depth") == len(keys))
-        own = own.select("group", "n_rows", F.col("limits").alias(f"limits_{len(keys)}"))
-        grouped = measured.withColumn("group", _group(keys))
-        measured = lookup(grouped, own, "group", how="left").drop("n_rows")
-    of_corpus = limits.where(F.col("depth") == 0).select("limits").scalar()
-    narrowest = F.coalesce(*(f"limits_{len(keys)}" for keys in _LEVELS), of_corpus)
-    measured = measured.withColumn("limits", narrowest)
+    """Join each row to its group's stored ``limits``, and give the verdict."""
+    measured = lookup(measured.select("*", _group("lang", "source")), limits, "group", how="left")
 
     def failure(rule: Rule) -> Column:
         allowed = F.col("limits")[rule.name]
@@ -144,8 +160,28 @@ def judge(measured: DataFrame, limits: DataFrame, rules: Sequence[Rule] = RULES)
     return unboxed(judged, *COUNTS, "base_failed", "failed_rules", "kept")
 
 
-def _group(keys: Sequence[str]) -> Column:
-    return F.to_json(F.array(*(F.col(key).cast("string") for key in keys))) if keys else F.lit("[]")
+def _group(*keys: str) -> Column:
+    """A join key under which nulls match."""
+    return F.to_json(F.array(*(F.col(key).cast("string") for key in keys))).alias("group")
+
+
+def _merged(
+    parts: DataFrame, keys: Sequence[str], rules: Sequence[Rule], lanes: Sequence[int]
+) -> DataFrame:
+    """One row per ``keys``, by way of ever fewer values of ``lane``, so no task merges many."""
+    for count in lanes:
+        parts = parts.groupBy(*keys, F.pmod("lane", F.lit(count)).alias("lane")).agg(
+            *summed(["n_rows", "n_sketched"]),
+            *(F.kll_merge_agg_double(rule.name, SKETCH_SIZE).alias(rule.name) for rule in rules),
+        )
+    return parts.drop("lane")
+
+
+def _quartiles(rules: Sequence[Rule]) -> Column:
+    """The lower and the upper quartile of each rule in turn; null if nothing was sketched."""
+    ranks = [(rule.name, F.lit(rank)) for rule in rules for rank in (0.25, 0.75)]
+    values = F.array(*(F.kll_sketch_get_quantile_double(*own) for own in ranks))
+    return F.when(F.col("n_sketched") > 0, values)
 
 
 def _value(rule: Rule) -> Column:
@@ -157,11 +193,11 @@ def _base_failed() -> Column:
     return (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
 
 
-def _limits(rule: Rule, fence: float) -> Column:
-    lower, upper = (F.kll_sketch_get_quantile_double(rule.name, F.lit(q)) for q in (0.25, 0.75))
+def _limits(rule: Rule, place: int, fence: float) -> Column:
+    lower, upper = F.col("quartiles")[2 * place], F.col("quartiles")[2 * place + 1]
     margin = fence * F.greatest(upper - lower, F.lit(rule.min_spread))
     low = lower - margin if rule.two_sided else F.lit(float("-inf"))
-    return F.struct(low.alias("low"), (upper + margin).alias("high"))
+    return F.struct(low.alias("low"), (upper + margin).alias("high")).alias(rule.name)
 
 
 def _counts(text: Column, words: Column) -> Column:

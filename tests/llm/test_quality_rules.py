@@ -2,6 +2,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
+
 from footfall.llm import queries
 from footfall.llm.quality_rules import (
     apply_quality_rules,
@@ -64,13 +67,47 @@ def test_counts_equal_plain_python_on_odd_rows_and_at_the_limits(spark):
 
 def test_thresholds_follow_the_group_and_small_groups_borrow_them(spark):
     docs = with_clashing_columns(documents(spark, two_styles()))
-    judged = keyed(apply_quality_rules(docs, ["doc_id"], min_documents=20), "doc_id")
+    judged = keyed(apply_quality_rules(docs, ["doc_id"], prior_documents=3), "doc_id")
     failed = {doc_id: row["failed_rules"] for doc_id, row in judged.items() if not row["kept"]}
     assert failed == {300: ["symbols"], 301: ["symbols"], 302: ["symbols"]}
-    kept = filter_by_quality_rules(docs, min_documents=20)
+    kept = filter_by_quality_rules(docs, prior_documents=3)
     assert as_tuples(kept) == as_tuples(docs.where("doc_id < 300"))
 
 
+def test_verdicts_equal_those_from_exact_quartiles(spark):
+    rng = random.Random(2)
+    groups = [("en", "a")] * 8 + [("en", "b"), ("en", None), ("de", "a"), ("de", "a"), (None, "a")]
+    rows = []
+    for doc_id, (lang, source) in enumerate(rng.choices(groups, k=400)):
+        # Symbols are sprinkled in on purpose, more of them outside source a.
+        rate = rng.expovariate(40 if source == "a" else 8)
+        text = " ".join(word + "#" * (rng.random() < rate) for word in prose(rng, 60).split())
+        rows.append((doc_id, text, lang, source))
+    rates = np.array([text.count("#") / 60 for _, text, _, _ in rows])
+
+    def upper_limit(group: tuple) -> float:
+        quartiles = np.quantile(rates, [0.25, 0.75], method="inverted_cdf")
+        for depth in (1, 2):
+            own = rates[[row[2 : 2 + depth] == group[:depth] for row in rows]]
+            exact = np.quantile(own, [0.25, 0.75], method="inverted_cdf")
+            quartiles += len(own) ** 2 / (len(own) ** 2 + 30**2) * (exact - quartiles)
+        return quartiles[1] + 3 * max(quartiles[1] - quartiles[0], 0.03)
+
+    judged = apply_quality_rules(documents(spark, rows, partitions=20), ["doc_id"])
+    expected = [(row[0], bool(rates[row[0]] <= upper_limit(row[2:]))) for row in rows]
+    assert as_tuples(judged.select("doc_id", "kept")) == in_order(expected)
+    assert sum(not kept for _, kept in expected) > 3
+
+
+def test_one_more_document_hardly_moves_a_threshold(spark):
+    plain, marked = (two_styles()[n][1] for n in (0, -1))
+    rows = [(0, plain, "en", "news")] * 1000
+    rows += [(0, marked, "en", f"{size}") for size in (99, 100) for _ in range(size)]
+    limits = keyed(thresholds(sketches(measure(documents(spark, rows)))), "group")
+    small, large = (limits[f'["en","{n}"]']["limits"]["symbols"]["high"] for n in (99, 100))
+    assert 0.8 < small == pytest.approx(large, rel=0.005)
+
+
 def test_sketches_of_two_batches_merge_to_the_thresholds_of_the_whole(spark):
     rows = two_styles()
     whole, even, odd = (
