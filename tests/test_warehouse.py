@@ -118,6 +118,15 @@ def test_marts_read_back_as_their_tables(spark, warehouse, wanted, tmp_path):
     assert_same_rows(marts.control_totals(), marts.export(warehouse).control_totals())
 
 
+def test_a_second_refresh_supersedes_all_but_the_unchanged_shards(spark, messy_shop, wanted):
+    usage = jobs.list_superseded(spark, messy_shop)
+    assert_same_rows(usage.select("stage", "output_name", "row_count"), wanted["refresh_all"])
+    for row in rows_of(usage):
+        copies = int(row["stage"] != "land")
+        assert row["superseded_paths"] == copies
+        assert row["superseded_bytes"] == pytest.approx(copies * row["current_bytes"], rel=0.1)
+
+
 def test_the_product_dimension_is_written_as_csv(spark, messy_shop, tmp_path):
     products = jobs.dim_products(spark, messy_shop, str(tmp_path))
     written = Marts(spark, Folders.under(str(tmp_path)).marts).products.read()
