@@ -27,6 +27,7 @@ from tests.llm.corpora import (
 def test_components_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(meetings, "TILE_BYTES", 400_000)
     rows = [*crowded_corpus(), *enumerate(templated_pages(300, choices=2), 2000)]
+    rows += [(3000 + n, " ".join(map(str, range(n, 150_000)))) for n in (0, 9000)]
     found = jaccard_components(with_clashing_columns(documents(spark, rows)))
     assert as_tuples(found) == components_of(rows, 5)
 
