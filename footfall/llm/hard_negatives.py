@@ -21,7 +21,7 @@ from footfall.llm.angles import Located, angles_to
 from footfall.llm.batches import lists_as_rows, map_slices, rows_as_lists
 from footfall.llm.steps import Keep, stored, working_tables
 from footfall.llm.tiles import map_tiles
-from footfall.llm.vectors import is_finite, longest, padded, typical_directions
+from footfall.llm.vectors import hashed_sample, is_finite, longest, padded, typical_directions
 
 _LOCATED = (
     "id long, label string, anchor boolean, vector array<long>, norm double, angles array<float>"
@@ -90,7 +90,8 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, mining: Mining = Min
         # Small labels share a tile, and a large one is cut into several.
         label_groups = 1 + 2 * total_bytes // mining.tile_bytes
 
-        def search(anchors: DataFrame, group: Column, count: int) -> DataFrame:
+        def search(anchors: DataFrame, groups: int, count: int) -> DataFrame:
+            group = F.pmod(F.xxhash64("label"), F.lit(groups))
             sides = (side.withColumn("group", group) for side in (anchors, located))
             hits = map_tiles(*sides, partial(_search_tile, count), _HITS, mining.tile_bytes, keep)
             in_order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "id")
@@ -98,15 +99,14 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, mining: Mining = Min
             return ranked.where(F.col("rank") <= count)
 
         anchors = located.where("anchor")
-        own_label = F.pmod(F.xxhash64("label"), F.lit(label_groups))
         window = F.struct("id", "score", *mining.window(F.col("score")))
         windows = (
-            search(anchors, own_label, mining.positives)
+            search(anchors, label_groups, mining.positives)
             .groupBy("anchor_id")
             .agg(F.collect_list(window))
             .toDF("id", "windows")
         )
-        negatives = search(keep(anchors.join(windows, "id")), F.lit(0), mining.negatives)
+        negatives = search(keep(anchors.join(windows, "id")), 1, mining.negatives)
         return stored(
             negatives.select(
                 *("anchor_id", "positive_id", "rank", F.col("id").alias("negative_id")),
@@ -132,7 +132,7 @@ def _quantised(rows: DataFrame, is_anchor: Column, scale: float) -> DataFrame:
 def _located(rows: DataFrame, mining: Mining, keep: Keep) -> DataFrame:
     """The rows with their ``norm``, their ``angles`` and their ``weight`` in a tile."""
     width = max(longest(rows, "vector"), 1)
-    sample = rows.orderBy(F.xxhash64("id")).limit(mining.sample_rows).select("vector").toArrow()
+    sample = hashed_sample(rows, "id", mining.sample_rows).select("vector").toArrow()
     references = typical_directions(padded(sample["vector"], width, np.float64), mining.references)
 
     def locate(batch: pa.RecordBatch) -> dict:
