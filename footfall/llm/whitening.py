@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
@@ -20,6 +20,8 @@ from footfall.llm.jacobi_davidson import leading_eigenpairs, residual_tolerance
 from footfall.llm.steps import working_tables
 from footfall.llm.vectors import is_finite, longest, padded
 
+_LARGEST_DEVIATION = 9.2e18
+
 
 @dataclass(frozen=True)
 class Centre:
@@ -35,10 +37,12 @@ class Centre:
     def subtracted_from(self, points: np.ndarray) -> np.ndarray:
         return points - self.origin - self.offsets / max(self.count, 1)
 
-    def whole_sums(self) -> list[int]:
-        """The sum of each dimension, for points of whole numbers."""
-        pairs = zip(self.origin, self.offsets, strict=True)
-        return [self.count * int(origin) + int(offsets) for origin, offsets in pairs]
+    def deviations(self, points: np.ndarray) -> pa.Array:
+        """For whole numbers, exactly ``count`` squared times the squared distance; null if huge."""
+        scaled = self.count * (points - self.origin) - self.offsets
+        too_large = np.square(scaled).sum(axis=1) > _LARGEST_DEVIATION
+        whole = np.where(too_large[:, None], 0, scaled).astype(np.int64)
+        return pa.array(np.square(whole).sum(axis=1), mask=too_large)
 
 
 @dataclass(frozen=True)
@@ -132,7 +136,14 @@ def whitening_report(rows: DataFrame, components: int = 16) -> DataFrame:
     """
     usable = rows.where(is_finite(F.col("embedding"))).select("vec_id", "embedding")
     fit = fit_whitening(usable, components)
-    whitened = whiten(usable, fit).withColumn("deviation", _deviation(fit.centre))
+
+    def describe(batch: pa.RecordBatch) -> dict:
+        points = padded(batch["embedding"], len(fit.directions), np.float64)
+        own = {"deviation": fit.centre.deviations(points), "whitened": rows_as_lists(fit(points))}
+        return {"vec_id": batch["vec_id"]} | own
+
+    ddl = "vec_id long, deviation long, whitened array<double>"
+    whitened = map_slices(usable, describe, ddl, by="embedding")
     return whitened.select("*", F.posexplode("whitened").alias("place", "value")).select(
         "vec_id",
         *named(
@@ -168,13 +179,3 @@ def _total(points: DataFrame, width: int, term: Callable[[np.ndarray], np.ndarra
 def _signed(directions: np.ndarray) -> np.ndarray:
     largest = np.abs(directions).argmax(axis=0, keepdims=True)
     return directions * np.sign(np.take_along_axis(directions, largest, axis=0))
-
-
-def _deviation(centre: Centre) -> Column:
-    count, sums = F.lit(centre.count).cast("long"), F.lit(centre.whole_sums()).cast("array<long>")
-
-    def squared(x: Column, total: Column) -> Column:
-        scaled = F.try_subtract(F.try_multiply(F.zeroifnull(x), count), total)
-        return F.try_multiply(scaled, scaled)
-
-    return F.aggregate(F.zip_with("embedding", sums, squared), F.lit(0).cast("long"), F.try_add)
