@@ -23,7 +23,8 @@ _VACANT = int(np.float32(np.inf).view(np.int32)) << 32 | _EXPANDED
 @dataclass(frozen=True)
 class Graph:
     vectors: np.ndarray
-    """Unit vectors. Only double precision can tell the cosines of near copies from 1."""
+    """Unit vectors, for which the squared distance falls as the cosine rises. Unlike a cosine, it
+    keeps its digits between near copies even in single precision."""
     layers: list[np.ndarray]
 
     @classmethod
@@ -65,7 +66,7 @@ class Graph:
         count, beam = len(queries), min(beam, len(layer))
         # Each row has a query's beam in order, and after it room for the neighbours of one node.
         pool = np.full((count, beam + layer.shape[1]), _VACANT)
-        pool[:, 0] = _packed(entries, np.vecdot(self.vectors[entries], queries))
+        pool[:, 0] = _packed(entries, _squares(self.vectors[entries] - queries))
         active, finished = np.arange(count), np.empty((count, beam), np.int64)
         # The extra last column is where padding points, and counts as seen.
         seen = np.zeros((count, len(layer) + 1), bool)
@@ -83,8 +84,8 @@ class Graph:
             fresh = ~seen.take(cells)
             seen.put(cells, True)
             vectors = self.vectors.take(around, axis=0, out=gathered[: len(active)], mode="wrap")
-            cosines = (vectors @ queries[active, :, None])[:, :, 0]
-            offered = _packed(around, cosines)
+            vectors -= queries[active, None]
+            offered = _packed(around, _squares(vectors))
             # Leaving out what cannot enter the beam keeps the rows nearly sorted.
             pool[:, beam:] = np.where(fresh & (offered < pool[:, [beam - 1]]), offered, _VACANT)
             pool.sort(stable=True)
@@ -95,25 +96,26 @@ class Graph:
         for layer in reversed(self.layers):
             joining = wave[wave < len(layer)]
             width = beam if len(joining) else 1
-            found, nearness = self._search_layer(layer, queries, entries, width)
+            found, distances = self._search_layer(layer, queries, entries, width)
             entries = found[:, 0]
             if count := len(joining):
                 # Earlier nodes of the same wave are not in the graph yet, so they are offered too.
                 earlier = np.tri(count, k=-1, dtype=bool)
-                to_mates = np.where(earlier, queries[:count] @ queries[:count].T, -np.inf)
-                nearness, found = _nearest_first(
+                mates = queries[:count].astype(np.float64)
+                to_mates = np.add.outer(*[_squares(mates)] * 2) - 2 * mates @ mates.T
+                found = _nearest_first(
                     beam,
-                    np.hstack([nearness[:count], to_mates]),
+                    np.hstack([distances[:count], np.where(earlier, to_mates, np.inf)]),
                     np.hstack([found[:count], np.where(earlier, joining, _NONE)]),
                 )
-                chosen = self._diverse(found, nearness, links)
+                chosen = self._diverse(joining, found, links)
                 layer[joining, : chosen.shape[1]] = chosen
                 self._link_back(layer, joining, chosen)
 
-    def _diverse(self, nodes: np.ndarray, nearness: np.ndarray, count: int) -> np.ndarray:
+    def _diverse(self, own: np.ndarray, nodes: np.ndarray, count: int) -> np.ndarray:
         """Choose from candidates, nearest first, preferring those not nearer to a chosen one."""
-        vectors = self.vectors[nodes]
-        shadows = vectors @ vectors.transpose(0, 2, 1) > nearness[:, None, :]
+        offsets = self._offsets(own, nodes)
+        shadows = offsets @ offsets.transpose(0, 2, 1) > _squares(offsets)[:, :, None] / 2
         preferred = nodes != _NONE
         for i in range(nodes.shape[1] - 1):
             preferred[:, i + 1 :] &= ~(preferred[:, i, None] & shadows[:, i, i + 1 :])
@@ -131,28 +133,32 @@ class Graph:
             extra = np.full((len(own), added.max()), _NONE, np.int32)
             extra[np.arange(added.max()) < added[:, None]] = arriving[ranges(bounds[group], added)]
             nodes = np.hstack([layer[own], extra])
-            cosines = (self.vectors[nodes] @ self.vectors[own, :, None])[:, :, 0]
-            cosines[nodes == _NONE] = -np.inf
-            nearness, nodes = _nearest_first(None, cosines, nodes)
+            distances = np.where(nodes == _NONE, np.inf, _squares(self._offsets(own, nodes)))
+            nodes = _nearest_first(None, distances, nodes)
             full = nodes[:, width] != _NONE
-            nodes[full, :width] = self._diverse(nodes[full], nearness[full], width)
+            nodes[full, :width] = self._diverse(own[full], nodes[full], width)
             layer[own] = nodes[:, :width]
 
+    def _offsets(self, own: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        offsets = self.vectors[nodes]
+        offsets -= self.vectors[own, None]
+        return offsets
 
-def _packed(nodes: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-    distances = np.maximum(1 - cosines, 0).astype(np.float32)
-    return distances.view(np.int32).astype(np.int64) << 32 | (nodes + 1) << 1
+
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.vecdot(vectors, vectors)
+
+
+def _packed(nodes: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    bits = distances.astype(np.float32, copy=False).view(np.int32)
+    return bits.astype(np.int64) << 32 | (nodes + 1) << 1
 
 
 def _unpacked(candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes and their cosines, which for a vacant place are -1 and minus infinity."""
+    """The nodes and their distances, which for a vacant place are -1 and infinity."""
     distances = (candidates >> 32).astype(np.int32).view(np.float32)
-    return (candidates.astype(np.int32) >> 1) - 1, 1 - distances.astype(np.float64)
+    return (candidates.astype(np.int32) >> 1) - 1, distances
 
 
-def _nearest_first(
-    count: int | None, nearness: np.ndarray, *others: np.ndarray
-) -> list[np.ndarray]:
-    order = np.argsort(-nearness, stable=True)[:, :count]
-    order += np.arange(len(order))[:, None] * nearness.shape[1]
-    return [values.take(order) for values in (nearness, *others)]
+def _nearest_first(count: int | None, distances: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    return np.take_along_axis(nodes, np.argsort(distances, stable=True)[:, :count], axis=1)

@@ -191,6 +191,10 @@ def _scaled(embeddings: pa.Array | pa.ChunkedArray, width: int | None = None) ->
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return unit_rows(vectors).astype(np.float32)
+
+
 def _build_shard(
     centres: np.ndarray, links: int, beam: int, schema: pa.Schema, rows: pa.Table
 ) -> pa.Table:
@@ -198,7 +202,7 @@ def _build_shard(
     distinct, which = np.unique(_scaled(rows["embedding"]), axis=0, return_inverse=True)
     shuffled = np.random.default_rng(shard).permutation(len(distinct))
     vectors, node = distinct[shuffled], np.argsort(shuffled)[which]
-    neighbours, layer_sizes = Graph.build(unit_rows(vectors), links, beam, seed=shard).flat()
+    neighbours, layer_sizes = Graph.build(_unit(vectors), links, beam, seed=shard).flat()
     arrays = vectors.ravel(), neighbours, layer_sizes, ids[np.lexsort((ids, node))]
     graph = [lists(values, [0, len(values)]) for values in (*arrays, bounds_of(np.bincount(node)))]
     cell = rows["cell"][0].as_py()
@@ -215,12 +219,12 @@ def _search_shard(
         for name in ("vectors", "neighbours", "layer_sizes", "vec_ids", "id_bounds")
     )
     vectors = vectors.reshape(layer_sizes[0], -1)
-    graph = Graph.from_flat(unit_rows(vectors), neighbours, layer_sizes.tolist())
+    graph = Graph.from_flat(_unit(vectors), neighbours, layer_sizes.tolist())
     norms, ids_needed = np.linalg.norm(vectors, axis=1), np.minimum(np.diff(id_bounds), k + 1)
 
     def hits(wave: pa.Table) -> pa.Table:
         queries, query_ids = _scaled(wave["embedding"]), wave["vec_id"].to_numpy()
-        found = graph.search(unit_rows(queries), beam)
+        found = graph.search(_unit(queries), beam)
         dots = np.column_stack([(vectors[nodes] * queries).sum(axis=1) for nodes in found.T])
         cosines = dots / (np.linalg.norm(queries, axis=1)[:, None] * norms[found])
         counts = np.where(found >= 0, ids_needed[found], 0).ravel()
