@@ -4,7 +4,8 @@ A token's probability is a mixture of a uniform distribution and the maximum-lik
 of each order. The weights depend on a bucket: the longest context that training has seen, and
 the binary magnitude of its count. To learn them, a share of the training documents is deleted
 from the counts, and expectation-maximisation fits the weights to the tokens of that share. The
-texts are then scored with the counts of all training documents.
+texts are then scored twice: with the counts of all training documents, and with those counts less
+the text's own, since a model finds any text likely that it has learnt by heart.
 """
 
 from functools import partial
@@ -17,6 +18,7 @@ from footfall.llm.batches import lists_as_rows, rows_as_lists
 from footfall.llm.columns import doc_key, whole_text
 from footfall.llm.ngram_counts import Block, CountedCorpus, count_ngrams
 from footfall.llm.steps import Keep, stored, working_tables
+from footfall.llm.words import distinct_hashes, followed_by, scramble
 
 MAGNITUDES = 64
 MAX_ORDER = 3
@@ -26,7 +28,7 @@ _TOKENS_AT_ONCE = 16_384
 _CELLS = "cell long, bucket long, n long, sums array<double>"
 _SCORES = (
     "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, "
-    "unigram_score double, score double"
+    "unigram_score double, score double, left_out_score double"
 )
 
 
@@ -40,15 +42,22 @@ def score_documents(
     training), ``train_tokens`` (their total), ``unigram_score`` (add-one unigrams, a baseline),
     ``score`` and ``perplexity``. Scores are log10 probabilities of the whole text.
 
-    Repeated rows are counted and scored each time. A row for which ``is_training`` is null is only
-    scored. Without training rows every token is the one unknown word, so all scores are 0.
-    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
+    ``left_out_score`` and ``left_out_perplexity`` use the same mixture weights, but the counts and
+    the vocabulary of all other training rows. They put training rows and others on one scale, so
+    filter a corpus by them. For a row outside the training they equal the plain ones.
+
+    Repeated rows are counted and scored each time, and each is left out alone, so copies vouch for
+    one another. A row for which ``is_training`` is null is only scored. Without training rows every
+    token is the one unknown word, so all scores are 0. Long texts are read whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     with working_tables(docs.sparkSession) as keep:
         corpus = count_corpus(docs, is_training, order, delete_one_in, keep)
         score = partial(_score, fit_weights(corpus, keep), corpus.vocabulary)
         scores = stored(corpus.map_blocks("training", score, _SCORES))
-    return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+    return scores.withColumns(
+        {"perplexity": _perplexity("score"), "left_out_perplexity": _perplexity("left_out_score")}
+    )
 
 
 def count_corpus(
@@ -101,13 +110,19 @@ def maximise_likelihood(buckets: np.ndarray, estimates: np.ndarray, n: np.ndarra
     return weights
 
 
+def _perplexity(score: str) -> Column:
+    return F.pow(10, -F.col(score) / F.col("n_tokens"))
+
+
 def _buckets(contexts: np.ndarray) -> np.ndarray:
     longest = np.count_nonzero(contexts, axis=0)
     count = np.take_along_axis(contexts, np.maximum(longest - 1, 0)[None], axis=0)[0]
     return longest * MAGNITUDES + np.frexp(count)[1]
 
 
-def _estimates(vocabulary: int, counts: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+def _estimates(
+    vocabulary: int | np.ndarray, counts: np.ndarray, contexts: np.ndarray
+) -> np.ndarray:
     """A row per order from 0. The uniform distribution leaves one share for unknown words."""
     estimates = np.zeros((len(counts) + 1, counts.shape[1]))
     estimates[0] = 1 / (vocabulary + 1)
@@ -129,29 +144,57 @@ def _tally_deleted(vocabulary: int, block: Block, counts: np.ndarray, contexts:
 
 
 def _log_probabilities(
-    weights: np.ndarray, vocabulary: int, counts: np.ndarray, contexts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Of each token, under add-one unigrams and under the mixture."""
-    buckets = _buckets(contexts)
-    mixture = zip(weights.T, _estimates(vocabulary, counts, contexts), strict=True)
-    probability = sum(weight.take(buckets) * estimate for weight, estimate in mixture)
-    return np.log10((counts[0] + 1) / (contexts[0] + vocabulary + 1)), np.log10(probability)
+    weights: np.ndarray, vocabulary: int | np.ndarray, counts: np.ndarray, contexts: np.ndarray
+) -> np.ndarray:
+    """Of each token under the mixture. The size of the ``vocabulary`` may differ by token."""
+    logs = np.empty(counts.shape[1])
+    sizes = np.broadcast_to(vocabulary, logs.shape)
+    # Short runs of tokens keep the many working arrays in the processor's cache.
+    for start in range(0, len(logs), _TOKENS_AT_ONCE):
+        run = slice(start, start + _TOKENS_AT_ONCE)
+        buckets = _buckets(contexts[:, run])
+        estimates = _estimates(sizes[run], counts[:, run], contexts[:, run])
+        mixture = zip(weights.T, estimates, strict=True)
+        logs[run] = np.log10(sum(weight.take(buckets) * estimate for weight, estimate in mixture))
+    return logs
+
+
+def _leave_out(block: Block, counts: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Take each training text's own n-grams off its tokens' ``counts`` and ``contexts``, in place.
+
+    Returns how many distinct tokens the vocabulary loses with each text.
+    """
+    training, tokens = block.in_part("training"), block.vocabulary[block.numbers]
+    # Hashes begin with a mark of their text, so equal n-grams of two texts count apart.
+    texts = scramble(np.arange(1, len(block.lengths) + 1, dtype=np.uint64))
+    histories = np.repeat(texts, block.lengths)
+    own_contexts = np.repeat(block.lengths, block.lengths) * training
+    for n in range(len(counts)):
+        ngrams = scramble(followed_by(histories, tokens))
+        which = distinct_hashes(ngrams)[1]
+        own = np.bincount(which)[which] * training
+        counts[n] -= own
+        contexts[n] -= own_contexts
+        if n == 0:
+            lost = np.add.reduceat((training & (counts[0] == 0)) / np.maximum(own, 1), block.starts)
+        histories = block.before(ngrams, texts)
+        own_contexts = block.before(own, training[block.starts])
+    return np.rint(lost).astype(np.int64)
 
 
 def _score(
     weights: np.ndarray, vocabulary: int, block: Block, counts: np.ndarray, contexts: np.ndarray
 ) -> dict:
-    logs = np.empty((2, counts.shape[1]))
-    # Short runs of tokens keep the many working arrays in the processor's cache.
-    for start in range(0, counts.shape[1], _TOKENS_AT_ONCE):
-        run = np.s_[:, start : start + _TOKENS_AT_ONCE]
-        logs[run] = _log_probabilities(weights, vocabulary, counts[run], contexts[run])
-    return {
+    by_text = partial(np.add.reduceat, indices=block.starts)
+    scores = {
         "doc_id": block.documents["doc_id"],
         "training": block.documents["training"],
         "n_tokens": block.lengths,
-        "n_known": np.add.reduceat(counts[0] > 0, block.starts, dtype=np.int64),
+        "n_known": by_text(counts[0] > 0, dtype=np.int64),
         "train_tokens": contexts[0, block.starts],
-        "unigram_score": np.add.reduceat(logs[0], block.starts),
-        "score": np.add.reduceat(logs[1], block.starts),
+        "unigram_score": by_text(np.log10((counts[0] + 1) / (contexts[0] + vocabulary + 1))),
+        "score": by_text(_log_probabilities(weights, vocabulary, counts, contexts)),
     }
+    remaining = np.repeat(vocabulary - _leave_out(block, counts, contexts), block.lengths)
+    left_out = _log_probabilities(weights, remaining, counts, contexts)
+    return scores | {"left_out_score": by_text(left_out)}

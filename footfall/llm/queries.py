@@ -133,6 +133,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("unigram_score").alias("base_score"),
         "score",
         "perplexity",
+        "left_out_score",
+        "left_out_perplexity",
     )
 
 

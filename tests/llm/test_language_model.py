@@ -101,6 +101,27 @@ def test_scores_equal_plain_counting_with_the_same_weights(
         assert (row["n_tokens"], row["n_known"]) == (len(events), sum(e[1] > 0 for _, e in events))
 
 
+def test_left_out_scores_equal_counting_again_without_the_row(spark):
+    rng = random.Random(1)
+    odd = [None, "", " ", "once", "only here only here only", "w0 w0 w0 w0", "W0 w1 \u00e9"]
+    training = [*enumerate([*odd, *(markov_text(rng) for _ in range(60))])]
+    training.append(training[10])
+    texts = dict([*training, (-1, markov_text(rng)), (-2, "new new")])
+    docs = documents(spark, [*training, (-1, texts[-1]), (-2, texts[-2])], partitions=3)
+    with working_tables(spark) as keep:
+        weights = fit_weights(count_corpus(docs, F.col("doc_id") >= 0, 3, 10, keep), keep)
+
+    scored = rows_of(score_documents(docs, F.col("doc_id") >= 0))
+    assert len(scored) == len(training) + 2
+    for row in scored:
+        text, others = texts[row["doc_id"]], [text for _, text in training]
+        if row["training"]:
+            others.remove(text)
+        logs = [math.log10(weights[b] @ e) for b, e in PlainTrigrams(others).events(text)]
+        assert row["left_out_score"] == pytest.approx(sum(logs))
+        assert row["left_out_perplexity"] == pytest.approx(10 ** -np.mean(logs))
+
+
 @pytest.mark.parametrize(("shards", "depth"), [(1, 1), (1024, 1), (1025, 2), (20_000_000, 3)])
 def test_a_route_reaches_all_shards_in_hops_of_bounded_width(shards, depth):
     hops = ngram_counts.route(shards)
@@ -144,7 +165,13 @@ def test_expectation_maximisation_recovers_a_known_mixture():
 def test_without_training_rows_every_score_is_zero(spark):
     docs = documents(spark, [(1, "a b"), (2, None)])
     scored = score_documents(docs, F.lit(None).cast("boolean"), order=2)
-    assert as_tuples(scored) == [(1, False, 3, 0, 0, 0, 0, 1), (2, False, 1, 0, 0, 0, 0, 1)]
+    unknown = (0, 0, 0, 0, 0, 1, 1)
+    assert as_tuples(scored) == [(1, False, 3, *unknown), (2, False, 1, *unknown)]
+
+
+def test_leaving_out_the_only_training_row_leaves_nothing_known(spark):
+    [row] = rows_of(score_documents(documents(spark, [(1, "a b a")])))
+    assert row["score"] < 0 and (row["left_out_score"], row["left_out_perplexity"]) == (0, 1)
 
 
 def test_the_report_counts_right_and_beats_unigrams_on_held_out_texts(spark, shop):
@@ -161,3 +188,10 @@ def test_the_report_counts_right_and_beats_unigrams_on_held_out_texts(spark, sho
         add_one = sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in own)
         assert row["base_score"] == pytest.approx(add_one)
     assert sum(report[i]["score"] - report[i]["base_score"] for i in held_out) > 0
+
+    def median(column, doc_ids):
+        return np.median([report[doc_id][column] for doc_id in doc_ids])
+
+    unseen, learnt = median("perplexity", held_out), tokens.keys() - held_out
+    assert median("perplexity", learnt) < unseen / 10
+    assert median("left_out_perplexity", learnt) == pytest.approx(unseen, rel=0.25)
