@@ -1,6 +1,6 @@
 """The stored warehouse: building its eight tables, opening them, and auditing them."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +18,7 @@ from footfall.operators.models.users import dim_users
 from footfall.operators.reports.quality import model_invariants
 from footfall.session import concurrently, small_table
 from footfall.sources.files import any_match, glob, mark, name_of
-from footfall.sources.replaced import DailyTable, SnapshotTable
+from footfall.sources.replaced import DailyTable, SnapshotTable, publishing
 from footfall.sources.scratch import materialize, temporary_tables
 from footfall.sources.tables import MissingTableError
 from footfall.vocabulary import REPORTING_PERIOD, Period, checked
@@ -59,25 +59,15 @@ class Warehouse:
     def build(self, events: DataFrame) -> "Warehouse":
         """Replace all tables with those of the nested ``events``, which are read once.
 
-        Each table is replaced whole or not at all, so after a stop it is enough to build again.
+        All eight are written before the first is put in place. So readers see the old warehouse
+        throughout the build, and a failure leaves them all of it.
         """
-        staged = self.store("stg_events", stg_events(events))
-
-        def products() -> None:
-            self.store("fct_product_performance", fct_product_performance(product_funnel(staged)))
-
-        def sessions_and_orders() -> None:
-            with temporary_tables(self.spark) as keep:
-                facts, orders = concurrently(
-                    self.spark,
-                    [
-                        lambda: keep(whole_session_facts(staged)),
-                        lambda: self.store("fct_orders", fct_orders(staged)),
-                    ],
-                )
-                self._store_session_tables(facts, orders)
-
-        concurrently(self.spark, [sessions_and_orders, products])
+        with publishing(self.spark) as publication:
+
+            def stage(name: str, rows: DataFrame) -> DataFrame:
+                return self.storage(name).stage(_laid_out(name, rows), publication)
+
+            _derive_tables(events, stage)
         return self
 
     def table(self, name: str) -> DataFrame:
@@ -95,11 +85,7 @@ class Warehouse:
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table whole, and return it as stored."""
-        rows = TABLES[name].select(rows)
-        # Events arrive day by day. Sessions come out of a shuffle with their days scattered.
-        if DAILY.get(name) == "session_date":
-            rows = rows.hint("rebalance", "session_date")
-        return self.storage(name).replace(rows)
+        return self.storage(name).replace(_laid_out(name, rows))
 
     def loads(self) -> set[str]:
         """The names that ``note_loads`` has recorded since the last build began."""
@@ -109,8 +95,8 @@ class Warehouse:
     def note_loads(self, loads: Iterable[str]) -> None:
         """Record that all eight tables reflect these loads of the shards.
 
-        The marks lie with the staged events, which a build replaces first. So they never outlast
-        the start of another build.
+        The marks lie with the staged events, which a build puts in place first. So they are gone
+        before any table of another build appears.
         """
         for load in loads:
             mark(self.spark, f"{self.storage('stg_events').location}/{_LOAD_MARK}{load}")
@@ -148,17 +134,40 @@ class Warehouse:
         checks = materialize(model_invariants(*map(self.table, names), period, more_days_than))
         return Audit(checks, passed=checks.where("NOT passed").isEmpty())
 
-    def _store_session_tables(self, facts: DataFrame, orders: DataFrame) -> None:
-        def funnel_and_days() -> None:
-            funnel = self.store("fct_funnel", fct_funnel(facts))
-            self.store("fct_daily_kpis", fct_daily_kpis(daily_totals(funnel, orders)))
-
-        concurrently(
-            self.spark,
-            [
-                funnel_and_days,
-                partial(self.store, "fct_sessions", facts),
-                lambda: self.store("dim_users", dim_users(facts, orders)),
-                lambda: self.store("fct_cohort_retention", fct_cohort_retention(facts, orders)),
-            ],
-        )
+
+def _laid_out(name: str, rows: DataFrame) -> DataFrame:
+    rows = TABLES[name].select(rows)
+    # Events arrive day by day. Sessions come out of a shuffle with their days scattered.
+    return rows.hint("rebalance", "session_date") if DAILY.get(name) == "session_date" else rows
+
+
+def _derive_tables(events: DataFrame, write: Callable[[str, DataFrame], DataFrame]) -> None:
+    """Hand each table to ``write`` once its inputs are written, and go on from what it returns."""
+    together = partial(concurrently, events.sparkSession)
+    staged = write("stg_events", stg_events(events))
+
+    def products() -> None:
+        write("fct_product_performance", fct_product_performance(product_funnel(staged)))
+
+    def funnel_and_days(facts: DataFrame, orders: DataFrame) -> None:
+        funnel = write("fct_funnel", fct_funnel(facts))
+        write("fct_daily_kpis", fct_daily_kpis(daily_totals(funnel, orders)))
+
+    def sessions_and_orders() -> None:
+        with temporary_tables(events.sparkSession) as keep:
+            facts, orders = together(
+                [
+                    lambda: keep(whole_session_facts(staged)),
+                    lambda: write("fct_orders", fct_orders(staged)),
+                ]
+            )
+            together(
+                [
+                    partial(funnel_and_days, facts, orders),
+                    partial(write, "fct_sessions", facts),
+                    lambda: write("dim_users", dim_users(facts, orders)),
+                    lambda: write("fct_cohort_retention", fct_cohort_retention(facts, orders)),
+                ]
+            )
+
+    together([sessions_and_orders, products])

@@ -135,6 +135,14 @@ class SnapshotTable(ReplacedTable):
             self._stage(self._writer(rows), SNAPSHOT, publication)
         return self.read_like(rows)
 
+    def stage(self, rows: DataFrame, publication: Publication) -> DataFrame:
+        """Write a new version aside, to be put in place with the rest of ``publication``.
+
+        Returns the rows as written, which can be read until then.
+        """
+        folder = self._stage(self._writer(rows), SNAPSHOT, publication)
+        return self.spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+
     def read(self) -> DataFrame:
         return self._load(self.folder())
 

@@ -1,5 +1,6 @@
 """Tables at fixed paths stay whole for any reader, wherever a swap fails or the process dies."""
 
+import shutil
 from contextlib import contextmanager
 from itertools import count
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.layouts import Layout
 from footfall.plans.marts import MARTS, Marts
+from footfall.plans.warehouse import TABLES, Warehouse
 from footfall.session import small_table
 from footfall.sources import export, replaced
 from footfall.sources.csv_tables import CsvTable
@@ -160,6 +162,14 @@ def test_a_failure_at_the_last_move_leaves_all_twelve_old_marts(warehouse, tmp_p
     assert files_under(tmp_path) == before
 
 
+def test_a_failure_at_the_last_move_leaves_all_eight_old_tables(warehouse, tmp_path, monkeypatch):
+    own = Warehouse(warehouse.spark, str(shutil.copytree(warehouse.path, tmp_path / "warehouse")))
+    before = files_under(tmp_path)
+    with failing_moves(monkeypatch, 2 * len(TABLES) - 1):
+        own.build(made_up.export(own.spark, event()))
+    assert files_under(tmp_path) == before
+
+
 def test_landing_again_writes_only_the_days_that_differ(spark, tmp_path):
     def on(day, **details):
         return event(at=day * DAY, **details)

@@ -20,7 +20,7 @@ from footfall.sources.tables import MissingTableError
 from footfall.vocabulary import Period
 from tests import made_up
 from tests.made_up import event
-from tests.support import Expected, assert_has, assert_same_rows, keyed, rows_of
+from tests.support import Expected, assert_has, assert_same_rows, files_under, keyed, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -33,16 +33,16 @@ def test_each_stored_table_equals_its_statement(spark, warehouse, wanted, name):
     assert_same_rows(Warehouse(spark, warehouse.path).table(name), wanted[name])
 
 
-def test_a_stopped_rebuild_keeps_the_old_table_and_can_be_rerun(spark, tmp_path, monkeypatch):
+def test_a_stopped_rebuild_keeps_all_old_tables_and_can_be_rerun(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise RuntimeError("stopped")
 
     warehouse = Warehouse(spark, str(tmp_path)).build(made_up.export(spark, event()))
-    larger = made_up.export(spark, event(), event(user="2.2"))
+    larger, before = made_up.export(spark, event(), event(user="2.2")), files_under(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr("footfall.plans.warehouse.dim_users", stop)
         warehouse.build(larger)
-    assert warehouse.table("dim_users").count() == 1
+    assert warehouse.table("dim_users").count() == 1 and files_under(tmp_path) == before
     sizes = keyed(warehouse.build(larger).table_row_counts(), "table_name")
     assert {sizes[name]["row_count"] for name in ("stg_events", "fct_funnel", "dim_users")} == {2}
 
