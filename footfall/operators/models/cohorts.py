@@ -1,5 +1,8 @@
 """Weekly retention of the users whom each channel brought in each week."""
 
+from collections.abc import Collection
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,32 +21,38 @@ def fct_cohort_retention(sessions: DataFrame, orders: DataFrame) -> DataFrame:
 
     An order counts only in a week in which its user had a session.
     """
-    # Whatever the traffic, each window holds a row per week, or per two weeks and a channel.
-    per_user, per_cohort = Window.partitionBy("user_id"), Window.partitionBy(*COHORT)
+    # Whatever the traffic, a user's window holds a row per week.
+    per_user = Window.partitionBy("user_id")
     members = _user_weeks(sessions, orders).withColumns(
         {
             "acquisition_week": F.min("week").over(per_user),
             "acquisition_channel": F.min("first_visit").over(per_user).getField("channel_group"),
         }
     )
-    cells = members.groupBy(*COHORT, "week").agg(
-        *named(
-            active_users=F.count("*"),
-            purchasing_users=F.count("orders"),
-            orders=F.zeroifnull(F.sum("orders")),
-            revenue=to_cents(F.zeroifnull(F.sum("revenue"))),
-        )
-    )
-    last_week = F.max("week").over(bounded_window())
-    sized = cells.withColumns(
-        {
-            "week_index": weeks_between("acquisition_week", "week"),
-            # All members are active in their first week, so that cell is the largest.
-            "cohort_users": F.max("active_users").over(per_cohort),
-            "weeks_observed": weeks_between("acquisition_week", last_week),
-        }
+    return _sized(_cells(members))
+
+
+def with_weeks_recounted(
+    cohorts: DataFrame,
+    days: Collection[date],
+    sessions: DataFrame,
+    orders: DataFrame,
+    users: DataFrame,
+) -> DataFrame:
+    """``fct_cohort_retention``, given stored ``cohorts`` that miscount only the weeks of ``days``.
+
+    Only the sessions and orders of those weeks are read. The current ``dim_users`` says to which
+    cohort each of their users belongs. Sizes and rates are renewed in all weeks.
+    """
+    dates = sorted({day + timedelta(n - day.weekday()) for day in days for n in range(7)})
+    active = _user_weeks(
+        sessions.where(F.col("session_date").isin(dates)),
+        orders.where(F.col("order_date").isin(dates)),
     )
-    return _with_rates(sized)
+    fresh = _cells(active.join(users.select("user_id", *COHORT).hint("merge"), "user_id"))
+    week = F.date_add("acquisition_week", (7 * F.col("week_index")).cast("int"))
+    others = cohorts.withColumn("week", week).where(~F.col("week").isin(dates))
+    return _sized(others.select(fresh.columns).union(fresh))
 
 
 def with_silent_weeks(cohorts: DataFrame) -> DataFrame:
@@ -72,6 +81,31 @@ def _user_weeks(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     return visits.join(purchases.hint("merge"), ["user_id", "week"], "left")
 
 
+def _cells(members: DataFrame) -> DataFrame:
+    return members.groupBy(*COHORT, "week").agg(
+        *named(
+            active_users=F.count("*"),
+            purchasing_users=F.count("orders"),
+            orders=F.zeroifnull(F.sum("orders")),
+            revenue=to_cents(F.zeroifnull(F.sum("revenue"))),
+        )
+    )
+
+
+def _sized(cells: DataFrame) -> DataFrame:
+    # Whatever the traffic, there is one cell per two weeks and a channel.
+    last_week = F.max("week").over(bounded_window())
+    sized = cells.withColumns(
+        {
+            "week_index": weeks_between("acquisition_week", "week"),
+            # All members are active in their first week, so that cell is the largest.
+            "cohort_users": F.max("active_users").over(Window.partitionBy(*COHORT)),
+            "weeks_observed": weeks_between("acquisition_week", last_week),
+        }
+    )
+    return _with_rates(sized)
+
+
 def _with_rates(cells: DataFrame) -> DataFrame:
     rates = {
         "retention_rate": rounded_ratio("active_users", "cohort_users", 4),

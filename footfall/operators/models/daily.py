@@ -1,5 +1,8 @@
 """From sessions and orders to one row per day."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,6 +85,32 @@ def shop_ratios() -> dict[str, Column]:
 
 def fct_daily_kpis(totals: DataFrame) -> DataFrame:
     """``daily_totals`` with ratios, trailing means and growth. A week is seven rows, not days."""
+    return _with_trends(_with_ratios(totals))
+
+
+def with_days_recounted(
+    kpis: DataFrame, days: Collection[date], funnel: DataFrame, orders: DataFrame
+) -> DataFrame:
+    """``fct_daily_kpis``, given stored ``kpis`` whose totals are out of date only on ``days``.
+
+    Only the sessions and orders of those days are read. Means and growth are renewed on all days.
+    """
+
+    def recounted(day: str) -> Column:
+        return F.col(day).isin(sorted(days))
+
+    sessions, sales = funnel.where(recounted("session_date")), orders.where(recounted("order_date"))
+    fresh = _with_ratios(daily_totals(sessions, sales))
+    others = kpis.where(~recounted("event_date"))
+    return _with_trends(others.unionByName(fresh, allowMissingColumns=True))
+
+
+def _with_ratios(totals: DataFrame) -> DataFrame:
+    counts = totals.withColumnsRenamed({name: flag for flag, name in DAILY_STEPS.items()})
+    return counts.withColumns({"day_of_week": weekday_name("event_date"), **shop_ratios()})
+
+
+def _with_trends(days: DataFrame) -> DataFrame:
     series = bounded_window("event_date")
     trailing = series.rowsBetween(1 - WEEK, Window.currentRow)
 
@@ -92,11 +121,8 @@ def fct_daily_kpis(totals: DataFrame) -> DataFrame:
         earlier = F.lag(amount(name), WEEK).over(series)
         return rounded_ratio(amount(name) - earlier, earlier, 4)
 
-    counts = totals.withColumnsRenamed({name: flag for flag, name in DAILY_STEPS.items()})
-    kpis = counts.withColumns(
+    kpis = days.withColumns(
         {
-            "day_of_week": weekday_name("event_date"),
-            **shop_ratios(),
             "revenue_7d_avg": trailing_mean("revenue", 2),
             "sessions_7d_avg": trailing_mean("sessions", 1),
             **{f"{name}_wow_growth": growth(name) for name in ("revenue", "users", "new_users")},

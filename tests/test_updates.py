@@ -1,12 +1,15 @@
 """A late delivery rewrites only the days that it affects, and leaves what a rebuild would."""
 
 import shutil
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators import joins
+from footfall.operators.models.cohorts import with_weeks_recounted
+from footfall.operators.models.daily import with_days_recounted
 from footfall.plans import updates
 from footfall.plans.refresh import Folders, outputs, refresh
 from footfall.plans.restatement import restate_warehouse
@@ -113,6 +116,66 @@ def test_sessions_and_orders_that_move_survive_a_stop_and_salted_joins(
     assert_equals_rebuild(*FIRST_LOAD, *late)
 
 
+def test_only_affected_days_are_recounted_even_after_a_stop(
+    spark, folders, assert_equals_rebuild, monkeypatch
+):
+    def purchase(day, user, order, **details):
+        return visit(day, user, "purchase", order=order, revenue=float(day), **details)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    def note_days(kpis, days, *tables):
+        recounted.update((day - date(2024, 8, 31)).days for day in days)
+        return with_days_recounted(kpis, days, *tables)
+
+    # Days past 30 lie in October and November. Each case that moves has weeks of its own.
+    first = [
+        *(visit(day, "loyal") for day in (2, 10, 24, 31)),
+        *(visit(day, "joins an older cohort") for day in (17, 38)),
+        visit(45, "leaves its week"),
+        *(purchase(day, "z loses an order", f"Z{day}") for day in (52, 59, 60)),
+        *(purchase(day, None, f"N{day}") for day in (66, 67)),
+        *(visit(day, "dated before its first visit") for day in (73, 80)),
+    ]
+    late = [
+        visit(24, "loyal", "view_item", items=[item("p1")], days_late=1),
+        visit(3, "joins an older cohort"),
+        visit(45, "leaves its week", days_late=-2),
+        purchase(52, "a gains it", "Z52", days_late=1),
+        purchase(4, None, "N4"),
+        visit(80, "dated before its first visit", days_late=-9),
+        visit(88, "opens a new week"),
+    ]
+    refresh(spark, folders, ["land", "build"], made_up.export(spark, *first))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(updates, "with_days_recounted", stop)
+        patch.setattr(updates, "with_weeks_recounted", stop)
+        deliver(spark, folders, *late)
+
+    recounted = set()
+    monkeypatch.setattr(updates, "with_days_recounted", note_days)
+    assert deliver(spark, folders, *late)["fct_funnel"] == []
+    delivered, reached = {3, 4, 25, 43, 53, 71, 88}, {17, 24, 38, 45, 52, 59, 66, 73, 80}
+    assert recounted == delivered | reached
+    assert_equals_rebuild(*first, *late)
+
+
+def test_a_recount_opens_no_sessions_of_other_days_or_weeks(spark, folders):
+    table = Warehouse(spark, folders.warehouse).table
+    kpis, cohorts, orders = map(table, ("fct_daily_kpis", "fct_cohort_retention", "fct_orders"))
+    # All sessions of the first week, and the funnel of all days but one, are corrupted on purpose.
+    for days in ("fct_sessions/*-0[2-8]", "fct_funnel/*-0?"):
+        for file in local_path(folders.warehouse).glob(f"{days}/*.parquet"):
+            file.write_bytes(b"broken")
+    day, sessions = [date(2024, 9, 12)], table("fct_sessions")
+    assert_same_rows(with_days_recounted(kpis, day, table("fct_funnel"), orders), kpis)
+    again = with_weeks_recounted(cohorts, day, sessions, orders, table("dim_users"))
+    assert_same_rows(again, cohorts)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        sessions.collect()
+
+
 def test_a_warehouse_of_an_earlier_landing_is_built_anew(spark, folders, assert_equals_rebuild):
     export.write_event_shards(made_up.export(spark, *FIRST_LOAD[1:]), folders.shards)
     deliver(spark, folders, visit(4, "regular"))
