@@ -184,10 +184,12 @@ class AppendTable(StoredTable):
         super().__init__(spark, path, schema, buckets)
         self.fold_every = fold_every
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        self._commit(self._writer(rows), label)
+    def append(self, rows: DataFrame, label: str) -> DataFrame:
+        """Add a batch, and return it as stored."""
+        folder = self._commit(self._writer(rows), label)
         if self.fold_every:
             self._fold_batches(max(self.fold_every, 2))
+        return self._load(folder)
 
     def read(self, only: Collection[int] | None = None) -> DataFrame:
         return self._load(*(commit.folder for commit in self._current()), only=only)
