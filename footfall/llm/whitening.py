@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
@@ -19,8 +19,13 @@ from footfall.llm.batches import map_slices, rows_as_lists, slices, text_functio
 from footfall.llm.jacobi_davidson import leading_eigenpairs, residual_tolerance
 from footfall.llm.steps import working_tables
 from footfall.llm.vectors import is_finite, longest, padded
+from footfall.session import small_table
 
 _LARGEST_DEVIATION = 9.2e18
+_FIT = (
+    "n long, origin array<double>, offsets array<double>, directions array<array<double>>, "
+    "variances array<double>, total_variance double, identity_error double"
+)
 
 
 @dataclass(frozen=True)
@@ -59,6 +64,24 @@ class Whitening:
     total_variance: float
     identity_error: float = 0.0
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Whitening":
+        """The fit that ``to_table`` gave, to the last bit."""
+        rows = table.take(2)
+        if len(rows) != 1:
+            raise ValueError("a stored fit has exactly one row")
+        [row] = rows
+        centre = Centre(row.n, np.array(row.origin), np.array(row.offsets))
+        directions, variances = np.array(row.directions), np.array(row.variances)
+        return cls(centre, directions, variances, row.total_variance, row.identity_error)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The fit as one row to store, so that later jobs put new vectors into the same space."""
+        arrays = self.centre.origin, self.centre.offsets, self.directions, self.variances
+        figures = self.total_variance, self.identity_error
+        row = self.centre.count, *(array.tolist() for array in arrays), *figures
+        return small_table(spark, [row], _FIT)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""

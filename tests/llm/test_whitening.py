@@ -1,10 +1,11 @@
 import math
+from dataclasses import asdict
 
 import numpy as np
 import pytest
 
 from footfall.llm.jacobi_davidson import leading_eigenpairs, minres
-from footfall.llm.whitening import fit_whitening, whiten, whitening_report
+from footfall.llm.whitening import Whitening, fit_whitening, whiten, whitening_report
 from footfall.session import small_table
 from tests.llm.corpora import with_clashing_columns
 from tests.support import keyed, rows_of
@@ -89,6 +90,22 @@ def test_odd_vectors_stay_out_of_the_fit_and_flat_directions_are_dropped(spark):
     assert result.columns == [*table.columns, "whitened"]
 
 
+@pytest.mark.parametrize("fitted", [0, 40], ids=["empty fit", "three components"])
+def test_a_stored_fit_whitens_new_vectors_like_the_original(spark, tmp_path, fitted):
+    rows = list(enumerate(np.random.default_rng(3).normal(1e6, 1, (50, 5)).tolist()))
+    ddl = "vec_id long, embedding array<double>"
+    fit = fit_whitening(small_table(spark, rows[:fitted], ddl), components=3)
+    fit.to_table(spark).write.parquet(f"{tmp_path}/fit")
+    table, new = spark.read.parquet(f"{tmp_path}/fit"), small_table(spark, rows[40:], ddl)
+    loaded = Whitening.from_table(table)
+    np.testing.assert_equal(asdict(loaded), asdict(fit))
+    for row in rows_of(whiten(new, loaded)):
+        at_fitted_length = np.array(row["embedding"][: len(fit.directions)])
+        assert row["whitened"] == pytest.approx(fit(at_fitted_length).tolist())
+    with pytest.raises(ValueError, match="exactly one row"):
+        Whitening.from_table(table.union(table))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [3, 4]), (2, [3, 4])]], ids=["empty", "one vector"])
 def test_without_variance_there_are_no_components(spark, rows):
     table = small_table(spark, rows, "vec_id long, embedding array<long>")
