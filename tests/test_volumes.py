@@ -6,6 +6,7 @@ from contextlib import ExitStack, contextmanager
 
 import pytest
 
+from footfall.operators import groups
 from footfall.plans import restatement
 from footfall.plans.late import LateFunnel
 from footfall.plans.models import Models
@@ -87,3 +88,17 @@ def test_a_held_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
         first.close()
         assert spark.conf.get(key) == "on"
     assert spark.conf.get(key, None) is None
+
+
+def test_groups_are_gathered_in_bounded_tasks_unless_they_are_busy(spark, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(groups, "BUSY_ROWS", 100)
+    rows = spark.range(0, 9000, 1, 30).selectExpr("if(id % 3 = 0, NULL, id DIV 3) AS user")
+    dealt = groups.Groups(rows, "user").each(lambda gather: gather(rows))
+    tasks = dealt.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(size for _, size in tasks) == 9000 and max(size for _, size in tasks) <= 200
+
+
+def test_a_build_shuffles_events_by_user_and_never_again(build_plans):
+    keys = shuffle_keys(writes_of(build_plans, "tables-"))
+    assert [key for key in keys if "rare_name" not in key] == ["user_id"] * 3
