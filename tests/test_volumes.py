@@ -90,6 +90,12 @@ def test_a_held_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
     assert spark.conf.get(key, None) is None
 
 
+def test_the_shards_of_a_range_are_landed_without_a_sort(spark, messy_shop, tmp_path):
+    with recorded_plans(spark) as plans:
+        jobs.read_event_range(spark, messy_shop, str(tmp_path))
+    assert "Sort" not in writes_of(plans, "raw_events")
+
+
 def test_groups_are_gathered_in_bounded_tasks_unless_they_are_busy(spark, monkeypatch):
     monkeypatch.setattr(groups, "ROWS_PER_TASK", 200)
     monkeypatch.setattr(groups, "BUSY_ROWS", 100)
