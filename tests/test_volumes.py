@@ -108,3 +108,11 @@ def test_groups_are_gathered_in_bounded_tasks_unless_they_are_busy(spark, monkey
 def test_a_build_shuffles_events_by_user_and_never_again(build_plans):
     keys = shuffle_keys(writes_of(build_plans, "tables-"))
     assert [key for key in keys if "rare_name" not in key] == ["user_id"] * 3
+
+
+def test_a_build_with_busy_users_gives_the_same_tables(spark, messy_shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(groups, "BUSY_ROWS", 30)
+    built = Warehouse(spark, str(tmp_path)).build(raw_events(spark, messy_shop))
+    expected = Expected(messy_shop)
+    for name in TABLES:
+        assert_same_rows(built.table(name), expected[name])
