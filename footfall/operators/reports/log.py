@@ -1,11 +1,12 @@
 """What the event log holds: its shards, traffic sources, span and mix of events."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import ColumnOrName, named
 from footfall.functions.events import is_event, visit_id
 from footfall.functions.exact import amount_sum, amount_total, rounded_ratio
+from footfall.operators.groups import Gather, Groups
 from footfall.operators.models.sessions import EVENT_KEY, SESSION_KEY
 from footfall.operators.models.staging import traffic
 from footfall.operators.windows import with_totals
@@ -61,17 +62,14 @@ def channel_grouping(events: DataFrame) -> DataFrame:
 
 def event_coverage(staged: DataFrame) -> DataFrame:
     """The span of the log, and its exact numbers of days, events, users and sessions."""
+    rows = _keyed(staged.where(F.isnotnull("user_id"))).select(EVENT_KEY)
+
     # Reducing level by level shuffles each event once; distinct counts side by side would copy it.
-    has_user = F.isnotnull("user_id")
-    users = (
-        _keyed(staged.where(has_user))
-        .select(EVENT_KEY)
-        .distinct()
-        .groupBy(SESSION_KEY)
-        .count()
-        .groupBy("user_id")
-        .agg(*named(events=F.sum("count"), sessions=F.count("*")))
-    )
+    def per_user(gather: Gather) -> DataFrame:
+        sessions = gather(rows).distinct().groupBy(SESSION_KEY).count()
+        return sessions.groupBy("user_id").agg(*named(events=F.sum("count"), sessions=F.count("*")))
+
+    users = Groups(rows, "user_id").each(per_user)
     return users.unionByName(staged.select("event_date").distinct(), allowMissingColumns=True).agg(
         *named(
             first_day=F.min("event_date"),
@@ -86,21 +84,27 @@ def event_coverage(staged: DataFrame) -> DataFrame:
 
 def event_mix(staged: DataFrame) -> DataFrame:
     """How often each event occurs, and what share of all sessions it reaches."""
-    # One shuffle finds the distinct events, the distinct names of each session, and the sessions.
-    # The last two have a null timestamp, and the last has a null name as well.
-    levels = [EVENT_KEY, [*SESSION_KEY, "event_name"], SESSION_KEY]
-    distinct = _keyed(staged).groupingSets(levels, *EVENT_KEY).count()
-    has_user, is_single_event = F.isnotnull("user_id"), F.isnotnull("event_timestamp")
-    per_name = distinct.groupBy("event_name").agg(
-        F.count_if(has_user & is_single_event).alias("events"),
-        F.count_if(has_user & ~is_single_event).alias("sessions"),
+    rows, has_user = _keyed(staged).select(EVENT_KEY), F.isnotnull("user_id")
+    # Whatever the traffic, a session's window holds a row per name. The first counts the session.
+    leads = F.row_number().over(Window.partitionBy(SESSION_KEY).orderBy("event_name")) == 1
+
+    def names_per_session(gather: Gather) -> DataFrame:
+        names = gather(rows).distinct().groupBy(*SESSION_KEY, "event_name").count()
+        return names.withColumn("leads", leads)
+
+    names = Groups(rows, *SESSION_KEY).each(names_per_session)
+    per_name = names.groupBy("event_name").agg(
+        *named(
+            events=F.zeroifnull(F.sum(F.when(has_user, F.col("count")))),
+            sessions=F.count_if(has_user),
+            sessions_led=F.count_if(has_user & F.col("leads")),
+        )
     )
-    all_sessions = F.when(F.isnull("event_name"), F.col("sessions"))
     return (
-        with_totals(per_name, [], "event_name", all_sessions=all_sessions)
+        with_totals(per_name, [], "event_name", all_sessions="sessions_led")
         .where(F.isnotnull("event_name"))
         .withColumn("session_coverage", rounded_ratio("sessions", "all_sessions", 4))
-        .drop("all_sessions")
+        .drop("sessions_led", "all_sessions")
     )
 
 

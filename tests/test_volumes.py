@@ -116,3 +116,9 @@ def test_a_build_with_busy_users_gives_the_same_tables(spark, messy_shop, tmp_pa
     expected = Expected(messy_shop)
     for name in TABLES:
         assert_same_rows(built.table(name), expected[name])
+
+
+def test_coverage_is_counted_in_one_shuffle_of_the_events(spark, messy_shop, monkeypatch):
+    keys = shuffle_keys(final_plan(spark, "event_coverage", messy_shop))
+    assert [key for key in keys if "user_id" in key] == ["user_id"]
+    assert_right_with_busy_groups(spark, "event_coverage", messy_shop, monkeypatch)
