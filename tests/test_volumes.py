@@ -110,6 +110,10 @@ def test_a_build_shuffles_events_by_user_and_never_again(build_plans):
     assert [key for key in keys if "rare_name" not in key] == ["user_id"] * 3
 
 
+def test_the_funnel_table_is_shuffled_only_to_its_days(build_plans):
+    assert shuffle_keys(writes_of(build_plans, "fct_funnel")) == ["session_date"]
+
+
 def test_a_build_with_busy_users_gives_the_same_tables(spark, messy_shop, tmp_path, monkeypatch):
     monkeypatch.setattr(groups, "BUSY_ROWS", 30)
     built = Warehouse(spark, str(tmp_path)).build(raw_events(spark, messy_shop))
