@@ -126,3 +126,7 @@ def test_coverage_is_counted_in_one_shuffle_of_the_events(spark, messy_shop, mon
     keys = shuffle_keys(final_plan(spark, "event_coverage", messy_shop))
     assert [key for key in keys if "user_id" in key] == ["user_id"]
     assert_right_with_busy_groups(spark, "event_coverage", messy_shop, monkeypatch)
+
+
+def test_staged_events_are_stored_without_a_sort(build_plans):
+    assert not re.search("Sort|Exchange", writes_of(build_plans, "stg_events"))
