@@ -130,3 +130,9 @@ def test_coverage_is_counted_in_one_shuffle_of_the_events(spark, messy_shop, mon
 
 def test_staged_events_are_stored_without_a_sort(build_plans):
     assert not re.search("Sort|Exchange", writes_of(build_plans, "stg_events"))
+
+
+def test_more_days_than_open_files_are_landed_whole(spark, messy_shop, tmp_path, monkeypatch):
+    monkeypatch.setitem(UNSORTED_WRITES, "spark.sql.maxConcurrentOutputFileWriters", "2")
+    events = raw_events(spark, messy_shop)
+    assert_same_rows(export.write_event_shards(events, str(tmp_path)), events)
