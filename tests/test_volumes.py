@@ -136,3 +136,24 @@ def test_more_days_than_open_files_are_landed_whole(spark, messy_shop, tmp_path,
     monkeypatch.setitem(UNSORTED_WRITES, "spark.sql.maxConcurrentOutputFileWriters", "2")
     events = raw_events(spark, messy_shop)
     assert_same_rows(export.write_event_shards(events, str(tmp_path)), events)
+
+
+def test_a_first_load_numbers_its_sessions_where_they_are_gathered(spark, messy_shop, tmp_path):
+    with recorded_plans(spark) as plans:
+        LateFunnel(str(tmp_path), raw_events(spark, messy_shop)).load()
+    assert shuffle_keys(writes_of(plans, "fct_funnel")) == ["bucket", *["user_id"] * 3]
+
+
+def test_busy_users_are_merged_into_a_folder_without_variants(
+    spark, messy_shop, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(groups, "BUSY_ROWS", 30)
+    first_load, late = raw_events(spark, messy_shop), late_events(spark, messy_shop)
+    funnel = LateFunnel(str(tmp_path / "first"), first_load)
+    funnel.merge(late.where("delivery_no = 1"))
+    without = shutil.ignore_patterns("variants")
+    older = shutil.copytree(tmp_path / "first", tmp_path / "older", ignore=without)
+    funnel, late = LateFunnel(str(older), first_load), late.where("delivery_no <= 2")
+    funnel.merge(late)
+    whole_log = Models(first_load.union(late.drop("delivery_no")))
+    assert_same_rows(funnel.read(), whole_log.fct_funnel)
