@@ -157,3 +157,13 @@ def test_busy_users_are_merged_into_a_folder_without_variants(
     funnel.merge(late)
     whole_log = Models(first_load.union(late.drop("delivery_no")))
     assert_same_rows(funnel.read(), whole_log.fct_funnel)
+
+
+def test_screened_rows_are_landed_without_a_sort(spark, tmp_path, monkeypatch):
+    # With so few words, many rows without a copy share a bit with one that has.
+    monkeypatch.setattr("footfall.plans.quarantine._FEWEST_WORDS", 1)
+    events = made_up.export(spark, *(event(at=second % 300) for second in range(340)))
+    with recorded_plans(spark) as plans:
+        report = quarantine_events(events, str(tmp_path)).collect()
+    assert {row.verdict: row.event_rows for row in report} == {"accepted": 300, "copy": 40}
+    assert not re.search(SORTED_BY_DAY, writes_of(plans, "raw_events"))
