@@ -167,3 +167,9 @@ def test_screened_rows_are_landed_without_a_sort(spark, tmp_path, monkeypatch):
         report = quarantine_events(events, str(tmp_path)).collect()
     assert {row.verdict: row.event_rows for row in report} == {"accepted": 300, "copy": 40}
     assert not re.search(SORTED_BY_DAY, writes_of(plans, "raw_events"))
+
+
+def test_repaired_rows_are_landed_without_a_sort(spark, messy_shop, tmp_path):
+    with recorded_plans(spark) as plans:
+        jobs.repair_sessions(spark, messy_shop, str(tmp_path))
+    assert not re.search(SORTED_BY_DAY, writes_of(plans, "raw_events"))
