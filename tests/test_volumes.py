@@ -173,3 +173,8 @@ def test_repaired_rows_are_landed_without_a_sort(spark, messy_shop, tmp_path):
     with recorded_plans(spark) as plans:
         jobs.repair_sessions(spark, messy_shop, str(tmp_path))
     assert not re.search(SORTED_BY_DAY, writes_of(plans, "raw_events"))
+
+
+def test_events_are_sorted_for_deduplication_only_once_gathered(spark, messy_shop, monkeypatch):
+    assert "Sort" not in final_plan(spark, "dedupe_events", messy_shop).rpartition("Exchange")[2]
+    assert_right_with_busy_groups(spark, "dedupe_events", messy_shop, monkeypatch)
