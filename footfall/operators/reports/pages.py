@@ -1,10 +1,11 @@
 """How sessions move through the site: where they land, where they go next and where they leave."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named, stacked
 from footfall.functions.exact import ratio
+from footfall.operators.groups import Groups
 from footfall.operators.joins import SaltedJoin
 from footfall.operators.windows import position, previous, split_window, total, with_totals
 from footfall.sources.scratch import stored
@@ -45,19 +46,37 @@ def session_moves(staged: DataFrame) -> DataFrame:
     """
     address = F.substring_index(F.substring_index("page_location", "?", 1), "#", 1)
     stops = staged.select("session_id", "event_timestamp", address.alias("page")).dropna()
-    paths = split_window(
-        stops.distinct(),
-        by=["session_id"],
-        order=["event_timestamp", "page"],
-        before=previous("page"),
-        stop=position(),
-        stops=total(F.lit(1)),
+    return Groups(staged.select("session_id").dropna(), "session_id").each(
+        lambda gather: _moves(_plain_paths(gather(stops))),
+        if_busy=lambda gather: _moves(_split_paths(gather(stops))),
     )
+
+
+def _moves(paths: DataFrame) -> DataFrame:
     arrival = {"from_page": "before", "to_page": "page", "made": F.expr("NOT before <=> page")}
-    leaving = {"from_page": "page", "to_page": F.lit(None), "made": F.expr("stop = stops")}
+    leaving = {"from_page": "page", "to_page": F.lit(None), "made": "is_last"}
     return (
         paths.select("session_id", stacked([arrival, leaving]))
         .where("made")
         .groupBy("session_id", *MOVE)
         .agg(F.count("*").alias("moves"))
     )
+
+
+def _plain_paths(stops: DataFrame) -> DataFrame:
+    path = Window.partitionBy("session_id").orderBy("event_timestamp", "page")
+    return stops.withColumns(
+        {"before": F.lag("page").over(path), "is_last": F.lead("page").over(path).isNull()}
+    )
+
+
+def _split_paths(stops: DataFrame) -> DataFrame:
+    paths = split_window(
+        stops.distinct(),
+        by=["session_id"],
+        order=["event_timestamp", "page"],
+        before=previous("page"),
+        stop=position(),
+        stops=total(F.lit(1)),
+    )
+    return paths.withColumn("is_last", F.expr("stop = stops")).drop("stop", "stops")

@@ -178,3 +178,10 @@ def test_repaired_rows_are_landed_without_a_sort(spark, messy_shop, tmp_path):
 def test_events_are_sorted_for_deduplication_only_once_gathered(spark, messy_shop, monkeypatch):
     assert "Sort" not in final_plan(spark, "dedupe_events", messy_shop).rpartition("Exchange")[2]
     assert_right_with_busy_groups(spark, "dedupe_events", messy_shop, monkeypatch)
+
+
+def test_ordinary_paths_are_traced_in_one_shuffle(spark, messy_shop, monkeypatch):
+    with recorded_plans(spark) as plans:
+        QUERIES["page_flow"](spark, messy_shop)
+    assert shuffle_keys(writes_of(plans, "table-")) == ["session_id"]
+    assert_right_with_busy_groups(spark, "page_flow", messy_shop, monkeypatch)
