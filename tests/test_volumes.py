@@ -185,3 +185,8 @@ def test_ordinary_paths_are_traced_in_one_shuffle(spark, messy_shop, monkeypatch
         QUERIES["page_flow"](spark, messy_shop)
     assert shuffle_keys(writes_of(plans, "table-")) == ["session_id"]
     assert_right_with_busy_groups(spark, "page_flow", messy_shop, monkeypatch)
+
+
+def test_the_event_mix_hashes_events_only_once_gathered(spark, messy_shop, monkeypatch):
+    assert "Aggregate" not in final_plan(spark, "event_mix", messy_shop).rpartition("Exchange")[2]
+    assert_right_with_busy_groups(spark, "event_mix", messy_shop, monkeypatch)
