@@ -39,12 +39,12 @@ def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lifecycle_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How users and revenue spread over the lifecycle segments."""
-    return retention.lifecycle_mix(Models.of(spark, data_dir).dim_users)
+    return retention.lifecycle_mix(Models.of(spark, data_dir).user_histories)
 
 
 def repeat_purchase_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast and how often each channel's users buy again."""
-    return retention.repeat_purchase_metrics(Models.of(spark, data_dir).dim_users)
+    return retention.repeat_purchase_metrics(Models.of(spark, data_dir).user_histories)
 
 
 def repeat_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def repeat_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of days from first visit to first order."""
-    return retention.time_to_first_purchase(Models.of(spark, data_dir).dim_users)
+    return retention.time_to_first_purchase(Models.of(spark, data_dir).user_histories)
 
 
 def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -190,3 +190,9 @@ def test_ordinary_paths_are_traced_in_one_shuffle(spark, messy_shop, monkeypatch
 def test_the_event_mix_hashes_events_only_once_gathered(spark, messy_shop, monkeypatch):
     assert "Aggregate" not in final_plan(spark, "event_mix", messy_shop).rpartition("Exchange")[2]
     assert_right_with_busy_groups(spark, "event_mix", messy_shop, monkeypatch)
+
+
+def test_the_user_table_shuffles_events_once(spark, messy_shop, monkeypatch):
+    keys = shuffle_keys(final_plan(spark, "dim_users", messy_shop))
+    assert keys and not [key for key in keys if "event_timestamp" in key]
+    assert_right_with_busy_groups(spark, "dim_users", messy_shop, monkeypatch)
