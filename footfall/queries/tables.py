@@ -73,7 +73,7 @@ def fct_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic source of each user's first session, and their total activity."""
-    return users.first_touch_attribution(Models.of(spark, data_dir).session_facts)
+    return users.first_touch_attribution(Models.of(spark, data_dir).gathered_session_facts)
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -196,3 +196,10 @@ def test_the_user_table_shuffles_events_once(spark, messy_shop, monkeypatch):
     keys = shuffle_keys(final_plan(spark, "dim_users", messy_shop))
     assert keys and not [key for key in keys if "event_timestamp" in key]
     assert_right_with_busy_groups(spark, "dim_users", messy_shop, monkeypatch)
+
+
+def test_first_touches_are_found_without_a_sort_of_the_events(spark, messy_shop, monkeypatch):
+    stages = final_plan(spark, "first_touch_attribution", messy_shop).split("Exchange")
+    scans = [stage.partition("FileScan")[0] for stage in stages if "FileScan" in stage]
+    assert scans and not [stage for stage in scans if "Sort" in stage]
+    assert_right_with_busy_groups(spark, "first_touch_attribution", messy_shop, monkeypatch)
