@@ -13,14 +13,18 @@ from footfall.operators.models.daily import daily_totals, fct_daily_kpis
 from footfall.operators.models.funnel import with_labels
 from footfall.operators.models.orders import fct_orders
 from footfall.operators.models.products import fct_product_performance, product_funnel
-from footfall.operators.models.sessions import JOINS_WITHIN_USERS, session_pieces
+from footfall.operators.models.sessions import (
+    JOINS_WITHIN_USERS,
+    in_sessions,
+    numbered_session_facts,
+)
 from footfall.operators.models.staging import stg_events
 from footfall.operators.models.users import dim_users
 from footfall.operators.reports.quality import model_invariants
 from footfall.session import concurrently, held, small_table
 from footfall.sources.files import any_match, glob, mark, name_of
 from footfall.sources.replaced import DailyTable, SnapshotTable, publishing
-from footfall.sources.scratch import materialize, temporary_tables
+from footfall.sources.scratch import DayGroups, materialize, temporary_folder
 from footfall.sources.tables import MissingTableError
 from footfall.vocabulary import REPORTING_PERIOD, Period, checked
 
@@ -41,11 +45,8 @@ DAILY = {"stg_events": "event_date", "fct_sessions": "session_date", "fct_funnel
 
 _LOAD_MARK = "_holds-"
 
-# Sessions that lie in this order resemble their neighbours, so their shuffles compress better.
-_ALIKE = (
-    *("session_date", "device_category", "operating_system", "browser"),
-    *("source_medium", "campaign", "country", "region"),
-)
+# Sessions that lie in this order resemble their neighbours, so they compress better.
+_ALIKE = ("source_medium", "campaign", "device_category", "country", "session_start")
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ class Warehouse:
         with publishing(self.spark) as publication:
 
             def stage(name: str, rows: DataFrame) -> DataFrame:
-                return self.storage(name).stage(_laid_out(name, rows), publication)
+                return self.storage(name).stage(TABLES[name].select(rows), publication)
 
             _derive_tables(events, stage)
         return self
@@ -160,24 +161,25 @@ def _derive_tables(events: DataFrame, write: Callable[[str, DataFrame], DataFram
         funnel = write("fct_funnel", with_labels(facts))
         write("fct_daily_kpis", fct_daily_kpis(daily_totals(funnel, orders)))
 
-    def sessions(keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        pieces = session_pieces(staged)
-        facts = pieces.numbered_facts(Groups(pieces.events, "user_id"))
-        with held(events.sparkSession, JOINS_WITHIN_USERS):
-            return keep(facts.sortWithinPartitions(*_ALIKE))
+    def sessions(folder: str) -> DayGroups:
+        users = Groups(in_sessions(staged), "user_id")
+        facts = numbered_session_facts(staged, users)
+        return DayGroups(facts, folder, "session_date", *_ALIKE)
 
     def sessions_and_orders() -> None:
-        with temporary_tables(events.sparkSession) as keep:
+        with temporary_folder(events.sparkSession) as folder:
             facts, orders = together(
-                [partial(sessions, keep), lambda: write("fct_orders", fct_orders(staged))]
+                [partial(sessions, folder), lambda: write("fct_orders", fct_orders(staged))]
             )
+            in_days = facts.by_days()
             together(
                 [
-                    partial(funnel_and_days, facts, orders),
-                    partial(write, "fct_sessions", facts),
-                    lambda: write("dim_users", dim_users(facts, orders)),
-                    lambda: write("fct_cohort_retention", fct_cohort_retention(facts, orders)),
+                    partial(funnel_and_days, in_days, orders),
+                    partial(write, "fct_sessions", in_days),
+                    lambda: write("dim_users", dim_users(in_days, orders)),
+                    lambda: write("fct_cohort_retention", fct_cohort_retention(in_days, orders)),
                 ]
             )
 
-    together([sessions_and_orders, products])
+    with held(events.sparkSession, JOINS_WITHIN_USERS):
+        together([sessions_and_orders, products])

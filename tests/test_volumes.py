@@ -2,6 +2,7 @@
 
 import re
 import shutil
+from collections import Counter
 from contextlib import ExitStack, contextmanager
 
 import pytest
@@ -15,7 +16,7 @@ from footfall.plans.refresh import Output
 from footfall.plans.warehouse import TABLES, Warehouse
 from footfall.queries import jobs
 from footfall.session import held
-from footfall.sources import export
+from footfall.sources import export, scratch
 from footfall.sources.inputs import late_events, raw_events
 from footfall.sources.tables import UNSORTED_WRITES
 from tests import made_up
@@ -26,8 +27,11 @@ SORTED_BY_DAY = r"WriteFiles\n\W*(\d+\) )?Sort \[event_date"
 
 
 @contextmanager
-def recorded_plans(spark):
-    """Yields a list that, after the block, holds the physical plans of all that ran within it."""
+def recorded_plans(spark, as_run: bool = False):
+    """Yields a list that, after the block, holds the physical plans of all that ran within it.
+
+    With ``as_run`` they are those that adaptive execution ended with, which show reused shuffles.
+    """
 
     def executions():
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
@@ -41,7 +45,7 @@ def recorded_plans(spark):
     for run in executions():
         if run.executionId() <= last:
             break
-        plans.append(run.physicalPlanDescription().rpartition("== Initial Plan ==")[2])
+        plans.append(run.physicalPlanDescription().split("== Initial Plan ==")[0 if as_run else -1])
 
 
 def writes_of(plans: list[str], table: str) -> str:
@@ -111,7 +115,37 @@ def test_a_build_shuffles_events_by_user_and_never_again(build_plans):
 
 
 def test_the_funnel_table_is_shuffled_only_to_its_days(build_plans):
-    assert shuffle_keys(writes_of(build_plans, "fct_funnel")) == ["session_date"]
+    assert shuffle_keys(writes_of(build_plans, "fct_funnel")) == []
+
+
+def test_a_refresh_makes_both_session_tables_in_one_shuffle(spark, messy_shop, tmp_path):
+    with recorded_plans(spark, as_run=True) as plans:
+        jobs.refresh_all(spark, messy_shop, str(tmp_path))
+    tables = ("tables-", "fct_sessions/", "fct_funnel/")
+    writes = "\n".join(writes_of(plans, table) for table in tables)
+    assert shuffle_keys(re.sub("ReusedExchange.*", "", writes)) == ["user_id"]
+
+
+@pytest.mark.parametrize(("task_bytes", "tasks_per_day"), [(1 << 30, 2), (1, 6)])
+def test_scattered_days_meet_in_as_few_tasks_as_their_size_allows(
+    spark, tmp_path, monkeypatch, task_bytes, tasks_per_day
+):
+    monkeypatch.setattr(scratch, "DAY_GROUP_BYTES_PER_TASK", task_bytes)
+    day = "date_from_unix_date(nullif(int(id % 40) - 20, 0)) AS day"
+    rows = spark.range(0, 4800, 1, 6).selectExpr("id", day)
+    table = scratch.DayGroups(rows, str(tmp_path / "days"), "day")
+    assert_same_rows(table.read(), rows)
+    assert_same_rows(table.by_days(), rows)
+    met = set(table.by_days().selectExpr("spark_partition_id()", "day").collect())
+    assert set(Counter(task for task, _ in met).values()) == {40 / scratch.DAY_GROUPS}
+    assert set(Counter(day for _, day in met).values()) == {tasks_per_day}
+
+
+def test_day_groups_without_rows_keep_their_columns(spark, tmp_path):
+    rows = spark.range(0).selectExpr("id", "DATE '2024-09-01' AS day")
+    table = scratch.DayGroups(rows, str(tmp_path / "days"), "day")
+    for empty in (table.read(), table.by_days()):
+        assert (empty.columns, empty.count()) == (["id", "day"], 0)
 
 
 def test_a_build_with_busy_users_gives_the_same_tables(spark, messy_shop, tmp_path, monkeypatch):
