@@ -8,8 +8,10 @@ from contextlib import ExitStack, contextmanager
 import pytest
 
 from footfall.operators import groups
+from footfall.operators.reports.funnel import funnel_by, gathered_funnel_by
 from footfall.plans import restatement
 from footfall.plans.late import LateFunnel
+from footfall.plans.marts import Marts
 from footfall.plans.models import Models
 from footfall.plans.quarantine import quarantine_events
 from footfall.plans.refresh import Output
@@ -148,6 +150,21 @@ def test_day_groups_without_rows_keep_their_columns(spark, tmp_path):
         assert (empty.columns, empty.count()) == (["id", "day"], 0)
 
 
+def test_the_breakdowns_shuffle_a_user_once_for_all_dimensions(spark, warehouse, tmp_path):
+    with recorded_plans(spark) as plans:
+        Marts(spark, str(tmp_path)).export(warehouse)
+    keys = shuffle_keys("\n".join(plan for plan in plans if "price_band#" in plan))
+    assert [key for key in keys if key != "dimension, segment"] == ["user_id"]
+
+
+@pytest.mark.parametrize(("busy_rows", "min_sessions"), [(groups.BUSY_ROWS, 0), (8, 0), (8, 20)])
+def test_gathered_breakdowns_equal_the_plain_ones(warehouse, monkeypatch, busy_rows, min_sessions):
+    monkeypatch.setattr(groups, "BUSY_ROWS", busy_rows)
+    funnel = warehouse.table("fct_funnel")
+    gathered = gathered_funnel_by(funnel, min_sessions=min_sessions)
+    assert_same_rows(gathered, funnel_by(funnel, min_sessions=min_sessions))
+
+
 def test_a_build_with_busy_users_gives_the_same_tables(spark, messy_shop, tmp_path, monkeypatch):
     monkeypatch.setattr(groups, "BUSY_ROWS", 30)
     built = Warehouse(spark, str(tmp_path)).build(raw_events(spark, messy_shop))
