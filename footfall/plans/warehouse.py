@@ -161,14 +161,20 @@ def _derive_tables(events: DataFrame, write: Callable[[str, DataFrame], DataFram
         funnel = write("fct_funnel", with_labels(facts))
         write("fct_daily_kpis", fct_daily_kpis(daily_totals(funnel, orders)))
 
-    def sessions(folder: str) -> DayGroups:
+    def user_table(facts: DataFrame, orders: DataFrame, users: Groups) -> None:
+        write("dim_users", users.each(lambda gather: dim_users(gather(facts), gather(orders))))
+
+    def cohorts(facts: DataFrame, orders: DataFrame, users: Groups) -> None:
+        write("fct_cohort_retention", fct_cohort_retention(facts, orders, users))
+
+    def sessions(folder: str) -> tuple[DayGroups, Groups]:
         users = Groups(in_sessions(staged), "user_id")
         facts = numbered_session_facts(staged, users)
-        return DayGroups(facts, folder, "session_date", *_ALIKE)
+        return DayGroups(facts, folder, "session_date", *_ALIKE), users
 
     def sessions_and_orders() -> None:
         with temporary_folder(events.sparkSession) as folder:
-            facts, orders = together(
+            (facts, users), orders = together(
                 [partial(sessions, folder), lambda: write("fct_orders", fct_orders(staged))]
             )
             in_days = facts.by_days()
@@ -176,8 +182,8 @@ def _derive_tables(events: DataFrame, write: Callable[[str, DataFrame], DataFram
                 [
                     partial(funnel_and_days, in_days, orders),
                     partial(write, "fct_sessions", in_days),
-                    lambda: write("dim_users", dim_users(in_days, orders)),
-                    lambda: write("fct_cohort_retention", fct_cohort_retention(in_days, orders)),
+                    partial(user_table, facts.read(), orders, users),
+                    partial(cohorts, facts.read(), orders, users),
                 ]
             )
 

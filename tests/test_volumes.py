@@ -150,6 +150,14 @@ def test_day_groups_without_rows_keep_their_columns(spark, tmp_path):
         assert (empty.columns, empty.count()) == (["id", "day"], 0)
 
 
+@pytest.mark.parametrize("table", ["dim_users", "fct_cohort_retention"])
+def test_a_build_reduces_sessions_per_user_only_once_gathered(build_plans, table):
+    plan = writes_of(build_plans, table)
+    assert [key for key in shuffle_keys(plan) if "user_id" in key] == ["user_id"] * 2
+    scans = [part.partition("FileScan")[0] for part in plan.split("Exchange") if "FileScan" in part]
+    assert scans and not [stage for stage in scans if re.search("Sort|Aggregate", stage)]
+
+
 def test_the_breakdowns_shuffle_a_user_once_for_all_dimensions(spark, warehouse, tmp_path):
     with recorded_plans(spark) as plans:
         Marts(spark, str(tmp_path)).export(warehouse)
