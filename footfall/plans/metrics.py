@@ -24,9 +24,9 @@ class Metric(NamedTuple):
 
     @property
     def parameters(self) -> dict[str, object]:
-        """The operator's other arguments, with their defaults."""
-        arguments = list(inspect.signature(self.operator).parameters.values())
-        return {argument.name: argument.default for argument in arguments[len(self.tables) :]}
+        """The operator's other arguments and defaults. Keyword-only ones just choose its plan."""
+        arguments = list(inspect.signature(self.operator).parameters.values())[len(self.tables) :]
+        return {own.name: own.default for own in arguments if own.kind != own.KEYWORD_ONLY}
 
 
 def _ranked_funnel(sessions: DataFrame, where: Column | str = "true") -> DataFrame:

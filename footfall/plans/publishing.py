@@ -69,7 +69,7 @@ REPORTS: dict[str, dict[str, Callable[[Inputs], DataFrame]]] = {
     },
     "funnel": {
         "funnel_overall": lambda t: funnel.funnel_loss_ranking(funnel.funnel_overall(t.funnel)),
-        "funnel_by": lambda t: funnel.funnel_by(t.funnel),
+        "funnel_by": lambda t: funnel.gathered_funnel_by(t.funnel),
         "top_segments": lambda t: funnel.top_segments(t.funnel),
         "browse_depth_conversion": lambda t: funnel.browse_depth_conversion(t.funnel),
         "cart_abandonment_profile": lambda t: checkout.cart_abandonment_profile(t.funnel),

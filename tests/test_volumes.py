@@ -6,6 +6,7 @@ from collections import Counter
 from contextlib import ExitStack, contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.operators import groups
 from footfall.operators.reports.funnel import funnel_by, gathered_funnel_by
@@ -13,19 +14,23 @@ from footfall.plans import restatement
 from footfall.plans.late import LateFunnel
 from footfall.plans.marts import Marts
 from footfall.plans.models import Models
+from footfall.plans.publishing import REPORTS, publish_reports, published
 from footfall.plans.quarantine import quarantine_events
-from footfall.plans.refresh import Output
+from footfall.plans.refresh import Folders, Output, refresh
 from footfall.plans.warehouse import TABLES, Warehouse
 from footfall.queries import jobs
 from footfall.session import held
 from footfall.sources import export, scratch
 from footfall.sources.inputs import late_events, raw_events
 from footfall.sources.tables import UNSORTED_WRITES
+from footfall.vocabulary import DIMENSIONS
 from tests import made_up
 from tests.made_up import event
 from tests.support import QUERIES, Expected, assert_same_rows
 
 SORTED_BY_DAY = r"WriteFiles\n\W*(\d+\) )?Sort \[event_date"
+WHOLE_PATHS = {"spark.sql.maxMetadataStringLength": "1000"}
+COUNTED_FROM_FOOTERS = "PushedAggregation: [COUNT(*)]"
 
 
 @contextmanager
@@ -128,6 +133,25 @@ def test_a_refresh_makes_both_session_tables_in_one_shuffle(spark, messy_shop, t
     assert shuffle_keys(re.sub("ReusedExchange.*", "", writes)) == ["user_id"]
 
 
+def test_stored_tables_are_counted_from_their_footers(spark, warehouse):
+    with recorded_plans(spark) as plans, held(spark, WHOLE_PATHS):
+        sizes = warehouse.table_row_counts().select("table_name", "row_count").collect()
+    assert dict(sizes) == {name: warehouse.table(name).count() for name in TABLES}
+    assert sum(COUNTED_FROM_FOOTERS in plan for plan in plans) == len(TABLES)
+
+
+@pytest.mark.parametrize("rows", ["true", "false"])
+def test_landed_rows_are_counted_from_their_footers(spark, messy_shop, tmp_path, rows):
+    delivered = raw_events(spark, messy_shop).where(rows)
+    undated = delivered.withColumn("event_date", F.lit(None).cast("string"))
+    events = delivered.union(delivered).union(undated)
+    with recorded_plans(spark) as plans, held(spark, WHOLE_PATHS):
+        (landed,) = refresh(spark, Folders.under(str(tmp_path)), "land", events).collect()
+    assert landed.row_count == events.count()
+    assert any(COUNTED_FROM_FOOTERS in plan for plan in plans)
+    assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
+
+
 @pytest.mark.parametrize(("task_bytes", "tasks_per_day"), [(1 << 30, 2), (1, 6)])
 def test_scattered_days_meet_in_as_few_tasks_as_their_size_allows(
     spark, tmp_path, monkeypatch, task_bytes, tasks_per_day
@@ -173,6 +197,32 @@ def test_gathered_breakdowns_equal_the_plain_ones(warehouse, monkeypatch, busy_r
     assert_same_rows(gathered, funnel_by(funnel, min_sessions=min_sessions))
 
 
+def test_the_published_breakdown_shuffles_a_user_once(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setitem(REPORTS, "funnel", {"funnel_by": REPORTS["funnel"]["funnel_by"]})
+    with recorded_plans(spark) as plans:
+        publish_reports(warehouse, str(tmp_path), "funnel")
+    keys = shuffle_keys(writes_of(plans, "funnel_by"))
+    assert [key for key in keys if key != "dimension, segment"] == ["user_id"]
+    stored = published(spark, str(tmp_path), "funnel", "funnel_by").read()
+    assert_same_rows(stored, funnel_by(warehouse.table("fct_funnel")))
+
+
+def test_more_dimensions_are_gathered_in_more_tasks(warehouse, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 10)
+    funnel = warehouse.table("fct_funnel")
+    plan = gathered_funnel_by(funnel)._jdf.queryExecution().executedPlan().toString()
+    tasks = int(re.search(r"hashpartitioning\(user_id#\d+, (\d+)\)", plan)[1])
+    assert tasks * 10 >= funnel.where("user_total_sessions > 1").count() * len(DIMENSIONS)
+
+
+def test_gathered_breakdowns_keep_null_and_repeated_sessions(warehouse):
+    stored = warehouse.table("fct_funnel")
+    unknown = stored.withColumns(dict.fromkeys(["user_id", "country"], F.lit(None).cast("string")))
+    funnel = stored.union(stored).union(unknown)
+    for rows in (funnel, funnel.where("false")):
+        assert_same_rows(gathered_funnel_by(rows, min_sessions=0), funnel_by(rows, min_sessions=0))
+
+
 def test_a_build_with_busy_users_gives_the_same_tables(spark, messy_shop, tmp_path, monkeypatch):
     monkeypatch.setattr(groups, "BUSY_ROWS", 30)
     built = Warehouse(spark, str(tmp_path)).build(raw_events(spark, messy_shop))
@@ -181,6 +231,27 @@ def test_a_build_with_busy_users_gives_the_same_tables(spark, messy_shop, tmp_pa
         assert_same_rows(built.table(name), expected[name])
 
 
+def test_busy_users_and_orders_share_one_scan_of_the_log(spark, messy_shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(groups, "BUSY_ROWS", 30)
+    with recorded_plans(spark, as_run=True) as plans, held(spark, WHOLE_PATHS):
+        Warehouse(spark, str(tmp_path)).build(raw_events(spark, messy_shop))
+    scan = r"FileScan parquet .*/stg_events/"
+    assert len(re.findall(scan, writes_of(plans, "tables-"))) == 1
+    assert not re.search(scan, writes_of(plans, "fct_orders"))
+
+
+def test_rows_set_aside_keep_null_keys_and_copies(spark, messy_shop, tmp_path, monkeypatch):
+    events = raw_events(spark, messy_shop)
+    unknown = dict.fromkeys(["user_pseudo_id", "event_name"], F.lit(None).cast("string"))
+    for column, null in unknown.items():
+        events = events.union(events.withColumn(column, null))
+    plain = Warehouse(spark, str(tmp_path / "plain")).build(events)
+    monkeypatch.setattr(groups, "BUSY_ROWS", 60)
+    with_busy_users = Warehouse(spark, str(tmp_path / "busy")).build(events)
+    for name in TABLES:
+        assert_same_rows(with_busy_users.table(name), plain.table(name))
+
+
 def test_coverage_is_counted_in_one_shuffle_of_the_events(spark, messy_shop, monkeypatch):
     keys = shuffle_keys(final_plan(spark, "event_coverage", messy_shop))
     assert [key for key in keys if "user_id" in key] == ["user_id"]
